@@ -20,6 +20,11 @@ def sql_definition(name: str) -> str:
     return _INCLUDE.sub(lambda include: f"(\n{sql_definition(include[1])})", text)
 
 
+def defined_names() -> set[str]:
+    """The names of all statements, those that others include among them."""
+    return set(_files())
+
+
 @cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -17,7 +17,7 @@ def column(name: ColumnOrName) -> Column:
     """The column with exactly this name; dots and backticks are part of the name."""
     if isinstance(name, Column):
         return name
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -28,7 +28,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def any_null(names: Iterable[ColumnOrName]) -> Column:
     """True if one of the columns is null."""
-    return any_of(column(name).isNull() for name in names)
+    return any_of(F.isnull(column(name)) for name in names)
 
 
 def nan_as_null(value: ColumnOrName) -> Column:

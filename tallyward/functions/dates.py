@@ -43,6 +43,12 @@ def dated_through(moment: ColumnOrName, last_day: date) -> Column:
     return column(moment) < midnight(last_day + timedelta(days=1))
 
 
+def in_month(day: ColumnOrName, month: str) -> Column:
+    """Whether a date lies in a ``yyyy-MM`` month, as a range that scans can take over."""
+    first = F.lit(date.fromisoformat(f"{month}-01"))
+    return column(day).between(first, F.last_day(first))
+
+
 def parse_day(text: ColumnOrName) -> Column:
     """A real date written exactly ``yyyy-MM-dd``, else null."""
     return F.when(matches_whole(text, _DAY_TEXT), column(text).try_cast("date"))

@@ -1,9 +1,10 @@
-"""Digests of multisets: equal for the same rows in any order, different if a row or a count differs.
+"""Digests of multisets: the same for the same rows in any order, and otherwise different.
 
-Each row is hashed in two independent 64-bit lanes and each lane is summed without overflow. Sums
-can be taken in parts, so Spark combines them before the shuffle and a group of any size costs a
-few bytes. Unlike XOR, a sum does not forget rows that come twice. Different multisets agree by
-accident about once in 2**128 comparisons; the digest is no defence against a deliberate forgery.
+Each row's 64-bit hash is cut into three lanes and each lane is summed, which leaves room for
+2**41 rows before a sum could overflow. Sums can be taken in parts, so Spark combines them before
+the shuffle and a group of any size costs a few bytes. Unlike XOR, a sum does not forget rows that
+come twice. Different multisets agree by accident about once in 2**64 comparisons; the digest is no
+defence against a deliberate forgery.
 """
 
 from __future__ import annotations
@@ -15,33 +16,34 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.columns import ColumnOrName, column
 
-LANES = ("_lane_a", "_lane_b")
-_LANE_TYPE = "decimal(38,0)"
+LANES = ("_lane_0", "_lane_1", "_lane_2")
+_LANE_BITS = 22
 
 
-def row_lanes(values: Sequence[ColumnOrName]) -> dict[str, Column]:
-    """A row's contribution to each lane, by lane name."""
+def row_hash(values: Sequence[ColumnOrName]) -> Column:
+    """A 64-bit hash of a row's values."""
     values = [column(value) for value in values]
     # xxhash64 skips nulls; without the flags (null, 1) and (1, null) would hash alike.
-    fields = [*values, *(value.isNull() for value in values)]
-    return {lane: F.xxhash64(F.lit(lane), *fields).cast(_LANE_TYPE) for lane in LANES}
+    return F.xxhash64(*values, *(F.isnull(value) for value in values))
+
+
+def lane_of(hashed: ColumnOrName, lane: str) -> Column:
+    """What a :func:`row_hash` adds to the sum of one of the lanes."""
+    shifted = F.shiftrightunsigned(column(hashed), _LANE_BITS * LANES.index(lane))
+    return shifted.bitwiseAND((1 << _LANE_BITS) - 1)
 
 
 def digest(row_count: Column, lane_sums: Sequence[Column]) -> Column:
     """32 hexadecimal characters for a multiset with this size and these lane sums."""
-    parts = [F.coalesce(part.cast("string"), F.lit("0")) for part in (row_count, *lane_sums)]
-    return F.md5(F.concat_ws(":", *parts))
+    parts = F.array(row_count, *lane_sums).cast("array<string>")
+    return F.md5(F.array_join(parts, ":", null_replacement="0"))
 
 
-def array_digest(rows: ColumnOrName, fields: Sequence[str]) -> Column:
-    """The digest of an array of structs; it equals that of a group holding the same rows."""
-    rows = column(rows)
+def array_digest(hashes: ColumnOrName) -> Column:
+    """The digest of an array of row hashes; it equals that of a group holding the same rows."""
 
     def lane_sum(lane: str) -> Column:
-        return F.aggregate(
-            rows,
-            F.lit(0).cast(_LANE_TYPE),
-            lambda total, row: total + row_lanes([row[field] for field in fields])[lane],
-        )
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate(column(hashes), zero, lambda total, row: total + lane_of(row, lane))
 
-    return digest(F.array_size(rows), [lane_sum(lane) for lane in LANES])
+    return digest(F.array_size(column(hashes)), [lane_sum(lane) for lane in LANES])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 class Grid:
     """Expressions over the array column ``cells``, cut into ``width`` columns of equal height.
 
-    Cells left over after the last full column are ignored.
+    Indexes count from 0. Cells left over after the last full column are ignored.
     """
 
     cells: str
@@ -35,15 +34,16 @@ class Grid:
         """Whether cells are left over."""
         return self.cell_count() % self.width != 0
 
-    def cell(self, column_index: Column | int, row_index: Column) -> Column:
-        """The cell at a position; both indexes count from 0."""
-        return F.get(self.cells, (self.height() * column_index + row_index).cast("int"))
+    def cell(self, column_index: int, row_index: Column) -> Column:
+        """The cell at a position."""
+        return F.get(self.cells, self.height() * column_index + row_index)
 
     def headers(self) -> Column:
         """The array of headers."""
-        return F.array(*(self.cell(index, self.height() - 1) for index in range(self.width)))
+        last_row = self.height() - 1
+        return F.array(*(self.cell(index, last_row) for index in range(self.width)))
 
-    def map_data_rows(self, build: Callable[[Column], Column]) -> Column:
-        """An array with ``build(row_index)`` for each row above the headers."""
-        first_column = F.slice(self.cells, 1, F.greatest(self.height() - 1, F.lit(0)))
-        return F.transform(first_column, lambda _, row_index: build(row_index))
+    def data_cells(self, column_index: Column) -> Column:
+        """The array of a column's cells without its header."""
+        height = self.height()
+        return F.slice(self.cells, (height * column_index + 1).cast("int"), height - 1)

@@ -45,7 +45,9 @@ def number_rows(
         .drop(_ORIGIN)
     )
     range_no = F.shiftright(_PLACE, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
+    # One count per partition. The first range always writes a file, so one file means one range.
+    is_split = len(placed.inputFiles()) > 1
+    sizes = dict(placed.groupBy(range_no).count().collect()) if is_split else {}
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
     range_start = F.get(F.expr(f"array({', '.join(f'{first}L' for first in starts)})"), range_no)
     number = range_start + F.col(_PLACE).bitwiseAND((1 << _ROW_BITS) - 1)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import any_null, any_of
 from tallyward.functions.dates import dated_through, day_of, month_key
 from tallyward.functions.numbers import rounded_mean
-from tallyward.functions.text import full_name
 from tallyward.operators.calendars import calendar_gaps
 from tallyward.operators.skew import lookup, skew_sample
 from tallyward.plans.audits.tables import VISIT_RANGES
@@ -24,7 +23,7 @@ from tallyward.plans.layers import (
     with_natural_ids,
     with_unknown_id,
 )
-from tallyward.plans.marts.aggregates import money_total, visit_date
+from tallyward.plans.marts.aggregates import money_total, patient_name, visit_date
 from tallyward.schemas import STORED_CUTOFF, VISIT_KEY, VISIT_MEASURES
 
 LATE_AFTER_DAYS = 7
@@ -33,12 +32,11 @@ LATE_AFTER_DAYS = 7
 def enrich_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored visit with its facility and its patient's name; orphan visits are kept."""
     layer = normalized_layer(spark, data_dir)
-    facility, name = ("facility_name", "facility_type"), full_name("first_name", "last_name")
+    facility = ("facility_name", "facility_type")
     visits = with_attributes(layer.visits, layer, FACILITIES, *facility, how="left")
-    visits = with_attributes(visits, layer, PATIENTS, name.alias("full_name"), how="left")
-    return visits.select("id", visit_date(), *facility, "full_name", *VISIT_MEASURES).fillna(
-        {"full_name": ""}
-    )
+    visits = with_attributes(visits, layer, PATIENTS, patient_name(), how="left")
+    named = visits.fillna({"full_name": ""})
+    return named.select("id", visit_date(), *facility, "full_name", *VISIT_MEASURES)
 
 
 def load_fate_ledger(spark: SparkSession, data_dir: str, cutoff: date = STORED_CUTOFF) -> DataFrame:

@@ -20,29 +20,30 @@ from tallyward.sources.specs import TableSpec
 DEFAULT_MARKERS = ("dq", "parquet_data")
 
 # The tables that rules and mappings may name.
-AUDITED_TABLES = (*(e.source for e in ENTITIES), *(e.normalized for e in ENTITIES), MART_SNAPSHOTS)
+AUDITED_TABLES = {
+    spec.name: spec
+    for spec in (*(e.source for e in ENTITIES), *(e.normalized for e in ENTITIES), MART_SNAPSHOTS)
+}
 
 
-def audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The audited tables that the folder has, by name.
+def open_audited_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """An audited table by name, or None if it is no such table or the folder lacks it.
 
-    They are read with the columns that their files really have, not the declared ones, because a
-    column that has gone missing is one of the things that these audits are there to find.
+    It is read with the columns that its files really have, not the declared ones, because a column
+    that has gone missing is one of the things that these audits are there to find.
     """
-
-    def as_stored(spec: TableSpec) -> DataFrame:
-        return spark.read.parquet(spec.input_path(data_dir))
-
-    present = [spec for spec in AUDITED_TABLES if folders.exists(spark, spec.input_path(data_dir))]
-    tables = run_together(spark, (partial(as_stored, spec) for spec in present))
-    return {spec.name: table for spec, table in zip(present, tables, strict=True)}
+    if name not in AUDITED_TABLES:
+        return None
+    path = AUDITED_TABLES[name].input_path(data_dir)
+    return spark.read.parquet(path) if folders.exists(spark, path) else None
 
 
 def run_configured_suite(
     spark: SparkSession, data_dir: str, folder: str, markers: Sequence[str]
 ) -> DataFrame:
     """Run the rules with one of the markers, store the results in the folder and return them."""
-    results = run_rules(CHECK_RULES.read(spark, data_dir), audited_tables(spark, data_dir).get, markers)
+    rules = CHECK_RULES.read(spark, data_dir)
+    results = run_rules(rules, partial(open_audited_table, spark, data_dir), markers)
     return folders.save_result(results, folder, "rule_results")
 
 
@@ -65,7 +66,8 @@ def suggest_check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the columns named by each mapping exist in its source and target table."""
-    columns = {name: table.columns for name, table in audited_tables(spark, data_dir).items()}
+    tables = run_together(spark, (partial(open_audited_table, spark, data_dir, n) for n in AUDITED_TABLES))
+    columns = {n: t.columns for n, t in zip(AUDITED_TABLES, tables, strict=True) if t is not None}
     return mapped_columns_exist(COLUMN_MAPPINGS.read(spark, data_dir), columns)
 
 

@@ -49,8 +49,13 @@ def minimum_time(layer: Layer) -> DataFrame:
     )
 
 
-def patient_costs(layer: Layer) -> DataFrame:
-    """The ``cost`` per facility type and patient row, with the patient's columns.
+def patient_name() -> Column:
+    """A patient's name as the cost mart shows it."""
+    return full_name("first_name", "last_name").alias("full_name")
+
+
+def patient_costs(layer: Layer, *attributes: ColumnOrName) -> DataFrame:
+    """The ``cost`` per facility type and patient row, with attributes of that patient.
 
     Visits are summed before they meet the patients. The join then gets one row per patient and
     type, so it is small next to the visits and no patient is hot in it.
@@ -59,11 +64,10 @@ def patient_costs(layer: Layer) -> DataFrame:
     totals = visits.groupBy("facility_type", F.col("patient_id").alias("id")).agg(
         F.sum("treatment_cost").alias("cost")
     )
-    return totals.join(layer.patients, "id")
+    return totals.join(layer.patients.select("id", *attributes), "id")
 
 
 def total_cost(layer: Layer) -> DataFrame:
     """The total cost per facility type and full name; namesakes are added together."""
-    name = full_name("first_name", "last_name").alias("full_name")
-    by_name = patient_costs(layer).groupBy("facility_type", name)
+    by_name = patient_costs(layer, patient_name()).groupBy("facility_type", "full_name")
     return by_name.agg(money_total("cost").alias("sum_treatment_cost"))

@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.columns import any_of
+from tallyward.functions.dates import in_month, month_key
 from tallyward.operators.compare import union_all
 from tallyward.plans.layers import VISITS, Layer, normalized_layer, source_layer
 from tallyward.plans.marts import catalog
@@ -17,6 +19,7 @@ from tallyward.plans.warehouse.loading import Load
 from tallyward.plans.warehouse.store import Warehouse
 from tallyward.schemas import BY_MONTH, LOAD_CUTOFF
 from tallyward.session import run_together
+from tallyward.sources.tables import DAY
 
 RECENT_MONTHS = ("2001-06", "2001-07", "2001-08", "2001-09")
 
@@ -34,7 +37,7 @@ def republish_months(warehouse: Warehouse, marts: Sequence[Mart], months: Sequen
     """Recompute some months of daily marts, reading only those months of the stored visits."""
     if any(mart.spec.partitioning != BY_MONTH for mart in marts):
         raise ValueError("Only a mart that is partitioned by month can be refreshed by month.")
-    visits = warehouse.normalized(VISITS).read().where(F.col("visit_month").isin(list(months)))
+    visits = warehouse.normalized(VISITS).read().where(any_of(in_month(DAY, m) for m in months))
     publish(warehouse, warehouse.normalized_layer().with_visits(visits), marts)
 
 
@@ -119,6 +122,24 @@ def refresh_mart_partitions(
     return warehouse.mart(catalog.MIN_MART.spec).read()
 
 
+def refresh_stale_months(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = LOAD_CUTOFF
+) -> DataFrame:
+    """Publish the daily marts, load new visits, and republish just the months that those fall in.
+
+    The marts then equal a full rebuild, however late a visit came. Returns each stored partition's
+    row count and total, and whether it was ``republished``.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
+    marts = [catalog.AVG_MART, catalog.MIN_MART]
+    load = _publish_then_load(warehouse, data_dir, marts, cutoff)
+    inserted = warehouse.normalized(VISITS).read_batch(load.batch)
+    months = [month for (month,) in inserted.select(month_key(DAY)).distinct().collect()]
+    republish_months(warehouse, marts, months)
+    partitions = describe_partitions(warehouse, marts)
+    return partitions.withColumn("republished", F.col("partition_value").isin(months))
+
+
 def _published(spark: SparkSession, data_dir: str, output_dir: str | None, mart: Mart) -> DataFrame:
     warehouse = Warehouse.at(spark, output_dir)
     publish(warehouse, normalized_layer(spark, data_dir), [mart])

@@ -21,10 +21,11 @@ from tallyward.schemas import BY_MONTH, MART_SNAPSHOTS, REPORT_LABELS, SPOT_CHEC
 from tallyward.session import run_together
 from tallyward.sources.folders import save_result
 
+# Snapshots crowd into a few months, so their files are large enough without gathering.
 PUBLISHED_SNAPSHOTS = replace(
     MART_SNAPSHOTS,
     columns={n: t for n, t in MART_SNAPSHOTS.columns.items() if n != BY_MONTH.column},
-    partitioning=BY_MONTH,
+    partitioning=replace(BY_MONTH, gathered=False),
 )
 
 

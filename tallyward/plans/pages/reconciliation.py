@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.columns import nan_as_null
 from tallyward.functions.dates import day_of, parse_day
-from tallyward.functions.digests import LANES, array_digest, digest, row_lanes
+from tallyward.functions.digests import LANES, array_digest, digest, lane_of, row_hash
 from tallyward.functions.numbers import PLAIN_NUMBER, parse_number
 from tallyward.functions.text import strip
 from tallyward.operators.calendars import on_day
-from tallyward.operators.compare import pair_rows, value_differs
+from tallyward.operators.compare import differing_pairs
 from tallyward.operators.skew import fan_out, lookup, skew_sample
 from tallyward.plans.pages.extraction import REPORT_GRID, with_cells
 from tallyward.schemas import MART_SNAPSHOTS, REPORT_DAYS, REPORT_LABELS, REPORT_PAGES, SPOT_CHECK_DAY
@@ -42,18 +42,21 @@ def page_tables(pages: DataFrame) -> DataFrame:
         .when(F.sort_array("headers") != F.lit(sorted(_LABELS)), "columns_differ")
     )
 
-    def typed_row(row_index: Column) -> Column:
-        kind, day, average = (
-            grid.cell(F.array_position("headers", label) - 1, row_index) for label in _LABELS
+    def typed(texts: Column) -> Column:
+        return F.struct(
+            texts["facility_type"].alias("facility_type"),
+            parse_day(texts["visit_date"]).alias("visit_date"),
+            parse_number(texts["avg_time_spent"], "double", PLAIN_NUMBER).alias("avg_time_spent"),
         )
-        values = (kind, parse_day(day), parse_number(average, "double", PLAIN_NUMBER))
-        return F.struct(*(value.alias(name) for name, value in zip(_FIELDS, values, strict=True)))
 
+    columns = (grid.data_cells(F.array_position("headers", label) - 1) for label in _LABELS)
+    text_row = ", ".join(f"{name}: string" for name in _FIELDS)
+    rows = F.transform(F.arrays_zip(*columns).cast(f"array<struct<{text_row}>>"), typed)
     return (
         with_cells(pages)
         .withColumn("headers", F.when(is_whole, grid.headers()))
         .withColumns({"problem": problem, "report_rows": F.when(is_whole, grid.height() - 1)})
-        .withColumn("rows", F.when(F.col("problem").isNull(), grid.map_data_rows(typed_row)))
+        .withColumn("rows", F.when(F.col("problem").isNull(), rows))
         .drop("cells")
     )
 
@@ -89,7 +92,9 @@ def with_verdicts(tables: DataFrame, summaries: DataFrame, sample: DataFrame) ->
         .when(F.col("report_digest") != F.col("mart_digest"), "values_differ")
         .otherwise("equal")
     )
-    digested = tables.withColumn("report_digest", array_digest("rows", _FIELDS))
+    hashes = F.transform("rows", lambda row: row_hash([row[name] for name in _FIELDS]))
+    hashed = tables.withColumn("hashes", hashes)
+    digested = hashed.withColumn("report_digest", array_digest("hashes")).drop("hashes")
     joined = lookup(digested, summaries, ["snapshot_id"], "left", sample).fillna({"mart_rows": 0})
     return joined.withColumns({"verdict": verdict, "report_rows": F.col("report_rows").cast("bigint")})
 
@@ -154,11 +159,11 @@ def diff_report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = differing.select("page_id", F.inline("rows"))
 
     keys = ["page_id", "facility_type", "visit_date"]
-    pairs = pair_rows(shown, expected, keys, ["avg_time_spent"])
+    pairs = differing_pairs(shown, expected, keys, ["avg_time_spent"])
     finding = (
         F.when(~F.col("in_target"), "only_in_report")
         .when(~F.col("in_source"), "only_in_mart")
-        .when(value_differs(pairs, "avg_time_spent"), "value_differs")
+        .otherwise("value_differs")
     )
     return pairs.select(
         *keys,
@@ -166,7 +171,7 @@ def diff_report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         finding.alias("finding"),
         F.col("source_avg_time_spent").alias("report_value"),
         F.col("target_avg_time_spent").alias("mart_value"),
-    ).where(F.col("finding").isNotNull())
+    )
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -178,9 +183,10 @@ def _is_in_last_week() -> Column:
 
 
 def _daily_sums(snapshots: DataFrame) -> DataFrame:
-    hashed = comparable_rows(snapshots).withColumns(row_lanes(_FIELDS))
+    hashed = comparable_rows(snapshots).withColumn("hash", row_hash(_FIELDS))
     return hashed.groupBy("snapshot_id", "visit_date").agg(
-        F.count("*").alias("mart_rows"), *(F.sum(lane).alias(lane) for lane in LANES)
+        F.count("*").alias("mart_rows"),
+        *(F.sum(lane_of("hash", lane)).alias(lane) for lane in LANES),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.columns import any_null
 from tallyward.functions.dates import month_key
+from tallyward.functions.sketches import FREQUENCY_ERROR, MAX_SKETCHING_TASKS, frequent_items
 from tallyward.operators.compare import tally
 from tallyward.operators.sampling import stratified_sample
 from tallyward.plans.audits.layers import open_layers, visit_sides
@@ -23,9 +24,6 @@ VISITS_PER_STRATUM = 25
 _HLL_BITS = 14
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
-# A sketch of this many items undercounts by less than 0.1% of the rows.
-_TRACKED_ITEMS = 3_000
-_MAX_UNDERCOUNT = 0.001
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +32,7 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     The overall row merges the monthly HyperLogLog sketches, so the visits are read once.
     """
     counted = {"distinct_patients": F.col("patient_id"), "distinct_keys": F.xxhash64(*VISIT_KEY)}
-    visits = SRC_VISITS.read(spark, data_dir).where(~any_null(VISIT_KEY))
+    visits = SRC_VISITS.read(spark, data_dir).where(~any_null(VISIT_KEY)).coalesce(MAX_SKETCHING_TASKS)
     monthly = visits.groupBy(_visit_month()).agg(
         F.count("*").alias("row_count"),
         *(F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in counted.items()),
@@ -52,12 +50,11 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate cost and duration percentiles per facility type; each is a value that occurs."""
     fractions = [pct / 100 for pct in PERCENTILES]
     # Whole hundredths pass through the sketch's doubles unchanged.
-    sketches = (
-        F.percentile_approx((F.col(name).cast("decimal(12,2)") * 100).cast("bigint"), fractions, _QUANTILE_ACCURACY).alias(name)
-        for name in VISIT_MEASURES
-    )
-    per_type = _typed_visits(spark, data_dir).groupBy("facility_type").agg(
-        F.count("*").alias("value_count"), *sketches
+    hundredths = {n: (F.col(n).cast("decimal(12,2)") * 100).cast("bigint") for n in VISIT_MEASURES}
+    visits = _typed_visits(spark, data_dir).withColumns(hundredths).coalesce(MAX_SKETCHING_TASKS)
+    per_type = visits.groupBy("facility_type").agg(
+        F.count("*").alias("value_count"),
+        *(F.percentile_approx(n, fractions, _QUANTILE_ACCURACY).alias(n) for n in VISIT_MEASURES),
     )
     per_measure = per_type.unpivot(
         ["facility_type", "value_count"], list(VISIT_MEASURES), "measure_name", "hundredths"
@@ -71,14 +68,14 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the patient and facility ids that hold 1% of the source visits or more, in one pass."""
-    visits = SRC_VISITS.read(spark, data_dir)
-    lowest_share = HEAVY_SHARE - _MAX_UNDERCOUNT
+    visits = SRC_VISITS.read(spark, data_dir).coalesce(MAX_SKETCHING_TASKS)
+    lowest_share = HEAVY_SHARE - FREQUENCY_ERROR
     # No more than this many ids can reach the share; one further place is for null.
     places = int(1 / lowest_share) + 1
     columns = [
         F.struct(
             F.lit(d.key).alias("column_name"),
-            F.expr(f"approx_top_k({d.key}, {places}, {_TRACKED_ITEMS})").alias("top"),
+            frequent_items(d.key, places).alias("top"),
             F.count(d.key).alias("total_rows"),
         )
         for d in DIMENSIONS

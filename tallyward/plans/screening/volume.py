@@ -24,36 +24,19 @@ _NORMAL_MEDIAN_DISTANCE = 0.6745
 def forecast_daily_counts(events: DataFrame, moment: str, days: int = HELD_OUT_DAYS) -> DataFrame:
     """The last days' counts next to what the days before them lead one to expect.
 
-    The expectation is the median of the recent weekly totals times the weekday's usual share of a
+    The expectation is the median level of the recent weeks times the weekday's usual share of a
     week. The band is that of a Poisson count, widened by how much recent days really strayed.
     Medians keep an earlier lost or doubled load from spoiling the forecast.
 
     Events are read once; everything after their daily counts is bounded by the calendar.
     """
-    counts = materialize(events.groupBy(day_of(moment).alias("day")).agg(F.count("*").alias("actual")))
-    # Without events, a calendar that ends before it begins gives no rows.
-    first, last = day_span(counts, "day") or (None, None)
-    start = last - timedelta(days=days - 1) if last else date.max
-    oldest = min(max(first, start - timedelta(weeks=_SHAPE_WEEKS)), start) if last else date.max
-    calendar = date_spine(events.sparkSession, oldest, last or date.min).select(
-        "day", F.ceil(F.datediff(F.lit(start), "day") / 7).alias("weeks_before")
-    )
-    series = calendar.join(counts, "day", "left").fillna({"actual": 0})
-
-    is_learnt = F.col("weeks_before") > 0
-    is_recent = F.col("weeks_before").between(1, _LEVEL_WEEKS)
-    week_mean = F.avg("actual").over(Window.partitionBy("weeks_before"))
-    shape = F.avg(F.when(is_learnt, F.try_divide("actual", "week_mean")))
-    series = materialize(
-        series.withColumn("week_mean", week_mean).withColumn(
-            "shape", F.coalesce(shape.over(Window.partitionBy(F.weekday("day"))), F.lit(1.0))
-        )
-    )
-    expected = F.col("shape") * _median(series.where(is_recent), F.col("week_mean"))
+    series = materialize(_with_weekday_shape(_daily_series(events, moment, days)))
+    recent = series.where(F.col("weeks_before").between(1, _LEVEL_WEEKS))
+    expected = F.col("shape") * _median(recent, F.col("week_mean"))
     stray = F.abs(F.try_divide(F.col("actual") - expected, F.sqrt(expected)))
-    widening = max(_median(series.where(is_recent), stray) / _NORMAL_MEDIAN_DISTANCE, 1.0)
+    widening = max(_median(recent, stray) / _NORMAL_MEDIAN_DISTANCE, 1.0)
     margin = _NORMAL_95 * widening * F.sqrt(expected)
-    banded = series.where(~is_learnt).select(
+    banded = series.where(F.col("weeks_before") < 1).select(
         "day",
         "actual",
         F.round(expected, 2).alias("expected"),
@@ -71,5 +54,31 @@ def forecast_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _daily_series(events: DataFrame, moment: str, held_out_days: int) -> DataFrame:
+    """Each ``day`` with its ``actual`` count, and how many ``weeks_before`` the held-out days it is."""
+    counts = materialize(events.groupBy(day_of(moment).alias("day")).agg(F.count("*").alias("actual")))
+    span = day_span(counts, "day")
+    if span is None:
+        return counts.withColumn("weeks_before", F.lit(0))
+    first, last = span
+    held_out_from = last - timedelta(days=held_out_days - 1)
+    learnt_from = max(first, held_out_from - timedelta(weeks=_SHAPE_WEEKS))
+    calendar = date_spine(events.sparkSession, min(learnt_from, held_out_from), last)
+    days = calendar.select("day", _weeks_before(held_out_from).alias("weeks_before"))
+    return days.join(counts, "day", "left").fillna({"actual": 0})
+
+
+def _weeks_before(day: date) -> Column:
+    return F.ceil(F.datediff(F.lit(day), "day") / 7)
+
+
+def _with_weekday_shape(series: DataFrame) -> DataFrame:
+    """Add each week's mean and the ``shape``: the weekday's usual multiple of that mean."""
+    weekly = series.withColumn("week_mean", F.avg("actual").over(Window.partitionBy("weeks_before")))
+    multiple = F.when(F.col("weeks_before") >= 1, F.try_divide("actual", "week_mean"))
+    shape = F.median(multiple).over(Window.partitionBy(F.weekday("day")))
+    return weekly.withColumn("shape", F.coalesce(shape, F.lit(1.0)))
+
+
 def _median(days: DataFrame, value: Column) -> float:
     return days.agg(F.median(value)).first()[0] or 0.0

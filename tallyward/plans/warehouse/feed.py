@@ -47,12 +47,12 @@ REJECTED_FEED = TableSpec(
 
 def typed_records(feed: DataFrame) -> DataFrame:
     """Feed records with typed values, the text as ``raw_NAME``, and a reason if they are unfit."""
-    typed = feed.withColumns(
+    raw = feed.withColumns({f"raw_{name}": F.col(name) for name in _TEXTS})
+    typed = raw.withColumns({name: strip(name) for name in _TEXTS}).withColumns(
         {
-            **{f"raw_{name}": F.col(name) for name in _TEXTS},
-            "visit_timestamp": parse_timestamp(strip("visit_timestamp")),
-            "treatment_cost": parse_number(strip("treatment_cost"), VISIT_COLUMNS["treatment_cost"]),
-            "duration_minutes": parse_whole_number(strip("duration_minutes"), "int"),
+            "visit_timestamp": parse_timestamp("visit_timestamp"),
+            "treatment_cost": parse_number("treatment_cost", VISIT_COLUMNS["treatment_cost"]),
+            "duration_minutes": parse_whole_number("duration_minutes", "int"),
         }
     )
     reasons = (F.when(any_null(names), reason) for reason, names in REJECT_REASONS.items())

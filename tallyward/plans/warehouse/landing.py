@@ -56,7 +56,7 @@ def landing_counts(warehouse: Warehouse, source: Layer) -> DataFrame:
         sides = {
             "offered_rows": source[entity],
             "landed_rows": warehouse.landing(entity).read(),
-            "quarantined_rows": warehouse.quarantine(entity).read(),
+            "quarantined_rows": warehouse.quarantined(entity),
         }
         return labelled(tally(sides), table_name=entity.source.name)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,34 +57,51 @@ class Load:
     def merge(self) -> None:
         """Merge the rows that meet the constraints, dimensions first so that visits find them."""
         self.merge_dimensions()
-        self.merge_visits()
+        self._merge_visits()
 
     def merge_dimensions(self) -> None:
         """Create the three tables if absent and insert new facilities and patients."""
-        warehouse = self._warehouse
-        run_together(warehouse.spark, (warehouse.normalized(e).create_if_absent for e in ENTITIES))
-        run_together(warehouse.spark, (partial(self._merge_dimension, d) for d in DIMENSIONS))
+        spark, table_of = self._warehouse.spark, self._warehouse.normalized
+        run_together(spark, (table_of(entity).create_if_absent for entity in ENTITIES))
+        merges = (
+            partial(merge_dimension, table_of(d), d, self._source[d], self._last_ids[d], self.batch)
+            for d in DIMENSIONS
+        )
+        run_together(spark, merges)
 
-    def merge_visits(self) -> None:
-        """Insert the visits through the cutoff whose key is not stored yet, repeats included."""
-        stored = self._warehouse.normalized_layer()
+    def _merge_visits(self) -> None:
         offered = accepted_rows(self._source.through(self._cutoff).visits, VISITS.source)
-        self._warehouse.normalized(VISITS).append_with_ids(
-            new_visits(offered, stored), self.batch, above=highest_id(stored.visits.select("id"))
-        )
+        inserted = new_visits(offered, self._warehouse.normalized_layer())
+        append_visits(self._warehouse, inserted, self.batch, self._last_ids[VISITS])
+
+    @cached_property
+    def _last_ids(self) -> dict[Entity, int]:
+        """The highest id of each kind before this load.
+
+        Ids that only orphan visits hold count too: a new row with one would adopt those visits.
+        """
+        stored = self._warehouse.normalized_layer()
+        columns = {VISITS: "id", **{dimension: dimension.key for dimension in DIMENSIONS}}
+        used = stored.visits.select(*columns.values())
+        for dimension in DIMENSIONS:
+            own_ids = stored[dimension].select(F.col("id").alias(dimension.key))
+            used = used.unionByName(own_ids, allowMissingColumns=True)
+        return dict(zip(columns, highest_ids(used, *columns.values()), strict=True))
+
 
-    def _merge_dimension(self, dimension: Dimension) -> None:
-        table = self._warehouse.normalized(dimension)
-        # An id that an orphan visit still holds must not be given out: the visit would be adopted.
-        referred = self._warehouse.normalized(VISITS).read().select(dimension.key)
-        last_id = highest_id(table.read().select("id"), referred)
-        merge_dimension(table, dimension, self._source[dimension], last_id, self.batch)
+def highest_ids(rows: DataFrame, *names: str) -> list[int]:
+    """The highest value of each column; 0 if it has none."""
+    return [highest or 0 for highest in rows.agg(*map(F.max, names)).first()]
 
 
-def highest_id(*id_columns: DataFrame) -> int:
-    """The highest value in any of the one-column tables; 0 if all are empty."""
-    highest = union_all(ids.toDF("id") for ids in id_columns).agg(F.max("id")).first()[0]
-    return 0 if highest is None else highest
+def append_visits(warehouse: Warehouse, visits: DataFrame, batch: str, last_id: int) -> None:
+    """Store visits with new ids above ``last_id``."""
+    visits = visits.select(*VISIT_COLUMNS)
+    if last_id:
+        # After the first load, new visits are a thin slice of every task's rows. Gathering them
+        # keeps each load from adding as many tiny files as the source has splits.
+        visits = visits.hint("rebalance")
+    warehouse.normalized(VISITS).append_with_ids(visits, batch, above=last_id)
 
 
 def merge_dimension(
@@ -173,7 +190,8 @@ def merge_patients(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = warehouse.normalized(PATIENTS)
     batch = new_batch("patients")
     offered = source_layer(spark, data_dir).patients
-    merge_dimension(table, PATIENTS, offered, highest_id(table.read().select("id")), batch)
+    (last_id,) = highest_ids(table.read(), "id")
+    merge_dimension(table, PATIENTS, offered, last_id, batch)
     return table.read().select(*table.spec.columns, (F.col(BATCH) == batch).alias("is_new"))
 
 
@@ -187,11 +205,11 @@ def merge_visits_deduplicated(
     warehouse = Warehouse.at(spark, output_dir)
     layer = normalized_layer(spark, data_dir)
     warehouse.adopt(layer, [VISITS])
-    table = warehouse.normalized(VISITS)
-    stored = layer.with_visits(table.read())
+    stored = layer.with_visits(warehouse.normalized(VISITS).read())
     offered = accepted_rows(source_layer(spark, data_dir).through(cutoff).visits, VISITS.source)
     inserted = materialize(earliest_copies(new_visits(offered, stored, lowest_only=True)))
-    table.append_with_ids(inserted, new_batch("visits"), highest_id(stored.visits.select("id")))
+    (last_id,) = highest_ids(stored.visits, "id")
+    append_visits(warehouse, inserted, new_batch("visits"), last_id)
     return inserted
 
 

@@ -56,10 +56,10 @@ class Warehouse:
         """An entity's normalised table."""
         return BatchTable(self.spark, self.folder("normalized"), entity.normalized)
 
-    def quarantine(self, entity: Entity) -> PartitionedTable:
-        """The rows of an entity's latest offer that broke a constraint."""
-        spec = TableSpec(entity.source.name, {**entity.source.columns, REASON: "string"})
-        return PartitionedTable(self.spark, self.folder("quarantine"), spec)
+    def quarantined(self, entity: Entity) -> DataFrame:
+        """The rows of an entity's latest offer that broke a constraint, each with its reason."""
+        reader = self.spark.read.schema(f"{entity.source.ddl}, {REASON} string")
+        return reader.parquet(f"{self.folder('quarantine')}/{entity.source.name}")
 
     def mart(self, spec: TableSpec) -> PartitionedTable:
         """A published mart."""
@@ -78,7 +78,8 @@ class Warehouse:
 
         A source is always offered whole, so its rejects replace those of the offer before.
         """
-        self.quarantine(entity).replace_all(rejected_rows(source[entity], entity.source))
+        rejects = rejected_rows(source[entity], entity.source)
+        folders.save_result(rejects, self.folder("quarantine"), entity.source.name)
 
     def adopt(self, layer: Layer, entities: Sequence[Entity] = ENTITIES) -> None:
         """Start normalised tables as copies of existing ones. A finished copy is not made again."""

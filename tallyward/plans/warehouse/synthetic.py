@@ -6,15 +6,16 @@ parallel and come out the same however the work is divided.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions.draws import Draws
-from tallyward.operators.calendars import date_spine
+from tallyward.operators.calendars import date_spine, day_span
 from tallyward.plans.layers import FACILITIES, PATIENTS, VISITS, Layer
 from tallyward.schemas import COST_RANGE, DURATION_RANGE, FACILITY_TYPES, LOAD_CUTOFF, NF3_PATIENTS
 from tallyward.sources.folders import job_folder, save_result
@@ -25,6 +26,7 @@ _CONSONANTS = "bdfghjklmnprstvwz"
 _VOWELS = "aeiou"
 _STREET_KINDS = ("Street", "Road", "Lane", "Avenue", "Close", "Square")
 _SECONDS_PER_DAY = 86_400
+_DAILY_SPREAD = 0.2
 
 
 @dataclass(frozen=True)
@@ -88,14 +90,21 @@ class Generator:
         return Layer(lambda e: makers[e](spark).withColumn("landed_on", F.lit(self.first_day)))
 
 
-def sized_like(spark: SparkSession, data_dir: str, **settings) -> Generator:
-    """A generator of as many patients as the stored layer has."""
-    return Generator(patient_count=NF3_PATIENTS.read(spark, data_dir).count(), **settings)
+def shaped_like(layer: Layer, seed: int) -> Generator:
+    """A generator with a layer's number of patients, its calendar and about its number of visits."""
+    generator = Generator(layer.patients.count(), seed)
+    span = day_span(layer.visits, "visit_timestamp")
+    if span is None:
+        return replace(generator, visits_per_day=(0, 0))
+    first, last = span
+    daily = layer.visits.count() / ((last - first).days + 1)
+    fewest, most = math.floor(daily * (1 - _DAILY_SPREAD)), math.ceil(daily * (1 + _DAILY_SPREAD))
+    return replace(generator, first_day=first, last_day=last, visits_per_day=(fewest, most))
 
 
 def generate_patients(spark: SparkSession, data_dir: str, seed: int = Generator.seed) -> DataFrame:
     """Invent as many patients as the stored layer has."""
-    return sized_like(spark, data_dir, seed=seed).patients(spark)
+    return Generator(NF3_PATIENTS.read(spark, data_dir).count(), seed).patients(spark)
 
 
 def generate_visits(
@@ -108,14 +117,8 @@ def generate_visits(
     visits_per_day: tuple[int, int] = Generator.visits_per_day,
 ) -> DataFrame:
     """Invent visits for as many patients as the stored layer has, and store their facilities."""
-    generator = sized_like(
-        spark,
-        data_dir,
-        seed=seed,
-        first_day=first_day,
-        last_day=last_day,
-        visits_per_day=visits_per_day,
-    )
+    patient_count = NF3_PATIENTS.read(spark, data_dir).count()
+    generator = Generator(patient_count, seed, first_day, last_day, visits_per_day)
     folder = job_folder(spark, output_dir, "synthetic")
     save_result(generator.facilities(spark), folder, "generated_facilities")
     return generator.visits(spark)

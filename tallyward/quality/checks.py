@@ -1,7 +1,8 @@
 """The checks that can be run on one table.
 
 A check is a plain value that turns into one aggregate expression, its number of violations. Any
-number of checks on a table therefore share one scan; see ``results.run_checks``.
+number of checks on a table therefore share one scan; see ``results.run_checks``. A value is
+missing if it is null or NaN, and column names match exactly, case included.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from tallyward.functions.columns import any_of, column, present_value
+from tallyward.functions.columns import any_null, column, present_value
 from tallyward.functions.numbers import SIGNED_NUMBER
 from tallyward.functions.text import matches_start, matches_whole, strip
 from tallyward.operators.numbering import number_within
@@ -27,14 +28,13 @@ class InvalidCheck(ValueError):
     """A check cannot run on a table, for instance because its column is absent."""
 
 
-def checked_value(rows: DataFrame, name: str, kind: type[DataType] = DataType) -> Column:
-    """A column that must exist under exactly this name and be of this kind; NaN reads as null."""
+def require_column(rows: DataFrame, name: str, kind: type[DataType] = DataType) -> None:
+    """Raise :class:`InvalidCheck` unless the table has this column, with a type of this kind."""
     if name not in rows.columns:
         raise InvalidCheck(f"There is no column {name!r} among {rows.columns}.")
     data_type = rows.schema[name].dataType
     if not isinstance(data_type, kind):
         raise InvalidCheck(f"{name} is {data_type.simpleString()}, not a {kind.__name__}.")
-    return present_value(rows, name)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -46,6 +46,7 @@ class Check(ABC):
     """
 
     kind: ClassVar[str]
+    input_type: ClassVar[type[DataType]] = DataType
     violations_without_rows: ClassVar[int] = 0
 
     label: str | None = None
@@ -57,10 +58,20 @@ class Check(ABC):
         """The check's name in the results."""
         return self.label or self.kind
 
+    @property
+    def inputs(self) -> Sequence[str]:
+        """The columns that the check names and needs."""
+        return ()
+
     @property
     def subject(self) -> str | None:
-        """The checked columns as shown in the results; None for the table as a whole."""
-        return None
+        """Those columns as shown in the results; None for the table as a whole."""
+        return ", ".join(self.inputs) or None
+
+    def validate(self, rows: DataFrame) -> None:
+        """Raise :class:`InvalidCheck` unless the check can run on this table."""
+        for name in self.inputs:
+            require_column(rows, name, self.input_type)
 
     @abstractmethod
     def violations(self, rows: DataFrame) -> Column:
@@ -79,18 +90,29 @@ class RowCheck(Check):
 
     def offenders(self, rows: DataFrame) -> DataFrame:
         """The failing rows."""
+        self.validate(rows)
         return rows.where(self.is_violated(rows))
 
 
 @dataclass(frozen=True)
-class ColumnCheck(RowCheck, ABC):
-    """A row check on one column."""
-
+class _OnColumn(Check, ABC):
     column: str
 
     @property
-    def subject(self) -> str:
-        return self.column
+    def inputs(self) -> Sequence[str]:
+        return [self.column]
+
+
+@dataclass(frozen=True)
+class _OnColumns(Check, ABC):
+    columns: Sequence[str] = ()
+
+    @property
+    def inputs(self) -> Sequence[str]:
+        return self.columns
+
+    def _values(self, rows: DataFrame) -> dict[str, Column]:
+        return {name: present_value(rows, name) for name in self.columns or rows.columns}
 
 
 @dataclass(frozen=True)
@@ -101,77 +123,63 @@ class NotEmpty(Check):
     violations_without_rows = 1
 
     def violations(self, rows: DataFrame) -> Column:
-        return (F.count("*") == 0).cast("bigint")
+        return F.expr("if(count(*) = 0, 1, 0)")
 
 
 @dataclass(frozen=True)
-class NotNull(RowCheck):
-    """No row has null or NaN in any of the columns; no columns means all."""
+class NotNull(_OnColumns, RowCheck):
+    """No row misses a value in any of the columns; no columns means all."""
 
     kind = "not_null"
-    columns: Sequence[str] = ()
-
-    @property
-    def subject(self) -> str | None:
-        return ", ".join(self.columns) or None
 
     def is_violated(self, rows: DataFrame) -> Column:
-        return any_of(checked_value(rows, name).isNull() for name in self.columns or rows.columns)
+        return any_null(self._values(rows).values())
 
 
 @dataclass(frozen=True)
-class Unique(Check):
-    """No row repeats an earlier one in the columns; missing equals missing, no columns means all."""
+class Unique(_OnColumns):
+    """No row repeats another in the columns; missing equals missing, and no columns means all."""
 
     kind = "unique"
-    columns: Sequence[str] = ()
-
-    @property
-    def subject(self) -> str | None:
-        return ", ".join(self.columns) or None
 
     def violations(self, rows: DataFrame) -> Column:
         # A struct is never null, so keys that hold a null are counted like any other.
-        key = F.struct(*(checked_value(rows, name) for name in self.columns or rows.columns))
-        return F.count("*") - F.count_distinct(key)
+        return F.count("*") - F.count_distinct(F.struct(*self._values(rows).values()))
 
-    def offenders(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Every copy after a key's first in the given order, with its ``copy_no``."""
-        keys = self.columns or rows.columns
-        comparable = rows.withColumns({name: checked_value(rows, name) for name in keys})
-        return number_within(comparable, keys, order, "copy_no").where(F.col("copy_no") > 1)
+    def offenders(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Every copy after a key's first, with its ``copy_no``; no order means by all columns."""
+        self.validate(rows)
+        keys = self._values(rows)
+        numbered = number_within(rows.withColumns(keys), list(keys), order or rows.columns, "copy_no")
+        return numbered.where(F.col("copy_no") > 1)
 
 
 @dataclass(frozen=True)
-class PrimaryKey(Check):
-    """The column identifies each row: nulls and copies after the first are violations."""
+class PrimaryKey(_OnColumn):
+    """The column identifies each row: missing values and copies after the first are violations."""
 
     kind = "primary_key"
-    column: str
-
-    @property
-    def subject(self) -> str:
-        return self.column
 
     def violations(self, rows: DataFrame) -> Column:
-        return F.count("*") - F.count_distinct(checked_value(rows, self.column))
+        return F.count("*") - F.count_distinct(present_value(rows, self.column))
 
 
 @dataclass(frozen=True)
-class ValueRange(ColumnCheck):
+class ValueRange(_OnColumn, RowCheck):
     """Numbers lie within inclusive bounds, of which either may be open. Missing values pass."""
 
     kind = "value_range"
+    input_type = NumericType
     low: float | None = None
     high: float | None = None
 
     def is_too_low(self, rows: DataFrame) -> Column:
         """Whether the value lies below the lower bound."""
-        return checked_value(rows, self.column, NumericType) < F.lit(self.low)
+        return present_value(rows, self.column) < F.lit(self.low)
 
     def is_too_high(self, rows: DataFrame) -> Column:
         """Whether the value lies above the upper bound."""
-        return checked_value(rows, self.column, NumericType) > F.lit(self.high)
+        return present_value(rows, self.column) > F.lit(self.high)
 
     def is_violated(self, rows: DataFrame) -> Column:
         return self.is_too_low(rows) | self.is_too_high(rows)
@@ -184,83 +192,87 @@ class Between(ValueRange):
     kind = "between"
 
     def is_violated(self, rows: DataFrame) -> Column:
-        return super().is_violated(rows) | checked_value(rows, self.column).isNull()
+        return super().is_violated(rows) | F.isnull(present_value(rows, self.column))
 
 
 @dataclass(frozen=True)
-class AllowedValues(ColumnCheck):
-    """Every value is on a list. Null fails unless the list holds None."""
+class AllowedValues(_OnColumn, RowCheck):
+    """Every value is on a list. A missing value fails unless the list holds None."""
 
     kind = "allowed_values"
     values: Sequence[Any]
 
     def is_violated(self, rows: DataFrame) -> Column:
-        value = checked_value(rows, self.column)
+        value = present_value(rows, self.column)
         is_listed = value.isin([allowed for allowed in self.values if allowed is not None])
-        return F.when(value.isNull(), None not in self.values).otherwise(~is_listed)
+        return F.when(F.isnull(value), None not in self.values).otherwise(~is_listed)
 
     def unexpected_values(self, rows: DataFrame) -> DataFrame:
         """Each distinct ``unexpected_value`` with its ``row_count``."""
-        by_value = self.offenders(rows).groupBy(column(self.column).alias("unexpected_value"))
-        return by_value.agg(F.count("*").alias("row_count"))
+        value = present_value(rows, self.column).alias("unexpected_value")
+        return self.offenders(rows).groupBy(value).agg(F.count("*").alias("row_count"))
 
 
 @dataclass(frozen=True)
-class Pattern(ColumnCheck):
+class Pattern(_OnColumn, RowCheck):
     """Every text matches a Java regular expression from its start, or as a whole. Null fails."""
 
     kind = "pattern"
+    input_type = StringType
     pattern: str
     whole: bool = False
 
-    def is_violated(self, rows: DataFrame) -> Column:
-        text = checked_value(rows, self.column, StringType)
+    def validate(self, rows: DataFrame) -> None:
+        super().validate(rows)
         try:
-            getattr(rows.sparkSession._jvm, "java.util.regex.Pattern").compile(self.pattern)
+            rows.sparkSession._jvm.java.util.regex.Pattern.compile(self.pattern)
         except IllegalArgumentException as error:
             raise InvalidCheck(f"{self.pattern!r} is no regular expression.") from error
+
+    def is_violated(self, rows: DataFrame) -> Column:
         matches = matches_whole if self.whole else matches_start
-        return text.isNull() | ~matches(text, self.pattern)
+        return ~F.coalesce(matches(self.column, self.pattern), F.lit(False))
 
 
 @dataclass(frozen=True)
-class MaxLength(ColumnCheck):
+class MaxLength(_OnColumn, RowCheck):
     """No text is longer than a number of code points, white space included."""
 
     kind = "max_length"
+    input_type = StringType
     limit: int
 
     def is_violated(self, rows: DataFrame) -> Column:
-        return F.length(checked_value(rows, self.column, StringType)) > self.limit
+        return F.length(column(self.column)) > self.limit
 
 
 @dataclass(frozen=True)
-class Precision(ColumnCheck):
+class Precision(_OnColumn, RowCheck):
     """Every text that is a number fits a decimal type. Other text is not this check's concern."""
 
     kind = "precision"
+    input_type = StringType
     decimal_type: str
 
     def is_violated(self, rows: DataFrame) -> Column:
-        text = strip(checked_value(rows, self.column, StringType))
-        return matches_whole(text, SIGNED_NUMBER) & text.try_cast(self.decimal_type).isNull()
+        text = strip(self.column)
+        return matches_whole(text, SIGNED_NUMBER) & F.isnull(text.try_cast(self.decimal_type))
 
 
 @dataclass(frozen=True)
 class InRightPartition(RowCheck):
-    """The partition column exists and holds the value that its source column calls for."""
+    """The partition column holds the value that its source column calls for."""
 
     kind = "partition"
     partitioning: Partitioning
 
     @property
-    def subject(self) -> str:
-        return self.partitioning.column
+    def inputs(self) -> Sequence[str]:
+        return [self.partitioning.column, self.partitioning.source]
 
     def is_violated(self, rows: DataFrame) -> Column:
-        checked_value(rows, self.partitioning.source)
-        actual = checked_value(rows, self.partitioning.column).cast("string")
-        return ~actual.eqNullSafe(self.partitioning.value())
+        actual = column(self.partitioning.column).cast("string")
+        return ~F.equal_null(actual, self.partitioning.value())
 
 
 @dataclass(frozen=True)
@@ -276,14 +288,13 @@ class KeyHasValue(Check):
     order: str
 
     @property
-    def subject(self) -> str:
-        return self.column
+    def inputs(self) -> Sequence[str]:
+        return [self.key_column, self.column, self.order]
 
     def violations(self, rows: DataFrame) -> Column:
-        has_key = checked_value(rows, self.key_column) == self.key
-        is_wrong = ~checked_value(rows, self.column).eqNullSafe(self.expected)
-        first_is_wrong = F.min_by(is_wrong, F.when(has_key, checked_value(rows, self.order)))
-        return F.coalesce(first_is_wrong, F.lit(True)).cast("bigint")
+        is_wrong = ~F.equal_null(present_value(rows, self.column), F.lit(self.expected))
+        place = F.when(column(self.key_column) == self.key, column(self.order))
+        return F.coalesce(F.min_by(is_wrong, place), F.lit(True)).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -291,10 +302,10 @@ class RequiredColumns(Check):
     """The table has these columns, among any others; each absent one is a violation."""
 
     kind = "required_columns"
-    columns: Sequence[str | None]
+    columns: Sequence[str]
 
     def violations(self, rows: DataFrame) -> Column:
-        return F.lit(len(set(self.columns) - set(rows.columns))).cast("bigint")
+        return F.lit(len(set(self.columns) - set(rows.columns)))
 
 
 @dataclass(frozen=True)
@@ -305,4 +316,4 @@ class ExactColumns(Check):
     columns: Sequence[str]
 
     def violations(self, rows: DataFrame) -> Column:
-        return F.lit(list(self.columns) != rows.columns).cast("bigint")
+        return F.lit(int(list(self.columns) != rows.columns))

@@ -29,9 +29,13 @@ def broken_constraint(rows: DataFrame, spec: TableSpec) -> Column:
 
 def accepted_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that meet all of the table's constraints."""
-    return rows.where(~any_of(check.is_violated(rows) for check in row_constraints(spec)))
+    return rows.where(~_breaks_any(rows, spec))
 
 
 def rejected_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """All other rows, each with its ``reject_reason``."""
-    return rows.withColumn(REASON, broken_constraint(rows, spec)).where(F.col(REASON).isNotNull())
+    return rows.where(_breaks_any(rows, spec)).withColumn(REASON, broken_constraint(rows, spec))
+
+
+def _breaks_any(rows: DataFrame, spec: TableSpec) -> Column:
+    return any_of(check.is_violated(rows) for check in row_constraints(spec))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import chain
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,16 @@ _PLAIN_COPY = (None, "none")
 _VALUES_DDL = "mapping_id bigint, status string, mismatches bigint, compared_pairs bigint"
 
 
+def mapped_target_columns(document: Mapping[str, Any], dataset: str) -> list[str]:
+    """The target columns that a mapping document, such as parsed YAML, lists for a dataset.
+
+    The document holds ``{dataset: {"columns": [{"target_column": ...}]}}``, optionally under the
+    key ``datasets``.
+    """
+    entry = document.get("datasets", document).get(dataset) or {}
+    return [mapping["target_column"] for mapping in entry.get("columns", ())]
+
+
 def mapped_columns_exist(mappings: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per mapping, whether its two columns exist in ``tables``, which lists each table's columns.
 

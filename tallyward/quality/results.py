@@ -61,6 +61,8 @@ def run_checks(
     """
     counts = {f"_violations_{n}": check for n, check in enumerate(checks)}
     active = {name: check for name, check in counts.items() if not check.skip}
+    for check in active.values():
+        check.validate(rows)
     measured = rows.groupBy(*map(column, by)).agg(
         F.count("*").alias("total_rows"),
         *(check.violations(rows).alias(name) for name, check in active.items()),

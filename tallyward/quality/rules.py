@@ -9,8 +9,9 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -25,17 +26,17 @@ from tallyward.quality.checks import (
     Pattern,
     Unique,
     ValueRange,
-    checked_value,
+    require_column,
 )
-from tallyward.quality.results import run_checks
-from tallyward.session import collect_settings, small_frame
+from tallyward.quality.results import labelled, run_checks
+from tallyward.session import collect_settings, run_together, small_frame
+
+DatasetOpener = Callable[[str], DataFrame | None]
 
 _RESULT_DDL = "rule_id bigint, dataset string, status string, violations bigint, detail string"
 
 
-def run_rules(
-    rules: DataFrame, open_dataset: Callable[[str], DataFrame | None], markers: Sequence[str] = ()
-) -> DataFrame:
+def run_rules(rules: DataFrame, open_dataset: DatasetOpener, markers: Sequence[str] = ()) -> DataFrame:
     """Run the rules that carry one of the markers, or all rules if none is given.
 
     ``open_dataset`` returns a table by name, or None if there is none, which skips its rules. A
@@ -48,29 +49,16 @@ def run_rules(
     for rule in collect_settings(rules):
         by_dataset[rule.dataset].append(rule)
 
-    results, not_run = [], []
-    for dataset, its_rules in by_dataset.items():
-        rows = open_dataset(dataset)
-        checks = []
-        for rule in its_rules:
-            if rows is None or _is_marked(rule, "skip"):
-                detail = "There is no such dataset." if rows is None else "The rule is marked skip."
-                not_run.append((rule.rule_id, dataset, "skipped", None, detail))
-                continue
-            try:
-                checks.append(check_for(rule, rows))
-            except InvalidCheck as problem:
-                not_run.append((rule.rule_id, dataset, "error", None, str(problem)))
-        if checks:
-            results.append(_rule_results(dataset, rows, checks))
-    return union_all([*results, small_frame(rules.sparkSession, not_run, _RESULT_DDL)])
+    spark = rules.sparkSession
+    plans = (partial(_dataset_results, spark, n, open_dataset, r) for n, r in by_dataset.items())
+    return union_all([small_frame(spark, [], _RESULT_DDL), *run_together(spark, plans)])
 
 
 def check_for(rule: Row, rows: DataFrame) -> Check:
     """The check that a rule describes, named by its id. Raises unless it can run on the rows."""
     names = rule.column_names or []
     for name in names:
-        checked_value(rows, name)
+        require_column(rows, name)
     match rule.check_type, names:
         case "not_empty", _:
             check = NotEmpty()
@@ -83,14 +71,13 @@ def check_for(rule: Row, rows: DataFrame) -> Check:
         case "between", [name]:
             check = Between(name, rule.min_value, rule.max_value)
         case "allowed_values", [name] if rule.allowed_values is not None:
-            checked_value(rows, name, StringType)
+            require_column(rows, name, StringType)
             check = AllowedValues(name, rule.allowed_values)
         case "pattern", [name] if rule.regex_pattern is not None:
             check = Pattern(name, rule.regex_pattern)
         case _:
             raise InvalidCheck(f"There is no check {rule.check_type!r} with these arguments.")
-    # Building the expression is what finds wrong column types and invalid patterns.
-    check.violations(rows)
+    check.validate(rows)
     return replace(check, label=str(rule.rule_id), known_issue=_is_marked(rule, "xfail"))
 
 
@@ -98,11 +85,24 @@ def _is_marked(rule: Row, marker: str) -> bool:
     return marker in (rule.markers or ())
 
 
-def _rule_results(dataset: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    return run_checks(rows, checks).select(
-        F.col("check_name").cast("bigint").alias("rule_id"),
-        F.lit(dataset).alias("dataset"),
-        "status",
-        "violations",
-        F.lit(None).cast("string").alias("detail"),
-    )
+def _dataset_results(
+    spark: SparkSession, dataset: str, open_dataset: DatasetOpener, rules: Sequence[Row]
+) -> DataFrame:
+    rows = open_dataset(dataset)
+    checks, not_run = [], []
+    for rule in rules:
+        if rows is None or _is_marked(rule, "skip"):
+            detail = "There is no such dataset." if rows is None else "The rule is marked skip."
+            not_run.append((rule.rule_id, dataset, "skipped", None, detail))
+            continue
+        try:
+            checks.append(check_for(rule, rows))
+        except InvalidCheck as problem:
+            not_run.append((rule.rule_id, dataset, "error", None, str(problem)))
+
+    results = small_frame(spark, not_run, _RESULT_DDL)
+    if not checks:
+        return results
+    rule_id = F.col("check_name").cast("bigint").alias("rule_id")
+    ran = labelled(run_checks(rows, checks).select(rule_id, "status", "violations"), dataset=dataset)
+    return results.unionByName(ran, allowMissingColumns=True)

@@ -9,14 +9,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyward.functions.columns import column, present_value
+from tallyward.functions.columns import present_value
+from tallyward.functions.sketches import MAX_SKETCHING_TASKS, frequent_items
 from tallyward.quality.rules import run_rules
 from tallyward.schemas import CHECK_RULES
 from tallyward.session import run_together, small_frame
@@ -24,11 +24,10 @@ from tallyward.session import run_together, small_frame
 # The share of rows that must meet a rule for it to be proposed.
 MIN_SUPPORT = 0.9
 
-_RANGE_QUANTILES = (0.01, 0.99)
+# Quantiles from the body of a distribution out to its lowest value; the upper side mirrors them.
+_TAIL = (0.1, 0.01, 0.005, 0.002, 0.001, 0.0)
 _MAX_LISTED = 8
 _MIN_LISTED_SHARE = 0.01
-_MAX_KEY_COLUMNS = 3
-_MAX_KEY_CANDIDATES = 6
 
 # A text's shape writes each run of letters as "a" and each run of digits as "9".
 _SHAPE_CLASSES = {"a": r"[\p{L}\p{M}]+", "9": "[0-9]+"}
@@ -80,65 +79,57 @@ def suggest_rules(datasets: Mapping[str, DataFrame], existing: DataFrame) -> Dat
 
 
 def _learn(rows: DataFrame) -> tuple[int, list[Proposal]]:
-    keys = _key_candidates(rows)
-    sketch = rows.agg(
-        F.count("*").alias("total_rows"),
-        F.array(*(_distinct_estimate(key) for key in keys)).alias("key_counts"),
-        F.struct(*(_column_sketch(rows, field) for field in rows.schema)).alias("columns"),
-    ).first()
-    if sketch.total_rows == 0:
+    """A table's row count and its candidate rules."""
+    per_column = (_column_sketch(rows, field) for field in rows.schema)
+    total_rows, *sketches = rows.coalesce(MAX_SKETCHING_TASKS).agg(F.count("*"), *per_column).first()
+    if total_rows == 0:
         return 0, []
+    sketches = dict(zip(rows.columns, sketches, strict=True))
     proposals = [Proposal("not_empty")]
-    for name, column_sketch in zip(rows.columns, sketch.columns, strict=True):
-        proposals += _column_proposals(name, column_sketch, sketch.total_rows)
-    nearly_unique = [
-        set(key) for key, count in zip(keys, sketch.key_counts, strict=True)
-        if count >= MIN_SUPPORT * sketch.total_rows
-    ]
-    smallest = [key for key in nearly_unique if not any(other < key for other in nearly_unique)]
-    proposals += [Proposal("unique", sorted(key, key=rows.columns.index)) for key in smallest]
-    return sketch.total_rows, proposals
+    if filled := [name for name, sketch in sketches.items() if sketch.filled == total_rows]:
+        proposals.append(Proposal("not_null", None if filled == rows.columns else filled))
+    proposals += [Proposal("unique", key) for key in _candidate_keys(rows.schema, sketches, total_rows)]
+    for name, sketch in sketches.items():
+        proposals += _value_proposals(name, sketch, total_rows)
+    return total_rows, proposals
 
 
-def _is_identifier(name: str) -> bool:
-    return name == "id" or name.endswith("_id")
+def _is_identifier(field: T.StructField) -> bool:
+    return field.name == "id" or field.name.endswith("_id")
 
 
 def _is_measure(field: T.StructField) -> bool:
-    return isinstance(field.dataType, T.NumericType) and not _is_identifier(field.name)
-
-
-def _key_candidates(rows: DataFrame) -> list[tuple[str, ...]]:
-    """Each column that is no measure, and small combinations of the leading ones."""
-    names = [field.name for field in rows.schema if not _is_measure(field)]
-    sizes = range(2, _MAX_KEY_COLUMNS + 1)
-    combined = [key for size in sizes for key in combinations(names[:_MAX_KEY_CANDIDATES], size)]
-    return [*((name,) for name in names), *combined]
-
-
-def _distinct_estimate(key: Sequence[str]) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*map(column, key))))
+    return isinstance(field.dataType, T.NumericType) and not _is_identifier(field)
 
 
 def _column_sketch(rows: DataFrame, field: T.StructField) -> Column:
-    value = present_value(rows, field.name)
+    value, is_text = present_value(rows, field.name), isinstance(field.dataType, T.StringType)
     parts = [F.count(value).alias("filled")]
+    if is_text or _is_identifier(field):
+        parts.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(value))).alias("distinct"))
     if _is_measure(field):
-        parts.append(F.percentile_approx(value.cast("double"), _RANGE_QUANTILES).alias("bounds"))
-    if isinstance(field.dataType, T.StringType):
+        quantiles = [*_TAIL, *(1 - share for share in _TAIL)]
+        parts.append(F.percentile_approx(value.cast("double"), quantiles).alias("tails"))
+    if is_text:
         shape = value
         for symbol, characters in _SHAPE_CLASSES.items():
             shape = F.regexp_replace(shape, characters, symbol)
         for name, item in {"values": value, "shapes": shape}.items():
-            parts.append(F.call_function("approx_top_k", item, F.lit(_MAX_LISTED)).alias(name))
+            parts.append(frequent_items(item, _MAX_LISTED).alias(name))
     return F.struct(*parts)
 
 
-def _column_proposals(name: str, sketch: Row, total_rows: int) -> Iterator[Proposal]:
-    if sketch.filled >= MIN_SUPPORT * total_rows:
-        yield Proposal("not_null", [name])
-    if "bounds" in sketch and sketch.bounds:
-        yield Proposal("value_range", [name], *sketch.bounds)
+def _candidate_keys(schema: T.StructType, sketches: Mapping[str, Row], total_rows: int) -> list[list[str]]:
+    """Each id or text that is nearly unique, and together all other columns that are no measure."""
+    alone = [n for n, s in sketches.items() if "distinct" in s and s.distinct >= MIN_SUPPORT * total_rows]
+    together = [field.name for field in schema if field.name not in alone and not _is_measure(field)]
+    return [[name] for name in alone] + ([together] if together else [])
+
+
+def _value_proposals(name: str, sketch: Row, total_rows: int) -> Iterator[Proposal]:
+    if "tails" in sketch and sketch.tails:
+        lower, upper = sketch.tails[: len(_TAIL)], sketch.tails[len(_TAIL) :]
+        yield Proposal("value_range", [name], _last_ordinary(lower), _last_ordinary(upper))
     if "values" not in sketch:
         return
     if values := _covering(sketch["values"], total_rows):
@@ -148,6 +139,12 @@ def _column_proposals(name: str, sketch: Row, total_rows: int) -> Iterator[Propo
         yield Proposal("pattern", [name], regex_pattern=f"(?:{'|'.join(patterns)})$")
 
 
+def _last_ordinary(tail: Sequence[float]) -> float:
+    """A tail's outermost value that is no further beyond its 1% point than that is beyond the 10% one."""
+    body, edge, *beyond = tail
+    return [edge, *(value for value in beyond if abs(value - edge) <= abs(edge - body))][-1]
+
+
 def _covering(top: Sequence[Row], total_rows: int) -> list[str]:
     """The frequent items of a sketch if together they cover enough rows, else none."""
     frequent = {item: n for item, n in top if item is not None and n >= _MIN_LISTED_SHARE * total_rows}

@@ -76,11 +76,7 @@ NF3_FACILITIES = TableSpec(
 NF3_PATIENTS = TableSpec(
     "nf3_patients", {"id": "bigint", "external_id": "bigint", **_PATIENT_ATTRIBUTES}
 )
-NF3_VISITS = TableSpec(
-    "nf3_visits",
-    {"id": "bigint", **VISIT_COLUMNS},
-    partitioning=Partitioning("visit_month", "visit_timestamp", "month"),
-)
+NF3_VISITS = TableSpec("nf3_visits", {"id": "bigint", **VISIT_COLUMNS}, dated_by="visit_timestamp")
 
 # Files and pages that other sites hand in.
 ROSTER_LINES = TableSpec(
@@ -134,7 +130,7 @@ COLUMN_MAPPINGS = TableSpec(
 )
 
 # Daily marts lie in one folder per month.
-BY_MONTH = Partitioning("partition_date", "visit_date", "month")
+BY_MONTH = Partitioning("partition_date", "visit_date", "month", gathered=True)
 
 # The average mart's columns and the labels under which the weekly report shows them.
 REPORT_LABELS = {

@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 from tallyward.functions.columns import ColumnOrName
 from tallyward.functions.delimited import join_fields
 
-# Spark's defaults escape quotes with a backslash and trim values; RFC 4180 does neither.
+# Spark's defaults escape quotes with a backslash, trim values and drop a NUL before a quote.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

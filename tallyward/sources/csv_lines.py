@@ -44,8 +44,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     numbered = number_within(lines, ["file_id"], ["block", "place"], "line_no")
-    files = spark.read.format("binaryFile").load(path).inputFiles()
-    blanks = small_frame(spark, [(uri, 0, "") for uri in files], "file_id string, line_no bigint, line_text string")
+    # The listing writes "file:///a" for the URI that the rows know as "file:/a".
+    uris = [(uri.replace(":///", ":/", 1), 0, "") for uri in lines.inputFiles()]
+    blanks = small_frame(spark, uris, "file_id string, line_no bigint, line_text string")
     return materialize(blanks.unionByName(numbered.drop("block", "place")))
 
 

@@ -21,12 +21,16 @@ class Partitioning:
 
     The form is ``month`` (``yyyy-MM``), ``underscore`` (spaces become underscores) or ``bucket``
     (a hash, for keys that have no natural ranges).
+
+    Each writing task makes a file for every partition that it has rows of. Where partitions are
+    many and small, ``gathered`` spends a shuffle on bringing their rows together first.
     """
 
     column: str
     source: str
     form: str
     buckets: int = 1
+    gathered: bool = False
 
     def __post_init__(self) -> None:
         if self.form not in PARTITION_FORMS:
@@ -43,12 +47,17 @@ class Partitioning:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name, its data columns with their SQL types, and its limits on text length."""
+    """A table's name, its data columns with their SQL types, and its limits on text length.
+
+    ``partitioning`` or ``dated_by`` says how a job lays the table out when it stores it: in
+    folders, or with each file sorted by the day of a zoneless timestamp.
+    """
 
     name: str
     columns: Mapping[str, str]
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     partitioning: Partitioning | None = None
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.functions.dates import day_of
 from tallyward.sources import folders
 from tallyward.sources.specs import TableSpec
 
 BATCH = "batch"
+DAY = "day"
 
 
 def new_batch(label: str) -> str:
@@ -31,74 +34,62 @@ class _ParquetTable:
         """The table's own folder, named after it."""
         return f"{self.folder}/{self.spec.name}"
 
-    @property
-    def partition_columns(self) -> list[str]:
-        """The columns that are stored as folder names, outermost first."""
-        return [self.spec.partitioning.column] if self.spec.partitioning else []
-
     def exists(self) -> bool:
         """Whether the table has been created."""
         return folders.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows stored now; later writes do not show up in the returned frame.
-
-        Partition columns are declared as text, so that Spark never takes one for a number or date.
-        """
-        ddl = ", ".join([self.spec.ddl, *(f"{name} string" for name in self.partition_columns)])
+    def _read(self, layout_columns: Mapping[str, str]) -> DataFrame:
+        ddl = ", ".join([self.spec.ddl, *(f"{n} {t}" for n, t in layout_columns.items())])
         return self.spark.read.schema(ddl).parquet(self.path)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bind the columns and bring each partition's rows together, for few and large files.
-
-        Rebalancing splits a partition that is too big for one task, which repartitioning would not.
-        """
-        rows = self.spec.conform(rows)
-        partitioning = self.spec.partitioning
-        if partitioning is None:
-            return rows
-        rows = rows.withColumn(partitioning.column, partitioning.value())
-        return rows.hint("rebalance", partitioning.column)
-
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+    def _overwrite(self, rows: DataFrame, partition_column: str, scope: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(*self.partition_columns).parquet(self.path)
+        writer.partitionBy(partition_column).parquet(self.path)
 
 
 class PartitionedTable(_ParquetTable):
     """A table that is republished partition by partition, such as a mart."""
 
+    def read(self) -> DataFrame:
+        """The rows stored now, with the partition column as text, never as a number or date."""
+        return self._read({self.spec.partitioning.column: "string"})
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that the rows fall in and leave the others' files alone."""
-        self._overwrite(self._arrange(rows), "dynamic")
+        self._publish(rows, "dynamic")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the table's only rows."""
-        self._overwrite(self._arrange(rows), "static")
+        self._publish(rows, "static")
+
+    def _publish(self, rows: DataFrame, scope: str) -> None:
+        partitioning = self.spec.partitioning
+        rows = self.spec.conform(rows).withColumn(partitioning.column, partitioning.value())
+        if partitioning.gathered:
+            # Unlike repartitioning, rebalancing splits a partition that is too big for one task.
+            rows = rows.hint("rebalance", partitioning.column)
+        self._overwrite(rows, partitioning.column, scope)
 
 
 class BatchTable(_ParquetTable):
     """A table that grows by named batches, each in a ``batch=NAME`` folder.
 
-    Spark stages a batch and moves each of its partitions into place whole, so a stopped job leaves
-    no half-written partition. Writing a name again replaces that batch instead of doubling it.
-    """
+    Spark stages a batch and renames its folder into place, so a stopped job leaves all of a batch
+    or none. Writing a name again replaces that batch instead of doubling it.
 
-    @property
-    def partition_columns(self) -> list[str]:
-        return [BATCH, *super().partition_columns]
+    A table that is ``dated_by`` a zoneless timestamp also stores its ``day``. Parquet readers skip
+    data by a filter on a date, which they cannot do for such a timestamp.
+    """
 
     def create_if_absent(self) -> None:
-        """Create the table as one empty file that carries its types; leave an existing one alone."""
-        if self.exists():
-            return
-        no_rows = self.spark.range(0).select(*(F.lit(None).alias(n) for n in self.spec.columns))
-        partition = "/".join(f"{name}=none" for name in self.partition_columns)
-        self.spec.conform(no_rows).write.mode("ignore").parquet(f"{self.path}/{partition}")
+        """Create the table as one empty file with its types; leave an existing one alone."""
+        if not self.exists():
+            no_rows = self.spark.range(0).selectExpr(*(f"NULL AS `{n}`" for n in self.spec.columns))
+            self._arrange(no_rows).write.mode("ignore").parquet(self._batch_path("none"))
 
-    def has_batch(self, batch: str) -> bool:
-        """Whether rows were stored under this name."""
-        return folders.exists(self.spark, f"{self.path}/{BATCH}={batch}")
+    def read(self) -> DataFrame:
+        """The rows stored now, with their ``batch``; later batches do not show up in the frame."""
+        return self._read({**({DAY: "date"} if self.spec.dated_by else {}), BATCH: "string"})
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows stored under this name; other batches are not scanned."""
@@ -106,14 +97,21 @@ class BatchTable(_ParquetTable):
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows as a batch, binding columns by name."""
-        self._overwrite(self._arrange(rows).withColumn(BATCH, F.lit(batch)), "dynamic")
+        self._overwrite(self._arrange(rows).withColumn(BATCH, F.lit(batch)), BATCH, "dynamic")
 
     def append_with_ids(self, rows: DataFrame, batch: str, above: int) -> None:
         """Add the rows and give each a unique ``id`` above a floor. The ids have gaps.
 
-        They are drawn in the tasks that write, after the last shuffle. That needs no sort, and a
-        task that is run again cannot hand out an id that another one has stored.
+        They are drawn in the tasks that write, after the last shuffle. That needs no global sort,
+        and a task that is run again cannot hand out an id that another one has stored.
         """
-        arranged = self._arrange(rows.withColumn("id", F.lit(None)))
-        new_id = F.monotonically_increasing_id() + (above + 1)
-        self._overwrite(arranged.withColumns({"id": new_id, BATCH: F.lit(batch)}), "dynamic")
+        self.append(rows.withColumn("id", F.monotonically_increasing_id() + (above + 1)), batch)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        rows = self.spec.conform(rows)
+        if self.spec.dated_by is None:
+            return rows
+        return rows.withColumn(DAY, day_of(self.spec.dated_by)).sortWithinPartitions(DAY)
+
+    def _batch_path(self, batch: str) -> str:
+        return f"{self.path}/{BATCH}={batch}"

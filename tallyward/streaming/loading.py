@@ -7,14 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.operators.calendars import day_span
 from tallyward.plans.layers import VISITS, Layer, normalized_layer, with_unknown_id
-from tallyward.plans.warehouse.loading import earliest_copies, highest_id, new_visits
+from tallyward.plans.warehouse.loading import append_visits, earliest_copies, highest_ids, new_visits
 from tallyward.plans.warehouse.store import Warehouse
 from tallyward.quality.constraints import REASON, accepted_rows, broken_constraint
 from tallyward.schemas import SRC_VISITS, VISIT_COLUMNS
 from tallyward.session import run_together
 from tallyward.sources.specs import TableSpec
-from tallyward.sources.tables import BATCH, BatchTable, new_batch
+from tallyward.sources.tables import BATCH, DAY, BatchTable, new_batch
 from tallyward.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 
 STREAM_LABEL = "stream"
@@ -29,6 +30,7 @@ class VisitLoader:
     """
 
     def __init__(self, warehouse: Warehouse, dimensions: Layer) -> None:
+        self._warehouse = warehouse
         self._dimensions = dimensions
         self._visits = warehouse.normalized(VISITS)
         self._rejects = BatchTable(warehouse.spark, warehouse.folder("quarantine"), REJECTED_VISITS)
@@ -37,7 +39,7 @@ class VisitLoader:
 
     def __call__(self, offered: DataFrame, batch_no: int) -> None:
         steps = [partial(self._quarantine, offered, batch_no), partial(self._insert, offered)]
-        run_together(self._visits.spark, steps)
+        run_together(self._warehouse.spark, steps)
 
     def _quarantine(self, offered: DataFrame, batch_no: int) -> None:
         reason = F.coalesce(broken_constraint(offered, SRC_VISITS), "unknown")
@@ -46,18 +48,20 @@ class VisitLoader:
 
     def _insert(self, offered: DataFrame) -> None:
         offered = accepted_rows(offered, SRC_VISITS)
-        by_month = self._visits.spec.partitioning
-        months = [month for (month,) in offered.select(by_month.value()).distinct().collect()]
-        same_months = self._visits.read().where(F.col(by_month.column).isin(months))
-        inserted = earliest_copies(new_visits(offered, self._dimensions.with_visits(same_months)))
+        span = day_span(offered, "visit_timestamp")
+        if span is None:
+            return
+        same_days = self._visits.read().where(F.col(DAY).between(*span))
+        inserted = earliest_copies(new_visits(offered, self._dimensions.with_visits(same_days)))
         batch = new_batch(STREAM_LABEL)
-        self._visits.append_with_ids(inserted, batch, above=self._highest_id())
+        append_visits(self._warehouse, inserted, batch, self._highest_id())
         self._last_batch = batch
 
     def _highest_id(self) -> int:
         """Ids only rise, so after the first scan only the batch before this one has to be read."""
-        unseen = self._visits.read_batch(self._last_batch) if self._last_batch else self._visits.read()
-        self._last_id = max(self._last_id, highest_id(unseen.select("id")))
+        table, last_batch = self._visits, self._last_batch
+        unseen = table.read_batch(last_batch) if last_batch else table.read()
+        self._last_id = max(self._last_id, *highest_ids(unseen, "id"))
         return self._last_id
 
 

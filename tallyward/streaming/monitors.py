@@ -27,7 +27,7 @@ from tallyward.streaming.sightings import sightings
 FEED_HOURS = TableSpec(
     "feed_hours",
     {"hour_start": "timestamp_ntz", **dict.fromkeys(["records", "accepted", *REJECT_REASONS], "bigint")},
-    partitioning=Partitioning("month", "hour_start", "month"),
+    partitioning=Partitioning("month", "hour_start", "month", gathered=True),
 )
 DUPLICATE_ALERTS = TableSpec(
     "duplicate_alerts",
@@ -48,7 +48,7 @@ DAILY_KEY_MATCHES = TableSpec(
         "source_only_keys": "bigint",
         "target_only_keys": "bigint",
     },
-    partitioning=Partitioning("month", "visit_date", "month"),
+    partitioning=Partitioning("month", "visit_date", "month", gathered=True),
 )
 SNAPSHOT_VERDICTS = TableSpec(
     "snapshot_verdicts",

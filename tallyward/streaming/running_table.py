@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.sources import folders
@@ -56,20 +56,22 @@ class RunningTable:
         marker = f"{self._progress}/started/{batch_no}"
         is_repeat = folders.exists(spark, marker)
         folders.touch(spark, marker)
+        partitioning = table.spec.partitioning
         if is_repeat:
-            journal = self._journal.read().select(*changes.columns)
-            rows = journal.where(table.spec.partitioning.value().isin(self._partitions_of(changes)))
+            rows = self._same_partitions(self._journal.read(), partitioning.value(), changes)
         elif table.exists():
-            is_touched = F.col(table.spec.partitioning.column).isin(self._partitions_of(changes))
-            rows = table.read().where(is_touched).select(*changes.columns).unionByName(changes)
+            stored = self._same_partitions(table.read(), F.col(partitioning.column), changes)
+            rows = stored.unionByName(changes)
         else:
             rows = changes
         table.replace_partitions(self._combine(rows))
 
-    def _partitions_of(self, changes: DataFrame) -> list[str]:
-        """At most one value per month or bucket."""
-        values = changes.select(self._table.spec.partitioning.value()).distinct()
-        return [value for (value,) in values.collect()]
+    def _same_partitions(self, rows: DataFrame, partition: Column, changes: DataFrame) -> DataFrame:
+        """The rows in a partition that has changes. There are only so many months or buckets."""
+        changed = changes.select(self._table.spec.partitioning.value()).distinct()
+        values = [value for (value,) in changed.collect()]
+        is_changed = partition.isin(values) | (partition.isNull() & F.lit(None in values))
+        return rows.where(is_changed).select(*changes.columns)
 
 
 def summed_by(*keys: str) -> Transform:
