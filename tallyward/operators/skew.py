@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyward.functions.columns import column
 
@@ -21,6 +22,7 @@ MIN_HOT_ROWS = 5_000
 
 _PIECES_PER_PARTITION = 2
 _SALT = "_salt"
+_SALT_TYPES = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _LOOKUP_JOINS = ("inner", "left", *_FILTERING_JOINS)
 
@@ -81,8 +83,7 @@ def lookup(
     """``rows.join(table, keys, how)`` for rows that may be skewed; key types must be the same.
 
     A table within the broadcast threshold is sent to the rows, which then are not shuffled at all.
-    Otherwise the rows of each hot key are salted into pieces and only those keys' table rows are
-    copied. The salt is the row's input partition, so a task that is run again salts the same way.
+    Otherwise each hot key's rows are salted into pieces, and only those keys' table rows are copied.
 
     Pass ``sample``, a :func:`skew_sample` with the same keys, if the rows are a stream or cost
     more to compute than a scan.
@@ -127,8 +128,11 @@ def _salt(
     if unlike:
         # Equal values of different types hash differently, so the sides would disagree on the salt.
         raise TypeError(f"Cast {unlike} to the same type on both sides of the join.")
+    # Exact values tell a key's rows apart, and the input partition tells copies apart. Neither
+    # depends on the order of rows, so a task that is run again salts the same way.
+    values = [column(field.name) for field in skewed.schema if isinstance(field.dataType, _SALT_TYPES)]
     return (
-        skewed.withColumn(salt, F.spark_partition_id() % hot.pieces()),
+        skewed.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *values), hot.pieces())),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces() - 1))),
     )
 

@@ -15,7 +15,6 @@ from tallyward.quality.suggestions import suggest_rules
 from tallyward.schemas import CHECK_RULES, COLUMN_MAPPINGS, MART_SNAPSHOTS
 from tallyward.session import run_together
 from tallyward.sources import folders
-from tallyward.sources.specs import TableSpec
 
 DEFAULT_MARKERS = ("dq", "parquet_data")
 

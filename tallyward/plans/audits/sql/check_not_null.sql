@@ -1,6 +1,9 @@
 WITH snapshot_counts AS (
     SELECT count(*) AS total_rows, count(*) - count(COLUMNS(*))
-    FROM (SELECT * REPLACE (if(isnan(avg_time_spent), NULL, avg_time_spent) AS avg_time_spent) FROM mart_snapshots)
+    FROM (
+        SELECT * REPLACE (if(isnan(avg_time_spent), NULL, avg_time_spent) AS avg_time_spent)
+        FROM mart_snapshots
+    )
 ), counts AS (
     SELECT dataset, column_name, null_rows AS violations, total_rows FROM ${profile_columns}
     UNION ALL

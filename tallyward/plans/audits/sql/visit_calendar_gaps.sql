@@ -6,7 +6,8 @@ WITH every_day AS (
 ), quiet AS (
     SELECT *, day - CAST(row_number() OVER (PARTITION BY facility_id ORDER BY day) AS INTEGER) AS run
     FROM every_day
-    ANTI JOIN (SELECT facility_id, CAST(visit_timestamp AS DATE) AS day FROM nf3_visits) USING (facility_id, day)
+    ANTI JOIN (SELECT facility_id, CAST(visit_timestamp AS DATE) AS day FROM nf3_visits)
+        USING (facility_id, day)
 )
 SELECT facility_id, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS gap_days
 FROM quiet GROUP BY facility_id, run

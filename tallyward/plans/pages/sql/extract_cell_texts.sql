@@ -13,4 +13,6 @@ SELECT page_id, CAST(row_number() OVER (PARTITION BY page_id ORDER BY stretch) A
     regexp_replace(content, ${edge_white_space}, '', 'g') AS cell_text
 FROM closed
 WHERE tag = 'text'
-    AND list_contains(regexp_split_to_array(regexp_extract(opener, '\sclass="([^"]*)"', 1), '\s+'), 'cell-text')
+    AND list_contains(
+        regexp_split_to_array(regexp_extract(opener, '\sclass="([^"]*)"', 1), '\s+'), 'cell-text'
+    )

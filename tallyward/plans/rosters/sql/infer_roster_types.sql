@@ -9,7 +9,8 @@ WITH named AS (
 SELECT file_id, CAST(place AS INTEGER) AS column_no, column_name,
     CASE
         WHEN count(field) = 0 THEN 'empty'
-        WHEN bool_and(regexp_full_match(field, '-?\d+') AND TRY_CAST(field AS BIGINT) IS NOT NULL) THEN 'bigint'
+        WHEN bool_and(regexp_full_match(field, '-?\d+') AND TRY_CAST(field AS BIGINT) IS NOT NULL)
+            THEN 'bigint'
         WHEN bool_and(regexp_full_match(field, '-?\d+(\.\d+)?')) THEN 'double'
         WHEN bool_and(lower(field) IN ('true', 'false')) THEN 'boolean'
         ELSE 'string'

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyward.session import is_local
 from tallyward.sources.specs import TableSpec
 
 # State without a watermark only grows, so it has to live on disk rather than on the heap.
@@ -54,7 +55,11 @@ def run_stream(
     """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Stateful stages are never coalesced, and one machine has no use for 200 state stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()

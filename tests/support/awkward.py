@@ -16,8 +16,10 @@ from tests.support.tables import write_tables
 
 NAN, INFINITY = float("nan"), float("inf")
 
-TYPES = [*FACILITY_TYPES, "Clinic", "", "Clinic ", "clinic", "Urgent_Care", "a/b=c%20+d", "2024", "\xfc\U0001f3e5"]
-FIRST_NAMES = ["Ann", " ann\t", "Anne", "An", "nAn", "Zo\xeb", "Zoe\N{COMBINING DIAERESIS}", "Zo\U0001f600", "", "\xa0"]
+ODD_TYPES = ["", "Clinic ", "clinic", "Urgent_Care", "a/b=c%20+d", "2024", "\xfc\U0001f3e5"]
+TYPES = [*FACILITY_TYPES, "Clinic", *ODD_TYPES]
+UNICODE_NAMES = ["Zo\xeb", "Zoe\N{COMBINING DIAERESIS}", "Zo\U0001f600"]
+FIRST_NAMES = ["Ann", " ann\t", "Anne", "An", "nAn", *UNICODE_NAMES, "", "\xa0"]
 LAST_NAMES = ["Lee", "LEE\N{IDEOGRAPHIC SPACE}", "Le e", "", "\U0001f600" * 50]
 ADDRESSES = [
     "1 Elm Row\nTown",
@@ -134,7 +136,11 @@ PAGES = [
     (None, None),
     (5, ""),
     (5, '<text class="cell-text">open<text x="1>2" class="a\tcell-text b">&lt;b&gt;\n&amp;amp;</text>'),
-    (5, '<textarea class="cell-text">a</textarea><text data-class="cell-text">b</text><text class="cell-text">'),
+    (
+        5,
+        '<textarea class="cell-text">a</textarea>'
+        '<text data-class="cell-text">b</text><text class="cell-text">',
+    ),
 ]
 MAPPINGS = [
     ("src_patients", "nf3_patients", "address", "address", None),

@@ -18,7 +18,8 @@ def run(*arguments) -> int:
 
 def test_from_nothing_to_a_clean_nightly_run(spark, tmp_path):
     source, folders = tmp_path / "in", ["--input", tmp_path / "in", "--warehouse", tmp_path / "out"]
-    assert run("generate", "--output", source, "--first-day", "2001-01-01", "--last-day", "2001-02-28") == SUCCESS
+    calendar = ["--first-day", "2001-01-01", "--last-day", "2001-02-28"]
+    assert run("generate", "--output", source, *calendar) == SUCCESS
     assert run("build", *folders, "--cutoff", "2001-01-31") == SUCCESS
     assert run("nightly", *folders) == SUCCESS
     assert spark.read.parquet(str(tmp_path / "out" / "audits" / "nightly")).count() == 36

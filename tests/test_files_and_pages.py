@@ -62,9 +62,14 @@ def test_verdicts_on_the_awkward_pages(spark, awkward_dir, tmp_path):
 def test_report_tables_are_exported_with_the_pages_that_have_none(spark, awkward_dir, tmp_path):
     rows = rows_of(extraction.extract_report_tables(spark, awkward_dir, str(tmp_path)))
     assert records_in(tmp_path / "report_tables", 1) == sorted(list(map(str, row)) for row in rows)
-    assert records_in(tmp_path / "pages_without_table", 1) == [["16", "0"], ["17", "0"], ["18", "1"], ["19", "0"]]
+    cell_counts = dict(records_in(tmp_path / "pages_without_table", 1))
+    assert cell_counts == {"16": "0", "17": "0", "18": "1", "19": "0"}
 
 
 def test_chart_rows_are_exported_behind_their_page_and_row(spark, awkward_dir, tmp_path):
     extraction.extract_chart_tables(spark, awkward_dir, str(tmp_path))
-    assert records_in(tmp_path / "chart_tables", 0) == [["2", "1"], ["2", "2", "A&lt;B", "", '"1,5"\n2'], ["2", "3"]]
+    assert records_in(tmp_path / "chart_tables", 0) == [
+        ["2", "1"],
+        ["2", "2", "A&lt;B", "", '"1,5"\n2'],
+        ["2", "3"],
+    ]

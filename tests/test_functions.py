@@ -119,7 +119,8 @@ def test_python_s_csv_reads_joined_fields(apply, records):
 
 def test_very_long_lines_and_pages_do_not_overflow_the_stack(apply):
     line = '"' + 'a""' * 200_000 + '"' + ",b" * 200_000
-    assert apply(F.when(delimited.is_well_quoted("x"), F.size(delimited.raw_fields("x"))), [line]) == [200_001]
+    field_count = F.when(delimited.is_well_quoted("x"), F.size(delimited.raw_fields("x")))
+    assert apply(field_count, [line]) == [200_001]
     html = f"<!--{'-x' * 200_000}-->" + cell("<b>a</b>" * 200_000) + cell("b") * 50_000
     cells = markup.element_contents(markup.without_comments("x"), "text", "cell-text")
     assert apply(F.size(cells), [html]) == [50_001]

@@ -22,7 +22,9 @@ from tests.support.tables import assert_as_defined, assert_rows, files_under, qu
 def clean_dir(tmp_path_factory) -> str:
     """A faultless layer: twenty patients visit one facility of each type on four days."""
     days = [datetime(2000, 10, 1), datetime(2000, 11, 25), datetime(2000, 11, 26), datetime(2000, 12, 2)]
-    visits = [(p, f, day, Decimal("60.00"), 15 + p * f % 2) for p in range(1, 21) for f in range(4) for day in days]
+    visits = [
+        (p, f, day, Decimal("60.00"), 15 + p * f % 2) for p in range(1, 21) for f in range(4) for day in days
+    ]
     return write_tables(
         tmp_path_factory.mktemp("clean"),
         nf3_facilities=[(n, n, f"Site {n}", kind, "", "", "") for n, kind in enumerate(FACILITY_TYPES)],
@@ -84,7 +86,9 @@ def test_republishing_a_month_touches_no_other(spark, clean_dir, tmp_path):
 
 def test_publishing_twice_gives_the_same_rows(spark, awkward_dir, tmp_path):
     publishing.publish_marts(spark, awkward_dir, str(tmp_path))
-    assert_as_defined(publishing.publish_marts(spark, awkward_dir, str(tmp_path)), awkward_dir, "publish_marts")
+    assert_as_defined(
+        publishing.publish_marts(spark, awkward_dir, str(tmp_path)), awkward_dir, "publish_marts"
+    )
 
 
 def test_published_and_quarantined_snapshots_are_the_input(spark, awkward_dir, tmp_path):
@@ -108,7 +112,8 @@ def test_report_text_needs_a_date_column_and_all_report_columns(frame):
 def test_fingerprints_agree_exactly_where_the_rows_do(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
     prints = layers.partition_fingerprints(spark, data_dir)
-    assert_as_defined(prints.drop("source_digest", "target_digest"), data_dir, "partition_fingerprints_without_digests")
+    counts = prints.drop("source_digest", "target_digest")
+    assert_as_defined(counts, data_dir, "partition_fingerprints_without_digests")
     assert_rows(prints.select(F.length("source_digest"), F.length("target_digest")).distinct(), [(32, 32)])
 
 

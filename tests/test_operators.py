@@ -66,7 +66,9 @@ def test_strict_coercion_refuses(frame, ddl, value, kind):
 
 
 def test_coercion_of_typed_columns(frame):
-    rows = frame("d date, f int, i double, s string", (date(2001, 1, 2), 3, 4.0, "x"), (None, None, NAN, " 5"))
+    rows = frame(
+        "d date, f int, i double, s string", (date(2001, 1, 2), 3, 4.0, "x"), (None, None, NAN, " 5")
+    )
     coerced = conversion.coerce(rows, {"d": "datetime", "f": "float", "i": "int", "s": "int", "gone": "int"})
     assert_rows(coerced, [(datetime(2001, 1, 2), 3.0, 4, None), (None, None, None, 5)])
     with pytest.raises(ValueError, match="money"):
@@ -81,7 +83,9 @@ def test_normalize_strips_column_names_and_is_idempotent(frame):
 
 def test_on_day_falls_back_to_the_first_date_column(frame):
     day = date(2025, 11, 20)
-    rows = frame("n int, Update string, at timestamp_ntz", (1, "2025-11-20", None), (2, "", datetime(2025, 11, 20, 9)))
+    rows = frame(
+        "n int, Update string, at timestamp_ntz", (1, "2025-11-20", None), (2, "", datetime(2025, 11, 20, 9))
+    )
     assert_rows(calendars.on_day(rows, day, "at").select("n"), [(2,)])
     assert_rows(calendars.on_day(rows, day, "absent").select("n"), [(1,)])
     with pytest.raises(ValueError, match="date column"):
@@ -94,7 +98,9 @@ def test_components_follow_long_chains_whose_edges_are_scattered(shuffling_spark
     chain, ring, star = nodes[:600], nodes[600:700], nodes[700:]
     pairs = [*pairwise(chain), *pairwise([*ring, ring[0]]), *((max(star), node) for node in star)]
     edges = [(a, b, generator.randrange(100)) for a, b in pairs]
-    found = connected_components(small_frame(shuffling_spark, edges, "node bigint, root bigint, at int"), "at")
+    found = connected_components(
+        small_frame(shuffling_spark, edges, "node bigint, root bigint, at int"), "at"
+    )
     assert_rows(found, [(n, min(part)) for part in (chain, ring, star) for n in part if n != min(part)])
 
 

@@ -189,7 +189,9 @@ def test_the_configured_suite_equals_brute_force(spark, sample_dir, tmp_path):
 def test_pairs_of_a_key_that_is_hot_on_both_sides_are_counted_not_formed(spark, frame):
     side = spark.range(300_000).selectExpr("1 AS key", "id % 3 AS value")
     mappings = frame(COLUMN_MAPPINGS.ddl, (1, "s", "t", "value", "value", None))
-    assert_rows(mapped_values_agree(mappings, side, "key", side, "key"), [(1, "failed", 6 * 10**10, 9 * 10**10)])
+    assert_rows(
+        mapped_values_agree(mappings, side, "key", side, "key"), [(1, "failed", 6 * 10**10, 9 * 10**10)]
+    )
 
 
 def test_a_mapping_document_may_nest_its_datasets():
@@ -212,7 +214,8 @@ def test_suggested_rules_pass_like_data_and_catch_unlike_data(spark, frame):
         return {(r.check_type, *(r.column_names or ())) for r in rules.join(failed, "rule_id").collect()}
 
     assert failing(orders(5_000)) == set()
-    assert failing(frame("id bigint, size bigint, kind string, code string", (1, 99, "new", "Ax1"), (1, None, "odd", "A.2"))) == {
+    unlike = [(1, 99, "new", "Ax1"), (1, None, "odd", "A.2")]
+    assert failing(frame("id bigint, size bigint, kind string, code string", *unlike)) == {
         ("unique", "id"),
         ("value_range", "size"),
         ("not_null",),

@@ -98,11 +98,13 @@ def test_predicted_costs_beat_the_median_on_later_visits(request, spark, folder)
     later = query(data_dir, "SELECT id, treatment_cost FROM nf3_visits WHERE visit_timestamp >= '2001-04-01'")
     assert_rows(predicted.drop_columns("predicted_cost"), rows_of(later))
     pairs = [(float(cost), guess) for _, cost, guess in rows_of(predicted) if 50 <= cost <= 5000]
-    assert mean(abs(cost - guess) for cost, guess in pairs) <= 0.6 * mean(abs(c - float(median)) for c, _ in pairs)
+    baseline_error = mean(abs(cost - float(median)) for cost, _ in pairs)
+    assert mean(abs(cost - guess) for cost, guess in pairs) <= 0.6 * baseline_error
 
 
 def test_predictions_are_in_range_and_blind_to_later_costs(spark, awkward_dir, tmp_path):
-    other_costs = """SELECT * REPLACE (if(visit_timestamp >= '2001-04-01', 777, treatment_cost) AS treatment_cost)
+    other_costs = """
+        SELECT * REPLACE (if(visit_timestamp >= '2001-04-01', 777, treatment_cost) AS treatment_cost)
         FROM nf3_visits"""
     changed_dir = write_tables(
         tmp_path,
@@ -116,21 +118,27 @@ def test_predictions_are_in_range_and_blind_to_later_costs(spark, awkward_dir, t
 
 
 def test_the_forecast_beats_the_mean_of_earlier_days(spark, sample_dir):
-    counts = dict(rows_of(query(sample_dir, "SELECT CAST(visit_timestamp AS DATE), count(*) FROM nf3_visits GROUP BY 1")))
+    per_day = query(sample_dir, "SELECT CAST(visit_timestamp AS DATE), count(*) FROM nf3_visits GROUP BY 1")
+    counts = dict(rows_of(per_day))
     forecast = volume.forecast_daily_visits(spark, sample_dir).collect()
     held_out = [max(counts) - timedelta(days=back) for back in range(28)]
     assert {day.visit_date: day.actual_visits for day in forecast} == {d: counts.get(d, 0) for d in held_out}
     usual = sum(n for day, n in counts.items() if day < min(held_out)) / (min(held_out) - min(counts)).days
-    errors = [(abs(day.actual_visits - day.expected_visits), abs(day.actual_visits - usual)) for day in forecast]
+    errors = [
+        (abs(day.actual_visits - day.expected_visits), abs(day.actual_visits - usual)) for day in forecast
+    ]
     assert sum(ours for ours, _ in errors) < sum(baseline for _, baseline in errors)
     assert all(0 <= day.lower_bound <= day.expected_visits <= day.upper_bound for day in forecast)
 
 
 def test_a_lost_and_a_doubled_load_stand_out_despite_an_earlier_spike(spark, tmp_path):
     days = [datetime(2001, 1, 1) + timedelta(days=n) for n in range(200)]
-    counts = {day: 60 if day.weekday() < 5 else 20 for day in days} | {days[160]: 3_000, days[190]: 0, days[196]: 120}
+    counts = {day: 60 if day.weekday() < 5 else 20 for day in days}
+    counts |= {days[160]: 3_000, days[190]: 0, days[196]: 120}
     moments = Counter(counts).elements()
-    data_dir = write_tables(tmp_path, nf3_visits=[(n, 1, 1, at, Decimal(50), 15) for n, at in enumerate(moments)])
+    data_dir = write_tables(
+        tmp_path, nf3_visits=[(n, 1, 1, at, Decimal(50), 15) for n, at in enumerate(moments)]
+    )
     flagged = volume.forecast_daily_visits(spark, data_dir).where("is_anomaly")
     assert_rows(flagged.select("visit_date"), [(days[190].date(),), (days[196].date(),)])
 

@@ -28,7 +28,8 @@ def skewed(session, hot_key="7") -> DataFrame:
 
 
 def largest_task(rows: DataFrame) -> int:
-    return rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return sizes.agg(F.max("count")).first()[0]
 
 
 def test_only_the_hot_key_is_found(wide_spark):

@@ -53,14 +53,16 @@ def test_batches_bind_by_name_and_are_stored_whole_or_not_at_all(spark, frame, t
     table.append(frame("a int, b string", (2, "y")), "second")
     table.append(frame("a int, b string", (3, "z")), "second")
     with pytest.raises(Exception, match="half way"):
-        table.append(spark.range(8).selectExpr("id AS a", "if(id = 7, raise_error('half way'), '') AS b"), "third")
+        table.append(
+            spark.range(8).selectExpr("id AS a", "if(id = 7, raise_error('half way'), '') AS b"), "third"
+        )
     table.create_if_absent()
     assert_rows(table.read(), [(1, "x", "first"), (3, "z", "second")])
 
 
 def test_any_text_survives_csv(spark, frame, tmp_path):
     generator = random.Random(2)
-    pieces = ["a", ",", '"', "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "\0", "\N{BYTE ORDER MARK}", "\x85", "\U0001f600"]
+    pieces = [*"a,\"\\\n\r \t#'\0\N{BYTE ORDER MARK}\x85\U0001f600", "\r\n"]
 
     def text():
         return "".join(generator.choices(pieces, k=generator.randint(1, 4)))
@@ -88,13 +90,18 @@ def test_lines_of_a_file_that_spans_tasks_are_numbered_in_order(shuffling_spark,
 
 def test_marts_that_pandas_wrote_are_read_in_our_types(spark, tmp_path):
     days = {"facility_name": ["N"], "visit_date": pd.to_datetime(["1969-12-31"]), "min_time_spent": [15]}
-    pd.DataFrame({**days, "partition_date": ["0012"]}).to_parquet(tmp_path / "min", partition_cols=["partition_date"])
-    assert_rows(read_pandas_mart(spark, MIN_MART, str(tmp_path / "min")), [("N", date(1969, 12, 31), 15, "0012")])
+    minimums = pd.DataFrame({**days, "partition_date": ["0012"]})
+    minimums.to_parquet(tmp_path / "min", partition_cols=["partition_date"])
+    assert_rows(
+        read_pandas_mart(spark, MIN_MART, str(tmp_path / "min")), [("N", date(1969, 12, 31), 15, "0012")]
+    )
 
     row = ("a+b /\xe9", "Ann", 0.1 + 0.2, "a+b_/\xe9")
     costs = pd.DataFrame([row], columns=[*COST_MART.spec.columns, "facility_type_partition"])
     costs.to_parquet(tmp_path / "cost", partition_cols=["facility_type_partition"])
-    assert_rows(read_pandas_mart(spark, COST_MART, str(tmp_path / "cost")), [(*row[:2], Decimal("0.30"), row[3])])
+    assert_rows(
+        read_pandas_mart(spark, COST_MART, str(tmp_path / "cost")), [(*row[:2], Decimal("0.30"), row[3])]
+    )
 
 
 def test_database_round_trip_binds_by_name_and_never_doubles_a_key(spark, frame):

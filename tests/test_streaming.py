@@ -72,7 +72,9 @@ def test_batches_and_restarts_do_not_change_the_result(spark, awkward_dir, tmp_p
 
 def test_each_new_visit_key_is_loaded_exactly_once(spark, awkward_dir, tmp_path, monkeypatch):
     job, sink = loading.stream_load_visits, loading.VisitLoader
-    inserted = run_with_interruptions(spark, job, ["src_visits"], awkward_dir, tmp_path, monkeypatch, sink, "__call__")
+    inserted = run_with_interruptions(
+        spark, job, ["src_visits"], awkward_dir, tmp_path, monkeypatch, sink, "__call__"
+    )
     expected = rows_of(query(awkward_dir, sql_definition("stream_load_visits")))
     assert_rows(inserted.select(inserted.columns[:3]), [row[:3] for row in expected])
 

@@ -84,7 +84,9 @@ def test_an_old_visit_that_lands_late_is_loaded_and_earlier_ids_stay(spark, tmp_
 
 def test_merges_add_nothing_when_run_again(spark, awkward_dir, tmp_path):
     patients = rows_of(loading.merge_patients(spark, awkward_dir, str(tmp_path)))
-    assert_rows(loading.merge_patients(spark, awkward_dir, str(tmp_path)), [(*p[:-1], False) for p in patients])
+    assert_rows(
+        loading.merge_patients(spark, awkward_dir, str(tmp_path)), [(*p[:-1], False) for p in patients]
+    )
 
     inserted = loading.merge_visits_deduplicated(spark, awkward_dir, str(tmp_path)).count()
     assert loading.merge_visits_deduplicated(spark, awkward_dir, str(tmp_path)).isEmpty()
@@ -119,7 +121,9 @@ def test_a_run_stops_at_a_failed_stage_and_restarts_without_doubling(spark, tiny
         with pytest.raises(OSError, match=table_name):
             runs.warehouse_end_to_end(spark, tiny_dir, str(tmp_path))
         assert not (tmp_path / "marts").exists()
-    assert_as_defined(runs.warehouse_end_to_end(spark, tiny_dir, str(tmp_path)), tiny_dir, "warehouse_end_to_end")
+    assert_as_defined(
+        runs.warehouse_end_to_end(spark, tiny_dir, str(tmp_path)), tiny_dir, "warehouse_end_to_end"
+    )
 
     in_one_go = loading.load_normalized_in_runs(spark, tiny_dir, run_days=[date(2100, 1, 1)])
     runs.warehouse_end_to_end(spark, tiny_dir, str(tmp_path), cutoff=date(2100, 1, 1))
