@@ -71,9 +71,9 @@ def calendar_gaps(events: DataFrame, members: DataFrame, key: str, moment: str)
     """
     active = materialize(events.select(key, day_of(moment).alias("day")).distinct())
     span = day_span(active, "day")
-    fence_days = [span[0] - timedelta(days=1), span[1] + timedelta(days=1)] if span else []
+    fence_days = [F.date_sub(F.lit(span[0]), 1), F.date_add(F.lit(span[1]), 1)] if span else []
     members = members.select(key)
-    fences = members.withColumn("day", F.explode(F.lit(fence_days).cast("array<date>")))
+    fences = members.withColumn("day", F.explode(F.array(*fence_days).cast("array<date>")))
     marked = active.join(members, key, "left_semi").unionByName(fences)
     previous = F.lag("day").over(Window.partitionBy(key).orderBy("day"))
     return marked.select(

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.compare import tally
 from tallyward.operators.skew import lookup
+from tallyward.operators.stacking import tally
 from tallyward.sources.folders import materialize
 
 _EDGES_IN_MEMORY = 1_000_000

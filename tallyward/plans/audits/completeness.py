@@ -19,11 +19,12 @@ from tallyward.plans.layers import (
     PATIENTS,
     normalized_layer,
     source_layer,
+    visit_date,
     with_attributes,
     with_natural_ids,
     with_unknown_id,
 )
-from tallyward.plans.marts.aggregates import money_total, patient_name, visit_date
+from tallyward.plans.marts.aggregates import money_total, patient_name
 from tallyward.schemas import STORED_CUTOFF, VISIT_KEY, VISIT_MEASURES
 
 LATE_AFTER_DAYS = 7

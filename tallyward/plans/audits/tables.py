@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward import schemas
-from tallyward.operators.compare import union_all
 from tallyward.operators.keys import orphan_ids
+from tallyward.operators.stacking import aggregate_rows, labelled, union_all
 from tallyward.plans.layers import DIMENSIONS, ENTITIES, VISITS, normalized_layer, source_layer
 from tallyward.quality.checks import (
     AllowedValues,
@@ -21,7 +21,7 @@ from tallyward.quality.checks import (
 )
 from tallyward.quality.constraints import row_constraints
 from tallyward.quality.profile import profile
-from tallyward.quality.results import Outcome, labelled, list_outcomes, run_checks
+from tallyward.quality.results import Outcome, list_outcomes, run_checks
 from tallyward.sources.specs import TableSpec
 
 VISIT_RANGES = (
@@ -43,9 +43,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null and NaN in every column of the source tables and the handed-in marts."""
     specs = (*_SOURCES, schemas.MART_SNAPSHOTS)
-    return _run_per_table(spark, data_dir, {s: [NotNull([n]) for n in s.columns] for s in specs}).drop(
-        "check_name"
-    )
+    checks = {spec: [NotNull([name]) for name in spec.columns] for spec in specs}
+    return _run_per_table(spark, data_dir, checks).drop("check_name")
 
 
 def check_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +114,7 @@ def _range_counts(rows: DataFrame, ranges: tuple[ValueRange, ...]) -> DataFrame:
             F.count_if(check.is_too_low(rows)).alias("too_low"),
             F.count_if(check.is_too_high(rows)).alias("too_high"),
             NotNull([check.column]).violations(rows).alias("missing"),
-            F.count("*").alias("total_rows"),
         )
         for check in ranges
     ]
-    return rows.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
+    return aggregate_rows(rows, measures)

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward import schemas
 from tallyward.functions.columns import ColumnOrName
-from tallyward.functions.dates import dated_through
+from tallyward.functions.dates import dated_through, day_of
 from tallyward.operators.keys import replace_ids
 from tallyward.operators.skew import lookup, skew_sample
 from tallyward.sources.specs import TableSpec
@@ -85,6 +85,11 @@ def normalized_layer(spark: SparkSession, data_dir: str) -> Layer:
     return Layer(lambda entity: entity.normalized.read(spark, data_dir))
 
 
+def visit_date() -> Column:
+    """A visit's calendar day, under the name that marts and audits use."""
+    return day_of("visit_timestamp").alias("visit_date")
+
+
 def with_attributes(
     visits: DataFrame,
     layer: Layer,

@@ -9,19 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import ColumnOrName
-from tallyward.functions.dates import day_of
 from tallyward.functions.numbers import rounded_mean
 from tallyward.functions.text import full_name
-from tallyward.plans.layers import FACILITIES, Layer, with_attributes
+from tallyward.plans.layers import FACILITIES, Layer, visit_date, with_attributes
 
 MONEY_TOTAL = "decimal(20,2)"
 
 
-def visit_date() -> Column:
-    """A visit's calendar day, under the name that the marts use."""
-    return day_of("visit_timestamp").alias("visit_date")
-
-
 def money_total(amount: ColumnOrName) -> Column:
     """The exact sum of amounts, in the type that the cost mart stores."""
     return F.sum(amount).cast(MONEY_TOTAL)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyward.functions.columns import any_of
 from tallyward.functions.dates import in_month, month_key
-from tallyward.operators.compare import union_all
+from tallyward.operators.stacking import union_all
 from tallyward.plans.layers import VISITS, Layer, normalized_layer, source_layer
 from tallyward.plans.marts import catalog
 from tallyward.plans.marts.catalog import Mart
@@ -19,7 +19,7 @@ from tallyward.plans.warehouse.loading import Load
 from tallyward.plans.warehouse.store import Warehouse
 from tallyward.schemas import BY_MONTH, LOAD_CUTOFF
 from tallyward.session import run_together
-from tallyward.sources.tables import DAY
+from tallyward.sources.tables import BATCH, DAY
 
 RECENT_MONTHS = ("2001-06", "2001-07", "2001-08", "2001-09")
 
@@ -133,7 +133,7 @@ def refresh_stale_months(
     warehouse = Warehouse.at(spark, output_dir)
     marts = [catalog.AVG_MART, catalog.MIN_MART]
     load = _publish_then_load(warehouse, data_dir, marts, cutoff)
-    inserted = warehouse.normalized(VISITS).read_batch(load.batch)
+    inserted = warehouse.normalized(VISITS).read().where(F.col(BATCH) == load.batch)
     months = [month for (month,) in inserted.select(month_key(DAY)).distinct().collect()]
     republish_months(warehouse, marts, months)
     partitions = describe_partitions(warehouse, marts)

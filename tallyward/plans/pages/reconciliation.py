@@ -99,7 +99,7 @@ def with_verdicts(tables: DataFrame, summaries: DataFrame, sample: DataFrame) ->
     return joined.withColumns({"verdict": verdict, "report_rows": F.col("report_rows").cast("bigint")})
 
 
-def judge_pages(pages: DataFrame, weeks: DataFrame) -> DataFrame:
+def assess_pages(pages: DataFrame, weeks: DataFrame) -> DataFrame:
     """Pages with their verdict against :func:`latest_weeks`."""
     return with_verdicts(page_tables(pages), weeks, skew_sample(pages))
 
@@ -107,7 +107,7 @@ def judge_pages(pages: DataFrame, weeks: DataFrame) -> DataFrame:
 def reconcile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every page a verdict against its snapshot's latest week; store verdicts and rejects."""
     pages, snapshots = _inputs(spark, data_dir)
-    return _store_verdicts(judge_pages(pages, latest_weeks(snapshots)), output_dir)
+    return _store_verdicts(assess_pages(pages, latest_weeks(snapshots)), output_dir)
 
 
 def reconcile_report_day(
@@ -140,16 +140,16 @@ def diff_report_structure(spark: SparkSession, data_dir: str) -> DataFrame:
         findings("only_in_mart", F.array_except(F.lit(_LABELS), "headers")),
         findings("row_count", F.array_repeat(F.lit(None).cast("string"), counts_differ)),
     )
-    judged = judge_pages(pages, latest_weeks(snapshots))
-    return judged.select("page_id", F.inline(listed), "report_rows", "mart_rows")
+    assessed = assess_pages(pages, latest_weeks(snapshots))
+    return assessed.select("page_id", F.inline(listed), "report_rows", "mart_rows")
 
 
 def diff_report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that only a page or only its mart has, and averages beyond the tolerance."""
     pages, snapshots = _inputs(spark, data_dir)
-    judged = judge_pages(pages, latest_weeks(snapshots))
+    assessed = assess_pages(pages, latest_weeks(snapshots))
     differing = materialize(
-        judged.where(F.col("verdict").isin("count_differs", "values_differ")).select(
+        assessed.where(F.col("verdict").isin("count_differs", "values_differ")).select(
             "page_id", "snapshot_id", "last_day", "rows"
         )
     )
@@ -198,9 +198,9 @@ def _summaries(days: DataFrame) -> DataFrame:
     )
 
 
-def _store_verdicts(judged: DataFrame, output_dir: str | None) -> DataFrame:
-    folder = job_folder(judged.sparkSession, output_dir, "pages")
-    verdicts = judged.select("page_id", "verdict", "report_rows", "mart_rows")
+def _store_verdicts(assessed: DataFrame, output_dir: str | None) -> DataFrame:
+    folder = job_folder(assessed.sparkSession, output_dir, "pages")
+    verdicts = assessed.select("page_id", "verdict", "report_rows", "mart_rows")
     stored = save_result(verdicts, folder, "page_verdicts")
     rejects = stored.where(F.col("verdict").isin(*UNUSABLE))
     save_result(rejects.select("page_id", F.col("verdict").alias("reject_reason")), folder, "rejected_pages")

@@ -47,8 +47,8 @@ def validate_rosters(lines: DataFrame, folder: str) -> DataFrame:
         files.rows(ROSTER_COLUMNS), ROW_CHECKS, ["file_id"], groups=files.headers.select("file_id")
     )
     header_check = Outcome(ExactColumns.kind, F.col("header") != F.lit(list(EXPECTED_HEADER)))
-    by_header = list_outcomes(files.headers.withColumn("total_rows", F.lit(1)), [header_check], ["file_id"])
-    results = by_rows.unionByName(by_header).select("file_id", "check_name", "status", "violations")
+    by_header = list_outcomes(files.headers, [header_check], ["file_id"])
+    results = by_rows.drop("total_rows").unionByName(by_header).drop("column_name")
     stored, _ = run_together(
         lines.sparkSession,
         [partial(save_result, results, folder, "roster_results"), partial(_quarantine, files, folder)],

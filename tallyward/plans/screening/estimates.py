@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import any_null
 from tallyward.functions.dates import month_key
 from tallyward.functions.sketches import FREQUENCY_ERROR, MAX_SKETCHING_TASKS, frequent_items
-from tallyward.operators.compare import tally
 from tallyward.operators.sampling import stratified_sample
+from tallyward.operators.stacking import aggregate_rows, tally
 from tallyward.plans.audits.layers import open_layers, visit_sides
 from tallyward.plans.layers import DIMENSIONS, FACILITIES, normalized_layer, with_attributes
 from tallyward.schemas import SRC_VISITS, STORED_CUTOFF, VISIT_KEY, VISIT_MEASURES
@@ -80,7 +80,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for d in DIMENSIONS
     ]
-    sketched = visits.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    sketched = aggregate_rows(visits, columns)
     listed = sketched.select(
         "column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows"
     )

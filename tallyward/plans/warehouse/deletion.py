@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.keys import surviving_children
 from tallyward.operators.skew import lookup
-from tallyward.plans.layers import (
-    DIMENSIONS,
-    ENTITIES,
-    Dimension,
-    Layer,
-    normalized_layer,
-    source_layer,
-)
+from tallyward.plans.layers import DIMENSIONS, ENTITIES, Dimension, Layer, normalized_layer, source_layer
 from tallyward.session import run_together
 from tallyward.sources.folders import job_folder, save_result
 

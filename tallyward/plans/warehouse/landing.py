@@ -6,11 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators.compare import tally, union_all
+from tallyward.operators.stacking import labelled, tally, union_all
 from tallyward.plans.layers import DIMENSIONS, ENTITIES, VISITS, Entity, Layer, source_layer
 from tallyward.plans.warehouse.store import Warehouse
 from tallyward.quality.constraints import accepted_rows
-from tallyward.quality.results import labelled
 from tallyward.session import run_together
 
 # Every attempt writes under this one batch name, so a restart replaces what a stopped run left.

@@ -13,10 +13,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.operators.compare import union_all
 from tallyward.operators.keys import rows_to_insert
 from tallyward.operators.numbering import first_per_key, number_rows
 from tallyward.operators.skew import skew_sample
+from tallyward.operators.stacking import aggregate_rows, union_all
 from tallyward.plans.layers import (
     DIMENSIONS,
     ENTITIES,
@@ -231,4 +231,4 @@ def _growth_by_run(
                 F.count_if(~F.col(BATCH).isin(later)).alias("total_rows"),
             )
         )
-    return warehouse.normalized(entity).read().agg(F.array(*runs).alias("runs")).select(F.inline("runs"))
+    return aggregate_rows(warehouse.normalized(entity).read(), runs)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.operators.compare import union_all
+from tallyward.operators.stacking import labelled, union_all
 from tallyward.plans.audits.layers import audit_layers
 from tallyward.plans.audits.marts import audit_published
 from tallyward.plans.layers import Layer, normalized_layer, source_layer
@@ -19,8 +19,7 @@ from tallyward.plans.marts.weekly import write_report
 from tallyward.plans.warehouse.landing import Seeding
 from tallyward.plans.warehouse.loading import Load
 from tallyward.plans.warehouse.store import Warehouse
-from tallyward.plans.warehouse.synthetic import shaped_like
-from tallyward.quality.results import RESULT_COLUMNS, labelled
+from tallyward.quality.results import RESULT_COLUMNS
 from tallyward.schemas import LOAD_CUTOFF
 from tallyward.session import run_together
 from tallyward.sources.specs import TableSpec
@@ -59,7 +58,7 @@ def audit_warehouse(warehouse: Warehouse, source: Layer, cutoff: date) -> DataFr
     archive = BatchTable(warehouse.spark, warehouse.folder("audits"), AUDIT_ARCHIVE)
     batch = new_batch("audit")
     archive.append(union_all(run_together(warehouse.spark, suites)), batch)
-    return archive.read_batch(batch)
+    return archive.read_batches([batch])
 
 
 def summarize_suites(results: DataFrame) -> DataFrame:
@@ -80,21 +79,6 @@ def warehouse_end_to_end(
     return build_warehouse(Warehouse.at(spark, output_dir), source_layer(spark, data_dir), cutoff)
 
 
-def rehearse_on_synthetic_data(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
-) -> DataFrame:
-    """Build and audit a warehouse of invented records, as big and as long as the stored layer.
-
-    This tries a cluster or a release at full size without touching patient data. Returns each
-    check's result; all pass, unless two invented visits happen to share a key.
-    """
-    generator = shaped_like(normalized_layer(spark, data_dir), seed)
-    warehouse = Warehouse.at(spark, output_dir)
-    build_warehouse(warehouse, generator.source_layer(spark), generator.last_day)
-    results = audit_warehouse(warehouse, warehouse.landed_layer(), generator.last_day)
-    return results.select("suite", "dataset", "check_name", "status", "violations", "total_rows")
-
-
 def nightly_load_and_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = LOAD_CUTOFF
 ) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import column, present_value
-from tallyward.operators.compare import tally, union_all
 from tallyward.operators.numbering import first_per_key
 from tallyward.operators.skew import lookup
+from tallyward.operators.stacking import tally, union_all
 from tallyward.quality.results import Outcome, list_outcomes, passed_if
 from tallyward.session import collect_settings, small_frame
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import column
-from tallyward.operators.compare import union_all
+from tallyward.operators.stacking import union_all
 from tallyward.session import small_frame
 
 _COUNTS = ("total_rows", "null_rows", "distinct_values", "top_value_rows")

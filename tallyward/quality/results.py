@@ -27,6 +27,7 @@ RESULT_COLUMNS = {
 }
 COMPARISON_CHECKS = ("row_count", "accuracy")
 
+_OUTCOME_TYPE = "struct<check_name: string, violations: bigint, column_name: string, known_issue: boolean>"
 _STATUS = """CASE
     WHEN violations IS NULL THEN 'skipped'
     WHEN violations = 0 THEN if(known_issue, 'xpassed', 'passed')
@@ -77,18 +78,19 @@ def run_checks(
     return list_outcomes(measured, outcomes, by)
 
 
-def list_outcomes(
-    measured: DataFrame, outcomes: Sequence[Outcome], keep: Sequence[str] = ()
-) -> DataFrame:
-    """Turn each row of measurements, which has a ``total_rows``, into one result per outcome."""
+def list_outcomes(measured: DataFrame, outcomes: Sequence[Outcome], keep: Sequence[str] = ()) -> DataFrame:
+    """Turn each row of measurements into one result per outcome, led by the columns in ``keep``.
+
+    The results end in ``total_rows`` if the measurements have it.
+    """
     entries = [
-        F.struct(F.lit(o.name), F.lit(o.subject), o.violations.cast("bigint"), F.lit(o.known_issue))
+        F.struct(F.lit(o.name), o.violations.cast("bigint"), F.lit(o.subject), F.lit(o.known_issue))
         for o in outcomes
     ]
-    entry = "struct<check_name: string, column_name: string, violations: bigint, known_issue: boolean>"
     kept = [column(name) for name in keep]
-    listed = measured.select(*kept, F.inline(F.array(*entries).cast(f"array<{entry}>")), "total_rows")
-    return listed.select(*kept, "check_name", "column_name", F.expr(_STATUS), "violations", "total_rows")
+    totals = [name for name in measured.columns if name == "total_rows"]
+    listed = measured.select(*kept, F.inline(F.array(*entries).cast(f"array<{_OUTCOME_TYPE}>")), *totals)
+    return listed.select(*kept, "check_name", "column_name", F.expr(_STATUS), "violations", *totals)
 
 
 def compare_with_expected(actual: DataFrame, expected: DataFrame) -> DataFrame:
@@ -110,8 +112,3 @@ def skipped_results(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """Results for checks that could not run because their table is absent."""
     ddl = ", ".join(f"{name} {data_type}" for name, data_type in RESULT_COLUMNS.items())
     return small_frame(spark, [(name, None, "skipped", None, None) for name in names], ddl)
-
-
-def labelled(rows: DataFrame, **labels: str) -> DataFrame:
-    """The rows with constant columns in front, such as the dataset they are about."""
-    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

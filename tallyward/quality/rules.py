@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tallyward.operators.compare import union_all
+from tallyward.operators.stacking import labelled, union_all
 from tallyward.quality.checks import (
     AllowedValues,
     Between,
@@ -28,7 +28,7 @@ from tallyward.quality.checks import (
     ValueRange,
     require_column,
 )
-from tallyward.quality.results import labelled, run_checks
+from tallyward.quality.results import run_checks
 from tallyward.session import collect_settings, run_together, small_frame
 
 DatasetOpener = Callable[[str], DataFrame | None]

@@ -91,8 +91,8 @@ class CsvFiles:
         reason = F.when(~is_well_quoted("line_text"), "bad_quoting").when(
             F.size(raw_fields("line_text")) > F.col("width"), "too_many_fields"
         )
-        judged = self._with_header(self.lines.where(F.col("line_text") != ""), {})
-        return judged.select(*self.lines.columns, reason.alias("reject_reason")).where(
+        assessed = self._with_header(self.lines.where(F.col("line_text") != ""), {})
+        return assessed.select(*self.lines.columns, reason.alias("reject_reason")).where(
             F.col("reject_reason").isNotNull()
         )
 

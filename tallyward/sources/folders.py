@@ -18,6 +18,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    filesystem, location = _locate(spark, path)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     filesystem, location = _locate(spark, path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -38,9 +38,8 @@ class _ParquetTable:
         """Whether the table has been created."""
         return folders.exists(self.spark, self.path)
 
-    def _read(self, layout_columns: Mapping[str, str]) -> DataFrame:
-        ddl = ", ".join([self.spec.ddl, *(f"{n} {t}" for n, t in layout_columns.items())])
-        return self.spark.read.schema(ddl).parquet(self.path)
+    def _read(self, further_columns: Iterable[str], *paths: str) -> DataFrame:
+        return self.spark.read.schema(", ".join([self.spec.ddl, *further_columns])).parquet(*paths)
 
     def _overwrite(self, rows: DataFrame, partition_column: str, scope: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
@@ -52,7 +51,7 @@ class PartitionedTable(_ParquetTable):
 
     def read(self) -> DataFrame:
         """The rows stored now, with the partition column as text, never as a number or date."""
-        return self._read({self.spec.partitioning.column: "string"})
+        return self._read([f"{self.spec.partitioning.column} string"], self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that the rows fall in and leave the others' files alone."""
@@ -89,11 +88,20 @@ class BatchTable(_ParquetTable):
 
     def read(self) -> DataFrame:
         """The rows stored now, with their ``batch``; later batches do not show up in the frame."""
-        return self._read({**({DAY: "date"} if self.spec.dated_by else {}), BATCH: "string"})
+        return self._read([*self._derived_columns, f"{BATCH} string"], self.path)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows stored under this name; other batches are not scanned."""
-        return self.read().where(F.col(BATCH) == batch).drop(BATCH)
+    def batches(self) -> list[str]:
+        """The names under which something is stored."""
+        entries = (entry.partition("=") for entry in folders.names_in(self.spark, self.path))
+        return [batch for prefix, _, batch in entries if prefix == BATCH]
+
+    def read_batches(self, batches: Iterable[str]) -> DataFrame:
+        """The rows of some stored batches, without listing or scanning the others."""
+        return self._read(self._derived_columns, *map(self._batch_path, batches))
+
+    def size_of(self, batches: Iterable[str]) -> int:
+        """The bytes that some batches take up; one without rows takes none."""
+        return sum(folders.size(self.spark, self._batch_path(batch)) for batch in batches)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows as a batch, binding columns by name."""
@@ -107,6 +115,10 @@ class BatchTable(_ParquetTable):
         """
         self.append(rows.withColumn("id", F.monotonically_increasing_id() + (above + 1)), batch)
 
+    @property
+    def _derived_columns(self) -> list[str]:
+        return [f"{DAY} date"] if self.spec.dated_by else []
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         rows = self.spec.conform(rows)
         if self.spec.dated_by is None:

@@ -43,24 +43,24 @@ class VisitLoader:
 
     def _quarantine(self, offered: DataFrame, batch_no: int) -> None:
         reason = F.coalesce(broken_constraint(offered, SRC_VISITS), "unknown")
-        judged = with_unknown_id(offered, self._dimensions, "unknown").withColumn(REASON, reason)
-        self._rejects.append(judged.where(F.col(REASON).isNotNull()), str(batch_no))
+        assessed = with_unknown_id(offered, self._dimensions, "unknown").withColumn(REASON, reason)
+        self._rejects.append(assessed.where(F.col(REASON).isNotNull()), str(batch_no))
 
     def _insert(self, offered: DataFrame) -> None:
         offered = accepted_rows(offered, SRC_VISITS)
         span = day_span(offered, "visit_timestamp")
         if span is None:
             return
-        same_days = self._visits.read().where(F.col(DAY).between(*span))
+        stored = self._visits.read()
+        same_days = stored.where(F.col(DAY).between(*span))
         inserted = earliest_copies(new_visits(offered, self._dimensions.with_visits(same_days)))
         batch = new_batch(STREAM_LABEL)
-        append_visits(self._warehouse, inserted, batch, self._highest_id())
+        append_visits(self._warehouse, inserted, batch, self._highest_id(stored))
         self._last_batch = batch
 
-    def _highest_id(self) -> int:
+    def _highest_id(self, stored: DataFrame) -> int:
         """Ids only rise, so after the first scan only the batch before this one has to be read."""
-        table, last_batch = self._visits, self._last_batch
-        unseen = table.read_batch(last_batch) if last_batch else table.read()
+        unseen = stored.where(F.col(BATCH) == self._last_batch) if self._last_batch else stored
         self._last_id = max(self._last_id, *highest_ids(unseen, "id"))
         return self._last_id
 

@@ -15,9 +15,8 @@ from tallyward.plans.layers import normalized_layer
 from tallyward.plans.marts.aggregates import time_totals
 from tallyward.plans.marts.catalog import AVG_MART, COST_MART
 from tallyward.schemas import NF3_VISITS
-from tallyward.sources.specs import Partitioning
 from tallyward.streaming.runner import CATCH_UP, Pace, read_stream
-from tallyward.streaming.running_table import BUCKETS, RunningTable, summed_by
+from tallyward.streaming.running_table import RunningTable, summed_by
 
 # A rounded average cannot be restated, so the exact total is stored beside it.
 RUNNING_AVG_MART = replace(
@@ -30,9 +29,6 @@ RUNNING_AVG_MART = replace(
         "avg_time_spent": "double",
     },
 )
-RUNNING_COST_MART = replace(
-    COST_MART.spec, partitioning=Partitioning("bucket", "full_name", "bucket", BUCKETS)
-)
 
 
 def stream_avg_time_mart(
@@ -47,12 +43,10 @@ def stream_avg_time_mart(
     def combine(rows: DataFrame) -> DataFrame:
         return averaged(summed_by(*AVG_MART.keys)(rows.drop("avg_time_spent")))
 
-    mart = RunningTable(spark, output_dir, RUNNING_AVG_MART, combine).follow(
-        read_stream(spark, NF3_VISITS, data_dir, pace),
-        lambda visits: averaged(time_totals(layer.with_visits(visits))),
-        pace,
-    )
-    return mart.drop("total_minutes")
+    mart = RunningTable(spark, output_dir, RUNNING_AVG_MART, combine, pace)
+    visits = read_stream(spark, NF3_VISITS, data_dir, pace)
+    stored = mart.follow(visits, lambda batch: averaged(time_totals(layer.with_visits(batch))))
+    return stored.drop("total_minutes")
 
 
 def stream_cost_mart(
@@ -60,9 +54,7 @@ def stream_cost_mart(
 ) -> DataFrame:
     """Keep the cost mart current as visits arrive, counting each visit's money exactly once."""
     layer = normalized_layer(spark, data_dir)
-    mart = RunningTable(spark, output_dir, RUNNING_COST_MART, summed_by(*COST_MART.keys)).follow(
-        read_stream(spark, NF3_VISITS, data_dir, pace),
-        lambda visits: COST_MART.compute(layer.with_visits(visits)),
-        pace,
-    )
-    return mart.drop("bucket")
+    mart = RunningTable(spark, output_dir, COST_MART.spec, summed_by(*COST_MART.keys), pace)
+    visits = read_stream(spark, NF3_VISITS, data_dir, pace)
+    stored = mart.follow(visits, lambda batch: COST_MART.compute(layer.with_visits(batch)))
+    return stored.select(*COST_MART.spec.columns)

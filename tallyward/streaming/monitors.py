@@ -11,17 +11,16 @@ from tallyward import schemas
 from tallyward.functions.columns import any_null, any_of
 from tallyward.functions.dates import dated_through, utc_hour
 from tallyward.operators.skew import skew_sample
-from tallyward.plans.layers import normalized_layer, with_natural_ids
-from tallyward.plans.marts.aggregates import visit_date
-from tallyward.plans.pages.reconciliation import judge_pages, latest_weeks
+from tallyward.operators.stacking import is_side, stack
+from tallyward.plans.layers import normalized_layer, visit_date, with_natural_ids
+from tallyward.plans.pages.reconciliation import assess_pages, latest_weeks
 from tallyward.plans.warehouse.feed import REJECT_REASONS, typed_records
 from tallyward.quality.constraints import REASON
-from tallyward.quality.results import labelled
 from tallyward.schemas import VISIT_KEY, VISIT_MEASURES
 from tallyward.sources.folders import materialize
 from tallyward.sources.specs import Partitioning, TableSpec
 from tallyward.streaming.runner import CATCH_UP, Pace, read_stream
-from tallyward.streaming.running_table import BUCKETS, RunningTable, summed_by
+from tallyward.streaming.running_table import RunningTable, summed_by
 from tallyward.streaming.sightings import sightings
 
 FEED_HOURS = TableSpec(
@@ -38,7 +37,7 @@ DUPLICATE_ALERTS = TableSpec(
         "last_landed_on": "date",
         "is_conflict": "boolean",
     },
-    partitioning=Partitioning("bucket", "visit_timestamp", "bucket", BUCKETS),
+    partitioning=Partitioning("month", "visit_timestamp", "month", gathered=True),
 )
 DAILY_KEY_MATCHES = TableSpec(
     "daily_key_matches",
@@ -60,7 +59,7 @@ SNAPSHOT_VERDICTS = TableSpec(
         "latest_page_id": "bigint",
         "latest_verdict": "string",
     },
-    partitioning=Partitioning("bucket", "snapshot_id", "bucket", BUCKETS),
+    partitioning=Partitioning("bucket", "snapshot_id", "bucket", buckets=8),
 )
 
 
@@ -80,8 +79,8 @@ def stream_feed_monitor(
             *(F.count_if(F.col(REASON) == reason).alias(reason) for reason in REJECT_REASONS),
         )
 
-    table = RunningTable(spark, output_dir, FEED_HOURS, summed_by("hour_start"))
-    return table.follow(seen, new_records_per_hour, pace).drop("month")
+    table = RunningTable(spark, output_dir, FEED_HOURS, summed_by("hour_start"), pace)
+    return table.follow(seen, new_records_per_hour).drop("month")
 
 
 def stream_duplicate_alerts(
@@ -106,8 +105,8 @@ def stream_duplicate_alerts(
         F.max("landed_on").alias("last_landed_on"),
         any_of(map(varies, VISIT_MEASURES)).alias("is_conflict"),
     )
-    table = RunningTable(spark, output_dir, DUPLICATE_ALERTS, newest)
-    return table.follow(keys, lambda batch: batch.where(F.col("copies") > 1), pace).drop("bucket")
+    table = RunningTable(spark, output_dir, DUPLICATE_ALERTS, newest, pace)
+    return table.follow(keys, lambda batch: batch.where(F.col("copies") > 1)).drop("month")
 
 
 def stream_reconcile_layers(
@@ -122,13 +121,12 @@ def stream_reconcile_layers(
     A key whose partner arrives later moves from one count to another.
     """
     layer = normalized_layer(spark, data_dir)
-    offered = read_stream(spark, schemas.SRC_VISITS, data_dir, pace).select(*VISIT_KEY)
+    offered = read_stream(spark, schemas.SRC_VISITS, data_dir, pace)
+    offered = offered.where(dated_through("visit_timestamp", cutoff))
     stored = read_stream(spark, schemas.NF3_VISITS, data_dir, pace).select(*VISIT_KEY)
-    both = labelled(offered.where(dated_through("visit_timestamp", cutoff)), side="source").unionByName(
-        labelled(with_natural_ids(stored, layer, skew_sample(layer.visits)), side="target")
-    )
-    sides = {side: F.col("side") == side for side in ("source", "target")}
-    seen = sightings(both.where(~any_null(VISIT_KEY)), VISIT_KEY, sides)
+    stored = with_natural_ids(stored, layer, sample=skew_sample(layer.visits))
+    keys = stack([offered, stored], VISIT_KEY).where(~any_null(VISIT_KEY))
+    seen = sightings(keys, VISIT_KEY, {"source": is_side(0), "target": is_side(1)})
 
     def standing(tense: str) -> dict[str, Column]:
         source, target = F.col(f"{tense}_source"), F.col(f"{tense}_target")
@@ -142,8 +140,8 @@ def stream_reconcile_layers(
         before, after = standing("had"), standing("has")
         return batch.groupBy(visit_date()).agg(*((after[n] - before[n]).alias(n) for n in after))
 
-    table = RunningTable(spark, output_dir, DAILY_KEY_MATCHES, summed_by("visit_date"))
-    return table.follow(seen, moves_per_day, pace).drop("month")
+    table = RunningTable(spark, output_dir, DAILY_KEY_MATCHES, summed_by("visit_date"), pace)
+    return table.follow(seen, moves_per_day).drop("month")
 
 
 def stream_reconcile_reports(
@@ -159,14 +157,14 @@ def stream_reconcile_reports(
         return combined.select("snapshot_id", "page_count", "failed_pages", "latest.*")
 
     def verdicts_per_snapshot(pages: DataFrame) -> DataFrame:
-        judged = judge_pages(pages, weeks).select(
+        assessed = assess_pages(pages, weeks).select(
             "snapshot_id",
             F.lit(1).alias("page_count"),
             (F.col("verdict") != "equal").cast("int").alias("failed_pages"),
             *(F.col(name).alias(f"latest_{name}") for name in ("captured_at", "page_id", "verdict")),
         )
-        return combine(judged)
+        return combine(assessed)
 
     pages = read_stream(spark, schemas.REPORT_PAGES, data_dir, pace).dropna(subset="snapshot_id")
-    table = RunningTable(spark, output_dir, SNAPSHOT_VERDICTS, combine)
-    return table.follow(pages, verdicts_per_snapshot, pace).drop("latest_captured_at", "bucket")
+    table = RunningTable(spark, output_dir, SNAPSHOT_VERDICTS, combine, pace)
+    return table.follow(pages, verdicts_per_snapshot).drop("latest_captured_at", "bucket")

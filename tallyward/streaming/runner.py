@@ -27,11 +27,13 @@ class Pace:
     """How a stream advances.
 
     By default it works off the files that are there and stops. With ``every``, such as
-    ``"5 minutes"``, it keeps looking for new files until it is stopped.
+    ``"5 minutes"``, it keeps looking for new files until it is stopped. A result table of up to
+    ``eager_bytes`` is rewritten after every batch, and a larger one less often.
     """
 
     files_per_batch: int = 10_000
     every: str | None = None
+    eager_bytes: int = 10 * 2**30
 
 
 CATCH_UP = Pace()

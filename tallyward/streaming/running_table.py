@@ -14,71 +14,107 @@ from tallyward.streaming.runner import Pace, run_stream
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# The folders of a table whose key has no natural ranges. A stored table must keep its number.
-BUCKETS = 8
+# A large table is rewritten once the changes that wait for it have reached this share of its size.
+_BACKLOG_SHARE = 0.1
 
 
 class RunningTable:
-    """A partitioned table and the journal of the changes that made it.
+    """A partitioned table, and a journal with each micro-batch's changes to it.
 
     ``combine`` reduces stored rows and changes of the same key to one row, in any grouping and
-    order. A batch rewrites only the partitions that it has changes for.
+    order. An upsert rewrites the partitions that have changes. If it is stopped, some of them have
+    the changes and some do not, so the next upsert rebuilds them from the journal.
 
-    A batch that is stopped while it rewrites them leaves some with its changes and some without.
-    When it comes again, those partitions are therefore rebuilt from the journal.
+    A table of up to ``pace.eager_bytes`` is upserted after every batch. A larger one lets changes
+    wait until they are worth a rewrite, so that the work follows the stream and not the table.
+    :meth:`read` includes waiting changes, and a stream that has caught up leaves none behind.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str | None, spec: TableSpec, combine: Transform
+        self, spark: SparkSession, output_dir: str | None, spec: TableSpec, combine: Transform, pace: Pace
     ) -> None:
         folder = folders.job_folder(spark, output_dir, "stream")
+        self._spark, self._combine, self._pace = spark, combine, pace
         self._progress = f"{folder}/progress/{spec.name}"
         self._table = PartitionedTable(spark, folder, spec)
         self._journal = BatchTable(spark, self._progress, TableSpec("journal", spec.columns))
-        self._combine = combine
+        self._started, self._finished = self._last_marked("started"), self._last_marked("finished")
+        self._waiting = {batch for batch in self._journal.batches() if int(batch) > self._finished}
 
-    def follow(self, stream: DataFrame, changes_of: Transform, pace: Pace) -> DataFrame:
-        """Merge the changes of each of the stream's batches, and return the table afterwards."""
+    def follow(self, stream: DataFrame, changes_of: Transform) -> DataFrame:
+        """Merge the changes of each of the stream's batches, and return the stored table afterwards."""
 
         def write_batch(batch: DataFrame, batch_no: int) -> None:
             self.merge(changes_of(batch), batch_no)
 
-        run_stream(stream, write_batch, f"{self._progress}/checkpoint", pace)
-        folders.touch(self._table.spark, f"{self._table.path}/_SUCCESS")
+        folders.touch(self._spark, f"{self._table.path}/_created")
+        run_stream(stream, write_batch, f"{self._progress}/checkpoint", self._pace)
+        self._upsert()
         return self._table.read()
 
     def merge(self, changes: DataFrame, batch_no: int) -> None:
-        """Merge one batch's changes. Doing so again for the latest batch changes nothing."""
-        spark, table = self._table.spark, self._table
-        self._journal.append(changes, str(batch_no))
-        changes = self._journal.read_batch(str(batch_no))
-
-        marker = f"{self._progress}/started/{batch_no}"
-        is_repeat = folders.exists(spark, marker)
-        folders.touch(spark, marker)
-        partitioning = table.spec.partitioning
-        if is_repeat:
+        """Take in one batch's changes. Doing so again for the same batch changes nothing."""
+        batch = str(batch_no)
+        self._journal.append(changes, batch)
+        if batch_no > self._finished and self._journal.size_of([batch]):
+            self._waiting.add(batch)
+        stored_bytes = folders.size(self._spark, self._table.path)
+        worthwhile_bytes = self._journal.size_of(self._waiting) / _BACKLOG_SHARE
+        if self._was_stopped or stored_bytes <= max(self._pace.eager_bytes, worthwhile_bytes):
+            self._upsert()
+
+    def read(self) -> DataFrame:
+        """The data columns as they stand after every batch so far."""
+        if self._was_stopped:
+            return self._combine(self._data(self._journal.read()))
+        stored = self._data(self._table.read())
+        if not self._waiting:
+            return stored
+        return self._combine(stored.unionByName(self._journal.read_batches(self._waiting)))
+
+    @property
+    def _was_stopped(self) -> bool:
+        return self._started > self._finished
+
+    def _upsert(self) -> None:
+        if not self._waiting:
+            return
+        changes, partitioning = self._journal.read_batches(self._waiting), self._table.spec.partitioning
+        if self._was_stopped:
             rows = self._same_partitions(self._journal.read(), partitioning.value(), changes)
-        elif table.exists():
-            stored = self._same_partitions(table.read(), F.col(partitioning.column), changes)
+        elif self._finished >= 0:
+            stored = self._same_partitions(self._table.read(), F.col(partitioning.column), changes)
             rows = stored.unionByName(changes)
         else:
             rows = changes
-        table.replace_partitions(self._combine(rows))
+        newest = max(map(int, self._waiting))
+        self._started = self._mark("started", newest)
+        self._table.replace_partitions(self._combine(rows))
+        self._finished = self._mark("finished", newest)
+        self._waiting.clear()
 
     def _same_partitions(self, rows: DataFrame, partition: Column, changes: DataFrame) -> DataFrame:
-        """The rows in a partition that has changes. There are only so many months or buckets."""
+        """The rows in a partition that has changes; one value per partition is collected."""
         changed = changes.select(self._table.spec.partitioning.value()).distinct()
         values = [value for (value,) in changed.collect()]
-        is_changed = partition.isin(values) | (partition.isNull() & F.lit(None in values))
-        return rows.where(is_changed).select(*changes.columns)
+        return self._data(rows.where(partition.isin(values) | (partition.isNull() & F.lit(None in values))))
+
+    def _data(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._table.spec.columns)
+
+    def _mark(self, stage: str, batch_no: int) -> int:
+        folders.touch(self._spark, f"{self._progress}/{stage}/{batch_no}")
+        return batch_no
+
+    def _last_marked(self, stage: str) -> int:
+        return max(map(int, folders.names_in(self._spark, f"{self._progress}/{stage}")), default=-1)
 
 
 def summed_by(*keys: str) -> Transform:
     """A ``combine`` for tables whose other columns are counts or totals."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        numbers = [name for name in rows.columns if name not in keys]
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in numbers))
+        totals = (F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in keys)
+        return rows.groupBy(*keys).agg(*totals)
 
     return combine

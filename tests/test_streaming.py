@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import shutil
 from pathlib import Path
 
@@ -14,12 +15,16 @@ from tallyward.definitions import sql_definition
 from tallyward.plans.layers import VISITS
 from tallyward.plans.warehouse.store import Warehouse
 from tallyward.sources.specs import Partitioning, TableSpec
+from tallyward.sources.tables import PartitionedTable
 from tallyward.streaming import loading, marts, monitors
 from tallyward.streaming.runner import Pace
 from tallyward.streaming.running_table import RunningTable, summed_by
-from tests.support.tables import assert_as_defined, assert_rows, query, rows_of
+from tests.support.tables import assert_as_defined, assert_rows, files_under, query, rows_of
 
 PARTS = 3
+TOTALS = TableSpec(
+    "totals", {"k": "string", "n": "bigint"}, partitioning=Partitioning("p", "k", "underscore")
+)
 STREAMED_TABLES = {
     marts.stream_avg_time_mart: ["nf3_visits"],
     marts.stream_cost_mart: ["nf3_visits"],
@@ -87,17 +92,41 @@ def test_each_new_visit_key_is_loaded_exactly_once(spark, awkward_dir, tmp_path,
     assert_rows(rejects.drop("reject_reason", "batch"), rows_of(query(awkward_dir, unusable)))
 
 
-def test_a_partition_lost_in_a_stopped_commit_is_rebuilt(spark, frame, tmp_path):
-    spec = TableSpec("t", {"k": "string", "n": "bigint"}, partitioning=Partitioning("p", "k", "underscore"))
-    table = RunningTable(spark, str(tmp_path), spec, summed_by("k"))
-    table.merge(frame(spec.ddl, ("a", 1), ("b", 1), ("c", 1), (None, 1)), 0)
-    changes = frame(spec.ddl, ("a", 10), ("b", 10), (None, 10))
-    table.merge(changes, 1)
-    expected = [("a", 11, "a"), ("b", 11, "b"), ("c", 1, "c"), (None, 11, None)]
-    assert_rows(spark.read.parquet(str(tmp_path / "t")), expected)
-    shutil.rmtree(tmp_path / "t" / "p=a")
-    table.merge(changes, 1)
-    assert_rows(spark.read.parquet(str(tmp_path / "t")), expected)
+def test_an_upsert_that_was_stopped_half_way_is_made_good(spark, frame, tmp_path, monkeypatch):
+    def open_table() -> RunningTable:
+        return RunningTable(spark, str(tmp_path), TOTALS, summed_by("k"), Pace())
+
+    def replace_then_lose_one(table, rows, replace=PartitionedTable.replace_partitions):
+        replace(table, rows)
+        shutil.rmtree(tmp_path / "totals" / "p=a")
+        raise OSError("stopped")
+
+    open_table().merge(frame(TOTALS.ddl, ("a", 1), ("b", 1), ("c", 1), (None, 1)), 0)
+    changes = frame(TOTALS.ddl, ("a", 10), ("b", 10), (None, 10))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(PartitionedTable, "replace_partitions", replace_then_lose_one)
+        open_table().merge(changes, 1)
+    expected = [("a", 11), ("b", 11), ("c", 1), (None, 11)]
+    assert_rows(open_table().read(), expected)
+    open_table().merge(changes, 1)
+    assert_rows(spark.read.parquet(str(tmp_path / "totals")).drop("p"), expected)
+
+
+def test_a_large_table_is_not_rewritten_for_a_small_batch(spark, frame, tmp_path):
+    def open_table() -> RunningTable:
+        spec = dataclasses.replace(TOTALS, partitioning=Partitioning("p", "k", "bucket", buckets=2))
+        return RunningTable(spark, str(tmp_path), spec, summed_by("k"), Pace(eager_bytes=0))
+
+    many = spark.range(20_000).selectExpr("CAST(id AS string) AS k", "1 AS n")
+    open_table().merge(many, 0)
+    before = files_under(tmp_path / "totals")
+    for batch_no in (1, 2, 2):
+        open_table().merge(frame(TOTALS.ddl, ("7", 10)), batch_no)
+    open_table().merge(frame(TOTALS.ddl), 3)
+    assert files_under(tmp_path / "totals") == before
+    assert_rows(open_table().read().where("n <> 1"), [("7", 21)])
+    open_table().merge(many, 4)
+    assert_rows(spark.read.parquet(str(tmp_path / "totals")).where("n <> 2").drop("p"), [("7", 22)])
 
 
 def test_a_stream_leaves_the_session_s_settings_alone(spark, empty_dir):

@@ -172,10 +172,3 @@ def test_generated_visits_cover_the_calendar_uniformly(spark, tiny_dir, tmp_path
     facilities = spark.read.parquet(str(tmp_path / "generated_facilities"))
     assert_rows(facilities.select("facility_id", "facility_type"), enumerate(FACILITY_TYPES, start=1))
     assert facilities.select("city", "state").distinct().count() == 1
-
-
-def test_generated_data_passes_every_check(spark, tiny_dir):
-    results = runs.rehearse_on_synthetic_data(spark, tiny_dir).collect()
-    assert Counter(result.status for result in results) == {"passed": 33, "skipped": 3}
-    generated = next(result.total_rows for result in results if result.dataset == "nf3_visits")
-    assert generated == pytest.approx(query(tiny_dir, "FROM nf3_visits").num_rows, rel=0.2)
