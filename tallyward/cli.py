@@ -66,7 +66,7 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Land, normalise, publish the marts and write the weekly report."""
-    return _show(warehouse_end_to_end(spark, args.input, args.warehouse, args.cutoff))
+    return _show(warehouse_end_to_end(spark, args.input, args.warehouse, args.cutoff).orderBy("row_no"))
 
 
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -125,7 +125,7 @@ def _diff(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run any job by name and store what it returns as the table ``result``."""
+    """Run any job by name and store what it returns as the table "result"."""
     job = all_jobs()[args.name]
     offered = {"output_dir": args.output, "cutoff": args.cutoff, "pace": Pace(every=args.every)}
     taken = inspect.signature(job).parameters
@@ -163,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(option, required=True, metavar="DIR", help=folder_help[option])
         return options
 
-    day = date.fromisoformat
+    def day(text: str) -> date:
+        return date.fromisoformat(text)
+
     options = add("generate", _generate, "--output")
     options.add_argument("--patients", type=int, default=Generator.patient_count)
     options.add_argument("--seed", type=int, default=Generator.seed)

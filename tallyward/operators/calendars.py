@@ -95,3 +95,21 @@ def in_trailing_windows(rows: DataFrame, name: str, days: int, end_as: str) -> D
     ends = F.date_add(day_of(name), F.col("_ahead"))
     spread = rows.withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return spread.withColumn(end_as, ends).where(F.col(end_as) <= latest).drop("_ahead")
+
+
+def overlapping_starts(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Each distinct key and start that lies inside an interval of that key which started earlier.
+
+    ``busy_until`` is the latest end of such intervals and ``row_count`` the number that start then.
+    An interval is filed under every day it reaches into, so the running maximum is taken per key
+    and day, and no window holds more than a day's distinct starts and those that reach into it.
+    """
+    merged = intervals.groupBy(key, start).agg(F.max(end).alias(end), F.count("*").alias("row_count"))
+    days = F.sequence(day_of(start), day_of(F.greatest(start, end)))
+    earlier = Window.partitionBy(key, "_day").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        merged.withColumn("_day", F.explode(days))
+        .withColumn("busy_until", F.max(end).over(earlier))
+        .where((F.col("_day") == day_of(start)) & (F.col("busy_until") > F.col(start)))
+        .select(key, start, "busy_until", "row_count")
+    )

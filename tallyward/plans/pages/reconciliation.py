@@ -113,7 +113,7 @@ def reconcile_report(spark: SparkSession, data_dir: str, output_dir: str | None
 def reconcile_report_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = SPOT_CHECK_DAY
 ) -> DataFrame:
-    """As :func:`reconcile_report`, but with only one day's rows on both sides."""
+    """Give every page a verdict against its snapshot, comparing only one day's rows on both sides."""
     pages, snapshots = _inputs(spark, data_dir)
     tables = (
         page_tables(pages)

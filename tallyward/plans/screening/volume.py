@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,26 +17,26 @@ HELD_OUT_DAYS = 28
 
 _SHAPE_WEEKS = 52
 _LEVEL_WEEKS = 8
-_NORMAL_95 = 1.96
-# The median distance of a normal variable from its mean, in standard deviations.
-_NORMAL_MEDIAN_DISTANCE = 0.6745
+_COVERAGE = 0.95
+# The standard deviations that give a count this coverage if nothing but chance moves it.
+_CHANCE_MARGIN = 1.96
 
 
 def forecast_daily_counts(events: DataFrame, moment: str, days: int = HELD_OUT_DAYS) -> DataFrame:
     """The last days' counts next to what the days before them lead one to expect.
 
     The expectation is the median level of the recent weeks times the weekday's usual share of a
-    week. The band is that of a Poisson count, widened by how much recent days really strayed.
-    Medians keep an earlier lost or doubled load from spoiling the forecast.
+    week. Medians keep an earlier lost or doubled load from spoiling it. The band is as wide as it
+    had to be for the same forecast, made equally far ahead, to hold 95% of the past year's days.
 
     Events are read once; everything after their daily counts is bounded by the calendar.
     """
     series = materialize(_with_weekday_shape(_daily_series(events, moment, days)))
-    recent = series.where(F.col("weeks_before").between(1, _LEVEL_WEEKS))
-    expected = F.col("shape") * _median(recent, F.col("week_mean"))
-    stray = F.abs(F.try_divide(F.col("actual") - expected, F.sqrt(expected)))
-    widening = max(_median(recent, stray) / _NORMAL_MEDIAN_DISTANCE, 1.0)
-    margin = _NORMAL_95 * widening * F.sqrt(expected)
+    recent_means = F.when(F.col("weeks_before").between(1, _LEVEL_WEEKS), F.col("week_mean"))
+    past = _with_backtest_error(series.where(F.col("weeks_before") >= 1), math.ceil(days / 7))
+    level, usual_error = past.agg(F.median(recent_means), F.percentile("error", _COVERAGE)).first()
+    expected = F.col("shape") * (level or 0.0)
+    margin = max(usual_error or 0.0, _CHANCE_MARGIN) * F.sqrt(expected)
     banded = series.where(F.col("weeks_before") < 1).select(
         "day",
         "actual",
@@ -80,5 +81,9 @@ def _with_weekday_shape(series: DataFrame) -> DataFrame:
     return weekly.withColumn("shape", F.coalesce(shape, F.lit(1.0)))
 
 
-def _median(days: DataFrame, value: Column) -> float:
-    return days.agg(F.median(value)).first()[0] or 0.0
+def _with_backtest_error(series: DataFrame, weeks_ahead: int) -> DataFrame:
+    """Add each day's ``error``, in a count's standard deviations, had it been forecast that early."""
+    same_weekday = Window.partitionBy(F.weekday("day")).orderBy("weeks_before")
+    known_then = same_weekday.rangeBetween(weeks_ahead, weeks_ahead + _LEVEL_WEEKS - 1)
+    expected = F.col("shape") * F.percentile("week_mean", 0.5).over(known_then)
+    return series.withColumn("error", F.try_divide(F.abs(F.col("actual") - expected), F.sqrt(expected)))

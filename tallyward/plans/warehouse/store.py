@@ -82,20 +82,13 @@ class Warehouse:
         folders.save_result(rejects, self.folder("quarantine"), entity.source.name)
 
     def adopt(self, layer: Layer, entities: Sequence[Entity] = ENTITIES) -> None:
-        """Start normalised tables as copies of existing ones. A finished copy is not made again."""
-        run_together(self.spark, (partial(self._adopt_table, layer, e) for e in entities))
-
-    def _adopt_table(self, layer: Layer, entity: Entity) -> None:
-        table = self.normalized(entity)
-        started, finished = (f"{table.folder}/_{table.spec.name}.{s}" for s in ("adopting", ADOPTED))
-        if folders.exists(self.spark, finished):
-            return
-        if table.exists() and not folders.exists(self.spark, started):
-            # The table was started empty and has ids of its own, which a copy would clash with.
-            return
-        folders.touch(self.spark, started)
-        table.append(layer[entity], ADOPTED)
-        folders.touch(self.spark, finished)
+        """Start normalised tables as copies of existing ones.
+
+        A table that was started before, as a copy or empty, is left alone: it has ids of its own.
+        """
+        tables = {entity: self.normalized(entity) for entity in entities}
+        copies = (partial(t.append, layer[e], ADOPTED) for e, t in tables.items() if not t.batches())
+        run_together(self.spark, copies)
 
 
 def _data_columns(table: BatchTable) -> DataFrame:

@@ -30,14 +30,14 @@ VISIT_COLUMNS = {
     "treatment_cost": "decimal(10,2)",
     "duration_minutes": "int",
 }
-_FACILITY_ATTRIBUTES = {
+FACILITY_ATTRIBUTES = {
     "facility_name": "string",
     "facility_type": "string",
     "address": "string",
     "city": "string",
     "state": "string",
 }
-_PATIENT_ATTRIBUTES = {
+PATIENT_ATTRIBUTES = {
     "first_name": "string",
     "last_name": "string",
     "date_of_birth": "date",
@@ -47,12 +47,12 @@ _PATIENT_ATTRIBUTES = {
 # Source layer: records as offered, with natural ids and the day they arrived.
 SRC_FACILITIES = TableSpec(
     "src_facilities",
-    {"facility_id": "bigint", **_FACILITY_ATTRIBUTES, "landed_on": "date"},
+    {"facility_id": "bigint", **FACILITY_ATTRIBUTES, "landed_on": "date"},
     max_lengths={"facility_name": 100, "facility_type": 50, "city": 50, "state": 50},
 )
 SRC_PATIENTS = TableSpec(
     "src_patients",
-    {"patient_id": "bigint", **_PATIENT_ATTRIBUTES, "landed_on": "date"},
+    {"patient_id": "bigint", **PATIENT_ATTRIBUTES, "landed_on": "date"},
     max_lengths={"first_name": 50, "last_name": 50},
 )
 SRC_VISITS = TableSpec("src_visits", {**VISIT_COLUMNS, "landed_on": "date"})
@@ -71,10 +71,10 @@ VISIT_FEED = TableSpec(
 
 # Normalised layer: `id` is a surrogate, `external_id` the natural id; visits hold surrogates.
 NF3_FACILITIES = TableSpec(
-    "nf3_facilities", {"id": "bigint", "external_id": "bigint", **_FACILITY_ATTRIBUTES}
+    "nf3_facilities", {"id": "bigint", "external_id": "bigint", **FACILITY_ATTRIBUTES}
 )
 NF3_PATIENTS = TableSpec(
-    "nf3_patients", {"id": "bigint", "external_id": "bigint", **_PATIENT_ATTRIBUTES}
+    "nf3_patients", {"id": "bigint", "external_id": "bigint", **PATIENT_ATTRIBUTES}
 )
 NF3_VISITS = TableSpec("nf3_visits", {"id": "bigint", **VISIT_COLUMNS}, dated_by="visit_timestamp")
 

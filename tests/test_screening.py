@@ -143,6 +143,12 @@ def test_a_lost_and_a_doubled_load_stand_out_despite_an_earlier_spike(spark, tmp
     assert_rows(flagged.select("visit_date"), [(days[190].date(),), (days[196].date(),)])
 
 
+def test_the_band_allows_for_a_drifting_level_at_high_volume(spark):
+    per_day = spark.range(400).selectExpr("id", "CAST(5000 + 500 * sin(id / 20) AS int) AS events")
+    events = per_day.selectExpr("DATE '2001-01-01' + CAST(id AS int) AS at", "explode(sequence(1, events))")
+    assert volume.forecast_daily_counts(events, "at").where("is_anomaly").count() <= 2
+
+
 def test_anomalies_within_all_fixed_ranges_rank_first(spark, tmp_path):
     generator = random.Random(4)
 

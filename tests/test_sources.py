@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.plans.exchange.transfers import read_pandas_mart
+from tallyward.plans.layers import ENTITIES, Layer, normalized_layer
 from tallyward.plans.marts.catalog import COST_MART, MIN_MART
 from tallyward.session import run_together
 from tallyward.sources import folders
@@ -104,6 +105,14 @@ def test_marts_that_pandas_wrote_are_read_in_our_types(spark, tmp_path):
     )
 
 
+def test_a_layer_can_come_from_a_database(spark, awkward_dir):
+    database, in_files = Database.embedded(spark), normalized_layer(spark, awkward_dir)
+    for entity in ENTITIES:
+        database.append(in_files[entity], entity.name)
+    in_database = Layer(lambda entity: database.query(spark, f"SELECT * FROM {entity.name}", split_by="id"))
+    assert_rows(COST_MART.compute(in_database), rows_of(COST_MART.compute(in_files)))
+
+
 def test_database_round_trip_binds_by_name_and_never_doubles_a_key(spark, frame):
     database = Database.embedded(spark)
     skipped_hour = datetime(2001, 4, 1, 2, 30, 0, 1)

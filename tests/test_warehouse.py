@@ -7,9 +7,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tallyward.plans.layers import ENTITIES, PATIENTS, VISITS, source_layer
+from tallyward.plans.layers import ENTITIES, PATIENTS, VISITS, normalized_layer, source_layer
 from tallyward.plans.warehouse import feed, loading, runs, synthetic
 from tallyward.plans.warehouse.deletion import cascade_delete
 from tallyward.plans.warehouse.landing import Seeding
@@ -68,6 +69,18 @@ def test_a_new_patient_does_not_take_the_id_of_an_orphan_visit(spark, tmp_path):
     assert_rows(patients, [(1, 10, *PATIENT), (3, 11, *PATIENT)])
 
 
+def test_a_warehouse_that_started_empty_adopts_no_other_layer(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "in", src_patients=[(11, *PATIENT, DAY)], nf3_patients=[(1, 10, *PATIENT)]
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        warehouse.adopt(normalized_layer(spark, str(tmp_path / "absent")))
+    loading.Load(warehouse, source_layer(spark, data_dir), DAY).merge()
+    warehouse.adopt(normalized_layer(spark, data_dir))
+    assert_rows(warehouse.normalized_layer().patients, [(1, 11, *PATIENT)])
+
+
 def test_an_old_visit_that_lands_late_is_loaded_and_earlier_ids_stay(spark, tmp_path):
     later = date(2001, 9, 1)
     data_dir = write_tables(
