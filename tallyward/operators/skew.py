@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tallyward.functions.columns import column
 
 SAMPLE_FRACTION = 0.01
+# A key with fewer rows is no burden to any task, whatever its share.
 MIN_HOT_ROWS = 5_000
 
 _PIECES_PER_PARTITION = 2

@@ -21,6 +21,7 @@ from tallyward.schemas import BY_MONTH, LOAD_CUTOFF
 from tallyward.session import run_together
 from tallyward.sources.tables import BATCH, DAY
 
+# The months from the stored layer's cutoff to that of the next load.
 RECENT_MONTHS = ("2001-06", "2001-07", "2001-08", "2001-09")
 
 

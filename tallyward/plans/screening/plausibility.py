@@ -105,7 +105,8 @@ def ranked_anomalies(layer: Layer) -> DataFrame:
         F.greatest(*ranking)["aspect"].alias("main_cause"),
         *(value.alias(f"{aspect}_surprise") for aspect, value in aspects.items()),
     )
-    return number_rows(explained, [F.desc("anomaly_score"), "id"], "anomaly_rank")
+    # Sorting reads its input twice, first to choose the ranges.
+    return number_rows(materialize(explained), [F.desc("anomaly_score"), "id"], "anomaly_rank")
 
 
 def predict_treatment_cost(

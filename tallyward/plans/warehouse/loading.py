@@ -37,6 +37,7 @@ from tallyward.session import run_together
 from tallyward.sources.folders import materialize
 from tallyward.sources.tables import BATCH, BatchTable, new_batch
 
+# The default schedule to replay. Its last run repeats a day and so has nothing to insert.
 RUN_DAYS = (date(2000, 6, 30), date(2001, 3, 31), LOAD_CUTOFF, LOAD_CUTOFF)
 
 
@@ -124,7 +125,7 @@ def new_visits(offered: DataFrame, stored: Layer, *, lowest_only: bool = False)
     ``lowest_only`` is as for ``with_surrogate_ids``.
     """
     translate = partial(with_surrogate_ids, layer=stored, lowest_only=lowest_only)
-    sample = translate(skew_sample(offered))
+    sample = translate(skew_sample(offered.select(*VISIT_KEY)))
     return rows_to_insert(translate(offered), stored.visits, VISIT_KEY, sample)
 
 

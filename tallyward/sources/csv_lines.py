@@ -21,7 +21,7 @@ from tallyward.operators.skew import lookup, skew_sample
 from tallyward.session import small_frame
 from tallyward.sources.folders import materialize
 
-# How a field is read as each type, from the narrowest type to the one that any text fits.
+# How a field is read as each type; a field that is no value of the type gives null.
 _PARSERS = {
     "int": lambda field: parse_number(field, "int", PLAIN_INTEGER),
     "bigint": lambda field: parse_number(field, "bigint", PLAIN_INTEGER),
@@ -29,6 +29,7 @@ _PARSERS = {
     "boolean": parse_boolean,
     "string": lambda field: empty_as_null(unescape(field)),
 }
+# The types that a column is tried as before it is taken for text, narrowest first.
 _INFERRED_TYPES = ("bigint", "double", "boolean")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.operators.calendars import day_span
+from tallyward.operators.skew import fits_broadcast, lookup
 from tallyward.plans.layers import VISITS, Layer, normalized_layer, with_unknown_id
 from tallyward.plans.warehouse.loading import append_visits, earliest_copies, highest_ids, new_visits
 from tallyward.plans.warehouse.store import Warehouse
@@ -48,12 +49,9 @@ class VisitLoader:
 
     def _insert(self, offered: DataFrame) -> None:
         offered = accepted_rows(offered, SRC_VISITS)
-        span = day_span(offered, "visit_timestamp")
-        if span is None:
-            return
         stored = self._visits.read()
-        same_days = stored.where(F.col(DAY).between(*span))
-        inserted = earliest_copies(new_visits(offered, self._dimensions.with_visits(same_days)))
+        rivals = self._dimensions.with_visits(_at_the_same_times(stored, offered))
+        inserted = earliest_copies(new_visits(offered, rivals))
         batch = new_batch(STREAM_LABEL)
         append_visits(self._warehouse, inserted, batch, self._highest_id(stored))
         self._last_batch = batch
@@ -80,3 +78,14 @@ def stream_load_visits(
     )
     stored = warehouse.normalized(VISITS).read()
     return stored.where(F.col(BATCH).startswith(STREAM_LABEL)).select(*VISIT_COLUMNS)
+
+
+def _at_the_same_times(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """The stored visits that a batch could repeat, so that it does not shuffle all of history."""
+    span = day_span(offered, "visit_timestamp")
+    if span is None:
+        return stored.where(F.lit(False))
+    same_days, moments = stored.where(F.col(DAY).between(*span)), offered.select("visit_timestamp")
+    if fits_broadcast(moments) and not fits_broadcast(stored):
+        return lookup(same_days, moments, ["visit_timestamp"], "left_semi")
+    return same_days

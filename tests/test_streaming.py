@@ -19,7 +19,7 @@ from tallyward.sources.tables import PartitionedTable
 from tallyward.streaming import loading, marts, monitors
 from tallyward.streaming.runner import Pace
 from tallyward.streaming.running_table import RunningTable, summed_by
-from tests.support.tables import assert_as_defined, assert_rows, files_under, query, rows_of
+from tests.support.tables import assert_as_defined, assert_rows, files_under, query, rows_of, write_tables
 
 PARTS = 3
 TOTALS = TableSpec(
@@ -92,6 +92,17 @@ def test_each_new_visit_key_is_loaded_exactly_once(spark, awkward_dir, tmp_path,
     assert_rows(rejects.drop("reject_reason", "batch"), rows_of(query(awkward_dir, unusable)))
 
 
+def test_a_small_batch_loads_into_a_target_too_big_to_broadcast(spark, sample_dir, tmp_path):
+    tables = {
+        name: rows_of(query(sample_dir, f"FROM {name}"))
+        for name in ("src_visits", "nf3_facilities", "nf3_patients", "nf3_visits")
+    }
+    data_dir = write_tables(tmp_path, **{**tables, "src_visits": tables["src_visits"][::20]})
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    assert_as_defined(loading.stream_load_visits(session, data_dir), data_dir, "stream_load_visits")
+
+
 def test_an_upsert_that_was_stopped_half_way_is_made_good(spark, frame, tmp_path, monkeypatch):
     def open_table() -> RunningTable:
         return RunningTable(spark, str(tmp_path), TOTALS, summed_by("k"), Pace())
