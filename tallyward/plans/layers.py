@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tallyward.functions.columns import ColumnOrName
 from tallyward.functions.dates import dated_through, day_of
 from tallyward.operators.keys import replace_ids
 from tallyward.operators.skew import lookup, skew_sample
+from tallyward.session import run_together
 from tallyward.sources.specs import TableSpec
 
 
@@ -80,6 +81,12 @@ def source_layer(spark: SparkSession, data_dir: str) -> Layer:
     return Layer(lambda entity: entity.source.read(spark, data_dir))
 
 
+def checked_source_layer(spark: SparkSession, data_dir: str) -> Layer:
+    """:func:`source_layer` for jobs that store it: a lost column is a broken run, not bad rows."""
+    run_together(spark, (partial(entity.source.require_columns, spark, data_dir) for entity in ENTITIES))
+    return source_layer(spark, data_dir)
+
+
 def normalized_layer(spark: SparkSession, data_dir: str) -> Layer:
     """The ``nf3`` tables of an input folder."""
     return Layer(lambda entity: entity.normalized.read(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import any_of
 from tallyward.functions.dates import in_month, month_key
 from tallyward.operators.stacking import union_all
-from tallyward.plans.layers import VISITS, Layer, normalized_layer, source_layer
+from tallyward.plans.layers import VISITS, Layer, checked_source_layer, normalized_layer
 from tallyward.plans.marts import catalog
 from tallyward.plans.marts.catalog import Mart
 from tallyward.plans.warehouse.loading import Load
@@ -154,6 +154,6 @@ def _publish_then_load(
     spark = warehouse.spark
     before = normalized_layer(spark, data_dir)
     run_together(spark, [partial(publish, warehouse, before, marts), partial(warehouse.adopt, before)])
-    load = Load(warehouse, source_layer(spark, data_dir), cutoff)
+    load = Load(warehouse, checked_source_layer(spark, data_dir), cutoff)
     load.run()
     return load

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators.stacking import labelled, tally, union_all
-from tallyward.plans.layers import DIMENSIONS, ENTITIES, VISITS, Entity, Layer, source_layer
+from tallyward.plans.layers import DIMENSIONS, ENTITIES, VISITS, Entity, Layer, checked_source_layer
 from tallyward.plans.warehouse.store import Warehouse
 from tallyward.quality.constraints import accepted_rows
 from tallyward.session import run_together
@@ -71,7 +71,7 @@ def seed_landing_tables(
     do. Landed and quarantined rows still add up to the offered ones.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    source = source_layer(spark, data_dir)
+    source = checked_source_layer(spark, data_dir)
     Seeding(warehouse, source).prepare()
     Seeding(warehouse, source).run()
     Seeding(warehouse, source).run()

@@ -25,6 +25,7 @@ from tallyward.plans.layers import (
     Dimension,
     Entity,
     Layer,
+    checked_source_layer,
     normalized_layer,
     source_layer,
     with_natural_ids,
@@ -144,7 +145,7 @@ def load_normalized(
     """
     warehouse = Warehouse.at(spark, output_dir)
     warehouse.adopt(normalized_layer(spark, data_dir))
-    load = Load(warehouse, source_layer(spark, data_dir), cutoff)
+    load = Load(warehouse, checked_source_layer(spark, data_dir), cutoff)
     load.run()
     return with_natural_ids(warehouse.normalized(VISITS).read(), warehouse.normalized_layer()).select(
         "id",
@@ -169,7 +170,7 @@ def load_normalized_in_runs(
     ends after its dimensions and is then started again.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    source = source_layer(spark, data_dir)
+    source = checked_source_layer(spark, data_dir)
     batches_by_run = {}
     for run_no, day in enumerate(run_days, start=1):
         attempt = partial(Load, warehouse, _landed_by(source, day), day, f"run-{run_no}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyward.operators.stacking import labelled, union_all
 from tallyward.plans.audits.layers import audit_layers
 from tallyward.plans.audits.marts import audit_published
-from tallyward.plans.layers import Layer, normalized_layer, source_layer
+from tallyward.plans.layers import Layer, checked_source_layer, normalized_layer
 from tallyward.plans.marts.catalog import AVG_MART, COST_MART, MARTS, MIN_MART, Mart
 from tallyward.plans.marts.publishing import publish
 from tallyward.plans.marts.weekly import write_report
@@ -76,7 +76,7 @@ def warehouse_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = LOAD_CUTOFF
 ) -> DataFrame:
     """Build a warehouse from the source tables and return its weekly report."""
-    return build_warehouse(Warehouse.at(spark, output_dir), source_layer(spark, data_dir), cutoff)
+    return build_warehouse(Warehouse.at(spark, output_dir), checked_source_layer(spark, data_dir), cutoff)
 
 
 def nightly_load_and_audit(
@@ -87,7 +87,7 @@ def nightly_load_and_audit(
     Bad data gives the verdict ``unstable``. A broken run raises and gives no verdict.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    source = source_layer(spark, data_dir)
+    source = checked_source_layer(spark, data_dir)
     log.info("Loading visits through %s into %s", cutoff, warehouse.root)
     warehouse.adopt(normalized_layer(spark, data_dir))
     Load(warehouse, source, cutoff).run()

@@ -72,6 +72,13 @@ class TableSpec:
         """Read the table from an input folder by its declared schema."""
         return spark.read.schema(self.ddl).parquet(self.input_path(data_dir))
 
+    def require_columns(self, spark: SparkSession, data_dir: str) -> None:
+        """Raise if the table's files lack a declared column, which :meth:`read` would fill with nulls."""
+        stored = {name.lower() for name in spark.read.parquet(self.input_path(data_dir)).columns}
+        absent = [name for name in self.columns if name.lower() not in stored]
+        if absent:
+            raise ValueError(f"{self.input_path(data_dir)} lacks the columns {absent}.")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bind columns by name and give them the declared order and types; others are dropped."""
         return rows.selectExpr(

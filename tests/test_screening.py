@@ -12,7 +12,7 @@ from statistics import mean
 import pytest
 
 from tallyward.definitions import sql_definition
-from tallyward.plans.screening import estimates, plausibility, volume
+from tallyward.plans.screening import estimates, identity, plausibility, volume
 from tests.support.tables import assert_rows, query, rows_of, write_tables
 
 TYPED_VISITS = "nf3_visits v JOIN nf3_facilities f ON f.id = facility_id"
@@ -84,6 +84,30 @@ def test_the_sample_is_full_unbiased_and_reproducible(spark, shuffling_spark, da
     assert_rows(estimates.sample_visits_for_audit(shuffling_spark, data_dir), sample)
 
 
+def test_a_crowd_at_one_address_is_one_cluster_without_forming_its_pairs(shuffling_spark):
+    patients = shuffling_spark.range(90_000).selectExpr(
+        "id AS patient_id",
+        "'A' AS first_name",
+        "CAST(id AS string) AS last_name",
+        "DATE '1950-01-01' AS date_of_birth",
+        "if(id % 3 = 1, 'Care Home', NULL) AS address",
+    )
+    expected = [(n, 1, 30_000) if n % 3 == 1 else (n, n, 1) for n in range(90_000)]
+    assert_rows(identity.identity_clusters(patients), expected)
+
+
+def test_near_duplicates_in_one_huge_block_with_a_mass_of_copies(shuffling_spark):
+    """A third of the rows are one patient, who is one letter away from the patient in row 1."""
+    patients = shuffling_spark.range(45_000).selectExpr(
+        "id",
+        "if(id % 3 = 0, 0, id) AS external_id",
+        "'Ann' AS first_name",
+        "CASE WHEN id % 3 = 0 THEN 'Lee' WHEN id = 1 THEN 'Lea' ELSE hex(xxhash64(id)) END AS last_name",
+        "DATE '1950-01-01' AS date_of_birth",
+    )
+    assert_rows(identity.near_duplicates(patients), [(*sorted((1, n)), 1) for n in range(0, 45_000, 3)])
+
+
 @pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir"])
 def test_predicted_costs_beat_the_median_on_later_visits(request, spark, folder):
     data_dir = request.getfixturevalue(folder)

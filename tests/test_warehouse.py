@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -144,6 +145,15 @@ def test_a_run_stops_at_a_failed_stage_and_restarts_without_doubling(spark, tiny
     assert_rows(in_one_go.select("table_name", "total_rows"), [(e.name, stored[e].count()) for e in ENTITIES])
 
 
+def test_a_source_that_has_lost_a_column_breaks_the_run_before_any_write(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", src_visits=[(*visit(1), DAY)])
+    without_cost = query(data_dir, "SELECT * EXCLUDE (treatment_cost) FROM src_visits")
+    pq.write_table(without_cost, VISITS.source.input_path(data_dir))
+    with pytest.raises(ValueError, match="treatment_cost"):
+        runs.warehouse_end_to_end(spark, data_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_generated_patients_are_adults_and_depend_only_on_the_seed(spark, sample_dir):
     patients = rows_of(synthetic.generate_patients(spark, sample_dir))
     ids, first_names, last_names, births, addresses = zip(*patients, strict=True)
