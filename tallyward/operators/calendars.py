@@ -31,9 +31,7 @@ def day_span(rows: DataFrame, name: str) -> tuple[date, date] | None:
     return None if first is None else (first, last)
 
 
-def trailing_days(
-    rows: DataFrame, name: str, days: int, month_column: str | None = None
-) -> DataFrame:
+def trailing_days(rows: DataFrame, name: str, days: int, month_column: str | None = None) -> DataFrame:
     """The rows in the last ``days`` calendar days, ending at the latest day in the data.
 
     Naming the ``yyyy-MM`` partition column lets the scan skip the folders of earlier months.

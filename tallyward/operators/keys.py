@@ -44,9 +44,7 @@ def orphan_ids(children: DataFrame, foreign_key: str, parents: DataFrame, key: s
 
     Children are counted per id first, so the join sees every id once, however popular it is.
     """
-    used = children.groupBy(column(foreign_key).alias("orphan_id")).agg(
-        F.count("*").alias("row_count")
-    )
+    used = children.groupBy(column(foreign_key).alias("orphan_id")).agg(F.count("*").alias("row_count"))
     known = parents.select(column(key).alias("orphan_id")).distinct()
     return used.where(F.col("orphan_id").isNotNull()).join(known, "orphan_id", "left_anti")
 

@@ -26,9 +26,7 @@ def ascending(order: Sequence[ColumnOrName]) -> list[Column]:
     return [column(key).asc_nulls_last() if isinstance(key, str) else key for key in order]
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
     """Put a first column ``name`` that counts the rows from ``start`` in the given order.
 
     The rows are sorted into ranges, each range counts its own rows, and the sizes of the ranges

@@ -21,10 +21,11 @@ def stratified_sample(
     limit within each task as well, so only ``size`` rows per task and stratum are shuffled.
     ``pick_no`` numbers the picks by id and ``stratum_rows`` is the size of the stratum.
     """
-    rows = rows.withColumn(_STRATUM, F.struct(*strata))
-    stratum = Window.partitionBy(_STRATUM)
+    stratum = Window.partitionBy(*strata)
     lot = F.row_number().over(stratum.orderBy(Draws(seed, id_column).bits("sample"), id_column))
     picks = rows.withColumn("pick_no", lot).where(F.col("pick_no") <= size)
     numbered = picks.withColumn("pick_no", F.row_number().over(stratum.orderBy(id_column)))
-    sizes = rows.groupBy(_STRATUM).agg(F.count("*").alias("stratum_rows"))
-    return numbered.join(sizes, _STRATUM).drop(_STRATUM)
+    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
+    # Joined as a struct, a stratum with a null in it finds its size too.
+    key = F.struct(*strata).alias(_STRATUM)
+    return numbered.select("*", key).join(sizes.select(key, "stratum_rows"), _STRATUM).drop(_STRATUM)

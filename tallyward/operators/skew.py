@@ -121,9 +121,7 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def _salt(
-    skewed: DataFrame, partners: DataFrame, hot: HotKeys, salt: str
-) -> tuple[DataFrame, DataFrame]:
+def _salt(skewed: DataFrame, partners: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each skewed row one piece of its key, and each partner row all of them."""
     unlike = [k for k in hot.keys if skewed.schema[k].dataType != partners.schema[k].dataType]
     if unlike:

@@ -17,6 +17,7 @@ from tallyward.plans.layers import (
     DIMENSIONS,
     FACILITIES,
     PATIENTS,
+    Layer,
     normalized_layer,
     source_layer,
     visit_date,
@@ -47,28 +48,13 @@ def load_fate_ledger(spark: SparkSession, data_dir: str, cutoff: date = STORED_C
     ``unknown_patient``, ``loaded`` or, if the next load would insert it, ``pending``.
     """
     offered, stored = source_layer(spark, data_dir).visits, normalized_layer(spark, data_dir)
-    totals = (F.sum("row_count").alias("row_count"), F.sum("cost").alias("cost"))
-    held_back = F.when(any_null(offered.columns), "incomplete").when(
-        ~dated_through("visit_timestamp", cutoff), "after_cutoff"
-    )
-    offers = offered.select(
-        *VISIT_KEY,
-        held_back.alias("fate"),
-        F.lit(1).alias("row_count"),
-        F.coalesce("treatment_cost", F.lit(0)).alias("cost"),
-    )
-    stored_keys = with_natural_ids(stored.visits.select(*VISIT_KEY), stored)
-    per_key = (
-        offers.unionByName(stored_keys, allowMissingColumns=True)
-        .groupBy(*VISIT_KEY, "fate")
-        .agg(*totals, F.bool_or(F.col("row_count").isNull()).alias("is_stored"))
-        .where(F.col("row_count").isNotNull())
-        .withColumn("fate", F.coalesce("fate", F.when(F.col("is_stored"), "loaded")))
-    )
     # A stored key proves both ids known, so only the undecided rest has to meet the dimensions.
     open_ids = (F.when(F.col("fate").isNull(), F.col(d.key)).alias(d.key) for d in DIMENSIONS)
-    month = month_key("visit_timestamp").alias("visit_month")
-    reduced = per_key.groupBy(month, "fate", *open_ids).agg(*totals)
+    reduced = (
+        _fates_by_key(offered, stored, cutoff)
+        .groupBy(month_key("visit_timestamp").alias("visit_month"), "fate", *open_ids)
+        .agg(F.sum("row_count").alias("row_count"), F.sum("cost").alias("cost"))
+    )
     fate = F.coalesce("fate", "unknown", F.lit("pending")).alias("fate")
     return (
         with_unknown_id(reduced, stored, "unknown", sample=skew_sample(offered))
@@ -105,9 +91,7 @@ def facility_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def late_arrival_restatements(
-    spark: SparkSession, data_dir: str, cutoff: date = STORED_CUTOFF
-) -> DataFrame:
+def late_arrival_restatements(spark: SparkSession, data_dir: str, cutoff: date = STORED_CUTOFF) -> DataFrame:
     """The daily averages through the cutoff, before and after the visits that landed later."""
     facilities = normalized_layer(spark, data_dir).facilities
     types = facilities.groupBy(F.col("external_id").alias("facility_id")).agg(
@@ -129,3 +113,22 @@ def visit_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     layer = normalized_layer(spark, data_dir)
     facilities = layer.facilities.select(F.col("id").alias("facility_id"))
     return calendar_gaps(layer.visits, facilities, "facility_id", "visit_timestamp")
+
+
+def _fates_by_key(offered: DataFrame, stored: Layer, cutoff: date) -> DataFrame:
+    """The ``row_count`` and ``cost`` per offered key and ``fate``; null if its ids must decide."""
+    is_incomplete, is_due = any_null(offered.columns), dated_through("visit_timestamp", cutoff)
+    held_back = F.when(is_incomplete, "incomplete").when(~is_due, "after_cutoff")
+    offers = offered.withColumns({"fate": held_back, "is_offer": F.lit(True)})
+    stored_keys = with_natural_ids(stored.visits.select(*VISIT_KEY), stored)
+    return (
+        offers.unionByName(stored_keys.withColumn("is_offer", F.lit(False)), allowMissingColumns=True)
+        .groupBy(*VISIT_KEY, "fate")
+        .agg(
+            F.count_if("is_offer").alias("row_count"),
+            F.coalesce(F.sum("treatment_cost"), F.lit(0)).alias("cost"),
+            F.bool_or(~F.col("is_offer")).alias("is_stored"),
+        )
+        .where(F.col("row_count") > 0)
+        .withColumn("fate", F.coalesce("fate", F.when(F.col("is_stored"), "loaded")))
+    )

@@ -97,9 +97,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile({spec.name: spec.read(spark, data_dir) for spec in _SOURCES})
 
 
-def _run_per_table(
-    spark: SparkSession, data_dir: str, checks: dict[TableSpec, list[Check]]
-) -> DataFrame:
+def _run_per_table(spark: SparkSession, data_dir: str, checks: dict[TableSpec, list[Check]]) -> DataFrame:
     return union_all(
         labelled(run_checks(spec.read(spark, data_dir), its_checks), dataset=spec.name)
         for spec, its_checks in checks.items()

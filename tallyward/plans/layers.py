@@ -127,9 +127,7 @@ def with_surrogate_ids(visits: DataFrame, layer: Layer, *, lowest_only: bool = F
     return replace_ids(visits, translations, "inner")
 
 
-def with_unknown_id(
-    visits: DataFrame, layer: Layer, name: str, sample: DataFrame | None = None
-) -> DataFrame:
+def with_unknown_id(visits: DataFrame, layer: Layer, name: str, sample: DataFrame | None = None) -> DataFrame:
     """Source visits, each once, with a column ``name`` that says which id the layer does not know.
 
     It holds ``unknown_facility``, or else ``unknown_patient``, or else null.

@@ -100,6 +100,4 @@ SHIPPED_COST_MART = Mart(
     shipped.shipped_total_cost,
     COST_MART.value_checks,
 )
-SHIPPED_MIN_MART = Mart(
-    replace(MIN_MART.spec, name="min_time_as_shipped"), shipped.shipped_minimum_time
-)
+SHIPPED_MIN_MART = Mart(replace(MIN_MART.spec, name="min_time_as_shipped"), shipped.shipped_minimum_time)

@@ -66,30 +66,22 @@ def publish_marts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return describe_partitions(warehouse, catalog.MARTS)
 
 
-def avg_time_by_type_day(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def avg_time_by_type_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the mean visit length per facility type and day, one folder per month."""
     return _published(spark, data_dir, output_dir, catalog.AVG_MART)
 
 
-def cost_by_type_patient(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def cost_by_type_patient(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the total cost per facility type and patient name, one folder per type."""
     return _published(spark, data_dir, output_dir, catalog.COST_MART)
 
 
-def min_time_by_facility_day(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def min_time_by_facility_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the shortest visit per facility name and day, one folder per month."""
     return _published(spark, data_dir, output_dir, catalog.MIN_MART)
 
 
-def avg_time_as_shipped(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def avg_time_as_shipped(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the faulty average mart, which lacks early visits and some facility types."""
     return _published(spark, data_dir, output_dir, catalog.SHIPPED_AVG_MART)
 
@@ -99,9 +91,7 @@ def cost_as_shipped(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _published(spark, data_dir, output_dir, catalog.SHIPPED_COST_MART)
 
 
-def min_time_as_shipped(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def min_time_as_shipped(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the faulty minimum mart, which has the clinics' rows twice."""
     return _published(spark, data_dir, output_dir, catalog.SHIPPED_MIN_MART)
 
@@ -147,9 +137,7 @@ def _published(spark: SparkSession, data_dir: str, output_dir: str | None, mart:
     return warehouse.mart(mart.spec).read()
 
 
-def _publish_then_load(
-    warehouse: Warehouse, data_dir: str, marts: Sequence[Mart], cutoff: date
-) -> Load:
+def _publish_then_load(warehouse: Warehouse, data_dir: str, marts: Sequence[Mart], cutoff: date) -> Load:
     """Leave the warehouse with marts of the input layer and normalised tables that are newer."""
     spark = warehouse.spark
     before = normalized_layer(spark, data_dir)

@@ -51,14 +51,10 @@ def check_partition_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each snapshot's rows that lie in another month's folder than their day calls for."""
     misplaced = InRightPartition(BY_MONTH).offenders(MART_SNAPSHOTS.read(spark, data_dir))
     expected = BY_MONTH.value().alias("expected_partition")
-    return misplaced.groupBy("snapshot_id", BY_MONTH.column, expected).agg(
-        F.count("*").alias("row_count")
-    )
+    return misplaced.groupBy("snapshot_id", BY_MONTH.column, expected).agg(F.count("*").alias("row_count"))
 
 
-def gated_mart_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def gated_mart_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the snapshots that pass their audit and quarantine the others whole.
 
     Quarantined rows carry their snapshot's ``failed_checks``. Returns the published rows.

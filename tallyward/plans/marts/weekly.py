@@ -25,9 +25,8 @@ def report_table(stored_mart: DataFrame) -> DataFrame:
     """The latest week of the stored average mart, numbered by day and type, both descending."""
     week = trailing_days(stored_mart, "visit_date", REPORT_DAYS, BY_MONTH.column)
     order = [F.desc("visit_date"), F.desc("facility_type")]
-    return number_rows(week.select(*REPORT_LABELS), order, "row_no").withColumn(
-        "row_no", F.col("row_no").cast("int")
-    )
+    numbered = number_rows(week.select(*REPORT_LABELS), order, "row_no")
+    return numbered.withColumn("row_no", F.col("row_no").cast("int"))
 
 
 def chart_data(week: DataFrame) -> DataFrame:

@@ -45,9 +45,7 @@ def extract_cell_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_report_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def extract_report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the table drawn on each page and export all as CSV, with a list of pages without one."""
     pages = materialize(with_cells(REPORT_PAGES.read(spark, data_dir).select("page_id", "html")))
     rows = table_rows(pages)
@@ -65,14 +63,10 @@ def extract_report_tables(
     return rows
 
 
-def extract_chart_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def extract_chart_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Extract the rows of each page's chart data; export them as CSV led by page and row number."""
     table = element_by_id(without_comments("html"), "table", CHART_TABLE_ID)
-    listed = REPORT_PAGES.read(spark, data_dir).select(
-        "page_id", F.posexplode(element_contents(table, "tr"))
-    )
+    listed = REPORT_PAGES.read(spark, data_dir).select("page_id", F.posexplode(element_contents(table, "tr")))
     cells = _texts(element_contents("col", "td")).alias("cells")
     rows = materialize(listed.select("page_id", (F.col("pos") + 1).alias("row_no"), cells))
     fields = F.concat(F.array("page_id", "row_no").cast("array<string>"), "cells")

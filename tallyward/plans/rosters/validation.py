@@ -42,7 +42,7 @@ ROW_CHECKS = (
 
 def validate_rosters(lines: DataFrame, folder: str) -> DataFrame:
     """Run all roster checks on every file; store the results and the unreadable lines."""
-    files = CsvFiles.of(lines).for_several_uses()
+    files = CsvFiles.of(lines)
     by_rows = run_checks(
         files.rows(ROSTER_COLUMNS), ROW_CHECKS, ["file_id"], groups=files.headers.select("file_id")
     )
@@ -56,9 +56,7 @@ def validate_rosters(lines: DataFrame, folder: str) -> DataFrame:
     return stored
 
 
-def validate_roster_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def validate_roster_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate each file of the roster table: rows, repeats, header, emails and expected values."""
     return validate_rosters(ROSTER_LINES.read(spark, data_dir), job_folder(spark, output_dir, "rosters"))
 
@@ -70,7 +68,7 @@ def validate_roster_path(spark: SparkSession, csv_path: str, output_dir: str | N
 
 def read_roster_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all roster files into one typed table, and quarantine the lines that cannot be read."""
-    files = _roster_files(spark, data_dir).for_several_uses()
+    files = _roster_files(spark, data_dir)
     _quarantine(files, job_folder(spark, output_dir, "rosters"))
     return files.rows(ROSTER_COLUMNS)
 

@@ -88,9 +88,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.where(F.col("key_value").isNotNull() & is_heavy)
 
 
-def approx_missing_visit_keys(
-    spark: SparkSession, data_dir: str, cutoff: date = STORED_CUTOFF
-) -> DataFrame:
+def approx_missing_visit_keys(spark: SparkSession, data_dir: str, cutoff: date = STORED_CUTOFF) -> DataFrame:
     """Count the source visits that the warehouse lacks, per month, by 64-bit hashes of their keys.
 
     A collision can hide a missing visit but never invent one. A Bloom filter would do the same,

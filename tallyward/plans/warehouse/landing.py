@@ -62,9 +62,7 @@ def landing_counts(warehouse: Warehouse, source: Layer) -> DataFrame:
     return union_all(map(counts, ENTITIES))
 
 
-def seed_landing_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def seed_landing_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the landing tables through a stop, a restart and a rerun, and count what is stored.
 
     The first attempt ends before the visits, the second completes and the third finds nothing to

@@ -219,9 +219,7 @@ def _landed_by(source: Layer, day: date) -> Layer:
     return Layer(lambda entity: source[entity].where(F.col("landed_on") <= day))
 
 
-def _growth_by_run(
-    warehouse: Warehouse, entity: Entity, batches_by_run: dict[int, list[str]]
-) -> DataFrame:
+def _growth_by_run(warehouse: Warehouse, entity: Entity, batches_by_run: dict[int, list[str]]) -> DataFrame:
     runs = []
     for run_no, batches in batches_by_run.items():
         later = [name for n, names in batches_by_run.items() if n > run_no for name in names]

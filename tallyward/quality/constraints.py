@@ -22,9 +22,7 @@ def row_constraints(spec: TableSpec) -> list[RowCheck]:
 
 def broken_constraint(rows: DataFrame, spec: TableSpec) -> Column:
     """The first constraint that a row breaks, such as ``not_null: city``; null if there is none."""
-    return F.coalesce(
-        *(F.when(c.is_violated(rows), f"{c.name}: {c.subject}") for c in row_constraints(spec))
-    )
+    return F.coalesce(*(F.when(c.is_violated(rows), f"{c.name}: {c.subject}") for c in row_constraints(spec)))
 
 
 def accepted_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -70,18 +70,12 @@ VISIT_FEED = TableSpec(
 )
 
 # Normalised layer: `id` is a surrogate, `external_id` the natural id; visits hold surrogates.
-NF3_FACILITIES = TableSpec(
-    "nf3_facilities", {"id": "bigint", "external_id": "bigint", **FACILITY_ATTRIBUTES}
-)
-NF3_PATIENTS = TableSpec(
-    "nf3_patients", {"id": "bigint", "external_id": "bigint", **PATIENT_ATTRIBUTES}
-)
+NF3_FACILITIES = TableSpec("nf3_facilities", {"id": "bigint", "external_id": "bigint", **FACILITY_ATTRIBUTES})
+NF3_PATIENTS = TableSpec("nf3_patients", {"id": "bigint", "external_id": "bigint", **PATIENT_ATTRIBUTES})
 NF3_VISITS = TableSpec("nf3_visits", {"id": "bigint", **VISIT_COLUMNS}, dated_by="visit_timestamp")
 
 # Files and pages that other sites hand in.
-ROSTER_LINES = TableSpec(
-    "roster_lines", {"file_id": "bigint", "line_no": "bigint", "line_text": "string"}
-)
+ROSTER_LINES = TableSpec("roster_lines", {"file_id": "bigint", "line_no": "bigint", "line_text": "string"})
 MART_SNAPSHOTS = TableSpec(
     "mart_snapshots",
     {

@@ -60,17 +60,16 @@ class CsvFiles:
 
     @classmethod
     def of(cls, lines: DataFrame) -> CsvFiles:
-        """Find each file's header; a file without a usable line has one with no names."""
+        """Find each file's header; a file without a usable line has one with no names.
+
+        The headers are stored, so that they are sought once and joined by their real size.
+        """
         usable_no = F.when(_is_usable(), F.col("line_no"))
         firsts = lines.groupBy("file_id").agg(
             F.min(usable_no).alias("header_no"), F.min_by("line_text", usable_no).alias("line_text")
         )
         names = F.coalesce(F.transform(raw_fields("line_text"), lambda f: unescape(f)), F.array())
-        return cls(lines, firsts.select("file_id", "header_no", names.alias("header")))
-
-    def for_several_uses(self) -> CsvFiles:
-        """The same files with their headers stored, so that each use does not seek them anew."""
-        return CsvFiles(self.lines, materialize(self.headers))
+        return cls(lines, materialize(firsts.select("file_id", "header_no", names.alias("header"))))
 
     def rows(self, columns: Mapping[str, str]) -> DataFrame:
         """The accepted data lines with the given columns and types.
@@ -127,15 +126,13 @@ class CsvFiles:
         def first_at(name: Column) -> Column:
             return F.array_position(header, name) - 1
 
+        extra = F.filter(header, lambda name, at: ~name.isin(*expected) | (first_at(name) != at))
+        misplaced = F.filter(wanted, lambda name, at: (first_at(name) >= 0) & (first_at(name) != at))
         return self.headers.select(
             "file_id",
             F.array_except(wanted, header).alias("missing_columns"),
-            F.filter(header, lambda name, at: ~name.isin(*expected) | (first_at(name) != at)).alias(
-                "extra_columns"
-            ),
-            F.filter(wanted, lambda name, at: (first_at(name) >= 0) & (first_at(name) != at)).alias(
-                "misplaced_columns"
-            ),
+            extra.alias("extra_columns"),
+            misplaced.alias("misplaced_columns"),
         )
 
     def _accepted(self, per_file: Mapping[str, Column]) -> DataFrame:
