@@ -82,7 +82,7 @@ def number_within(
         return by_window(rows)
 
     is_hot = hot.pieces() > 1
-    placed = number_rows(rows.where(is_hot), [*keys, *apart_by, *order], name)
+    placed = number_rows(hot.uncrowd(rows.where(is_hot)), [*keys, *apart_by, *order], name)
     placed = placed.withColumn(_GROUP, F.struct(*group))
     starts = placed.groupBy(_GROUP).agg(F.min(name).alias(_GROUP_START))
     # One row per hot group, and the number of hot keys is bounded by the number of partitions.
@@ -116,4 +116,5 @@ def first_per_key(
 def canonical_order(rows: DataFrame, name: str = "row_no") -> DataFrame:
     """Columns by name, and rows numbered by all of them, so that exports compare by position."""
     names = sorted(rows.columns)
-    return number_rows(rows.select(*map(column, names)), names, name)
+    copies = find_hot_keys(skew_sample(rows), names)
+    return number_rows(copies.uncrowd(rows.select(*map(column, names))), names, name)

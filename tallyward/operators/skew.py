@@ -30,10 +30,15 @@ _LOOKUP_JOINS = ("inner", "left", *_FILTERING_JOINS)
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too big for one task, by hash, with the number of pieces each needs."""
+    """The keys that are too big for one task, by hash, with the number of pieces each needs.
+
+    ``is_crowded`` says that a single input partition holds too many copies of one row. Copies
+    compress so well that a scan can be that lopsided.
+    """
 
     keys: Sequence[str]
     pieces_by_hash: dict[int, int]
+    is_crowded: bool
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
@@ -45,6 +50,10 @@ class HotKeys:
         is_hot = key_hash.isin(list(self.pieces_by_hash))
         return F.when(is_hot, F.expr(f"map({entries})")[key_hash]).otherwise(1)
 
+    def uncrowd(self, rows: DataFrame) -> DataFrame:
+        """The rows, dealt out evenly first if their partitions cannot tell the copies apart."""
+        return rows.repartition(_shuffle_partitions(rows)) if self.is_crowded else rows
+
 
 def skew_sample(rows: DataFrame) -> DataFrame:
     """The share of the rows in which hot keys are sought."""
@@ -56,15 +65,22 @@ def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     At most twice as many keys as there are partitions can do so, which bounds what is collected.
     """
-    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_count = _PIECES_PER_PARTITION * partitions
-    sizes = sample.select(_key_hash(keys).alias("key")).rollup("key").count()
-    largest = dict(sizes.orderBy(F.desc("count")).limit(piece_count + 1).collect())
-    piece_rows = largest.pop(None, 0) / piece_count
-    hot_rows = max(piece_rows, MIN_HOT_ROWS * SAMPLE_FRACTION)
-    return HotKeys(
-        keys, {key: math.ceil(rows / piece_rows) for key, rows in largest.items() if rows > hot_rows}
+    piece_count = _PIECES_PER_PARTITION * _shuffle_partitions(sample)
+    seeded = sample.select(_key_hash(keys).alias("key"), _salt_seed(sample).alias("seed"))
+    sizes = (
+        seeded.groupBy("key", "seed")
+        .count()
+        .rollup("key")
+        .agg(F.sum("count").alias("rows"), F.max("count").alias("inseparable_rows"))
     )
+    largest = sizes.orderBy(F.desc("rows"), F.asc_nulls_first("key")).limit(piece_count + 1).collect()
+    if not largest:
+        return HotKeys(keys, {}, is_crowded=False)
+    whole, *candidates = largest
+    piece_rows = whole.rows / piece_count
+    hot_rows = max(piece_rows, MIN_HOT_ROWS * SAMPLE_FRACTION)
+    pieces = {size.key: math.ceil(size.rows / piece_rows) for size in candidates if size.rows > hot_rows}
+    return HotKeys(keys, pieces, is_crowded=whole.inseparable_rows > _PIECES_PER_PARTITION * hot_rows)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -127,14 +143,24 @@ def _salt(skewed: DataFrame, partners: DataFrame, hot: HotKeys, salt: str) -> tu
     if unlike:
         # Equal values of different types hash differently, so the sides would disagree on the salt.
         raise TypeError(f"Cast {unlike} to the same type on both sides of the join.")
-    # Exact values tell a key's rows apart, and the input partition tells copies apart. Neither
-    # depends on the order of rows, so a task that is run again salts the same way.
-    values = [column(field.name) for field in skewed.schema if isinstance(field.dataType, _SALT_TYPES)]
     return (
-        skewed.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *values), hot.pieces())),
+        hot.uncrowd(skewed).withColumn(salt, F.pmod(_salt_seed(skewed), hot.pieces())),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces() - 1))),
     )
 
 
+def _salt_seed(rows: DataFrame) -> Column:
+    """A hash of a row's exact values, and of its input partition to tell copies apart.
+
+    Neither depends on the order of rows, so a task that is run again salts the same way.
+    """
+    values = [column(field.name) for field in rows.schema if isinstance(field.dataType, _SALT_TYPES)]
+    return F.xxhash64(F.spark_partition_id(), *values)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, keys))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyward.operators.numbering import first_per_key, number_rows, number_within
+from tallyward.operators.numbering import canonical_order, first_per_key, number_rows, number_within
 from tallyward.operators.skew import fan_out, find_hot_keys, lookup, skew_sample
 from tests.support.tables import assert_rows, physical_plan, rows_of
 
@@ -99,6 +99,19 @@ def test_number_within_equals_a_window(wide_spark, hot_key):
     assert largest_task(numbered) < ROWS / 4
 
 
+def test_copies_that_share_one_input_partition_are_spread_too(wide_spark):
+    rows = wide_spark.range(ROWS, numPartitions=3).selectExpr(f"if(id < {ROWS // 3}, 0, id) AS key")
+    assert find_hot_keys(skew_sample(rows), ["key"]).is_crowded
+    assert not find_hot_keys(skew_sample(skewed(wide_spark)), ["key"]).is_crowded
+
+    joined = lookup(rows, wide_spark.range(ROWS).toDF("key"), ["key"])
+    assert_rows(joined, rows_of(rows))
+    ordered = canonical_order(rows)
+    assert_rows(ordered, [(n, key) for n, (key,) in enumerate(rows_of(rows), start=1)])
+    for result in (joined, ordered, number_within(rows, ["key"], ["key"], "n")):
+        assert largest_task(result) < ROWS / 4
+
+
 def test_first_per_key_puts_nulls_last(frame):
     rows = frame("k int, a int, b string", (1, None, "a"), (1, 2, None), (1, 2, "z"), (None, None, None))
     assert_rows(first_per_key(rows, ["k"], ["a", "b"], "n"), [(1, 2, "z", 3), (None, None, None, 1)])
