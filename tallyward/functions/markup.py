@@ -1,7 +1,7 @@
 """Picking elements out of markup as a browser saves it: lower-case tags, double-quoted attributes.
 
-The patterns use possessive quantifiers, so they neither backtrack nor overflow the stack on very
-long or cut-off pages.
+The patterns never backtrack beyond one attribute's value, so very long or cut-off pages neither
+slow them down nor overflow the stack.
 """
 
 from __future__ import annotations

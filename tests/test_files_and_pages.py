@@ -1,14 +1,18 @@
-"""What the roster and page jobs store besides their results. All people and pages are made up."""
+"""Roster and page jobs on damaged input, and what they store. All people and pages are made up."""
 
 from __future__ import annotations
 
 import csv
+import random
+from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
+
 from tallyward.plans.pages import extraction, reconciliation
 from tallyward.plans.rosters import validation
-from tests.support.awkward import ROSTERS
-from tests.support.tables import assert_rows, rows_of
+from tests.support.awkward import PAGES, ROSTERS
+from tests.support.tables import assert_as_defined, assert_rows, query, rows_of, write_tables
 
 
 def records_in(folder: Path, header_lines: int) -> list[list[str]]:
@@ -19,6 +23,40 @@ def records_in(folder: Path, header_lines: int) -> list[list[str]]:
     return sorted(records)
 
 
+@pytest.fixture(scope="module")
+def damaged_dir(tmp_path_factory, awkward_dir) -> str:
+    """Some pages cut off at every possible position, and files of random fragments of CSV."""
+    generator = random.Random(5)
+    fragments = [*',,,,""', '""', "id", "email", "age", "1", "-", ".", "true", "a@b.c", " ", "\r", "\xe9"]
+    lines = ("".join(generator.choices(fragments, k=generator.randrange(8))) for _ in range(20_000))
+    cut = [(snapshot, html[:end]) for snapshot, html in PAGES[2::8] for end in range(len(html) + 1)]
+    captured_at = datetime(2025, 11, 21, tzinfo=UTC)
+    return write_tables(
+        tmp_path_factory.mktemp("damaged"),
+        roster_lines=[(n // 10, n, line) for n, line in enumerate(lines)],
+        report_pages=[(n, snapshot, captured_at, html) for n, (snapshot, html) in enumerate(cut)],
+        mart_snapshots=rows_of(query(awkward_dir, "FROM mart_snapshots")),
+    )
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        validation.read_roster_csv,
+        validation.infer_roster_types,
+        validation.check_exact_columns,
+        validation.validate_roster_files,
+        extraction.extract_cell_texts,
+        extraction.extract_report_tables,
+        extraction.extract_chart_tables,
+        reconciliation.reconcile_report,
+        reconciliation.diff_report_structure,
+    ],
+)
+def test_damaged_input_gives_what_the_definition_gives(spark, damaged_dir, job):
+    assert_as_defined(job(spark, damaged_dir), damaged_dir, job.__name__)
+
+
 def test_unreadable_lines_are_quarantined_with_a_reason(spark, awkward_dir, tmp_path):
     validation.read_roster_csv(spark, awkward_dir, str(tmp_path))
     assert_rows(
