@@ -2,4 +2,5 @@
 
 No row is ever too late, so nothing here has a watermark. Each job resumes from the checkpoint in
 its ``output_dir``, and its final result does not depend on batch boundaries, order or restarts.
+Tables that are not streamed, such as the dimensions, are read as they stand when the job starts.
 """

@@ -42,7 +42,7 @@ CATCH_UP = Pace()
 def read_stream(spark: SparkSession, spec: TableSpec, data_dir: str, pace: Pace) -> DataFrame:
     """An input table as a stream of its files, read by its declared schema."""
     # A plain path has to be a folder. As a glob it matches a table that is a single file too.
-    folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", data_dir)
+    folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(data_dir))
     reader = spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default Spark ignores new files that were last changed a week before the newest one.
     return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{spec.name}.parquet}}")

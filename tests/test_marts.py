@@ -117,9 +117,10 @@ def test_fingerprints_agree_exactly_where_the_rows_do(request, spark, folder):
     assert_rows(prints.select(F.length("source_digest"), F.length("target_digest")).distinct(), [(32, 32)])
 
 
-def test_the_layer_audit_stores_and_logs_missing_keys(spark, tiny_dir, tmp_path, caplog):
+def test_the_layer_audit_stores_the_missing_keys_and_the_five_smallest(spark, tiny_dir, tmp_path):
     layers.reconcile_layers(spark, tiny_dir, str(tmp_path))
     missing = layers.missing_visit_keys(spark, tiny_dir)
     assert_rows(spark.read.parquet(str(tmp_path / "missing_visit_keys")), rows_of(missing.drop("in_sample")))
     sample = rows_of(missing.where("in_sample").drop("in_sample"))
-    assert len(sample) == 5 and all(repr(key) in caplog.text for key in sample)
+    assert len(sample) == 5
+    assert_rows(spark.read.parquet(str(tmp_path / "missing_visit_sample")), sample)
