@@ -21,8 +21,7 @@ from tallyward.sources.folders import job_folder, save_result
 
 AGE_RANGE = (18, 100)
 
-_CONSONANTS = "bdfghjklmnprstvwz"
-_VOWELS = "aeiou"
+_SYLLABLES = [consonant + vowel for consonant in "bdfghjklmnprstvwz" for vowel in "aeiou"]
 _STREET_KINDS = ("Street", "Road", "Lane", "Avenue", "Close", "Square")
 _SECONDS_PER_DAY = 86_400
 
@@ -111,18 +110,14 @@ def generate_visits(
 
 
 def _word(draws: Draws, field: str) -> Column:
-    """A pronounceable word of four to eight letters.
-
-    The random bits are read as digits in alternating bases: one for a consonant, one for a vowel.
-    """
-    bits = draws.between(field, 0, 2**62)
-    letters, place = [], 1
-    for alphabet in (_CONSONANTS, _VOWELS) * 4:
-        digit = F.call_function("div", bits, F.lit(place)) % len(alphabet)
-        letters.append(F.substr(F.lit(alphabet), digit + 1, F.lit(1)))
-        place *= len(alphabet)
-    initial = F.translate(letters[0], _CONSONANTS, _CONSONANTS.upper())
-    return F.left(F.concat(initial, *letters[1:]), draws.between(f"{field}/length", 4, len(letters)))
+    """A capitalised, pronounceable word of four to six letters."""
+
+    def syllable(position: int) -> Column:
+        spelt = "".join(text if position else text.title() for text in _SYLLABLES)
+        index = draws.between(f"{field}/{position}", 0, len(_SYLLABLES) - 1).cast("int")
+        return F.substr(F.lit(spelt), 2 * index + 1, F.lit(2))
+
+    return F.left(F.concat(*map(syllable, range(3))), draws.between(f"{field}/length", 4, 6).cast("int"))
 
 
 def _street_address(draws: Draws, field: str) -> Column:
