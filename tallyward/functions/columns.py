@@ -20,6 +20,14 @@ def column(name: ColumnOrName) -> Column:
     return F.expr("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(rows: DataFrame, wanted: str) -> str:
+    """A name like the wanted one for a working column, which none of the rows' columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if one of the conditions is; false if there are none."""
     conditions = list(conditions)

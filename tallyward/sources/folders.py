@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,12 @@ def size(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, as tools other than Spark need it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     filesystem, location = _locate(spark, path)
@@ -42,6 +50,20 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{_shared_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, keep: bool = True) -> Iterator[str]:
+    """A new path on shared storage, removed when the application ends or, unless kept, the block."""
+    path = job_folder(spark, None, "intermediate")
+    try:
+        yield path
+    finally:
+        filesystem, location = _locate(spark, path)
+        if keep:
+            filesystem.deleteOnExit(location)
+        else:
+            filesystem.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, onto shared storage, and continue from there.
 
@@ -49,10 +71,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     joins with its real size. Its folder is made here and is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = job_folder(spark, None, "intermediate")
-    rows.write.mode("errorifexists").parquet(path)
-    filesystem, location = _locate(spark, path)
-    filesystem.deleteOnExit(location)
+    with scratch_folder(spark) as path:
+        rows.write.mode("errorifexists").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
