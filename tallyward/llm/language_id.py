@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 MAX_FILTER_BITS = 1 << 30
 
 _PROBES = 2
+_MAX_FALSE_RATE = 0.9
 _COUNTED_BYTES = 1 << 20
 _TEXTS_AT_ONCE = 1024
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
@@ -64,7 +65,7 @@ class LanguageFilters:
             masks = np.bitwise_and.reduce(bits.take(slots))
             hits.append(np.bincount(first_bin + masks, minlength=bins).reshape(-1, 256) @ _BITS_OF_BYTE)
         seen = np.hstack(hits)[:, : len(self.languages)] / np.maximum(np.diff(offsets), 1)[:, None]
-        return ((seen - self.false_rates) / np.maximum(1 - self.false_rates, 1e-9)).clip(0, 1)
+        return ((seen - self.false_rates) / (1 - self.false_rates)).clip(0, 1)
 
     def _predict(self, texts: pa.StringArray) -> pa.StructArray:
         if len(texts) > _TEXTS_AT_ONCE:
@@ -119,7 +120,10 @@ def fit_language_filters(
     slices = np.zeros((max(-(-len(languages) // 8), 1), slot_count), np.uint8)
     slices.reshape(-1).view("<i8")[words[0].to_numpy()] = words[1].to_numpy()
     filled = np.hstack([np.bincount(bits, minlength=256) @ _BITS_OF_BYTE for bits in slices]) / slot_count
-    return LanguageFilters(languages, slices, filled[: len(languages)] ** _PROBES, gram_length)
+    false_rates = filled[: len(languages)] ** _PROBES
+    if (false_rates > _MAX_FALSE_RATE).any():
+        raise ValueError(f"A filter of {slot_count} slots is too full to tell anything; raise slot_bits.")
+    return LanguageFilters(languages, slices, false_rates, gram_length)
 
 
 def _count_grams(
