@@ -14,7 +14,9 @@ from tallyward.functions.numbers import rounded_mean
 from tallyward.plans.layers import normalized_layer
 from tallyward.plans.marts.aggregates import time_totals
 from tallyward.plans.marts.catalog import AVG_MART, COST_MART
+from tallyward.plans.warehouse.store import Warehouse
 from tallyward.schemas import NF3_VISITS
+from tallyward.sources.specs import Partitioning
 from tallyward.streaming.runner import CATCH_UP, Pace, read_stream
 from tallyward.streaming.running_table import RunningTable, summed_by
 
@@ -43,18 +45,36 @@ def stream_avg_time_mart(
     def combine(rows: DataFrame) -> DataFrame:
         return averaged(summed_by(*AVG_MART.keys)(rows.drop("avg_time_spent")))
 
-    mart = RunningTable(spark, output_dir, RUNNING_AVG_MART, combine, pace)
+    mart = RunningTable(Warehouse.at(spark, output_dir), "marts", RUNNING_AVG_MART, combine)
     visits = read_stream(spark, NF3_VISITS, data_dir, pace)
-    stored = mart.follow(visits, lambda batch: averaged(time_totals(layer.with_visits(batch))))
+    stored = mart.follow(visits, lambda batch: averaged(time_totals(layer.with_visits(batch))), pace)
     return stored.drop("total_minutes")
 
 
 def stream_cost_mart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Keep the cost mart current as visits arrive, counting each visit's money exactly once."""
-    layer = normalized_layer(spark, data_dir)
-    mart = RunningTable(spark, output_dir, COST_MART.spec, summed_by(*COST_MART.keys), pace)
-    visits = read_stream(spark, NF3_VISITS, data_dir, pace)
-    stored = mart.follow(visits, lambda batch: COST_MART.compute(layer.with_visits(batch)))
+    """Keep the cost mart current as visits arrive, counting each visit's money exactly once.
+
+    Nearly every batch has visits of every facility type, so this mart's folders are ``buckets`` of
+    names instead, and a batch rewrites those that it touches. Choose many more buckets than a batch
+    has patients. The type's folder name is kept as a column, for the readers of the published mart.
+    """
+    layer, by_type = normalized_layer(spark, data_dir), COST_MART.spec.partitioning
+    spec = replace(
+        COST_MART.spec,
+        columns={**COST_MART.spec.columns, by_type.column: "string"},
+        partitioning=Partitioning("bucket", "full_name", "bucket", buckets, gathered=True),
+    )
+
+    def totals_of(batch: DataFrame) -> DataFrame:
+        return COST_MART.compute(layer.with_visits(batch)).withColumn(by_type.column, by_type.value())
+
+    combine = summed_by(*COST_MART.keys, by_type.column)
+    mart = RunningTable(Warehouse.at(spark, output_dir), "marts", spec, combine)
+    stored = mart.follow(read_stream(spark, NF3_VISITS, data_dir, pace), totals_of, pace)
     return stored.select(*COST_MART.spec.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tallyward.operators.stacking import is_side, stack
 from tallyward.plans.layers import normalized_layer, visit_date, with_natural_ids
 from tallyward.plans.pages.reconciliation import assess_pages, latest_weeks
 from tallyward.plans.warehouse.feed import REJECT_REASONS, typed_records
+from tallyward.plans.warehouse.store import Warehouse
 from tallyward.quality.constraints import REASON
 from tallyward.schemas import VISIT_KEY, VISIT_MEASURES
 from tallyward.sources.folders import materialize
@@ -59,7 +61,6 @@ SNAPSHOT_VERDICTS = TableSpec(
         "latest_page_id": "bigint",
         "latest_verdict": "string",
     },
-    partitioning=Partitioning("bucket", "snapshot_id", "bucket", buckets=8),
 )
 
 
@@ -79,8 +80,8 @@ def stream_feed_monitor(
             *(F.count_if(F.col(REASON) == reason).alias(reason) for reason in REJECT_REASONS),
         )
 
-    table = RunningTable(spark, output_dir, FEED_HOURS, summed_by("hour_start"), pace)
-    return table.follow(seen, new_records_per_hour).drop("month")
+    table = RunningTable(Warehouse.at(spark, output_dir), "audits", FEED_HOURS, summed_by("hour_start"))
+    return table.follow(seen, new_records_per_hour, pace).drop("month")
 
 
 def stream_duplicate_alerts(
@@ -105,8 +106,8 @@ def stream_duplicate_alerts(
         F.max("landed_on").alias("last_landed_on"),
         any_of(map(varies, VISIT_MEASURES)).alias("is_conflict"),
     )
-    table = RunningTable(spark, output_dir, DUPLICATE_ALERTS, newest, pace)
-    return table.follow(keys, lambda batch: batch.where(F.col("copies") > 1)).drop("month")
+    table = RunningTable(Warehouse.at(spark, output_dir), "audits", DUPLICATE_ALERTS, newest)
+    return table.follow(keys, lambda batch: batch.where(F.col("copies") > 1), pace).drop("month")
 
 
 def stream_reconcile_layers(
@@ -140,14 +141,23 @@ def stream_reconcile_layers(
         before, after = standing("had"), standing("has")
         return batch.groupBy(visit_date()).agg(*((after[n] - before[n]).alias(n) for n in after))
 
-    table = RunningTable(spark, output_dir, DAILY_KEY_MATCHES, summed_by("visit_date"), pace)
-    return table.follow(seen, moves_per_day).drop("month")
+    table = RunningTable(Warehouse.at(spark, output_dir), "audits", DAILY_KEY_MATCHES, summed_by("visit_date"))
+    return table.follow(seen, moves_per_day, pace).drop("month")
 
 
 def stream_reconcile_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = 16,
 ) -> DataFrame:
-    """Check report pages as they are captured and keep each snapshot's latest verdict."""
+    """Check report pages as they are captured and keep each snapshot's latest verdict.
+
+    The verdicts lie in ``buckets`` of snapshots, and a batch rewrites those that it touches.
+    """
+    by_snapshot = Partitioning("bucket", "snapshot_id", "bucket", buckets, gathered=True)
+    spec = replace(SNAPSHOT_VERDICTS, partitioning=by_snapshot)
     weeks = materialize(latest_weeks(schemas.MART_SNAPSHOTS.read(spark, data_dir)))
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -166,5 +176,5 @@ def stream_reconcile_reports(
         return combine(assessed)
 
     pages = read_stream(spark, schemas.REPORT_PAGES, data_dir, pace).dropna(subset="snapshot_id")
-    table = RunningTable(spark, output_dir, SNAPSHOT_VERDICTS, combine, pace)
-    return table.follow(pages, verdicts_per_snapshot).drop("latest_captured_at", "bucket")
+    table = RunningTable(Warehouse.at(spark, output_dir), "audits", spec, combine)
+    return table.follow(pages, verdicts_per_snapshot, pace).drop("latest_captured_at", "bucket")

@@ -4,110 +4,77 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.plans.warehouse.store import Warehouse
 from tallyward.sources import folders
 from tallyward.sources.specs import TableSpec
-from tallyward.sources.tables import BatchTable, PartitionedTable
+from tallyward.sources.tables import PartitionedTable
 from tallyward.streaming.runner import Pace, run_stream
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A large table is rewritten once the changes that wait for it have reached this share of its size.
-_BACKLOG_SHARE = 0.1
-
 
 class RunningTable:
-    """A partitioned table, and a journal with each micro-batch's changes to it.
-
-    ``combine`` reduces stored rows and changes of the same key to one row, in any grouping and
-    order. An upsert rewrites the partitions that have changes. If it is stopped, some of them have
-    the changes and some do not, so the next upsert rebuilds them from the journal.
+    """A partitioned table in an area of a warehouse, which is current after every micro-batch.
 
-    A table of up to ``pace.eager_bytes`` is upserted after every batch. A larger one lets changes
-    wait until they are worth a rewrite, so that the work follows the stream and not the table.
-    :meth:`read` includes waiting changes, and a stream that has caught up leaves none behind.
+    ``combine`` reduces stored rows and changes of the same key to one row. The new content of the
+    partitions that a batch touches is staged in full before it replaces them. A batch that comes
+    again after a stop finds its staged rows and only repeats the replacing, so nothing is counted
+    twice. Each batch's staging takes the place of the last, so no history builds up.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None, spec: TableSpec, combine: Transform, pace: Pace
-    ) -> None:
-        folder = folders.job_folder(spark, output_dir, "stream")
-        self._spark, self._combine, self._pace = spark, combine, pace
-        self._progress = f"{folder}/progress/{spec.name}"
-        self._table = PartitionedTable(spark, folder, spec)
-        self._journal = BatchTable(spark, self._progress, TableSpec("journal", spec.columns))
-        self._started, self._finished = self._last_marked("started"), self._last_marked("finished")
-        self._waiting = {batch for batch in self._journal.batches() if int(batch) > self._finished}
+    def __init__(self, warehouse: Warehouse, area: str, spec: TableSpec, combine: Transform) -> None:
+        self._spark, self._combine = warehouse.spark, combine
+        self._progress = f"{warehouse.folder('progress')}/{spec.name}"
+        self._table = PartitionedTable(warehouse.spark, warehouse.folder(area), spec)
+
+    def follow(self, stream: DataFrame, changes_of: Transform, pace: Pace) -> DataFrame:
+        """Merge the changes of each of the stream's batches, and return the stored table afterwards.
 
-    def follow(self, stream: DataFrame, changes_of: Transform) -> DataFrame:
-        """Merge the changes of each of the stream's batches, and return the stored table afterwards."""
+        A table that something else has filled is refused, since its rows would be counted again.
+        So is one with other buckets, in which keys would not meet their stored rows.
+        """
 
         def write_batch(batch: DataFrame, batch_no: int) -> None:
             self.merge(changes_of(batch), batch_no)
 
-        folders.touch(self._spark, f"{self._table.path}/_created")
-        run_stream(stream, write_batch, f"{self._progress}/checkpoint", self._pace)
-        self._upsert()
+        if self._has_rows() and not folders.exists(self._spark, f"{self._progress}/checkpoint"):
+            raise FileExistsError(f"{self._table.path} holds rows that this stream did not write.")
+        layout = f"{self._table.path}/_buckets-{self._table.spec.partitioning.buckets}"
+        if self._has_rows() and not folders.exists(self._spark, layout):
+            raise ValueError(f"{self._table.path} was started with another number of buckets.")
+        folders.touch(self._spark, layout)
+        run_stream(stream, write_batch, f"{self._progress}/checkpoint", pace)
         return self._table.read()
 
     def merge(self, changes: DataFrame, batch_no: int) -> None:
-        """Take in one batch's changes. Doing so again for the same batch changes nothing."""
-        batch = str(batch_no)
-        self._journal.append(changes, batch)
-        if batch_no > self._finished and self._journal.size_of([batch]):
-            self._waiting.add(batch)
-        stored_bytes = folders.size(self._spark, self._table.path)
-        worthwhile_bytes = self._journal.size_of(self._waiting) / _BACKLOG_SHARE
-        if self._was_stopped or stored_bytes <= max(self._pace.eager_bytes, worthwhile_bytes):
-            self._upsert()
-
-    def read(self) -> DataFrame:
-        """The data columns as they stand after every batch so far."""
-        if self._was_stopped:
-            return self._combine(self._data(self._journal.read()))
-        stored = self._data(self._table.read())
-        if not self._waiting:
-            return stored
-        return self._combine(stored.unionByName(self._journal.read_batches(self._waiting)))
-
-    @property
-    def _was_stopped(self) -> bool:
-        return self._started > self._finished
-
-    def _upsert(self) -> None:
-        if not self._waiting:
-            return
-        changes, partitioning = self._journal.read_batches(self._waiting), self._table.spec.partitioning
-        if self._was_stopped:
-            rows = self._same_partitions(self._journal.read(), partitioning.value(), changes)
-        elif self._finished >= 0:
-            stored = self._same_partitions(self._table.read(), F.col(partitioning.column), changes)
-            rows = stored.unionByName(changes)
+        """Take in the next batch's changes. Doing so again for the same batch changes nothing."""
+        spec, staging = self._table.spec, f"{self._progress}/staged"
+        is_staged = f"{staging}/_batch-{batch_no}"
+        if folders.exists(self._spark, is_staged):
+            # A stateful stream records a batch in its state only when the batch is computed.
+            changes.write.format("noop").mode("append").save()
         else:
-            rows = changes
-        newest = max(map(int, self._waiting))
-        self._started = self._mark("started", newest)
-        self._table.replace_partitions(self._combine(rows))
-        self._finished = self._mark("finished", newest)
-        self._waiting.clear()
-
-    def _same_partitions(self, rows: DataFrame, partition: Column, changes: DataFrame) -> DataFrame:
-        """The rows in a partition that has changes; one value per partition is collected."""
-        changed = changes.select(self._table.spec.partitioning.value()).distinct()
-        values = [value for (value,) in changed.collect()]
-        return self._data(rows.where(partition.isin(values) | (partition.isNull() & F.lit(None in values))))
-
-    def _data(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._table.spec.columns)
-
-    def _mark(self, stage: str, batch_no: int) -> int:
-        folders.touch(self._spark, f"{self._progress}/{stage}/{batch_no}")
-        return batch_no
-
-    def _last_marked(self, stage: str) -> int:
-        return max(map(int, folders.names_in(self._spark, f"{self._progress}/{stage}")), default=-1)
+            rows = spec.conform(changes)
+            if self._has_rows():
+                rows = folders.save_result(rows, self._progress, "changes")
+                rows = rows.unionByName(self._stored_beside(rows))
+            folders.save_result(spec.conform(self._combine(rows)), self._progress, "staged")
+            folders.touch(self._spark, is_staged)
+        self._table.replace_partitions(self._spark.read.schema(spec.ddl).parquet(staging))
+
+    def _has_rows(self) -> bool:
+        return any("=" in name for name in folders.names_in(self._spark, self._table.path))
+
+    def _stored_beside(self, changes: DataFrame) -> DataFrame:
+        """The rows of the partitions that have changes; one value per partition is collected."""
+        partitioning = self._table.spec.partitioning
+        values = [value for (value,) in changes.select(partitioning.value()).distinct().collect()]
+        partition = F.col(partitioning.column)
+        is_changed = partition.isin(values) | (partition.isNull() & F.lit(None in values))
+        return self._table.read().where(is_changed).drop(partitioning.column)
 
 
 def summed_by(*keys: str) -> Transform:

@@ -12,7 +12,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyward.definitions import sql_definition
-from tallyward.plans.layers import VISITS
+from tallyward.plans.audits.marts import audit_published
+from tallyward.plans.layers import VISITS, normalized_layer
+from tallyward.plans.marts.catalog import AVG_MART, COST_MART
+from tallyward.plans.marts.publishing import avg_time_by_type_day
 from tallyward.plans.warehouse.store import Warehouse
 from tallyward.sources.specs import Partitioning, TableSpec
 from tallyward.sources.tables import PartitionedTable
@@ -105,11 +108,11 @@ def test_a_small_batch_loads_into_a_target_too_big_to_broadcast(spark, sample_di
 
 def test_an_upsert_that_was_stopped_half_way_is_made_good(spark, frame, tmp_path, monkeypatch):
     def open_table() -> RunningTable:
-        return RunningTable(spark, str(tmp_path), TOTALS, summed_by("k"), Pace())
+        return RunningTable(Warehouse(spark, str(tmp_path)), "marts", TOTALS, summed_by("k"))
 
     def replace_then_lose_one(table, rows, replace=PartitionedTable.replace_partitions):
         replace(table, rows)
-        shutil.rmtree(tmp_path / "totals" / "p=a")
+        shutil.rmtree(tmp_path / "marts" / "totals" / "p=a")
         raise OSError("stopped")
 
     open_table().merge(frame(TOTALS.ddl, ("a", 1), ("b", 1), ("c", 1), (None, 1)), 0)
@@ -117,27 +120,40 @@ def test_an_upsert_that_was_stopped_half_way_is_made_good(spark, frame, tmp_path
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(PartitionedTable, "replace_partitions", replace_then_lose_one)
         open_table().merge(changes, 1)
-    expected = [("a", 11), ("b", 11), ("c", 1), (None, 11)]
-    assert_rows(open_table().read(), expected)
     open_table().merge(changes, 1)
-    assert_rows(spark.read.parquet(str(tmp_path / "totals")).drop("p"), expected)
-
-
-def test_a_large_table_is_not_rewritten_for_a_small_batch(spark, frame, tmp_path):
-    def open_table() -> RunningTable:
-        spec = dataclasses.replace(TOTALS, partitioning=Partitioning("p", "k", "bucket", buckets=2))
-        return RunningTable(spark, str(tmp_path), spec, summed_by("k"), Pace(eager_bytes=0))
-
-    many = spark.range(20_000).selectExpr("CAST(id AS string) AS k", "1 AS n")
-    open_table().merge(many, 0)
-    before = files_under(tmp_path / "totals")
-    for batch_no in (1, 2, 2):
-        open_table().merge(frame(TOTALS.ddl, ("7", 10)), batch_no)
-    open_table().merge(frame(TOTALS.ddl), 3)
-    assert files_under(tmp_path / "totals") == before
-    assert_rows(open_table().read().where("n <> 1"), [("7", 21)])
-    open_table().merge(many, 4)
-    assert_rows(spark.read.parquet(str(tmp_path / "totals")).where("n <> 2").drop("p"), [("7", 22)])
+    stored = spark.read.parquet(str(tmp_path / "marts" / "totals"))
+    assert_rows(stored.drop("p"), [("a", 11), ("b", 11), ("c", 1), (None, 11)])
+
+
+def test_every_batch_is_readable_at_once_and_rewrites_only_its_buckets(spark, frame, tmp_path):
+    spec = dataclasses.replace(TOTALS, partitioning=Partitioning("p", "k", "bucket", buckets=16))
+    table = RunningTable(Warehouse(spark, str(tmp_path)), "marts", spec, summed_by("k"))
+    table.merge(spark.range(20_000).selectExpr("CAST(id AS string) AS k", "1 AS n"), 0)
+    before, progress_files = files_under(tmp_path / "marts").items(), set()
+    for batch_no in (1, 2, 2, 3):
+        table.merge(frame(TOTALS.ddl, ("7", 10)), batch_no)
+        stored = spark.read.parquet(str(tmp_path / "marts" / "totals"))
+        assert_rows(stored.groupBy("n").count(), [(1, 19_999), (1 + 10 * batch_no, 1)])
+        progress_files.add(len(files_under(tmp_path / "progress")))
+    table.merge(frame(TOTALS.ddl), 4)
+    assert len({path.parent for path, _ in before ^ files_under(tmp_path / "marts").items()}) == 1
+    assert len(progress_files) == 1
+
+
+def test_streamed_marts_lie_where_audits_read_them(spark, tiny_dir, tmp_path):
+    warehouse, layer = Warehouse(spark, str(tmp_path)), normalized_layer(spark, tiny_dir)
+    for job, mart in [(marts.stream_avg_time_mart, AVG_MART), (marts.stream_cost_mart, COST_MART)]:
+        job(spark, tiny_dir, str(tmp_path))
+        results = audit_published(warehouse, mart, mart.compute(layer))
+        assert_rows(results.where("check_name IN ('accuracy', 'partition')").select("status"), [("passed",)] * 2)
+    with pytest.raises(ValueError, match="number of buckets"):
+        marts.stream_cost_mart(spark, tiny_dir, str(tmp_path), buckets=3)
+
+
+def test_a_stream_does_not_add_to_a_mart_that_a_batch_job_published(spark, tiny_dir, tmp_path):
+    avg_time_by_type_day(spark, tiny_dir, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        marts.stream_avg_time_mart(spark, tiny_dir, str(tmp_path))
 
 
 def test_a_stream_leaves_the_session_s_settings_alone(spark, empty_dir):
