@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,15 +99,22 @@ def overlapping_starts(intervals: DataFrame, key: str, start: str, end: str) ->
     """Each distinct key and start that lies inside an interval of that key which started earlier.
 
     ``busy_until`` is the latest end of such intervals and ``row_count`` the number that start then.
-    An interval is filed under every day it reaches into, so the running maximum is taken per key
-    and day, and no window holds more than a day's distinct starts and those that reach into it.
+    The running maximum of the ends is taken within each day and, apart from that, over the days'
+    own maxima. So no window holds more than a day's distinct starts or the calendar, and an
+    interval costs the same however long it is.
     """
     merged = intervals.groupBy(key, start).agg(F.max(end).alias(end), F.count("*").alias("row_count"))
-    days = F.sequence(day_of(start), day_of(F.greatest(start, end)))
-    earlier = Window.partitionBy(key, "_day").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    starts = materialize(merged.withColumn("_day", day_of(start)))
+
+    def latest_end_before(order: str, *within: str) -> Column:
+        earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max(end).over(earlier)
+
+    days = starts.groupBy(key, "_day").agg(F.max(end).alias(end))
+    carried = days.select(key, "_day", latest_end_before("_day", key).alias("_carried"))
     return (
-        merged.withColumn("_day", F.explode(days))
-        .withColumn("busy_until", F.max(end).over(earlier))
-        .where((F.col("_day") == day_of(start)) & (F.col("busy_until") > F.col(start)))
+        starts.join(carried.where(day_of("_carried") >= F.col("_day")), [key, "_day"], "left")
+        .withColumn("busy_until", F.greatest(latest_end_before(start, key, "_day"), "_carried"))
+        .where(F.col("busy_until") > F.col(start))
         .select(key, start, "busy_until", "row_count")
     )

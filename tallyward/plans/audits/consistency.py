@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.operators.calendars import overlapping_starts
 from tallyward.operators.skew import lookup
 from tallyward.quality.constraints import accepted_rows
-from tallyward.schemas import DURATION_RANGE, NF3_PATIENTS, NF3_VISITS, PATIENT_ATTRIBUTES, SRC_PATIENTS
+from tallyward.schemas import NF3_PATIENTS, NF3_VISITS, PATIENT_ATTRIBUTES, SRC_PATIENTS
 
 
 def ignored_patient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +37,9 @@ def ignored_patient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the times at which a patient began a visit while an earlier one was still going on.
 
-    Such visits point to a shared id or a wrong clock. Visits that begin together are the
-    uniqueness check's concern, and implausible durations the range check's, so neither counts here.
+    Such visits point to a shared id, a wrong clock or a wrong duration. Visits of every length
+    count. Those that begin together are the uniqueness check's concern and do not overlap here.
     """
-    visits = NF3_VISITS.read(spark, data_dir).where(F.col("duration_minutes").between(*DURATION_RANGE))
+    visits = NF3_VISITS.read(spark, data_dir)
     end = F.timestamp_add("MINUTE", F.col("duration_minutes"), F.col("visit_timestamp"))
     return overlapping_starts(visits.withColumn("end", end), "patient_id", "visit_timestamp", "end")

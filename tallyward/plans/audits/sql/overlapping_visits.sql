@@ -1,7 +1,7 @@
 WITH starts AS (
     SELECT patient_id, visit_timestamp, count(*) AS row_count,
         visit_timestamp + to_minutes(max(duration_minutes)) AS ends_at
-    FROM nf3_visits WHERE duration_minutes BETWEEN 15 AND 60
+    FROM nf3_visits
     GROUP BY patient_id, visit_timestamp
 )
 SELECT patient_id, later.visit_timestamp, max(earlier.ends_at) AS busy_until, later.row_count

@@ -15,7 +15,6 @@ from tallyward.sources.folders import materialize
 
 HELD_OUT_DAYS = 28
 
-_SHAPE_WEEKS = 52
 _LEVEL_WEEKS = 8
 _COVERAGE = 0.95
 # The standard deviations that give a count this coverage if nothing but chance moves it.
@@ -26,8 +25,9 @@ def forecast_daily_counts(events: DataFrame, moment: str, days: int = HELD_OUT_D
     """The last days' counts next to what the days before them lead one to expect.
 
     The expectation is the median level of the recent weeks times the weekday's usual share of a
-    week. Medians keep an earlier lost or doubled load from spoiling it. The band is as wide as it
-    had to be for the same forecast, made equally far ahead, to hold 95% of the past year's days.
+    week, which is learnt from all earlier days. Medians keep an earlier lost or doubled load from
+    spoiling it. The band is as wide as it had to be for the same forecast, made equally far ahead,
+    to hold 95% of all earlier days.
 
     Events are read once; everything after their daily counts is bounded by the calendar.
     """
@@ -63,8 +63,7 @@ def _daily_series(events: DataFrame, moment: str, held_out_days: int) -> DataFra
         return counts.withColumn("weeks_before", F.lit(0))
     first, last = span
     held_out_from = last - timedelta(days=held_out_days - 1)
-    learnt_from = max(first, held_out_from - timedelta(weeks=_SHAPE_WEEKS))
-    calendar = date_spine(events.sparkSession, min(learnt_from, held_out_from), last)
+    calendar = date_spine(events.sparkSession, min(first, held_out_from), last)
     days = calendar.select("day", _weeks_before(held_out_from).alias("weeks_before"))
     return days.join(counts, "day", "left").fillna({"actual": 0})
 

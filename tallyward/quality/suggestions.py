@@ -26,8 +26,12 @@ MIN_SUPPORT = 0.9
 
 # Quantiles from the body of a distribution out to its lowest value; the upper side mirrors them.
 _TAIL = (0.1, 0.01, 0.005, 0.002, 0.001, 0.0)
-_MAX_LISTED = 8
-_MIN_LISTED_SHARE = 0.01
+
+# A column holds categories if values with at least the major share each fill half its rows.
+_MAJOR_SHARE = 0.01
+# Its list then also gets every minor value; rarer ones, and those in fewer rows, are taken for dirt.
+_MINOR_SHARE = 0.001
+_MINOR_ROWS = 10
 
 # A text's shape writes each run of letters as "a" and each run of digits as "9".
 _SHAPE_CLASSES = {"a": r"[\p{L}\p{M}]+", "9": "[0-9]+"}
@@ -115,7 +119,8 @@ def _column_sketch(rows: DataFrame, field: T.StructField) -> Column:
         for symbol, characters in _SHAPE_CLASSES.items():
             shape = F.regexp_replace(shape, characters, symbol)
         for name, item in {"values": value, "shapes": shape}.items():
-            parts.append(frequent_items(item, _MAX_LISTED).alias(name))
+            # No more values than this can reach the minor share; one further place is for null.
+            parts.append(frequent_items(item, round(1 / _MINOR_SHARE) + 1).alias(name))
     return F.struct(*parts)
 
 
@@ -146,6 +151,10 @@ def _last_ordinary(tail: Sequence[float]) -> float:
 
 
 def _covering(top: Sequence[Row], total_rows: int) -> list[str]:
-    """The frequent items of a sketch if together they cover enough rows, else none."""
-    frequent = {item: n for item, n in top if item is not None and n >= _MIN_LISTED_SHARE * total_rows}
-    return sorted(frequent) if sum(frequent.values()) >= MIN_SUPPORT * total_rows else []
+    """All major and minor items of a sketch if they are categories that cover enough rows, else none."""
+    counts = {item: n for item, n in top if item is not None}
+    major = {item: n for item, n in counts.items() if n >= _MAJOR_SHARE * total_rows}
+    minor_from = max(_MINOR_SHARE * total_rows, _MINOR_ROWS)
+    listed = major | {item: n for item, n in counts.items() if n >= minor_from}
+    is_categorical = 2 * sum(major.values()) >= total_rows
+    return sorted(listed) if is_categorical and sum(listed.values()) >= MIN_SUPPORT * total_rows else []
