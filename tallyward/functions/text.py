@@ -50,11 +50,24 @@ def underscore_key(text: ColumnOrName) -> Column:
     return empty_as_null(F.replace(column(text), F.lit(" "), F.lit("_")))
 
 
+def whole_text_regex(pattern: str) -> str:
+    """The regular expression that :func:`matches_whole` runs."""
+    return rf"\A(?:{pattern})\z"
+
+
+def unicode_regex(pattern: str) -> str:
+    """The regular expression that :func:`matches_start` runs."""
+    return f"(?Ud){pattern}"
+
+
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     """Whether all of the text matches a Java regular expression, a final line end included."""
-    return column(text).rlike(rf"\A(?:{pattern})\z")
+    return column(text).rlike(whole_text_regex(pattern))
 
 
 def matches_start(text: ColumnOrName, pattern: str) -> Column:
-    r"""Whether the text begins with a match; ``\w``, ``\d`` and ``\s`` cover all of Unicode."""
-    return column(text).rlike(rf"(?Ud)\A(?:{pattern})")
+    r"""Whether the text begins with a match; ``\w``, ``\d`` and ``\s`` cover all of Unicode.
+
+    The pattern is not put in a group, whose end a trailing comment or an open ``\Q`` would swallow.
+    """
+    return F.regexp_instr(column(text), F.lit(unicode_regex(pattern))) == 1

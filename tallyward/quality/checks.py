@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from tallyward.functions.columns import any_null, column, present_value
 from tallyward.functions.numbers import SIGNED_NUMBER
-from tallyward.functions.text import matches_start, matches_whole, strip
+from tallyward.functions.text import matches_start, matches_whole, strip, unicode_regex, whole_text_regex
 from tallyward.operators.numbering import number_within
 from tallyward.sources.specs import Partitioning
 
@@ -111,7 +111,8 @@ class _OnColumns(Check, ABC):
     def inputs(self) -> Sequence[str]:
         return self.columns
 
-    def _values(self, rows: DataFrame) -> dict[str, Column]:
+    def values(self, rows: DataFrame) -> dict[str, Column]:
+        """The checked columns by name, null wherever a value is missing."""
         return {name: present_value(rows, name) for name in self.columns or rows.columns}
 
 
@@ -133,7 +134,7 @@ class NotNull(_OnColumns, RowCheck):
     kind = "not_null"
 
     def is_violated(self, rows: DataFrame) -> Column:
-        return any_null(self._values(rows).values())
+        return any_null(self.values(rows).values())
 
 
 @dataclass(frozen=True)
@@ -144,12 +145,12 @@ class Unique(_OnColumns):
 
     def violations(self, rows: DataFrame) -> Column:
         # A struct is never null, so keys that hold a null are counted like any other.
-        return F.count("*") - F.count_distinct(F.struct(*self._values(rows).values()))
+        return F.count("*") - F.count_distinct(F.struct(*self.values(rows).values()))
 
     def offenders(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """Every copy after a key's first, with its ``copy_no``; no order means by all columns."""
         self.validate(rows)
-        keys = self._values(rows)
+        keys = self.values(rows)
         numbered = number_within(rows.withColumns(keys), list(keys), order or rows.columns, "copy_no")
         return numbered.where(F.col("copy_no") > 1)
 
@@ -224,8 +225,10 @@ class Pattern(_OnColumn, RowCheck):
 
     def validate(self, rows: DataFrame) -> None:
         super().validate(rows)
+        as_run = whole_text_regex if self.whole else unicode_regex
         try:
-            rows.sparkSession._jvm.java.util.regex.Pattern.compile(self.pattern)
+            for regex in (self.pattern, as_run(self.pattern)):
+                rows.sparkSession._jvm.java.util.regex.Pattern.compile(regex)
         except IllegalArgumentException as error:
             raise InvalidCheck(f"{self.pattern!r} is no regular expression.") from error
 
@@ -299,13 +302,17 @@ class KeyHasValue(Check):
 
 @dataclass(frozen=True)
 class RequiredColumns(Check):
-    """The table has these columns, among any others; each absent one is a violation."""
+    """The table has these columns, among any others; each absent one is a violation.
+
+    ``present`` lists the columns that the table had, where it has been given others since.
+    """
 
     kind = "required_columns"
     columns: Sequence[str]
+    present: Sequence[str] | None = None
 
     def violations(self, rows: DataFrame) -> Column:
-        return F.lit(len(set(self.columns) - set(rows.columns)))
+        return F.lit(len(set(self.columns) - set(self.present or rows.columns)))
 
 
 @dataclass(frozen=True)

@@ -224,6 +224,25 @@ def test_suggested_rules_pass_like_data_and_catch_unlike_data(spark, frame):
     }
 
 
+def test_patterns_that_cannot_be_put_in_a_group_still_run(frame):
+    rows = frame("s string", ("abc",), ("abcd",), ("xabc",), ("1abc",), (None,))
+    patterns = ["(?x) [a-z]+ # letters", r"\Qabc", "a)(b", "x|1"]
+    rules = frame(CHECK_RULES.ddl, *((n, "t", "pattern", ["s"], *[None] * 3, p, []) for n, p in enumerate(patterns)))
+    assert_rows(
+        run_rules(rules, {"t": rows}.get).select("rule_id", "status", "violations"),
+        [(0, "failed", 2), (1, "failed", 3), (2, "error", None), (3, "failed", 3)],
+    )
+
+
+def test_suggested_lists_hold_every_common_category_and_no_stray_value(spark, frame):
+    numbers = {"nine": "id % 9", "thirty": "id % 30", "uneven": "int(sqrt(id % 900))"}
+    columns = (f"if(id % 6000 = 899, 'stray', concat('kind ', {number})) AS {name}" for name, number in numbers.items())
+    rules = suggest_rules({"t": spark.range(18_000).selectExpr(*columns)}, frame(CHECK_RULES.ddl))
+    lists = rules.where("check_type = 'allowed_values'")
+    sizes = lists.selectExpr("column_names[0]", "size(allowed_values)", "violations")
+    assert_rows(sizes, [("nine", 9, 3), ("thirty", 30, 3), ("uneven", 30, 3)])
+
+
 def test_suggestions_for_the_stored_layer(spark, sample_dir):
     suggested = suggest_check_rules(spark, sample_dir).collect()
     rules = {(r.dataset, r.check_type, *(r.column_names or ())): r for r in suggested}
