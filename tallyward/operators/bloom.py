@@ -1,0 +1,45 @@
+"""A Bloom filter that is a table, so that it can grow with the data and no task needs all of it."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.sources.folders import materialize
+
+# With so many keys to a 64-bit word and bits to a key, under one absent key in a thousand passes.
+_KEYS_PER_WORD = 2
+_BITS_PER_KEY = 7
+_TAG_BITS = 16
+
+
+def screen_keys(probes: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each probe's ``shard``, and whether its ``key`` ``is_absent`` for certain among the members.
+
+    Probes and members have a ``shard`` and a hashed 64-bit ``key``. ``sizes`` has a ``count`` for
+    every shard with members, which should not be below their number; it is broadcast, so the
+    number of shards must be bounded.
+
+    All bits of a key lie in one word of its shard's filter. Members are folded into words with
+    ``bit_or`` before the shuffle, and a probe travels as no more than a word's number and a tag.
+    """
+    words = materialize(sizes.select("shard", F.ceil(F.col("count") / _KEYS_PER_WORD).alias("words")))
+
+    def located(rows: DataFrame) -> DataFrame:
+        word = F.pmod("key", F.coalesce("words", F.lit(1 << 30)))
+        spot = F.shiftleft(word, _TAG_BITS) + F.shiftrightunsigned("key", 64 - _TAG_BITS)
+        return rows.join(F.broadcast(words), "shard", "left").select("shard", spot.alias("spot"))
+
+    word = F.shiftright("spot", _TAG_BITS)
+    filter_words = located(members).groupBy(F.col("shard").alias("filter"), word.alias("word"))
+    stored = filter_words.agg(F.bit_or(_bits()).alias("bits"))
+    met = located(probes).join(stored, (F.col("shard") == F.col("filter")) & (word == F.col("word")), "left")
+    return met.select("shard", (~F.col("bits").bitwiseAND(_bits()).eqNullSafe(_bits())).alias("is_absent"))
+
+
+def _bits() -> Column:
+    drawn = F.xxhash64(F.col("spot").bitwiseAND((1 << _TAG_BITS) - 1))
+    places = (F.shiftright(drawn, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    return reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), n) for n in places))

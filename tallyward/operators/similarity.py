@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.skew import fan_out
+from tallyward.operators.skew import pair_up
 from tallyward.sources.folders import materialize
 
+_SECOND_OWNER = ("block", "text_b", "owner_b")
+
 
 def one_edit_pairs(rows: DataFrame, id_column: str, block: str, text: str, owner: str) -> DataFrame:
     """Pairs (``id_a`` < ``id_b``) of rows in one block, with different owners and nearly equal text.
@@ -17,34 +19,36 @@ def one_edit_pairs(rows: DataFrame, id_column: str, block: str, text: str, owner
     Two such texts become equal when at most one character is deleted from each. Every spelling is
     therefore filed under the hashes of itself and of its deletions, and meets only those filed
     with it. That finds every pair, and the work follows the number of near matches, not the size
-    of a block. Rows with the same owner and spelling are treated as one until the end.
+    of a block. Only distinct spellings are matched. They become ids afterwards, by way of their
+    owners so that one owner's copies never meet each other, in joins that split a common spelling.
     """
-    members = rows.select(id_column, block, text, owner).toDF("id", "block", "text", "owner")
-    matches = materialize(_matching_spellings(members.drop("id").distinct()))
-    for side in ("a", "b"):
-        keys = ["block", f"text_{side}", f"owner_{side}"]
-        matches = fan_out(members.toDF(f"id_{side}", *keys), matches, keys)
-    return matches.select(
+    members = materialize(rows.select(id_column, block, text, owner).toDF("id", "block", "text", "owner"))
+    first, second = (members.toDF(f"id_{s}", "block", f"text_{s}", f"owner_{s}") for s in ("a", "b"))
+    with_first = materialize(pair_up(first, materialize(_matching_spellings(members)), ["block", "text_a"]))
+    owners = second.groupBy(*_SECOND_OWNER).agg(F.min("id_b").alias("id_b"), F.count("*").alias("copies"))
+
+    def with_owners(condition: str) -> DataFrame:
+        met = pair_up(with_first, owners.where(condition).drop("copies"), ["block", "text_b"])
+        return met.where("owner_a < owner_b OR (owner_a > owner_b AND distance > 0)")
+
+    # Most owners have one id, and their pairs are complete without being shuffled again.
+    of_copies = pair_up(with_owners("copies > 1").drop("id_b"), second, _SECOND_OWNER)
+    pairs = with_owners("copies = 1").unionByName(of_copies)
+    return pairs.select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "distance"
     )
 
 
-def _matching_spellings(spellings: DataFrame) -> DataFrame:
+def _matching_spellings(members: DataFrame) -> DataFrame:
+    """Each pair of a block's spellings one edit apart, and each that several owners have with itself."""
+    spellings = members.groupBy("block", "text").agg((F.min("owner") < F.max("owner")).alias("is_shared"))
+    shared = spellings.where("is_shared").selectExpr("block", "text AS text_a", "text AS text_b", "0 AS distance")
     # Deleting the position after the last leaves the text whole.
     positions = F.explode(F.sequence(F.lit(1), F.length("text") + 1))
     shortened = F.overlay("text", F.lit(""), "position", F.lit(1))
-    filed = spellings.withColumn("position", positions).select(
-        F.xxhash64(shortened).alias("variant"), "block", "text", "owner"
-    )
-    left, right = (filed.toDF("variant", "block", f"text_{s}", f"owner_{s}") for s in ("a", "b"))
+    filed = spellings.withColumn("position", positions).select(F.xxhash64(shortened), "block", "text")
+    left, right = (filed.toDF("variant", "block", f"text_{s}") for s in ("a", "b"))
     # The hint keeps Spark, whose size estimate ignores the explode, from broadcasting a side.
-    candidates = left.join(right.hint("merge"), ["variant", "block"])
-    # Equal texts share all their variants; they need to meet under only one.
-    is_first_meeting = (F.col("text_a") != F.col("text_b")) | (F.col("variant") == F.xxhash64("text_a"))
-    return (
-        candidates.where((F.col("owner_a") < F.col("owner_b")) & is_first_meeting)
-        .withColumn("distance", F.levenshtein("text_a", "text_b", threshold=1))
-        .where(F.col("distance") >= 0)
-        .drop("variant")
-        .distinct()
-    )
+    candidates = left.join(right.hint("merge"), ["variant", "block"]).where("text_a < text_b")
+    near = candidates.withColumn("distance", F.levenshtein("text_a", "text_b", threshold=1))
+    return shared.unionByName(near.where(F.col("distance") == 1).drop("variant").distinct())

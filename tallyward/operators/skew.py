@@ -8,7 +8,8 @@ depend on that. A sample decides how rows are spread over tasks, never which row
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyward.functions.columns import column
+from tallyward.operators.stacking import tally
 
 SAMPLE_FRACTION = 0.01
 # A key with fewer rows is no burden to any task, whatever its share.
 MIN_HOT_ROWS = 5_000
+MIN_HOT_PAIRS = 10_000
 
 _PIECES_PER_PARTITION = 2
 _SALT = "_salt"
@@ -60,6 +63,16 @@ def skew_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=SAMPLE_FRACTION, seed=0)
 
 
+@contextmanager
+def shared_sample(rows: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`skew_sample` for several joins planned in the block; it costs one scan at most."""
+    sample = skew_sample(rows).persist()
+    try:
+        yield sample
+    finally:
+        sample.unpersist()
+
+
 def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys of a :func:`skew_sample` that would each fill over half a shuffle partition.
 
@@ -109,11 +122,9 @@ def lookup(
         raise ValueError(f"A lookup is one of {_LOOKUP_JOINS}, not {how!r}.")
     keys = list(keys)
     if how in _FILTERING_JOINS:
-        table = table.select(*map(column, keys))
+        table = table.select(*map(column, keys)).distinct()
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if how in _FILTERING_JOINS:
-        table = table.distinct()
 
     hot = find_hot_keys(skew_sample(rows) if sample is None else sample, keys)
     if not hot:
@@ -137,6 +148,36 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that is balanced by the pairs that its keys give, not by their rows.
+
+    A few thousand rows on both sides make no key hot for :func:`fan_out`, yet give millions of
+    pairs. Here both sides are counted exactly, and a key with many pairs is cut into a grid of
+    pieces. At most as many keys as there are pieces are cut, which bounds what is collected.
+    """
+    tasks = _PIECES_PER_PARTITION * max(_shuffle_partitions(left), 8)
+    piece_count = 8 * tasks
+    sides = {"left": left, "right": right}
+    sizes = tally({name: side.select(_key_hash(keys).alias("key")) for name, side in sides.items()}, ["key"])
+    pairs = F.sum(F.col("left").cast("double") * F.col("right")).alias("pairs")
+    summed = sizes.rollup("key").agg(pairs, *(F.sum(name).alias(name) for name in sides))
+    largest = summed.orderBy(F.desc("pairs"), F.asc_nulls_first("key")).take(piece_count + 1)
+
+    across, down = {}, {}
+    for size in largest[1:]:
+        pieces = math.ceil(size.pairs / max(largest[0].pairs / piece_count, MIN_HOT_PAIRS))
+        if pieces > 1:
+            across[size.key] = min(math.ceil(math.sqrt(pieces * size.left / size.right)), pieces)
+            down[size.key] = math.ceil(pieces / across[size.key])
+    if not across:
+        return left.join(right, list(keys))
+    grid = [*keys, f"{_SALT}_left", f"{_SALT}_right"]
+    left, right = _salt(left, right, HotKeys(keys, across, is_crowded=False), grid[-2])
+    right, left = _salt(right, left, HotKeys(keys, down, is_crowded=False), grid[-1])
+    # Naming the number of tasks keeps Spark from merging them because their input is small.
+    return left.repartition(tasks, *grid).join(right.repartition(tasks, *grid), grid).drop(*grid[-2:])
+
+
 def _salt(skewed: DataFrame, partners: DataFrame, hot: HotKeys, salt: str) -> tuple[DataFrame, DataFrame]:
     """Give each skewed row one piece of its key, and each partner row all of them."""
     unlike = [k for k in hot.keys if skewed.schema[k].dataType != partners.schema[k].dataType]
@@ -144,7 +185,7 @@ def _salt(skewed: DataFrame, partners: DataFrame, hot: HotKeys, salt: str) -> tu
         # Equal values of different types hash differently, so the sides would disagree on the salt.
         raise TypeError(f"Cast {unlike} to the same type on both sides of the join.")
     return (
-        hot.uncrowd(skewed).withColumn(salt, F.pmod(_salt_seed(skewed), hot.pieces())),
+        hot.uncrowd(skewed).withColumn(salt, F.pmod(_salt_seed(skewed), hot.pieces()).cast("int")),
         partners.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces() - 1))),
     )
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import any_null
 from tallyward.functions.dates import month_key
 from tallyward.functions.sketches import FREQUENCY_ERROR, MAX_SKETCHING_TASKS, frequent_items
+from tallyward.operators.bloom import screen_keys
 from tallyward.operators.sampling import stratified_sample
-from tallyward.operators.stacking import aggregate_rows, tally
+from tallyward.operators.stacking import aggregate_rows
 from tallyward.plans.audits.layers import open_layers, visit_sides
-from tallyward.plans.layers import DIMENSIONS, FACILITIES, normalized_layer, with_attributes
+from tallyward.plans.layers import DIMENSIONS, FACILITIES, normalized_layer, visit_date, with_attributes
 from tallyward.schemas import SRC_VISITS, STORED_CUTOFF, VISIT_KEY, VISIT_MEASURES
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -89,21 +90,20 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_missing_visit_keys(spark: SparkSession, data_dir: str, cutoff: date = STORED_CUTOFF) -> DataFrame:
-    """Count the source visits that the warehouse lacks, per month, by 64-bit hashes of their keys.
+    """Count the source visits that the warehouse lacks, per month, by a Bloom filter of its keys.
 
-    A collision can hide a missing visit but never invent one. A Bloom filter would do the same,
-    but it grows with the warehouse and every task would need all of it.
+    The filter can hide a missing visit, under one in a thousand, but never invent one. It is
+    sharded by day, so a task that scans a few days of visits fills few of its words.
     """
-    source, stored = (
-        side.where(~any_null(VISIT_KEY)).select(
-            F.trunc("visit_timestamp", "month").alias("month"), F.xxhash64(*VISIT_KEY).alias("key")
-        )
-        for side in visit_sides(*open_layers(spark, data_dir, cutoff), VISIT_KEY)
+    source, stored = open_layers(spark, data_dir, cutoff)
+    day = visit_date().alias("shard")
+    offered, held = (
+        side.where(~any_null(VISIT_KEY)).select(day, F.xxhash64(*VISIT_KEY).alias("key"))
+        for side in visit_sides(source, stored, VISIT_KEY)
     )
-    counted = tally({"offered": source, "held": stored}, ["month", "key"]).where("offered > 0")
-    return counted.groupBy(month_key("month").alias("visit_month")).agg(
-        F.sum("offered").alias("source_rows"),
-        F.sum(F.when(F.col("held") == 0, F.col("offered")).otherwise(0)).alias("missing_rows"),
+    screened = screen_keys(offered, held, stored.visits.groupBy(day).count())
+    return screened.groupBy(month_key("shard").alias("visit_month")).agg(
+        F.count("*").alias("source_rows"), F.count_if("is_absent").alias("missing_rows")
     )
 
 

@@ -10,8 +10,10 @@ from decimal import Decimal
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.definitions import sql_definition
+from tallyward.operators.bloom import screen_keys
 from tallyward.plans.screening import estimates, identity, plausibility, volume
 from tests.support.tables import assert_rows, query, rows_of, write_tables
 
@@ -64,8 +66,21 @@ def test_heavy_keys_are_all_reported_and_light_ones_never(spark, data_dir):
 
 
 def test_the_cheap_screen_finds_the_missing_rows(spark, data_dir):
-    exact = query(data_dir, sql_definition("exact_missing_visit_rows"))
-    assert_rows(estimates.approx_missing_visit_keys(spark, data_dir), rows_of(exact))
+    exact = sorted(rows_of(query(data_dir, sql_definition("exact_missing_visit_rows"))))
+    screened = sorted(rows_of(estimates.approx_missing_visit_keys(spark, data_dir)))
+    assert [row[:2] for row in screened] == [row[:2] for row in exact]
+    for (*_, found), (*_, missing) in zip(screened, exact, strict=True):
+        assert 0 <= missing - found <= max(0.02 * missing, 3)
+
+
+def test_the_bloom_filter_raises_no_false_alarm_and_hides_few_absent_keys(spark):
+    def keys(first):
+        return spark.range(first, first + 100_000).selectExpr("id % 7 AS shard", "xxhash64(id) AS key")
+
+    members = keys(0)
+    sizes = members.groupBy("shard").count()
+    assert screen_keys(members, members, sizes).where("is_absent").isEmpty()
+    assert screen_keys(keys(100_000), members, sizes).where("NOT is_absent").count() < 100
 
 
 def test_the_sample_is_full_unbiased_and_reproducible(spark, shuffling_spark, data_dir):
@@ -108,6 +123,18 @@ def test_near_duplicates_in_one_huge_block_with_a_mass_of_copies(shuffling_spark
     assert_rows(identity.near_duplicates(patients), [(*sorted((1, n)), 1) for n in range(0, 45_000, 3)])
 
 
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_the_pairs_of_one_placeholder_name_come_from_many_tasks(request, session):
+    patients = request.getfixturevalue(session).range(3_000, numPartitions=1)
+    patients = patients.selectExpr(
+        "id", "-id AS external_id", "'Walk' AS first_name", "'In' AS last_name", "DATE '1950-01-01' AS date_of_birth"
+    )
+    pairs = identity.near_duplicates(patients).selectExpr("spark_partition_id() AS task", "id_b - id_a AS gap")
+    sizes, gaps = zip(*rows_of(pairs.groupBy("task").agg(F.count("*"), F.sum("gap")).drop("task")), strict=True)
+    assert sum(sizes) == 4_498_500 and max(sizes) <= sum(sizes) / 4
+    assert sum(gaps) == sum(gap * (3_000 - gap) for gap in range(3_000))
+
+
 @pytest.mark.parametrize("folder", ["tiny_dir", "sample_dir"])
 def test_predicted_costs_beat_the_median_on_later_visits(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
@@ -173,6 +200,13 @@ def test_the_band_allows_for_a_drifting_level_at_high_volume(spark):
     assert volume.forecast_daily_counts(events, "at").where("is_anomaly").count() <= 2
 
 
+def test_the_weekday_shape_is_learnt_from_all_earlier_years(spark):
+    """Sundays were closed for two years, and only in the third were they like other days."""
+    days = spark.range(3 * 364).where("id % 7 < 6 OR id >= 2 * 364")
+    events = days.selectExpr("DATE '2001-01-01' + CAST(id AS int) AS at")
+    assert volume.forecast_daily_counts(events, "at").where("expected = 0").count() == 4
+
+
 def test_anomalies_within_all_fixed_ranges_rank_first(spark, tmp_path):
     generator = random.Random(4)
 
