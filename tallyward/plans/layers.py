@@ -88,8 +88,13 @@ def checked_source_layer(spark: SparkSession, data_dir: str) -> Layer:
 
 
 def normalized_layer(spark: SparkSession, data_dir: str) -> Layer:
-    """The ``nf3`` tables of an input folder."""
-    return Layer(lambda entity: entity.normalized.read(spark, data_dir))
+    """The ``nf3`` tables of an input folder. Opening one that has lost a column raises."""
+
+    def open_table(entity: Entity) -> DataFrame:
+        entity.normalized.require_columns(spark, data_dir)
+        return entity.normalized.read(spark, data_dir)
+
+    return Layer(open_table)
 
 
 def visit_date() -> Column:
@@ -115,7 +120,9 @@ def with_natural_ids(visits: DataFrame, layer: Layer, sample: DataFrame | None =
     return replace_ids(visits, translations, "left", sample)
 
 
-def with_surrogate_ids(visits: DataFrame, layer: Layer, *, lowest_only: bool = False) -> DataFrame:
+def with_surrogate_ids(
+    visits: DataFrame, layer: Layer, *, lowest_only: bool = False, sample: DataFrame | None = None
+) -> DataFrame:
     """Source visits in the layer's ids; a visit with an unknown id is dropped.
 
     Where a natural id is stored several times, the visit comes once for each pair of facility and
@@ -124,7 +131,7 @@ def with_surrogate_ids(visits: DataFrame, layer: Layer, *, lowest_only: bool = F
     translations = {d.key: layer[d].select("external_id", "id") for d in DIMENSIONS}
     if lowest_only:
         translations = {key: t.groupBy("external_id").min("id") for key, t in translations.items()}
-    return replace_ids(visits, translations, "inner")
+    return replace_ids(visits, translations, "inner", sample)
 
 
 def with_unknown_id(visits: DataFrame, layer: Layer, name: str, sample: DataFrame | None = None) -> DataFrame:

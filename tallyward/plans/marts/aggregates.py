@@ -1,10 +1,14 @@
 """What the three marts hold, as functions of a normalised layer.
 
-Visits whose facility or patient is gone are left out; the foreign-key check reports them.
+Visits whose facility or patient is gone are left out; the foreign-key check reports them. ``by``
+names further columns of the visits, such as their owner, whose values each get a mart of their
+own. ``days`` takes the layer's :func:`facility_days` where they are at hand.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +25,28 @@ def money_total(amount: ColumnOrName) -> Column:
     return F.sum(amount).cast(MONEY_TOTAL)
 
 
-def time_totals(layer: Layer) -> DataFrame:
+def facility_days(layer: Layer) -> DataFrame:
+    """The count, total and least minutes of the visits per facility and day.
+
+    That is all that the two daily marts need, so jobs that compute both can scan the visits once.
+    """
+    return _added_up(_single_visits(layer), "facility_id")
+
+
+def time_totals(layer: Layer, by: Sequence[str] = (), days: DataFrame | None = None) -> DataFrame:
     """Visits and minutes per facility type and day. Unlike averages, these can be added up."""
-    visits = with_attributes(layer.visits, layer, FACILITIES, "facility_type")
-    return visits.groupBy("facility_type", visit_date()).agg(
-        F.count("*").alias("visit_count"), F.sum("duration_minutes").alias("total_minutes")
-    )
+    return _per_day(layer, "facility_type", by, days).drop("min_time_spent")
 
 
-def average_time(layer: Layer) -> DataFrame:
+def average_time(layer: Layer, by: Sequence[str] = (), days: DataFrame | None = None) -> DataFrame:
     """The mean visit length per facility type and day, to two places."""
-    mean = rounded_mean("total_minutes", "visit_count")
-    return time_totals(layer).select("facility_type", "visit_date", mean.alias("avg_time_spent"))
+    mean = rounded_mean("total_minutes", "visit_count").alias("avg_time_spent")
+    return time_totals(layer, by, days).select(*by, "facility_type", "visit_date", mean)
 
 
-def minimum_time(layer: Layer) -> DataFrame:
+def minimum_time(layer: Layer, by: Sequence[str] = (), days: DataFrame | None = None) -> DataFrame:
     """The shortest visit per facility name and day; facilities sharing a name count as one."""
-    visits = with_attributes(layer.visits, layer, FACILITIES, "facility_name")
-    return visits.groupBy("facility_name", visit_date()).agg(
-        F.min("duration_minutes").alias("min_time_spent")
-    )
+    return _per_day(layer, "facility_name", by, days).drop("visit_count", "total_minutes")
 
 
 def patient_name() -> Column:
@@ -48,20 +54,35 @@ def patient_name() -> Column:
     return full_name("first_name", "last_name").alias("full_name")
 
 
-def patient_costs(layer: Layer, *attributes: ColumnOrName) -> DataFrame:
+def patient_costs(layer: Layer, *attributes: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
     """The ``cost`` per facility type and patient row, with attributes of that patient.
 
     Visits are summed before they meet the patients. The join then gets one row per patient and
     type, so it is small next to the visits and no patient is hot in it.
     """
     visits = with_attributes(layer.visits, layer, FACILITIES, "facility_type")
-    totals = visits.groupBy("facility_type", F.col("patient_id").alias("id")).agg(
+    totals = visits.groupBy(*by, "facility_type", F.col("patient_id").alias("id")).agg(
         F.sum("treatment_cost").alias("cost")
     )
     return totals.join(layer.patients.select("id", *attributes), "id")
 
 
-def total_cost(layer: Layer) -> DataFrame:
+def total_cost(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
     """The total cost per facility type and full name; namesakes are added together."""
-    by_name = patient_costs(layer, patient_name()).groupBy("facility_type", "full_name")
+    by_name = patient_costs(layer, patient_name(), by=by).groupBy(*by, "facility_type", "full_name")
     return by_name.agg(money_total("cost").alias("sum_treatment_cost"))
+
+
+def _single_visits(layer: Layer, by: Sequence[str] = ()) -> DataFrame:
+    minutes = (F.col("duration_minutes").alias(name) for name in ("total_minutes", "min_time_spent"))
+    return layer.visits.select(*by, "facility_id", visit_date(), F.lit(1).alias("visit_count"), *minutes)
+
+
+def _per_day(layer: Layer, attribute: str, by: Sequence[str], days: DataFrame | None) -> DataFrame:
+    parts = _single_visits(layer, by) if days is None else days
+    return _added_up(with_attributes(parts, layer, FACILITIES, attribute), *by, attribute)
+
+
+def _added_up(parts: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("visit_count", "total_minutes"))
+    return parts.groupBy(*keys, "visit_date").agg(*sums, F.min("min_time_spent").alias("min_time_spent"))

@@ -19,6 +19,7 @@ from tallyward.quality.checks import (
     ValueRange,
 )
 from tallyward.schemas import BY_MONTH, FACILITY_TYPES
+from tallyward.sources.folders import materialize
 from tallyward.sources.specs import Partitioning, TableSpec
 
 
@@ -27,7 +28,7 @@ class Mart:
     """A published aggregate. Its last column is the measure and the others are its key."""
 
     spec: TableSpec
-    compute: Callable[[Layer], DataFrame]
+    compute: Callable[..., DataFrame]
     value_checks: Sequence[Check] = ()
 
     @property
@@ -87,6 +88,8 @@ MIN_MART = Mart(
     aggregates.minimum_time,
 )
 MARTS = (AVG_MART, COST_MART, MIN_MART)
+# The names under which audits report on them.
+MART_SUITES = {"avg_mart": AVG_MART, "cost_mart": COST_MART, "min_mart": MIN_MART}
 
 # The shipped forms have folders of their own. In a shared one, months that they lack would keep
 # the correct mart's rows and hide the fault.
@@ -101,3 +104,11 @@ SHIPPED_COST_MART = Mart(
     COST_MART.value_checks,
 )
 SHIPPED_MIN_MART = Mart(replace(MIN_MART.spec, name="min_time_as_shipped"), shipped.shipped_minimum_time)
+SHIPPED_MARTS = (SHIPPED_AVG_MART, SHIPPED_COST_MART, SHIPPED_MIN_MART)
+
+
+def computed_together(layer: Layer, marts: Sequence[Mart]) -> list[DataFrame]:
+    """The rows of each mart. If both daily marts are among them, they share one scan of the visits."""
+    daily = [mart for mart in marts if mart in (AVG_MART, MIN_MART)]
+    days = materialize(aggregates.facility_days(layer)) if len(daily) > 1 else None
+    return [mart.compute(layer, days=days) if mart in daily else mart.compute(layer) for mart in marts]

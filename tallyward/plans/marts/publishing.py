@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,11 @@ from tallyward.plans.layers import VISITS, Layer, checked_source_layer, normaliz
 from tallyward.plans.marts import catalog
 from tallyward.plans.marts.catalog import Mart
 from tallyward.plans.warehouse.loading import Load
-from tallyward.plans.warehouse.store import Warehouse
+from tallyward.plans.warehouse.store import ADOPTED, Warehouse
 from tallyward.schemas import BY_MONTH, LOAD_CUTOFF
 from tallyward.session import run_together
-from tallyward.sources.tables import BATCH, DAY
+from tallyward.sources import folders
+from tallyward.sources.tables import DAY
 
 # The months from the stored layer's cutoff to that of the next load.
 RECENT_MONTHS = ("2001-06", "2001-07", "2001-08", "2001-09")
@@ -27,11 +29,9 @@ RECENT_MONTHS = ("2001-06", "2001-07", "2001-08", "2001-09")
 
 def publish(warehouse: Warehouse, layer: Layer, marts: Sequence[Mart]) -> None:
     """Compute the marts from a layer and replace the partitions that they have rows for."""
-
-    def publish_one(mart: Mart) -> None:
-        warehouse.mart(mart.spec).replace_partitions(mart.compute(layer))
-
-    run_together(warehouse.spark, (partial(publish_one, mart) for mart in marts))
+    tables = zip(marts, catalog.computed_together(layer, marts), strict=True)
+    steps = (partial(warehouse.mart(mart.spec).replace_partitions, rows) for mart, rows in tables)
+    run_together(warehouse.spark, steps)
 
 
 def republish_months(warehouse: Warehouse, marts: Sequence[Mart], months: Sequence[str]) -> None:
@@ -42,6 +42,25 @@ def republish_months(warehouse: Warehouse, marts: Sequence[Mart], months: Sequen
     publish(warehouse, warehouse.normalized_layer().with_visits(visits), marts)
 
 
+def bring_up_to_date(warehouse: Warehouse, marts: Sequence[Mart]) -> list[str]:
+    """Republish the months of all stored visits that daily marts do not reflect, and name them.
+
+    A mart notes a batch of visits only after it has been republished with it. Whatever a stopped
+    run or another job's load left out is therefore found by the next call.
+    """
+    spark, visits = warehouse.spark, warehouse.normalized(VISITS)
+    notes = [f"{warehouse.folder('progress')}/{mart.spec.name}/reflects" for mart in marts]
+    reflected = set.intersection(*(set(folders.names_in(spark, folder)) for folder in notes))
+    unseen = [batch for batch in visits.batches() if batch not in reflected]
+    if not unseen:
+        return []
+    months = [month for (month,) in visits.read_batches(unseen).select(month_key(DAY)).distinct().collect()]
+    republish_months(warehouse, marts, months)
+    for folder, batch in product(notes, unseen):
+        folders.touch(spark, f"{folder}/{batch}")
+    return months
+
+
 def describe_partitions(warehouse: Warehouse, marts: Sequence[Mart]) -> DataFrame:
     """Per stored mart and partition, its row count and the exact total of its measure."""
     stored = union_all(
@@ -108,7 +127,12 @@ def refresh_mart_partitions(
     Other months keep their files, even if the load added late visits to them.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    _publish_then_load(warehouse, data_dir, [catalog.MIN_MART], cutoff)
+    load = Load(warehouse, checked_source_layer(spark, data_dir), cutoff)
+    warehouse.adopt(normalized_layer(spark, data_dir))
+    is_first_load = warehouse.normalized(VISITS).batches() == [ADOPTED]
+    if is_first_load or not warehouse.mart(catalog.MIN_MART.spec).exists():
+        publish(warehouse, warehouse.normalized_layer(), [catalog.MIN_MART])
+    load.run()
     republish_months(warehouse, [catalog.MIN_MART], months)
     return warehouse.mart(catalog.MIN_MART.spec).read()
 
@@ -118,15 +142,17 @@ def refresh_stale_months(
 ) -> DataFrame:
     """Publish the daily marts, load new visits, and republish just the months that those fall in.
 
-    The marts then equal a full rebuild, however late a visit came. Returns each stored partition's
-    row count and total, and whether it was ``republished``.
+    The marts then equal a full rebuild, however late a visit came and however often the job is run
+    or stopped. Returns each stored partition's row count and total, and whether it was
+    ``republished`` for this run's load.
     """
     warehouse = Warehouse.at(spark, output_dir)
     marts = [catalog.AVG_MART, catalog.MIN_MART]
-    load = _publish_then_load(warehouse, data_dir, marts, cutoff)
-    inserted = warehouse.normalized(VISITS).read().where(F.col(BATCH) == load.batch)
-    months = [month for (month,) in inserted.select(month_key(DAY)).distinct().collect()]
-    republish_months(warehouse, marts, months)
+    load = Load(warehouse, checked_source_layer(spark, data_dir), cutoff)
+    warehouse.adopt(normalized_layer(spark, data_dir))
+    bring_up_to_date(warehouse, marts)
+    load.run()
+    months = bring_up_to_date(warehouse, marts)
     partitions = describe_partitions(warehouse, marts)
     return partitions.withColumn("republished", F.col("partition_value").isin(months))
 
@@ -135,13 +161,3 @@ def _published(spark: SparkSession, data_dir: str, output_dir: str | None, mart:
     warehouse = Warehouse.at(spark, output_dir)
     publish(warehouse, normalized_layer(spark, data_dir), [mart])
     return warehouse.mart(mart.spec).read()
-
-
-def _publish_then_load(warehouse: Warehouse, data_dir: str, marts: Sequence[Mart], cutoff: date) -> Load:
-    """Leave the warehouse with marts of the input layer and normalised tables that are newer."""
-    spark = warehouse.spark
-    before = normalized_layer(spark, data_dir)
-    run_together(spark, [partial(publish, warehouse, before, marts), partial(warehouse.adopt, before)])
-    load = Load(warehouse, checked_source_layer(spark, data_dir), cutoff)
-    load.run()
-    return load

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyward.operators.keys import rows_to_insert
 from tallyward.operators.numbering import first_per_key, number_rows
-from tallyward.operators.skew import skew_sample
+from tallyward.operators.skew import shared_sample
 from tallyward.operators.stacking import aggregate_rows, union_all
 from tallyward.plans.layers import (
     DIMENSIONS,
@@ -82,18 +82,11 @@ class Load:
 
         Ids that only orphan visits hold count too: a new row with one would adopt those visits.
         """
-        stored = self._warehouse.normalized_layer()
-        columns = {VISITS: "id", **{dimension: dimension.key for dimension in DIMENSIONS}}
-        used = stored.visits.select(*columns.values())
-        for dimension in DIMENSIONS:
-            own_ids = stored[dimension].select(F.col("id").alias(dimension.key))
-            used = used.unionByName(own_ids, allowMissingColumns=True)
-        return dict(zip(columns, highest_ids(used, *columns.values()), strict=True))
-
-
-def highest_ids(rows: DataFrame, *names: str) -> list[int]:
-    """The highest value of each column; 0 if it has none."""
-    return [highest or 0 for highest in rows.agg(*map(F.max, names)).first()]
+        columns = {VISITS: ["id", *(d.key for d in DIMENSIONS)], **dict.fromkeys(DIMENSIONS, ["id"])}
+        steps = (partial(self._warehouse.normalized(e).highest, *names) for e, names in columns.items())
+        highest = dict(zip(columns, run_together(self._warehouse.spark, steps), strict=True))
+        of_dimensions = {d: max(highest[d]["id"], highest[VISITS][d.key]) for d in DIMENSIONS}
+        return {VISITS: highest[VISITS]["id"], **of_dimensions}
 
 
 def append_visits(warehouse: Warehouse, visits: DataFrame, batch: str, last_id: int) -> None:
@@ -126,8 +119,9 @@ def new_visits(offered: DataFrame, stored: Layer, *, lowest_only: bool = False)
     ``lowest_only`` is as for ``with_surrogate_ids``.
     """
     translate = partial(with_surrogate_ids, layer=stored, lowest_only=lowest_only)
-    sample = translate(skew_sample(offered.select(*VISIT_KEY)))
-    return rows_to_insert(translate(offered), stored.visits, VISIT_KEY, sample)
+    with shared_sample(offered.select(*VISIT_KEY)) as sample:
+        translated_sample = translate(sample, sample=sample.limit(0))
+        return rows_to_insert(translate(offered, sample=sample), stored.visits, VISIT_KEY, translated_sample)
 
 
 def earliest_copies(visits: DataFrame) -> DataFrame:
@@ -144,8 +138,8 @@ def load_normalized(
     Visits are shown with their parents' natural ids; ``is_new`` marks those that this run inserted.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    warehouse.adopt(normalized_layer(spark, data_dir))
     load = Load(warehouse, checked_source_layer(spark, data_dir), cutoff)
+    warehouse.adopt(normalized_layer(spark, data_dir))
     load.run()
     return with_natural_ids(warehouse.normalized(VISITS).read(), warehouse.normalized_layer()).select(
         "id",
@@ -192,8 +186,7 @@ def merge_patients(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = warehouse.normalized(PATIENTS)
     batch = new_batch("patients")
     offered = source_layer(spark, data_dir).patients
-    (last_id,) = highest_ids(table.read(), "id")
-    merge_dimension(table, PATIENTS, offered, last_id, batch)
+    merge_dimension(table, PATIENTS, offered, table.highest("id")["id"], batch)
     return table.read().select(*table.spec.columns, (F.col(BATCH) == batch).alias("is_new"))
 
 
@@ -210,7 +203,7 @@ def merge_visits_deduplicated(
     stored = layer.with_visits(warehouse.normalized(VISITS).read())
     offered = accepted_rows(source_layer(spark, data_dir).through(cutoff).visits, VISITS.source)
     inserted = materialize(earliest_copies(new_visits(offered, stored, lowest_only=True)))
-    (last_id,) = highest_ids(stored.visits, "id")
+    last_id = warehouse.normalized(VISITS).highest("id")["id"]
     append_visits(warehouse, inserted, new_batch("visits"), last_id)
     return inserted
 

@@ -13,13 +13,13 @@ from tallyward.operators.stacking import labelled, union_all
 from tallyward.plans.audits.layers import audit_layers
 from tallyward.plans.audits.marts import audit_published
 from tallyward.plans.layers import Layer, checked_source_layer, normalized_layer
-from tallyward.plans.marts.catalog import AVG_MART, COST_MART, MARTS, MIN_MART, Mart
+from tallyward.plans.marts.catalog import MART_SUITES, MARTS, computed_together
 from tallyward.plans.marts.publishing import publish
 from tallyward.plans.marts.weekly import write_report
 from tallyward.plans.warehouse.landing import Seeding
 from tallyward.plans.warehouse.loading import Load
 from tallyward.plans.warehouse.store import Warehouse
-from tallyward.quality.results import RESULT_COLUMNS
+from tallyward.quality.results import RESULT_COLUMNS, verdict
 from tallyward.schemas import LOAD_CUTOFF
 from tallyward.session import run_together
 from tallyward.sources.specs import TableSpec
@@ -27,7 +27,6 @@ from tallyward.sources.tables import BatchTable, new_batch
 
 log = logging.getLogger(__name__)
 
-MART_SUITES = {"avg_mart": AVG_MART, "cost_mart": COST_MART, "min_mart": MIN_MART}
 AUDIT_ARCHIVE = TableSpec("nightly", {"suite": "string", "dataset": "string", **RESULT_COLUMNS})
 
 
@@ -50,11 +49,14 @@ def audit_warehouse(warehouse: Warehouse, source: Layer, cutoff: date) -> DataFr
         results = audit_layers(source.through(cutoff), stored, warehouse.folder("audits"))
         return labelled(results, suite="layers")
 
-    def mart_suite(suite: str, mart: Mart) -> DataFrame:
-        results = audit_published(warehouse, mart, mart.compute(stored))
-        return labelled(results, suite=suite, dataset=mart.spec.name)
+    def mart_suites() -> DataFrame:
+        recomputed = computed_together(stored, list(MART_SUITES.values()))
+        return union_all(
+            labelled(audit_published(warehouse, mart, expected), suite=suite, dataset=mart.spec.name)
+            for (suite, mart), expected in zip(MART_SUITES.items(), recomputed, strict=True)
+        )
 
-    suites = [layer_suite, *(partial(mart_suite, *suite) for suite in MART_SUITES.items())]
+    suites = [layer_suite, mart_suites]
     archive = BatchTable(warehouse.spark, warehouse.folder("audits"), AUDIT_ARCHIVE)
     batch = new_batch("audit")
     archive.append(union_all(run_together(warehouse.spark, suites)), batch)
@@ -63,13 +65,11 @@ def audit_warehouse(warehouse: Warehouse, source: Layer, cutoff: date) -> DataFr
 
 def summarize_suites(results: DataFrame) -> DataFrame:
     """Per suite, its passed, failed and skipped checks, and the verdict over all suites."""
-    is_clean = results.where(F.col("status") == "failed").isEmpty()
     counts = (
         F.count_if(F.col("status") == status).cast("int").alias(status)
         for status in ("passed", "failed", "skipped")
     )
-    verdict = F.lit("success" if is_clean else "unstable")
-    return results.groupBy("suite").agg(*counts).withColumn("verdict", verdict)
+    return results.groupBy("suite").agg(*counts).withColumn("verdict", F.lit(verdict(results)))
 
 
 def warehouse_end_to_end(

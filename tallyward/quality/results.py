@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import column
 from tallyward.operators.compare import tally_rows
 from tallyward.quality.checks import Check
-from tallyward.session import small_frame
 
 RESULT_COLUMNS = {
     "check_name": "string",
@@ -93,22 +92,33 @@ def list_outcomes(measured: DataFrame, outcomes: Sequence[Outcome], keep: Sequen
     return listed.select(*kept, "check_name", "column_name", F.expr(_STATUS), "violations", *totals)
 
 
-def compare_with_expected(actual: DataFrame, expected: DataFrame) -> DataFrame:
+def compare_with_expected(actual: DataFrame, expected: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """The results ``row_count`` and ``accuracy`` of a table against its recomputation.
 
     Only the expected table's columns are compared. ``accuracy`` counts the rows of either side
-    that are left without an exactly equal partner.
+    that are left without an exactly equal partner. With ``groups``, a table of some of those
+    columns, each of its rows gets results of its own.
     """
+    by = [] if groups is None else groups.columns
     counted = tally_rows(expected, actual.select(*map(column, expected.columns)))
-    measured = counted.selectExpr(
-        "coalesce(sum(target_rows), 0) AS total_rows",
-        "coalesce(abs(sum(target_rows - source_rows)), 0) AS row_count",
-        "coalesce(sum(abs(target_rows - source_rows)), 0) AS accuracy",
+    measured = counted.groupBy(*map(column, by)).agg(
+        F.expr("sum(target_rows) AS total_rows"),
+        F.expr("abs(sum(target_rows - source_rows)) AS row_count"),
+        F.expr("sum(abs(target_rows - source_rows)) AS accuracy"),
     )
-    return list_outcomes(measured, [Outcome(name, F.col(name)) for name in COMPARISON_CHECKS])
+    if groups is not None:
+        measured = groups.join(measured, by, "left")
+    measured = measured.fillna(0, ["total_rows", *COMPARISON_CHECKS])
+    return list_outcomes(measured, [Outcome(name, F.col(name)) for name in COMPARISON_CHECKS], by)
+
+
+def skipped_results(spark: SparkSession, names: Sequence[str], groups: DataFrame | None = None) -> DataFrame:
+    """Results for checks that could not run because their table is absent, once or for each group."""
+    subjects = spark.range(1).select() if groups is None else groups
+    unmeasured = subjects.withColumn("total_rows", F.lit(None).cast("bigint"))
+    return list_outcomes(unmeasured, [Outcome(name, F.lit(None)) for name in names], subjects.columns)
 
 
-def skipped_results(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """Results for checks that could not run because their table is absent."""
-    ddl = ", ".join(f"{name} {data_type}" for name, data_type in RESULT_COLUMNS.items())
-    return small_frame(spark, [(name, None, "skipped", None, None) for name in names], ddl)
+def verdict(results: DataFrame) -> str:
+    """``success`` if no check failed, else ``unstable``."""
+    return "success" if results.where(F.col("status") == "failed").isEmpty() else "unstable"

@@ -18,8 +18,7 @@ from tallyward.functions.numbers import PLAIN_INTEGER, PLAIN_NUMBER, parse_numbe
 from tallyward.functions.text import empty_as_null
 from tallyward.operators.numbering import number_within
 from tallyward.operators.skew import lookup, skew_sample
-from tallyward.session import small_frame
-from tallyward.sources.folders import materialize
+from tallyward.sources.folders import listed_files, materialize
 
 # How a field is read as each type; a field that is no value of the type gives null.
 _PARSERS = {
@@ -45,9 +44,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     numbered = number_within(lines, ["file_id"], ["block", "place"], "line_no")
-    # The listing writes "file:///a" for the URI that the rows know as "file:/a".
-    uris = [(uri.replace(":///", ":/", 1), 0, "") for uri in lines.inputFiles()]
-    blanks = small_frame(spark, uris, "file_id string, line_no bigint, line_text string")
+    blanks = listed_files(lines).selectExpr("uri AS file_id", "0L AS line_no", "'' AS line_text")
     return materialize(blanks.unionByName(numbered.drop("block", "place")))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +20,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names of a folder's entries; none if there is no such folder."""
+def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The names of a folder's entries that match a glob; none if there is no such folder."""
     filesystem, location = _locate(spark, path)
-    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    entries = filesystem.listStatus(location, matching) if filesystem.exists(location) else []
     return [entry.getPath().getName() for entry in entries]
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in all files under a path."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength() if filesystem.exists(location) else 0
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file behind a scan, as its rows know it.
+
+    Every file source, ``binaryFile`` too, passes over files without bytes. So this hands Spark's
+    own listing to the executors, without copying it into Python or into a plan.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    files = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(files))
+    uris = spark._jsparkSession.createDataset(listing.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    # The listing writes "file:///a" for the URI that the rows know as "file:/a".
+    return DataFrame(uris.toDF(), spark).selectExpr("replace(value, ':///', ':/') AS uri")
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -76,13 +85,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def save_result(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def save_result(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a job's result as the table ``name`` in its folder and return it as stored.
 
     A rerun of the job replaces that table; nothing else in the folder is touched.
     """
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

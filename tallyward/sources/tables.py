@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from tallyward.sources.specs import TableSpec
 BATCH = "batch"
 DAY = "day"
 
+_HIGHEST = "_highest"
+
 
 def new_batch(label: str) -> str:
     """A batch name that starts with the label, shows the UTC time and is never given out twice."""
@@ -99,9 +102,25 @@ class BatchTable(_ParquetTable):
         """The rows of some stored batches, without listing or scanning the others."""
         return self._read(self._derived_columns, *map(self._batch_path, batches))
 
-    def size_of(self, batches: Iterable[str]) -> int:
-        """The bytes that some batches take up; one without rows takes none."""
-        return sum(folders.size(self.spark, self._batch_path(batch)) for batch in batches)
+    def highest(self, *names: str) -> dict[str, int]:
+        """The highest value of some whole-number columns; 0 for one without values.
+
+        A batch is scanned for this only once. The answer is noted in its folder, as the names of
+        empty files, and goes with the folder if the batch is replaced.
+        """
+        noted = {batch: self._noted_highest(batch) for batch in self.batches()}
+        if unknown := [batch for batch, values in noted.items() if not values.keys() >= set(names)]:
+            scanned = self.read().where(F.col(BATCH).isin(unknown)).groupBy(BATCH).max(*names)
+            found = {batch: values for batch, *values in scanned.collect()}
+            for batch in unknown:
+                for name, value in zip(names, found.get(batch, repeat(None)), strict=False):
+                    note = f"{_HIGHEST}.{name}.{'' if value is None else value}"
+                    folders.touch(self.spark, f"{self._batch_path(batch)}/{note}")
+                    noted[batch][name] = value
+        return {
+            name: max((values[name] for values in noted.values() if values[name] is not None), default=0)
+            for name in names
+        }
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows as a batch, binding columns by name."""
@@ -125,5 +144,10 @@ class BatchTable(_ParquetTable):
             return rows
         return rows.withColumn(DAY, day_of(self.spec.dated_by)).sortWithinPartitions(DAY)
 
+    def _noted_highest(self, batch: str) -> dict[str, int | None]:
+        files = folders.names_in(self.spark, self._batch_path(batch), f"{_HIGHEST}.*")
+        notes = (file.split(".") for file in files)
+        return {name: int(value) if value else None for _, name, value in notes}
+
     def _batch_path(self, batch: str) -> str:
         return f"{self.path}/{BATCH}={batch}"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyward.operators.calendars import day_span
 from tallyward.operators.skew import fits_broadcast, lookup
 from tallyward.plans.layers import VISITS, Layer, normalized_layer, with_unknown_id
-from tallyward.plans.warehouse.loading import append_visits, earliest_copies, highest_ids, new_visits
+from tallyward.plans.warehouse.loading import append_visits, earliest_copies, new_visits
 from tallyward.plans.warehouse.store import Warehouse
 from tallyward.quality.constraints import REASON, accepted_rows, broken_constraint
 from tallyward.schemas import SRC_VISITS, VISIT_COLUMNS
@@ -59,7 +59,7 @@ class VisitLoader:
     def _highest_id(self, stored: DataFrame) -> int:
         """Ids only rise, so after the first scan only the batch before this one has to be read."""
         unseen = stored.where(F.col(BATCH) == self._last_batch) if self._last_batch else stored
-        self._last_id = max(self._last_id, *highest_ids(unseen, "id"))
+        self._last_id = max(self._last_id, unseen.agg(F.max("id")).first()[0] or 0)
         return self._last_id
 
 

@@ -17,6 +17,7 @@ from tallyward.plans.warehouse.deletion import cascade_delete
 from tallyward.plans.warehouse.landing import Seeding
 from tallyward.plans.warehouse.store import Warehouse
 from tallyward.schemas import FACILITY_TYPES
+from tallyward.sources.specs import TableSpec
 from tallyward.sources.tables import BatchTable
 from tests.support.tables import assert_as_defined, assert_rows, files_under, query, rows_of, write_tables
 
@@ -154,6 +155,19 @@ def test_a_source_that_has_lost_a_column_breaks_the_run_before_any_write(spark,
     assert not (tmp_path / "out").exists()
 
 
+def test_a_batch_is_scanned_for_its_highest_id_once_until_it_is_replaced(spark, frame, tmp_path, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), TableSpec("ids", {"id": "bigint"}))
+    table.create_if_absent()
+    assert table.highest("id") == {"id": 0}
+    table.append(frame("id bigint", (-3,), (9,)), "a")
+    assert table.highest("id") == {"id": 9}
+    with monkeypatch.context() as patch:
+        patch.delattr(BatchTable, "read")
+        assert table.highest("id") == {"id": 9}
+    table.append(frame("id bigint", (4,)), "a")
+    assert table.highest("id") == {"id": 4}
+
+
 def test_generated_patients_are_adults_and_depend_only_on_the_seed(spark, sample_dir):
     patients = rows_of(synthetic.generate_patients(spark, sample_dir))
     ids, first_names, last_names, births, addresses = zip(*patients, strict=True)
