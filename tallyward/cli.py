@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -18,18 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.jobs import all_jobs
 from tallyward.operators import compare
 from tallyward.operators.conversion import normalize
-from tallyward.plans.audits.configured import DEFAULT_MARKERS, run_configured_suite
-from tallyward.plans.audits.marts import audit_copy
-from tallyward.plans.exchange.transfers import read_pandas_mart
+from tallyward.plans.audits.configured import DEFAULT_MARKERS, quarantine_by_rules, run_configured_suite
+from tallyward.plans.audits.external import audit_database, audit_partner_marts
+from tallyward.plans.audits.marts import audit_copy, open_copy
 from tallyward.plans.layers import ENTITIES, normalized_layer
-from tallyward.plans.marts.catalog import MARTS
+from tallyward.plans.marts.catalog import MARTS, SHIPPED_MARTS
 from tallyward.plans.pages.reconciliation import reconcile_report, reconcile_report_day
 from tallyward.plans.rosters.validation import validate_roster_files, validate_roster_path
 from tallyward.plans.warehouse.runs import nightly_load_and_audit, warehouse_end_to_end
 from tallyward.plans.warehouse.synthetic import Generator
 from tallyward.quality.mappings import mapped_target_columns
+from tallyward.schemas import PARTNER_VISITS
 from tallyward.session import build_session
 from tallyward.sources import folders
+from tallyward.sources.database import Database
 from tallyward.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
@@ -38,6 +41,7 @@ SUCCESS, BAD_DATA, BROKEN_RUN = 0, 1, 3
 
 _SHOWN_ROWS = 60
 _FAILED = "status = 'failed'"
+_MART_FOLDERS = ("--avg-mart", "--cost-mart", "--min-mart")
 _MARTS = {mart.spec.name: mart for mart in MARTS}
 
 Command = Callable[[SparkSession, argparse.Namespace], int]
@@ -101,14 +105,37 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> int:
 def _audit_mart(spark: SparkSession, args: argparse.Namespace) -> int:
     """Audit any folder that claims to hold a mart against the normalised layer."""
     mart = _MARTS[args.mart]
-    copy = None
-    if folders.exists(spark, args.path):
-        copy = read_pandas_mart(spark, mart, args.path) if args.pandas else spark.read.parquet(args.path)
+    copy = open_copy(spark, mart, args.path)
     mapped = mapped_target_columns(_read_yaml(args.mapping), args.mart) if args.mapping else ()
     results = audit_copy(copy, mart, mart.compute(normalized_layer(spark, args.input)), mapped)
     return _show(folders.save_result(results, args.output, f"{args.mart}_results"), bad_if=_FAILED)
 
 
+def _audit_database(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Audit layers that live in a database, and the mart folders published from them."""
+    settings = {"user": args.user, "password": args.password_env and os.environ[args.password_env]}
+    given = {name: value for name, value in settings.items() if value is not None}
+    database = Database(args.url, given, args.connections)
+    paths = [args.avg_mart, args.cost_mart, args.min_mart]
+    marts = MARTS if args.all_types else SHIPPED_MARTS
+    return _show(audit_database(spark, database, paths, args.cutoff, args.output, marts), bad_if=_FAILED)
+
+
+def _audit_partners(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Audit the marts that partners wrote with their own tools against their visits and mappings."""
+    PARTNER_VISITS.require_columns(spark, args.input)
+    layer = normalized_layer(spark, args.input).with_visits(PARTNER_VISITS.read(spark, args.input))
+    paths = [args.avg_mart, args.cost_mart, args.min_mart]
+    results = audit_partner_marts(layer, paths, spark.read.parquet(args.mapping), args.output)
+    return _show(results, bad_if=_FAILED)
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Split a table by its configured rules into clean and quarantined rows."""
+    rows = quarantine_by_rules(spark, args.input, args.output, args.dataset, args.marker or DEFAULT_MARKERS)
+    return _show(rows.groupBy("failed_rules").count(), bad_if="size(failed_rules) > 0")
+
+
 def _diff(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compare two Parquet tables: by whole rows, or cell by cell if keys are given."""
     source, target = (normalize(spark.read.parquet(path)) for path in (args.source, args.target))
@@ -154,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
         "--input": "folder of the input tables, each as NAME.parquet",
         "--warehouse": "folder in which the warehouse lives",
         "--output": "folder to write into",
+        **dict.fromkeys(_MART_FOLDERS, "folder of that mart; if it is missing, its checks are skipped"),
     }
 
     def add(name: str, command: Command, *folder_options: str) -> argparse.ArgumentParser:
@@ -190,9 +218,23 @@ def _parser() -> argparse.ArgumentParser:
     options = add("audit-mart", _audit_mart, "--input", "--output")
     options.add_argument("mart", choices=list(_MARTS))
     options.add_argument("path", help="the mart's folder")
-    options.add_argument("--pandas", action="store_true", help="pandas wrote the folder")
     options.add_argument("--mapping", type=Path, help="YAML file that lists the required columns")
 
+    options = add("audit-database", _audit_database, *_MART_FOLDERS, "--output")
+    options.add_argument("--url", required=True, help="the database's JDBC URL")
+    options.add_argument("--user")
+    options.add_argument("--password-env", metavar="NAME", help="environment variable with the password")
+    options.add_argument("--connections", type=int, default=Database.connections, help="for each table")
+    options.add_argument("--cutoff", type=day, default=date.today(), help="last visit day that was loaded")
+    options.add_argument("--all-types", action="store_true", help="the average mart may hold Urgent Care")
+
+    options = add("audit-partners", _audit_partners, "--input", *_MART_FOLDERS, "--output")
+    options.add_argument("--mapping", required=True, help="Parquet table of the partners' column mappings")
+
+    options = add("quarantine", _quarantine, "--input", "--output")
+    options.add_argument("dataset", help="the table to split, such as src_visits")
+    options.add_argument("--marker", action="append", help=f"default: {', '.join(DEFAULT_MARKERS)}")
+
     options = add("diff", _diff, "--output")
     options.add_argument("source")
     options.add_argument("target")

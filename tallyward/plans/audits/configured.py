@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyward.plans.layers import ENTITIES, PATIENTS
 from tallyward.quality.mappings import first_matches_agree, mapped_columns_exist, mapped_values_agree
-from tallyward.quality.rules import run_rules
+from tallyward.quality.rules import mark_failed_rules, run_rules
 from tallyward.quality.suggestions import suggest_rules
-from tallyward.schemas import CHECK_RULES, COLUMN_MAPPINGS, MART_SNAPSHOTS
+from tallyward.schemas import CHECK_RULES, COLUMN_MAPPINGS, MART_SNAPSHOTS, SRC_VISITS
 from tallyward.session import run_together
 from tallyward.sources import folders
 
@@ -57,6 +57,29 @@ def run_check_suite(
     return run_configured_suite(spark, data_dir, folder, markers).select("rule_id", "status", "violations")
 
 
+def quarantine_by_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset: str = SRC_VISITS.name,
+    markers: Sequence[str] = DEFAULT_MARKERS,
+) -> DataFrame:
+    """Split a table by its configured rules into clean and quarantined rows, and list both as stored.
+
+    They lie under the table's name in the folders ``is_quarantined=false`` and ``=true``. Each row
+    has its ``failed_rules``. Of a key's copies, the first to land is the one that is not surplus.
+    """
+    rows = open_audited_table(spark, data_dir, dataset)
+    if rows is None:
+        raise ValueError(f"There is no dataset {dataset!r} in {data_dir}.")
+    rules = CHECK_RULES.read(spark, data_dir).where(F.col("dataset") == dataset)
+    order = sorted(rows.columns, key=lambda name: name != "landed_on")
+    marked = mark_failed_rules(rows, rules, markers, order, "failed_rules")
+    marked = marked.withColumn("is_quarantined", F.size("failed_rules") > 0)
+    folder = folders.job_folder(spark, output_dir, "quarantine")
+    return folders.save_result(marked, folder, dataset, partition_by=["is_quarantined"])
+
+
 def suggest_check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn ranges, value lists, text patterns and keys from the stored layer, as rules to adopt."""
     stored = {e.normalized.name: e.normalized.read(spark, data_dir) for e in ENTITIES}

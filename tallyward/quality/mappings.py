@@ -28,10 +28,11 @@ def mapped_target_columns(document: Mapping[str, Any], dataset: str) -> list[str
     """The target columns that a mapping document, such as parsed YAML, lists for a dataset.
 
     The document holds ``{dataset: {"columns": [{"target_column": ...}]}}``, optionally under the
-    key ``datasets``.
+    key ``datasets``. An entry without a target column requires nothing.
     """
     entry = document.get("datasets", document).get(dataset) or {}
-    return [mapping["target_column"] for mapping in entry.get("columns", ())]
+    targets = (mapping.get("target_column") for mapping in entry.get("columns") or ())
+    return [target for target in targets if target is not None]
 
 
 def mapped_columns_exist(mappings: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -6,6 +6,7 @@ Markers select rules; ``skip`` switches one off and ``xfail`` marks a known fail
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallyward.functions.columns import column, unused_name
+from tallyward.operators.numbering import number_within
+from tallyward.operators.skew import skew_sample
 from tallyward.operators.stacking import labelled, union_all
 from tallyward.quality.checks import (
     AllowedValues,
@@ -24,6 +28,7 @@ from tallyward.quality.checks import (
     NotEmpty,
     NotNull,
     Pattern,
+    RowCheck,
     Unique,
     ValueRange,
     require_column,
@@ -31,6 +36,8 @@ from tallyward.quality.checks import (
 from tallyward.quality.results import run_checks
 from tallyward.session import collect_settings, run_together, small_frame
 
+log = logging.getLogger(__name__)
+
 DatasetOpener = Callable[[str], DataFrame | None]
 
 _RESULT_DDL = "rule_id bigint, dataset string, status string, violations bigint, detail string"
@@ -43,10 +50,8 @@ def run_rules(rules: DataFrame, open_dataset: DatasetOpener, markers: Sequence[s
     rule that cannot run gets the status ``error`` and stops no other. ``detail`` says why a rule
     was not run. All rules on one dataset share a scan.
     """
-    if markers:
-        rules = rules.where(F.arrays_overlap("markers", F.lit(list(markers))))
     by_dataset = defaultdict(list)
-    for rule in collect_settings(rules):
+    for rule in _selected(rules, markers):
         by_dataset[rule.dataset].append(rule)
 
     spark = rules.sparkSession
@@ -54,6 +59,38 @@ def run_rules(rules: DataFrame, open_dataset: DatasetOpener, markers: Sequence[s
     return union_all([small_frame(spark, [], _RESULT_DDL), *run_together(spark, plans)])
 
 
+def mark_failed_rules(
+    rows: DataFrame, rules: DataFrame, markers: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """The rows with a column ``name`` that lists, ascending, the ids of the rules that each breaks.
+
+    Rules are selected as by :func:`run_rules`; those that are skipped, broken or known to fail mark
+    nothing. A ``unique`` rule marks every copy after the first by ``order``, which should name all
+    columns. Of wholly equal rows, the same one is first under every rule.
+    """
+    checks = {}
+    for rule in _selected(rules, markers):
+        if not (_is_marked(rule, "skip") or _is_marked(rule, "xfail")):
+            try:
+                checks[rule.rule_id] = check_for(rule, rows)
+            except InvalidCheck as problem:
+                log.warning("Rule %s holds nothing back: %s", rule.rule_id, problem)
+
+    marked, tie_break, broken = rows, [], []
+    for rule_id, check in sorted(checks.items()):
+        if isinstance(check, RowCheck):
+            broken.append(F.when(check.is_violated(rows), rule_id))
+        elif isinstance(check, Unique):
+            key, copy_no = unused_name(rows, "key"), unused_name(rows, f"copy_no_{len(broken)}")
+            keyed = partial(DataFrame.withColumn, colName=key, col=F.struct(*check.values(rows).values()))
+            sample = keyed(skew_sample(rows))
+            marked = number_within(keyed(marked), [key], [*order, *tie_break], copy_no, sample=sample)
+            tie_break = [copy_no]
+            broken.append(F.when(F.col(copy_no) > 1, rule_id))
+    failed = F.array_compact(F.array(*broken).cast("array<bigint>"))
+    return marked.select(*map(column, rows.columns), failed.alias(name))
+
+
 def check_for(rule: Row, rows: DataFrame) -> Check:
     """The check that a rule describes, named by its id. Raises unless it can run on the rows."""
     names = rule.column_names or []
@@ -81,6 +118,10 @@ def check_for(rule: Row, rows: DataFrame) -> Check:
     return replace(check, label=str(rule.rule_id), known_issue=_is_marked(rule, "xfail"))
 
 
+def _selected(rules: DataFrame, markers: Sequence[str]) -> list[Row]:
+    return collect_settings(rules.where(F.arrays_overlap("markers", F.lit(list(markers)))) if markers else rules)
+
+
 def _is_marked(rule: Row, marker: str) -> bool:
     return marker in (rule.markers or ())
 

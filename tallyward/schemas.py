@@ -96,6 +96,36 @@ REPORT_PAGES = TableSpec(
     },
 )
 
+# What partners hand in: their own visits, the marts that they made of them, and column mappings.
+PARTNER_VISITS = TableSpec("partner_visits", {"id": "bigint", "partner_id": "bigint", **VISIT_COLUMNS})
+PARTNER_MARTS = TableSpec(
+    "partner_marts",
+    {
+        "partner_id": "bigint",
+        "mart": "string",
+        "facility_type": "string",
+        "visit_date": "timestamp_ntz",
+        "avg_time_spent": "double",
+        "partition_date": "string",
+        "full_name": "string",
+        "sum_treatment_cost": "double",
+        "facility_type_partition": "string",
+        "facility_name": "string",
+        "min_time_spent": "bigint",
+    },
+)
+PARTNER_MAPPINGS = TableSpec(
+    "partner_mappings",
+    {
+        "mapping_id": "bigint",
+        "partner_id": "bigint",
+        "target_table": "string",
+        "source_column": "string",
+        "target_column": "string",
+        "transformation": "string",
+    },
+)
+
 # Audit settings, maintained by hand.
 CHECK_RULES = TableSpec(
     "check_rules",

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyward.cli import BAD_DATA, BROKEN_RUN, SUCCESS, main
-from tests.support.tables import assert_rows
+from tallyward.plans.audits.configured import DEFAULT_MARKERS, run_configured_suite
+from tallyward.plans.marts.publishing import avg_time_by_type_day
+from tests.support.tables import assert_rows, query, rows_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -32,6 +35,25 @@ def test_nightly_tells_bad_data_from_a_broken_run(tiny_dir, tmp_path):
     assert not (tmp_path / "b" / "audits").exists()
 
 
+def test_a_stored_layer_that_has_lost_a_column_breaks_the_run_before_any_write(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in")
+    without_duration = query(data_dir, "SELECT * EXCLUDE (duration_minutes) FROM nf3_visits")
+    pq.write_table(without_duration, f"{data_dir}/nf3_visits.parquet")
+    assert run("nightly", "--input", data_dir, "--warehouse", tmp_path / "out") == BROKEN_RUN
+    with pytest.raises(ValueError, match="duration_minutes"):
+        avg_time_by_type_day(spark, data_dir, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_each_rule_quarantines_as_many_rows_as_it_counts(spark, tiny_dir, tmp_path):
+    assert run("quarantine", "src_visits", "--input", tiny_dir, "--output", tmp_path) == BAD_DATA
+    rows = spark.read.parquet(str(tmp_path / "src_visits"))
+    assert_rows(rows.drop("failed_rules", "is_quarantined"), rows_of(query(tiny_dir, "FROM src_visits")))
+    results = run_configured_suite(spark, tiny_dir, str(tmp_path), DEFAULT_MARKERS)
+    failed = results.where("dataset = 'src_visits' AND status = 'failed'").select("rule_id", "violations")
+    assert_rows(rows.selectExpr("explode(failed_rules) AS rule").groupBy("rule").count(), rows_of(failed))
+
+
 def test_rules_are_selected_by_marker(tiny_dir, tmp_path):
     folders = ["--input", tiny_dir, "--output", tmp_path]
     assert run("checks", *folders, "--marker", "smoke") == SUCCESS
