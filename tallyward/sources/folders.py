@@ -48,6 +48,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its real name, which nothing may have yet."""
+    filesystem, location = _locate(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} cannot be renamed to {new_path}.")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     filesystem, location = _locate(spark, path)
