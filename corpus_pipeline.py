@@ -8,6 +8,7 @@ Each stage takes the documents that the one before kept, and its result is store
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,8 +81,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = folders.job_folder(spark, output_dir, "corpus_pipeline")
     docs = DOCUMENTS.read(spark, sf_dir)
     for name, stage in STAGES:
-        if not folders.exists(spark, f"{folder}/{name}/_SUCCESS"):
-            folders.save_result(stage(spark, docs, sf_dir), folder, name)
+        if not folders.exists(spark, f"{folder}/{name}"):
+            attempt = f"{folder}/_{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(attempt)
+            folders.rename(spark, attempt, f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
