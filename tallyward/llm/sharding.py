@@ -46,24 +46,25 @@ def shard_of(key: ColumnOrName, shards: int) -> Column:
     return jump_hash(F.xxhash64(column(key)), shards)
 
 
-def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
+def assign_shards(rows: DataFrame, key: str, shards: int, row_id: str | None = None) -> DataFrame:
     """The rows with their ``shard`` and their ``slot``, which counts a shard's rows from 0.
 
-    Slots follow the key's hash, so each shard is shuffled in a reproducible order. A shard is
-    numbered in many hash ranges at once, each starting from the size of those before it, and so
-    never passes through one task.
+    Slots follow the hash of ``row_id``, so each shard is shuffled in a reproducible order. A shard
+    is numbered in many ranges of that hash at once, each starting from the size of those before
+    it, and so neither a shard nor a key passes through one task. The key is its own row id unless
+    another column is named, as it should be for a key that many rows share, such as their source.
 
-    Rows with equal keys, null included, get neighbouring slots of one shard in no set order; the
-    key should therefore be close to unique. Input columns named ``shard`` or ``slot`` are
-    replaced. No rows give no rows.
+    Rows with equal keys, null included, share a shard, and those with equal ids too get
+    neighbouring slots in no set order. Input columns named ``shard`` or ``slot`` are replaced. No
+    rows give no rows.
     """
     if shards > MAX_SHARDS:
         raise ValueError(f"Slots are given out for at most {MAX_SHARDS} shards.")
     hashed, place, first_slot = (unused_name(rows, name) for name in ("hashed", "place", "first_slot"))
-    shard = jump_hash(F.col(hashed), shards)
+    shard = shard_of(key, shards)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = max((min(16 * partitions, MAX_SHARDS) // shards).bit_length(), 1)
-    placed = rows.withColumn(hashed, F.xxhash64(column(key))).withColumn(
+    placed = rows.withColumn(hashed, F.xxhash64(column(row_id or key))).withColumn(
         place, F.struct(shard.alias("shard"), F.shiftright(hashed, 64 - range_bits).alias("range"))
     )
     earlier = Window.partitionBy(F.col(place).shard).orderBy(place)
@@ -76,9 +77,9 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     return numbered.drop(hashed, place, first_slot)
 
 
-def write_shards(rows: DataFrame, key: str, shards: int, folder: str) -> DataFrame:
+def write_shards(rows: DataFrame, key: str, shards: int, folder: str, row_id: str | None = None) -> DataFrame:
     """Store :func:`assign_shards` of the rows in a new folder, as ``shard=N``, and read them back."""
-    assigned = assign_shards(rows, key, shards)
+    assigned = assign_shards(rows, key, shards, row_id)
     in_order = assigned.sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(assigned.schema).parquet(folder).select(*map(column, assigned.columns))

@@ -50,6 +50,16 @@ def test_slots_do_not_depend_on_partitioning_and_need_no_python(spark, shuffling
     assert not any(word in physical_plan(assigned) for word in ("Python", "Arrow", "SinglePartition"))
 
 
+def test_a_key_with_a_third_of_the_rows_keeps_one_shard_but_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS source")
+    assigned = assign_shards(rows, "source", 4, row_id="id")
+    assert_gapless(assigned)
+    assert assigned.where("source = 0").select("shard").distinct().count() == 1
+    assert max(Counter(task for task, _ in rows_of(assigned.select(F.spark_partition_id(), "slot"))).values()) < 7_500
+
+
 def test_odd_rows_are_all_written(frame, tmp_path):
     docs = [*enumerate(ODD_TEXTS), (None, "a"), (None, "b"), *[(3, "one")] * 5]
     rows = frame(DOCS, *docs).selectExpr("*", "'mine' AS place", "'old' AS shard", "'old' AS slot")
