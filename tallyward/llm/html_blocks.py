@@ -17,6 +17,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Digits that cannot change which character a reference names; Python refuses very long numbers.
+_SURPLUS_DIGITS = re.compile(r"(?=&#[0-9]{9})&#0*([0-9]{1,8})[0-9]*")
+_LONGEST_CACHED = 256
 
 # Elements that do not end a block, elements without an end tag, and elements that show no text.
 _INLINE = frozenset(
@@ -28,7 +31,7 @@ _UNSEEN = frozenset("audio button canvas datalist dialog object select svg templ
 # Elements that end where the next of their kind begins.
 _SELF_ENDING = frozenset("a dd dt li td th tr".split())
 # Tags, and words in ids, classes and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies copyright disclaimer discussion foot "
@@ -65,6 +68,7 @@ class _Element(NamedTuple):
     heading: bool = False
     furniture: bool = False
     level: int = UNMARKED
+    form: bool = False
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -81,7 +85,7 @@ def text_blocks(page: str) -> list[Block]:
     parts = _MARKUP.split(page) + [None, "/", "html", ""]
     for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
         if text and not stack[-1].unseen:
-            pieces.append((html.unescape(text), stack[-1]))
+            pieces.append((_unescape(text), stack[-1]))
         if not tag:
             continue
         tag = tag.lower()
@@ -98,12 +102,16 @@ def text_blocks(page: str) -> list[Block]:
                 close("p")
             if tag in _SELF_ENDING and stack[-1].tag == tag:
                 close(tag)
-            stack.append(_enter(stack[-1], tag, attributes if tag != "a" or "class" in attributes else ""))
+            enter = _enter_again if len(attributes) <= _LONGEST_CACHED else _enter
+            stack.append(enter(stack[-1], tag, attributes))
             open_tags[tag] += 1
     return blocks + _block(pieces)
 
 
-@lru_cache(maxsize=4096)
+def _unescape(text: str) -> str:
+    return html.unescape(_SURPLUS_DIGITS.sub(r"&#\1", text) if "&#" in text else text)
+
+
 def _enter(parent: _Element, tag: str, attributes: str) -> _Element:
     """What holds inside an element, given what holds around it."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
@@ -126,9 +134,14 @@ def _enter(parent: _Element, tag: str, attributes: str) -> _Element:
         bool(re.fullmatch("h[1-6]", tag)),
         (parent.furniture or is_furniture) and not is_main,
         max(parent.level, claim),
+        # Some sites put the whole page in a form, so content that is marked as such leaves it.
+        tag == "form" or (parent.form and claim == UNMARKED),
     )
 
 
+_enter_again = lru_cache(maxsize=4096)(_enter)
+
+
 def _block(pieces: list[tuple[str, _Element]]) -> list[Block]:
     words = "".join(text for text, _ in pieces).split()
     if not words:
@@ -136,4 +149,4 @@ def _block(pieces: list[tuple[str, _Element]]) -> list[Block]:
     linked = sum(len(text.split()) for text, element in pieces if element.link)
     around = pieces[0][1]
     density = min(linked / len(words), 1.0)
-    return [Block(" ".join(words), len(words), density, around.heading, around.furniture, around.level)]
+    return [Block(" ".join(words), len(words), density, around.heading, around.furniture or around.form, around.level)]

@@ -32,6 +32,8 @@ LAYOUTS = {
         <CENTER>All rights reserved</CENTER>""",
     "opaque": f"""<div class="x1">{MENU}</div><div class="x2"><h1>Title</h1><div>{FIRST}</div>
         <div><a href="/buy">Buy it now</a></div><div>{SECOND}</div></div><div class="x3">{MENU}</div>""",
+    "in a form": f"""<form id="page">{MENU}<div id="story"><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div>
+        <p>{NOISE}</p></form>""",
     "cut off": f"""<title>{NOISE}</title><script>if (a<b) say("</p>{NOISE}")</script><article><h1>Title</h1>
         <!-- <p>{NOISE}</p> --><p title="a>b">{FIRST}<svg><text>{NOISE}</text></svg><div hidden>{NOISE}</div>
         <p>{SECOND}<a href="/more""",
@@ -64,6 +66,7 @@ def test_odd_rows(frame, tree):
         (None, ""),
         ("", ""),
         (f"<nav>{MENU}</nav>", ""),
+        (f"<article>&#{'0' * 5000}65; &#{'9' * 5000};</article>", "A \ufffd"),
         *[(inline, "unbroken <b> &amp; é🙂 1 < 2 end")] * 2,
         ("<article>" + f"<div>{FIRST}" * 5000, " ".join([FIRST] * 5000)),
     ]
