@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallyward.functions.columns import any_null
 from tallyward.functions.dates import month_key
 from tallyward.functions.sketches import FREQUENCY_ERROR, MAX_SKETCHING_TASKS, frequent_items
-from tallyward.operators.bloom import screen_keys
+from tallyward.operators.key_screen import count_unmatched
 from tallyward.operators.sampling import stratified_sample
 from tallyward.operators.stacking import aggregate_rows
 from tallyward.plans.audits.layers import open_layers, visit_sides
-from tallyward.plans.layers import DIMENSIONS, FACILITIES, normalized_layer, visit_date, with_attributes
+from tallyward.plans.layers import DIMENSIONS, FACILITIES, normalized_layer, with_attributes
 from tallyward.schemas import SRC_VISITS, STORED_CUTOFF, VISIT_KEY, VISIT_MEASURES
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -90,20 +90,19 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_missing_visit_keys(spark: SparkSession, data_dir: str, cutoff: date = STORED_CUTOFF) -> DataFrame:
-    """Count the source visits that the warehouse lacks, per month, by a Bloom filter of its keys.
+    """Count the source visits that the warehouse lacks, per month, by short hashes of their keys.
 
-    The filter can hide a missing visit, under one in a thousand, but never invent one. It is
-    sharded by day, so a task that scans a few days of visits fills few of its words.
+    A collision can hide a missing visit, under one in a thousand, but never invent one.
     """
     source, stored = open_layers(spark, data_dir, cutoff)
-    day = visit_date().alias("shard")
+    month = F.unix_date(F.trunc("visit_timestamp", "month")).alias("group")
     offered, held = (
-        side.where(~any_null(VISIT_KEY)).select(day, F.xxhash64(*VISIT_KEY).alias("key"))
+        side.where(~any_null(VISIT_KEY)).select(month, F.xxhash64(*VISIT_KEY).alias("key"))
         for side in visit_sides(source, stored, VISIT_KEY)
     )
-    screened = screen_keys(offered, held, stored.visits.groupBy(day).count())
-    return screened.groupBy(month_key("shard").alias("visit_month")).agg(
-        F.count("*").alias("source_rows"), F.count_if("is_absent").alias("missing_rows")
+    counted = count_unmatched(offered, held, stored.visits.count())
+    return counted.withColumn("group", month_key(F.date_from_unix_date("group"))).toDF(
+        "visit_month", "source_rows", "missing_rows"
     )
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward.definitions import sql_definition
-from tallyward.operators.bloom import screen_keys
+from tallyward.operators import key_screen
 from tallyward.plans.screening import estimates, identity, plausibility, volume
 from tests.support.tables import assert_rows, query, rows_of, write_tables
 
@@ -73,14 +73,13 @@ def test_the_cheap_screen_finds_the_missing_rows(spark, data_dir):
         assert 0 <= missing - found <= max(0.02 * missing, 3)
 
 
-def test_the_bloom_filter_raises_no_false_alarm_and_hides_few_absent_keys(spark):
-    def keys(first):
-        return spark.range(first, first + 100_000).selectExpr("id % 7 AS shard", "xxhash64(id) AS key")
-
-    members = keys(0)
-    sizes = members.groupBy("shard").count()
-    assert screen_keys(members, members, sizes).where("is_absent").isEmpty()
-    assert screen_keys(keys(100_000), members, sizes).where("NOT is_absent").count() < 100
+def test_the_key_screen_raises_no_false_alarm_and_counts_a_mass_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(key_screen, "_ROWS_IN_MEMORY", 15_000)
+    held = spark.range(100_000).selectExpr("0 AS group", "xxhash64(id) AS key")
+    absent = spark.range(100_000).selectExpr("1 AS group", "xxhash64(if(id % 3 = 0, -1, -id)) AS key")
+    in_both_groups = held.union(held.selectExpr("1", "key"))
+    counted = key_screen.count_unmatched(held.union(absent).coalesce(2), in_both_groups, 200_000)
+    assert sorted(rows_of(counted)) == [(0, 100_000, 0), (1, 100_000, pytest.approx(99_950, abs=50))]
 
 
 def test_the_sample_is_full_unbiased_and_reproducible(spark, shuffling_spark, data_dir):
