@@ -8,6 +8,7 @@
     marts/        partitioned aggregates
     reports/      the weekly table and chart data as CSV
     audits/       check results
+    progress/     how far streams and mart refreshes have come
 """
 
 from __future__ import annotations
