@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import html
 import re
+import sys
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import zip_longest
 from typing import NamedTuple
 
 # A comment, an element whose content is not text for reading, a declaration, or a tag.
@@ -28,6 +31,8 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas datalist dialog object select svg template video".split())
+# Elements that are parts of a text rather than its container.
+_WITHIN_TEXT = _INLINE | frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 # Elements that end where the next of their kind begins.
 _SELF_ENDING = frozenset("a dd dt li td th tr".split())
 # Tags, and words in ids, classes and roles, that mark what surrounds an article.
@@ -43,6 +48,12 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Such a class describes the layout or topic of its element, as in "has-sidebar" or "tag-cookies".
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 
+# A block's words count for its container and the one around that, if they are this near.
+_CONTAINER_SHARES = (1.0, 0.6)
+_DEEPEST_TEXT = 16
+# The containers of a page's title count their words so many times.
+_TITLE_WEIGHT = 3
+
 UNMARKED, NAMED_CONTENT, MAIN, ARTICLE = range(4)
 
 
@@ -51,6 +62,8 @@ class Block(NamedTuple):
 
     ``level`` says how clearly an enclosing element claims to be the content, from ``UNMARKED`` to
     ``ARTICLE``; ``furniture`` says that one claims to be a menu, advert, comment or the like.
+    ``dense`` is 1 inside the element that holds the most plain text and -1 outside it; it is 0 if
+    that element is the whole page.
     """
 
     text: str
@@ -59,6 +72,7 @@ class Block(NamedTuple):
     heading: bool
     furniture: bool
     level: int
+    dense: int = 0
 
 
 class _Element(NamedTuple):
@@ -71,41 +85,94 @@ class _Element(NamedTuple):
     form: bool = False
 
 
+@dataclass
+class _Extent:
+    """Which blocks an element spans, and how much plain text stands right in it."""
+
+    first: int
+    end: int = sys.maxsize
+    words: float = 0.0
+    weight: int = 1
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks that have text, in order. Broken markup is read as far as it goes."""
-    blocks: list[Block] = []
-    stack, open_tags = [_Element()], Counter()
-    pieces: list[tuple[str, _Element]] = []
-
-    def close(tag: str) -> None:
-        still_open = open_tags[tag] - 1
-        while 0 <= still_open < open_tags[tag]:
-            open_tags[stack.pop().tag] -= 1
-
-    parts = _MARKUP.split(page) + [None, "/", "html", ""]
-    for text, is_end, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
-        if text and not stack[-1].unseen:
-            pieces.append((_unescape(text), stack[-1]))
-        if not tag:
-            continue
-        tag = tag.lower()
-        ends_block = tag not in _INLINE and tag not in _UNSEEN and not stack[-1].unseen
-        if ends_block and pieces:
-            blocks += _block(pieces)
-            pieces = []
+    reader, parts = _Reader(), _MARKUP.split(page)
+    for text, is_end, tag, attributes in zip_longest(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+        if text:
+            reader.text(_unescape(text))
+        if tag:
+            reader.tag(tag.lower(), bool(is_end), attributes)
+    return reader.finish()
+
+
+class _Reader:
+    """Follows a page's tags with a stack of the open elements."""
+
+    def __init__(self) -> None:
+        self._blocks: list[Block] = []
+        self._pieces: list[tuple[str, _Element]] = []
+        self._extents = [_Extent(0)]
+        self._open = [(_Element(), self._extents[0])]
+        self._open_tags: Counter[str] = Counter()
+
+    def text(self, text: str) -> None:
+        if not self._inner.unseen:
+            self._pieces.append((text, self._inner))
+
+    def tag(self, tag: str, is_end: bool, attributes: str) -> None:
+        ends_block = tag not in _INLINE and tag not in _UNSEEN and not self._inner.unseen
+        if ends_block:
+            self._end_block()
         if tag == "br":
-            pieces.append((" ", stack[-1]))
+            self.text(" ")
         elif is_end:
-            close(tag)
+            self._close(tag)
         elif tag not in _VOID and not (tag in _UNSEEN and attributes.endswith("/")):
             if ends_block or tag == "p":
-                close("p")
-            if tag in _SELF_ENDING and stack[-1].tag == tag:
-                close(tag)
+                self._close("p")
+            if tag in _SELF_ENDING and self._inner.tag == tag:
+                self._close(tag)
             enter = _enter_again if len(attributes) <= _LONGEST_CACHED else _enter
-            stack.append(enter(stack[-1], tag, attributes))
-            open_tags[tag] += 1
-    return blocks + _block(pieces)
+            self._extents.append(_Extent(len(self._blocks)))
+            self._open.append((enter(self._inner, tag, attributes), self._extents[-1]))
+            self._open_tags[tag] += 1
+
+    def finish(self) -> list[Block]:
+        self._end_block()
+        densest = max(self._extents, key=lambda extent: extent.words * extent.weight)
+        if densest.first == 0 and densest.end >= len(self._blocks):
+            return self._blocks
+        inside = range(densest.first, densest.end)
+        return [block._replace(dense=1 if place in inside else -1) for place, block in enumerate(self._blocks)]
+
+    @property
+    def _inner(self) -> _Element:
+        return self._open[-1][0]
+
+    def _close(self, tag: str) -> None:
+        still_open = self._open_tags[tag] - 1
+        while 0 <= still_open < self._open_tags[tag]:
+            element, extent = self._open.pop()
+            self._open_tags[element.tag] -= 1
+            extent.end = len(self._blocks)
+
+    def _end_block(self) -> None:
+        pieces, self._pieces = self._pieces, []
+        if not pieces or not (words := "".join(text for text, _ in pieces).split()):
+            return
+        linked = min(sum(len(text.split()) for text, element in pieces if element.link), len(words))
+        around = pieces[0][1]
+        furniture = around.furniture or around.form
+        self._blocks.append(
+            Block(" ".join(words), len(words), linked / len(words), around.heading, furniture, around.level)
+        )
+        if not furniture:
+            nearest = reversed(self._open[-_DEEPEST_TEXT:])
+            containers = (extent for element, extent in nearest if element.tag not in _WITHIN_TEXT)
+            for extent, share in zip(containers, _CONTAINER_SHARES, strict=False):
+                extent.words += share * (len(words) - linked)
+                extent.weight = _TITLE_WEIGHT if self._open_tags["h1"] else extent.weight
 
 
 def _unescape(text: str) -> str:
@@ -140,13 +207,3 @@ def _enter(parent: _Element, tag: str, attributes: str) -> _Element:
 
 
 _enter_again = lru_cache(maxsize=4096)(_enter)
-
-
-def _block(pieces: list[tuple[str, _Element]]) -> list[Block]:
-    words = "".join(text for text, _ in pieces).split()
-    if not words:
-        return []
-    linked = sum(len(text.split()) for text, element in pieces if element.link)
-    around = pieces[0][1]
-    density = min(linked / len(words), 1.0)
-    return [Block(" ".join(words), len(words), density, around.heading, around.furniture or around.form, around.level)]

@@ -18,15 +18,15 @@ from pyspark.sql.types import DataType
 
 from tallyward.functions.columns import unused_name
 from tallyward.llm.decision_tree import Split, decision, grow_tree
-from tallyward.llm.html_blocks import UNMARKED, text_blocks
+from tallyward.llm.html_blocks import MAIN, UNMARKED, text_blocks
 from tallyward.llm.tasks import on_texts
 
 MAX_LABELLED_BLOCKS = 100_000
 
-_MEASURES = ("words", "link_density", "heading", "furniture", "level")
+_MEASURES = ("words", "link_density", "heading", "furniture", "level", "dense")
 _BLOCKS = (
     "array<struct<text: string, words: int, link_density: double, heading: boolean, furniture: boolean,"
-    " level: int>>"
+    " level: int, dense: int>>"
 )
 
 
@@ -81,13 +81,17 @@ def _top_level(blocks: Column) -> Column:
 
 
 def _features(blocks: Column, place: Column, top_level: Column) -> dict[str, Column]:
-    """A block's features. ``marked`` is 1 inside the page's marked content, -1 outside, else 0."""
+    """A block's features. ``zone`` is 1 inside the page's content, -1 outside, and 0 if unknown.
+
+    An ``article`` or ``main`` element settles the zone. Otherwise the densest element does.
+    """
     block = F.get(blocks, place)
-    features = {
-        "furniture": block.furniture.cast("int"),
-        "marked": F.when(top_level == UNMARKED, 0).when(block.level >= top_level, 1).otherwise(-1),
-        "heading": block.heading.cast("int"),
-    }
+    zone = (
+        F.when(block.level < top_level, -1)
+        .when((block.level < MAIN) & (block.dense != 0), block.dense)
+        .otherwise((top_level != UNMARKED).cast("int"))
+    )
+    features = {"furniture": block.furniture.cast("int"), "zone": zone, "heading": block.heading.cast("int")}
     for whose, step in {"own": 0, "previous": -1, "next": 1}.items():
         for measure in ("link_density", "words"):
             features[f"{whose}_{measure}"] = F.coalesce(F.get(blocks, place + step)[measure], F.lit(0))

@@ -32,6 +32,8 @@ LAYOUTS = {
         <CENTER>All rights reserved</CENTER>""",
     "opaque": f"""<div class="x1">{MENU}</div><div class="x2"><h1>Title</h1><div>{FIRST}</div>
         <div><a href="/buy">Buy it now</a></div><div>{SECOND}</div></div><div class="x3">{MENU}</div>""",
+    "unnamed": f"""<div><p>{NOISE}</p></div>{MENU}<div><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div>
+        <div>{f"<div><p>{NOISE}</p></div>" * 6}</div><div><p>{NOISE}</p>{MENU}</div></div><p>{NOISE}</p>""",
     "in a form": f"""<form id="page">{MENU}<div id="story"><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p></div>
         <p>{NOISE}</p></form>""",
     "cut off": f"""<title>{NOISE}</title><script>if (a<b) say("</p>{NOISE}")</script><article><h1>Title</h1>
