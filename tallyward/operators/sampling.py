@@ -18,12 +18,19 @@ def stratified_sample(
     """``size`` different rows of every stratum, or all it has, each row equally likely.
 
     A stratum keeps the rows whose seeded hash of the unique id is lowest. Spark applies such a
-    limit within each task as well, so only ``size`` rows per task and stratum are shuffled.
+    limit within each task as well, so only ``size`` rows per task and stratum are shuffled. For
+    a size too large for that, each stratum is first cut down in several slices.
     ``pick_no`` numbers the picks by id and ``stratum_rows`` is the size of the stratum.
     """
     stratum = Window.partitionBy(*strata)
-    lot = F.row_number().over(stratum.orderBy(Draws(seed, id_column).bits("sample"), id_column))
-    picks = rows.withColumn("pick_no", lot).where(F.col("pick_no") <= size)
+    order = (Draws(seed, id_column).bits("sample"), id_column)
+    finalists = rows
+    if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        heat = Window.partitionBy(*strata, F.pmod(F.xxhash64(id_column), F.lit(partitions))).orderBy(*order)
+        finalists = rows.withColumn("pick_no", F.row_number().over(heat)).where(F.col("pick_no") <= size)
+    picks = finalists.withColumn("pick_no", F.row_number().over(stratum.orderBy(*order)))
+    picks = picks.where(F.col("pick_no") <= size)
     numbered = picks.withColumn("pick_no", F.row_number().over(stratum.orderBy(id_column)))
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     # Joined as a struct, a stratum with a null in it finds its size too.

@@ -48,7 +48,7 @@ def run_rules(rules: DataFrame, open_dataset: DatasetOpener, markers: Sequence[s
 
     ``open_dataset`` returns a table by name, or None if there is none, which skips its rules. A
     rule that cannot run gets the status ``error`` and stops no other. ``detail`` says why a rule
-    was not run. All rules on one dataset share a scan.
+    was not run. A dataset's rules share a scan, but for ``unique`` rules after the first.
     """
     by_dataset = defaultdict(list)
     for rule in _selected(rules, markers):
@@ -145,5 +145,8 @@ def _dataset_results(
     if not checks:
         return results
     rule_id = F.col("check_name").cast("bigint").alias("rule_id")
-    ran = labelled(run_checks(rows, checks).select(rule_id, "status", "violations"), dataset=dataset)
-    return results.unionByName(ran, allowMissingColumns=True)
+    # In one aggregate, every further distinct count would have Spark copy each row once more.
+    further = [check for check in checks if isinstance(check, Unique)][1:]
+    scans = [[check for check in checks if check not in further], *([check] for check in further)]
+    ran = union_all(run_checks(rows, some) for some in scans).select(rule_id, "status", "violations")
+    return results.unionByName(labelled(ran, dataset=dataset), allowMissingColumns=True)

@@ -98,6 +98,13 @@ def test_the_sample_is_full_unbiased_and_reproducible(spark, shuffling_spark, da
     assert_rows(estimates.sample_visits_for_audit(shuffling_spark, data_dir), sample)
 
 
+def test_a_sample_beyond_the_window_limit_has_the_same_picks(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "1")
+    expected = rows_of(estimates.sample_visits_for_audit(spark, tiny_dir, size=2))
+    assert_rows(estimates.sample_visits_for_audit(session, tiny_dir, size=2), expected)
+
+
 def test_a_crowd_at_one_address_is_one_cluster_without_forming_its_pairs(shuffling_spark):
     patients = shuffling_spark.range(90_000).selectExpr(
         "id AS patient_id",
