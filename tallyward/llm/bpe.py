@@ -10,7 +10,7 @@ distinct words are joined with the table; the positions stay where they were wri
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -20,14 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
+from tokenizers import Tokenizer
+from tokenizers.decoders import Decoder
 
 from tallyward.functions.columns import column, unused_name
 from tallyward.llm.arrays import as_lists, flat, offsets_of, pack, portions, runs, unpack
 from tallyward.llm.scratch import store, store_bucketed
 from tallyward.llm.tasks import on_arrays, on_partitions, text_or_empty
-from tallyward.llm.word_encoder import WORD_GAP, load_tokenizer, share_tokenizer, word_encoder
+from tallyward.llm.word_encoder import WORD_GAP, share_tokenizer, word_encoder
 from tallyward.session import small_frame
 
+Finish = Callable[[pa.StringArray], pa.StringArray]
+
 _BLOCK = "doc_ids array<bigint>, word_counts binary, slots binary, words array<string>"
 _ENCODED_SLOTS = "block bigint, slot_steps binary, id_counts binary, ids binary"
 _WORDS_AT_ONCE = 1 << 18
@@ -68,19 +72,20 @@ def word_table(words: DataFrame, definition: Broadcast[str]) -> DataFrame:
     return words.select("word").distinct().withColumn("ids", ids)
 
 
-def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+def decode_documents(encoded: DataFrame, tokenizer_file: str, then: Finish | None = None) -> DataFrame:
     """The rows with their ``ids`` replaced by the ``text`` that the tokenizer decodes from them.
 
     Ids are joined with the broadcast table of pieces, whose size the vocabulary fixes. That join
     keeps a row's tokens together and in order, so they are put together again without a shuffle.
+    ``then`` is applied to the texts before they leave that step, which spares moving texts that are
+    only to be digested.
 
     Special tokens are kept; null and unknown ids are left out, and null or no ids give the empty
     text. The other columns stay as they are, except that one named ``text`` is replaced.
     """
     spark = encoded.sparkSession
-    definition = share_tokenizer(spark, tokenizer_file)
-    vocabulary = load_tokenizer(definition.value).get_vocab()
-    pieces = store(small_frame(spark, vocabulary.items(), "piece string, id int"))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    pieces = store(small_frame(spark, tokenizer.get_vocab().items(), "piece string, id int"))
     others = encoded.drop("ids", "text").schema
     run_starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_RUN))
     head = F.struct(F.lit(True).alias(unused_name(encoded, "begins")), *map(column, others.names))
@@ -94,7 +99,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         id_runs = id_runs.join(F.broadcast(pieces.toDF(f"piece_{n}", f"id_{n}")), f"id_{n}", "left")
     spelt = id_runs.select("head", F.concat_ws(" ", *(f"piece_{n}" for n in range(_RUN))).alias("pieces"))
     schema = StructType(others.fields[:]).add("text", StringType())
-    return on_partitions(spelt, partial(_join_runs, definition, schema.names), schema)
+    return on_partitions(spelt, partial(_join_runs, tokenizer.decoder, then, schema.names), schema)
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +153,8 @@ def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _join_runs(
-    definition: Broadcast[str], names: list[str], batches: Iterator[pa.RecordBatch]
+    decoder: Decoder | None, then: Finish | None, names: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    decoder = word_encoder(definition.value).decoder
     for batch in _whole_rows(batches):
         starts = np.append(np.flatnonzero(batch["head"].is_valid()), len(batch))
         has_pieces = pc.not_equal(batch["pieces"], "")
@@ -158,7 +162,7 @@ def _join_runs(
         if decoder:
             texts = pa.array([decoder.decode(pieces.split(" ")) for pieces in texts.to_pylist()])
         _, *others = batch["head"].drop_null().flatten()
-        yield pa.record_batch([*others, texts], names=names)
+        yield pa.record_batch([*others, then(texts) if then else texts], names=names)
 
 
 def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

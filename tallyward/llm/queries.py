@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,8 +101,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | Non
     encoded = bpe.encode_documents(DOCUMENTS.read(spark, data_dir), tokenizer_file)
     digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
     digested = encoded.select("doc_id", _token_count(), digest.alias("ids_sha256"), "ids")
-    decoded = bpe.decode_documents(digested, tokenizer_file)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    decoded = bpe.decode_documents(digested, tokenizer_file, then=_sha256_of_texts)
+    return decoded.withColumnRenamed("text", "decoded_sha256")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +127,7 @@ def _token_count() -> Column:
 
 def _crc32_of_ids(documents: pa.ListArray) -> pa.Array:
     return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in documents], pa.int64())
+
+
+def _sha256_of_texts(texts: pa.StringArray) -> pa.StringArray:
+    return pa.array([sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())
