@@ -28,7 +28,6 @@ UNDETERMINED = "und"
 MAX_FILTER_BITS = 1 << 30
 
 _PROBES = 2
-_MAX_FALSE_RATE = 0.9
 _COUNTED_BYTES = 1 << 20
 _TEXTS_AT_ONCE = 1024
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
@@ -88,7 +87,8 @@ def fit_language_filters(
     N-grams run over a text's letters in lower case, with one gap between words. Texts quote other
     languages, so merely occurring is not enough: an n-gram enters a language's filter if it is at
     least ``typical_share`` times as frequent there as in the language that uses it most. Each
-    filter has ``2 ** slot_bits`` slots.
+    filter has ``2 ** slot_bits`` slots, and an n-gram must also make up as large a share of its
+    language as it takes of those. However large the corpus, about a third of the slots stay free.
 
     Examples without a language are ignored, a null text is empty, and a repeated example counts
     again. With no examples no language is learnt.
@@ -107,7 +107,7 @@ def fit_language_filters(
     totals = counts.groupBy("language").agg(F.sum("uses").alias("total"))
     rates = counts.join(F.broadcast(totals), "language").withColumn("rate", F.col("uses") / F.col("total"))
     typical = rates.withColumn("top", F.max("rate").over(Window.partitionBy("gram"))).where(
-        F.col("rate") >= typical_share * F.col("top")
+        F.col("rate") >= F.greatest(typical_share * F.col("top"), F.lit(_PROBES / slot_count))
     )
     slots = on_arrays(
         lambda grams: matrix_as_lists(_slots(grams.to_numpy(), slot_count).T), "array<bigint>", "gram"
@@ -120,10 +120,7 @@ def fit_language_filters(
     slices = np.zeros((max(-(-len(languages) // 8), 1), slot_count), np.uint8)
     slices.reshape(-1).view("<i8")[words[0].to_numpy()] = words[1].to_numpy()
     filled = np.hstack([np.bincount(bits, minlength=256) @ _BITS_OF_BYTE for bits in slices]) / slot_count
-    false_rates = filled[: len(languages)] ** _PROBES
-    if (false_rates > _MAX_FALSE_RATE).any():
-        raise ValueError(f"A filter of {slot_count} slots is too full to tell anything; raise slot_bits.")
-    return LanguageFilters(languages, slices, false_rates, gram_length)
+    return LanguageFilters(languages, slices, filled[: len(languages)] ** _PROBES, gram_length)
 
 
 def _count_grams(

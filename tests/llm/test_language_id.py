@@ -37,13 +37,18 @@ def test_many_languages_are_told_apart_by_the_whole_text(frame):
 
 
 def test_a_crowded_filter_does_not_win_by_false_positives(frame):
-    known, unknown = prose(1, 100, "α β γ δ ε ζ η θ"), prose(2, 100, "κ λ μ ν ξ ο π ρ")
-    examples = frame(EXAMPLES, (text(prose(0, 2500, " ".join(ascii_lowercase))), "big"), (text(known), "small"))
-    filters = fit_language_filters(examples, slot_bits=13)
-    assert filters.false_rates[filters.languages.index("big")] > 0.7
-    assert predictions(filters, frame, [text(known, unknown)]) == [("small", pytest.approx(0.5, abs=0.05))]
-    with pytest.raises(ValueError, match="too full"):
-        fit_language_filters(examples, slot_bits=10)
+    known, unknown = prose(1, 100, "α β γ δ ε ζ η θ"), prose(2, 900, "κ λ μ ν ξ ο π ρ")
+    examples = frame(EXAMPLES, (text(prose(0, 4000, " ".join(ascii_lowercase))), "big"), (text(known), "small"))
+    filters = fit_language_filters(examples, slot_bits=15)
+    assert filters.false_rates[filters.languages.index("big")] > 0.25
+    assert predictions(filters, frame, [text(known, unknown)]) == [("small", pytest.approx(0.1, abs=0.02))]
+
+
+def test_rare_n_grams_cannot_fill_a_filter(frame):
+    examples = frame(EXAMPLES, (text(prose(0, 20_000, " ".join(ascii_lowercase)), ["usual"] * 2000), "big"))
+    filters = fit_language_filters(examples, slot_bits=10)
+    assert filters.false_rates[0] < 0.4
+    assert predictions(filters, frame, ["Usual!"]) == [("big", 1.0)]
 
 
 def test_odd_rows(frame):
