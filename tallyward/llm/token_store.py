@@ -42,7 +42,7 @@ class TokenStore:
     spark: SparkSession
     folder: str
 
-    def write(self, docs: DataFrame, tokenizer_file: str, end_id: int, *, file_bytes: int = 1 << 23) -> None:
+    def write(self, docs: DataFrame, tokenizer_file: str, end_id: int, *, file_bytes: int = 1 << 22) -> None:
         """Encode every whole text, follow it with ``end_id``, and store all in order of ``doc_id``.
 
         A file takes the documents of about ``file_bytes`` of text, and no document is split. A

@@ -21,8 +21,7 @@ WORD_GAP = r"[ \t-\r]+"
 
 _SEPARATOR = "\n"
 _BYTES_PER_CALL = 1 << 13
-_REMEMBERED_WORDS = 1 << 20
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_BYTES = 16 << 20
 
 
 def tokenizer_path(name: str = WORD_BPE, folder: str | None = None) -> str:
@@ -41,7 +40,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     definition = Path(path).read_text(encoding="utf-8")
     probe = "one  two\nthree\tfour "
     whole = load_tokenizer(definition).encode(probe, add_special_tokens=False).ids
-    if word_encoder(definition).encode_texts(pa.array([probe]))[0].as_py() != whole:
+    if WordEncoder(definition).encode_texts(pa.array([probe]))[0].as_py() != whole:
         raise ValueError(f"{path} encodes white space, so its words cannot be encoded one by one.")
     return spark.sparkContext.broadcast(definition)
 
@@ -64,8 +63,7 @@ class WordEncoder:
         # No word holds a line feed, so as a token it marks the ends of words encoded in one call.
         self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        self._remembered: dict[bytes, bytes] = {}
-        self.decoder = self._tokenizer.decoder
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word. No word may be null or hold ASCII white space."""
@@ -78,24 +76,24 @@ class WordEncoder:
         return as_lists(np.delete(tokens, ends), np.append(0, ends - np.arange(len(ends))))
 
     def encode_texts(self, texts: pa.StringArray) -> pa.ListArray:
-        """The ids of each text. A bounded number of short words is remembered between calls."""
-        split = pc.ascii_split_whitespace(texts)
+        """The ids of each text. A bounded number of words is remembered between calls."""
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.values.dictionary_encode()
         tokens = self._recall(words.dictionary).take(words.indices)
         return as_lists(tokens.values, tokens.offsets.take(split.offsets).to_numpy())
 
     def _recall(self, words: pa.StringArray) -> pa.ListArray:
-        keys = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._remembered.get, keys)), pa.binary())
-        is_new = known.is_null()
-        new = self.encode_words(words.filter(is_new))
-        buffers = [None, pa.py_buffer(new.offsets.to_numpy() * 4), new.values.buffers()[1]]
-        new_bytes = pa.Array.from_buffers(pa.binary(), len(new), buffers)
-        if len(self._remembered) + len(new) <= _REMEMBERED_WORDS:
-            pairs = zip(keys[np.asarray(is_new)], np.asarray(new_bytes), strict=True)
-            self._remembered.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_REMEMBERED)
-        _, offsets, data = pc.replace_with_mask(known, is_new, new_bytes).buffers()
-        return as_lists(np.frombuffer(data, np.int32), np.frombuffer(offsets, np.int32, len(words) + 1) // 4)
+        """:meth:`encode_words` of distinct words, without encoding those that are remembered."""
+        asked_for = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[asked_for.drop_null()] = np.flatnonzero(asked_for.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        all_words = pa.concat_arrays([self._known_words, words.take(new)])
+        all_ids = pa.concat_arrays([self._known_ids, self.encode_words(words.take(new))])
+        if all_words.nbytes + all_ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = all_words, all_ids
+        return all_ids.take(places)
 
 
 @lru_cache(maxsize=2)
