@@ -21,7 +21,7 @@ from tallyward.plans.warehouse.store import ADOPTED, Warehouse
 from tallyward.schemas import BY_MONTH, LOAD_CUTOFF
 from tallyward.session import run_together
 from tallyward.sources import folders
-from tallyward.sources.tables import DAY
+from tallyward.sources.tables import BATCH, DAY
 
 # The months from the stored layer's cutoff to that of the next load.
 RECENT_MONTHS = ("2001-06", "2001-07", "2001-08", "2001-09")
@@ -52,10 +52,10 @@ def bring_up_to_date(warehouse: Warehouse, marts: Sequence[Mart]) -> list[str]:
     notes = [f"{warehouse.folder('progress')}/{mart.spec.name}/reflects" for mart in marts]
     reflected = set.intersection(*(set(folders.names_in(spark, folder)) for folder in notes))
     unseen = [batch for batch in visits.batches() if batch not in reflected]
-    if not unseen:
-        return []
-    months = [month for (month,) in visits.read_batches(unseen).select(month_key(DAY)).distinct().collect()]
-    republish_months(warehouse, marts, months)
+    new_visits = visits.read().where(F.col(BATCH).isin(unseen))
+    months = [month for (month,) in new_visits.select(month_key(DAY)).distinct().collect()]
+    if months or not all(warehouse.mart(mart.spec).exists() for mart in marts):
+        republish_months(warehouse, marts, months)
     for folder, batch in product(notes, unseen):
         folders.touch(spark, f"{folder}/{batch}")
     return months
