@@ -70,7 +70,7 @@ def find_leaks(
 
     if blocks == 1:
         return docs.withColumn(name, leaks_of(0))
-    digest = unused_name(docs, "digest")
+    digest = unused_name(docs, f"{name}_digest")
     keyed = docs.drop(name).withColumn(digest, F.sha2(text_or_empty("text"), 256))
     scans = (store(keyed.select(digest, F.explode(leaks_of(n)).alias("leak"))) for n in range(blocks))
     found = reduce(DataFrame.union, scans).groupBy(digest).agg(F.collect_set("leak").alias(name))

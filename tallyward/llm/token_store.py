@@ -1,9 +1,9 @@
 """A corpus as one stream of token ids, in files that give random access to every token.
 
 A store is a folder of :mod:`~tallyward.llm.addressable_codes` files and a Parquet ``manifest``
-that lists them with their place in the stream. Tasks write the files under new names, and Spark
-commits the manifest, so what a lost or repeated task leaves behind is never read. The folder must
-be on storage that both Spark and PyArrow can reach.
+that lists them with their place in the stream. Tasks write the files under new names that sort in
+that order, and Spark commits the manifest, so what a lost or repeated task leaves behind is never
+read. The folder must be on storage that both Spark and PyArrow can reach.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +106,7 @@ def _write_files(
         for part in portions(pc.binary_length(batch["text"]).to_numpy() + 1, file_bytes):
             ids, offsets = flat(word_encoder(definition.value).encode_texts(batch["text"][part]))
             ended = as_lists(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
-            name = f"{uuid.uuid4().hex}.dac"
+            name = f"{TaskContext.get().partitionId():08d}-{start:012d}-{uuid.uuid4().hex}.dac"
             with filesystem.open_output_stream(f"{folder}/{name}") as output:
                 output.write(encode_file(batch["doc_id"][part], ended))
             entry = {"file": name, "start": start, "n_tokens": len(ended.values), "n_docs": len(ended)}

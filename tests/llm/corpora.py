@@ -12,8 +12,8 @@ ODD_TEXTS = [
     "",
     " \t\n\r\x0b\x0c ",
     "one",
-    "It's ΟΔΟΣ İstanbul STRAßE é ́ ﬁn 12345 🙂🙂 漢字",
-    "a b c\u0085d\x1ce\x00f​g",
+    "It's ΟΔΟΣ İstanbul STRAßE e\u0301 \u0301 ﬁn 12345 🙂🙂 漢字",
+    "a\u00a0b\u2003c\u0085d\x1ce\x00f\u200bg",
     "<|endoftext|> x<|startoftext|>y <|ENDOFTEXT|> </w>",
     "x" * 30_000,
     "again " * 20_000,

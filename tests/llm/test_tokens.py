@@ -3,10 +3,13 @@ from __future__ import annotations
 import zlib
 from hashlib import sha256
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer, decoders
 
 from tallyward.llm import bpe
@@ -14,12 +17,18 @@ from tallyward.llm.addressable_codes import TokenFile, encode_file
 from tallyward.llm.queries import bpe_round_trip, token_files
 from tallyward.llm.tables import DOCUMENTS
 from tallyward.llm.token_store import TokenStore
-from tallyward.llm.word_encoder import tokenizer_path
+from tallyward.llm.word_encoder import WordEncoder, tokenizer_path
 from tallyward.session import small_frame
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose, text
 from tests.support.tables import assert_rows, physical_plan, rows_of
 
 ODD_DOCS = [(None, "no id"), *enumerate(ODD_TEXTS), (20, "a twin"), (20, "b twin"), (20, "b twin")]
+TRICKY = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2000\u0301\u1161Σ", "'s", "<|endoftext|>", "<|", "\u1100"]
+
+
+@pytest.fixture(scope="module")
+def encoder() -> WordEncoder:
+    return WordEncoder(Path(tokenizer_path()).read_text(encoding="utf-8"))
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +58,12 @@ def test_round_trip_digests_equal_the_tokenizers_own(spark, tiny_dir, tokenizer,
     assert_rows(bpe_round_trip(spark, tiny_dir), [(n, len(ids), *digests(ids)) for n, ids in sample_ids])
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.text(max_size=3) | st.sampled_from(TRICKY)).map("".join), min_size=1, max_size=4))
+def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, encoder, texts):
+    assert list(enumerate(encoder.encode_texts(pa.array(texts)).to_pylist())) == encoded(tokenizer, enumerate(texts))
+
+
 def test_odd_rows_are_encoded_over_several_blocks_and_passes(shuffling_spark, tokenizer, monkeypatch):
     monkeypatch.setattr(bpe, "_WORDS_PER_PASS", 10)
     docs = small_frame(shuffling_spark, ODD_DOCS, DOCS).selectExpr("*", "1 AS words", "1 AS block")
