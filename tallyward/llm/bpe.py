@@ -25,7 +25,7 @@ from tokenizers.decoders import Decoder
 
 from tallyward.functions.columns import column, unused_name
 from tallyward.llm.arrays import as_lists, flat, offsets_of, pack, portions, runs, unpack
-from tallyward.llm.scratch import store, store_bucketed
+from tallyward.llm.scratch import store
 from tallyward.llm.tasks import on_arrays, on_partitions, text_or_empty
 from tallyward.llm.word_encoder import WORD_GAP, share_tokenizer, word_encoder
 from tallyward.session import small_frame
@@ -53,7 +53,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, *, max_passes: int =
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
     split = docs.select(F.col("doc_id").cast("bigint"), F.split(text_or_empty("text"), WORD_GAP).alias("words"))
     packed = on_partitions(split, _pack_blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id())
-    blocks = store_bucketed(packed, "block")
+    blocks = store(packed, bucketed_by="block")
 
     uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     passes = min(uses.count() // _WORDS_PER_PASS + 1, max_passes)

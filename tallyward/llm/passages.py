@@ -35,6 +35,7 @@ from tallyward.operators.skew import lookup
 _SHINGLE_BYTES = 4
 _BYTES_AT_ONCE = 1 << 19
 _SKETCH = "shingles binary, windows array<struct<key: bigint, place: int, before: int, after: int>>"
+_PASSAGES = "array<struct<start: int, end: int, source_id: bigint>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -87,7 +88,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
             starts = ("place - before AS first", "place - after AS last")
             shared = keep(linked.selectExpr("doc_id", "source_id", "source_place - place AS shift", *starts))
             involved = shared.groupBy("doc_id").count().where(F.col("count") >= rule.agreeing)
-            profiles = keep(sketches.drop("windows").join(involved, "doc_id", "left_semi").distinct())
+            needed = sketches.drop("windows").join(involved.hint("merge"), "doc_id", "left_semi")
+            profiles = keep(needed.distinct(), bucketed_by="doc_id")
         near = keep(_verify_with_source(shared, profiles, rule, keep))
         return store(near.unionByName(_verify_by_fingerprint(shared, profiles, near, rule, keep)))
 
@@ -160,14 +162,11 @@ def _verify_with_source(shared: DataFrame, profiles: DataFrame, rule: PassageRul
     size = F.max("last") + 2 * rule.width - start
     candidates = agreed.groupBy("doc_id", "source_id", "shift").agg(start.alias("origin"), size.alias("size"))
     sources = profiles.select(F.col("doc_id").alias("source_id"), "shingles")
-    with_source = lookup(keep(candidates), sources, ["source_id"])
-    with_source = with_source.withColumn("source", _excerpt(F.col("origin") + F.col("shift"), F.col("size")))
-    pairs = with_source.drop("shingles").join(profiles, "doc_id")
-
-    target = _excerpt(F.col("origin"), F.col("size"))
-    spans = on_arrays(lambda *excerpts: _compare(*excerpts, rule), _SPANS, target, "source")
-    found = pairs.select("doc_id", "text_hash", "source_id", "origin", F.inline(spans))
-    return found.selectExpr("doc_id", "text_hash", "origin + start AS start", "origin + end AS end", "source_id")
+    excerpt = _excerpt(F.col("origin") + F.col("shift"), F.col("size")).alias("excerpt")
+    by_doc = lookup(keep(candidates), sources, ["source_id"]).groupBy("doc_id")
+    excerpts = by_doc.agg(F.collect_list(F.struct("source_id", "origin", excerpt)).alias("excerpts"))
+    found = on_arrays(lambda *columns: _compare(*columns, rule), _PASSAGES, "shingles", "excerpts")
+    return profiles.join(excerpts, "doc_id").select("doc_id", "text_hash", F.inline(found))
 
 
 def _verify_by_fingerprint(
@@ -224,13 +223,22 @@ def _sketch(texts: pa.StringArray, rule: PassageRule) -> pa.StructArray:
     return pa.StructArray.from_arrays([profiles, windows], ["shingles", "windows"])
 
 
-def _compare(targets: pa.BinaryArray, sources: pa.BinaryArray, rule: PassageRule) -> pa.ListArray:
-    results = []
-    for part in portions(pc.binary_length(targets).to_numpy(), _BYTES_AT_ONCE):
-        (left, offsets), (right, _) = _shingles(targets[part]), _shingles(sources[part])
-        pair, start, end = similar_stretches(left, right, offsets, rule.width, rule.similarity).astype(np.int32)
-        results.append(records_by_row(pair, len(offsets) - 1, start=start, end=end + rule.shingle_words - 1))
-    return pa.concat_arrays(results)
+def _compare(profiles: pa.BinaryArray, candidates: pa.ListArray, rule: PassageRule) -> pa.ListArray:
+    """Each text's passages that are similar to its excerpts, which belong at their ``origin`` in it."""
+    shingles, offsets = _shingles(profiles)
+    rows = _list_numbers(candidates)
+    source_ids, origins, excerpts = candidates.flatten().flatten()
+    origins, found = origins.to_numpy(), []
+    for part in portions(pc.binary_length(excerpts).to_numpy(), _BYTES_AT_ONCE):
+        sources, bounds = _shingles(excerpts[part])
+        row = rows[part][owners_of(bounds)]
+        places = offsets[row] + ranges(origins[part], np.diff(bounds))
+        targets = shingles.take(places, mode="clip") * ((places >= offsets[row]) & (places < offsets[row + 1]))
+        pair, start, end = similar_stretches(targets, sources, bounds, rule.width, rule.similarity)
+        found.append([part.start + pair, start, end + rule.shingle_words - 1])
+    pair, *spans = np.hstack(found)
+    start, end = (origins[pair] + spans).astype(np.int32)
+    return records_by_row(rows[pair], len(profiles), start=start, end=end, source_id=source_ids.to_numpy()[pair])
 
 
 def _fingerprints(
@@ -278,8 +286,11 @@ def _without(text: str, spans: list[dict[str, int]]) -> str:
 
 def _spans(lists: pa.ListArray) -> np.ndarray:
     """Rows of list number, start and end, with a list's touching spans made into one."""
-    rows = owners_of(offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()))
-    return merge_spans(rows, *(field.to_numpy() for field in lists.flatten().flatten()))
+    return merge_spans(_list_numbers(lists), *(field.to_numpy() for field in lists.flatten().flatten()))
+
+
+def _list_numbers(lists: pa.ListArray) -> np.ndarray:
+    return owners_of(offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()))
 
 
 def _shingles(profiles: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.sources import folders
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -19,31 +20,29 @@ _WHILE_STORING = {
 }
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write the rows under ``spark.checkpoint.dir``, free their shuffles and continue from there."""
-    with _storing(rows.sparkSession):
-        return folders.materialize(rows)
+def store(rows: DataFrame, bucketed_by: str | None = None) -> DataFrame:
+    """Write the rows under ``spark.checkpoint.dir``, free their shuffles and continue from there.
+
+    A later join on the column ``bucketed_by`` shuffles only its other side.
+    """
+    with folders.scratch_folder(rows.sparkSession) as folder:
+        return _store_in(folder, rows, bucketed_by)
 
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like :func:`store` whose tables are removed when the block ends."""
     with folders.scratch_folder(spark, keep=False) as folder:
-
-        def store_for_now(rows: DataFrame) -> DataFrame:
-            with _storing(spark):
-                return folders.save_result(rows, folder, uuid.uuid4().hex)
-
-        yield store_for_now
+        yield partial(_store_in, folder)
 
 
-def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Like :func:`store`, but so that a later join on ``key`` shuffles only its other side."""
-    spark = rows.sparkSession
-    name = f"intermediate_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with _storing(spark), folders.scratch_folder(spark) as path:
-        rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+def _store_in(folder: str, rows: DataFrame, bucketed_by: str | None = None) -> DataFrame:
+    spark, name = rows.sparkSession, f"intermediate_{uuid.uuid4().hex}"
+    with _storing(spark):
+        if bucketed_by is None:
+            return folders.save_result(rows, folder, name)
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.write.bucketBy(buckets, bucketed_by).saveAsTable(name, "parquet", path=f"{folder}/{name}")
     stored = spark.table(name)
     # The catalog was needed only to declare the buckets. The files are external to it and stay.
     spark.sql(f"DROP TABLE {name}")

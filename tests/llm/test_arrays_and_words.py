@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyward.llm.arrays import merge_spans, pack, portions, unpack
-from tallyward.llm.scratch import store_bucketed, working_tables
+from tallyward.llm.scratch import store, working_tables
 from tallyward.llm.words import NON_SPACE, Characters
 from tallyward.sources import folders
 from tests.support.tables import physical_plan
@@ -35,7 +35,7 @@ def test_merged_spans_cover_the_same_points_and_do_not_touch(spans):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAbéÉ🙂 \n \0", max_size=12), min_size=1, max_size=4))
+@given(st.lists(st.text("aAbéÉ🙂 \n\u00a0\0", max_size=12), min_size=1, max_size=4))
 def test_words_hash_equally_exactly_if_equal_but_for_case(texts):
     words = Characters.of(pa.array(texts)).words(NON_SPACE)
     spelt = [texts[n][start:end] for n, start, end in zip(words.texts(), words.starts, words.ends, strict=True)]
@@ -55,7 +55,7 @@ def test_working_tables_are_removed_and_settings_restored(spark):
 
 
 def test_a_bucketed_table_is_joined_where_it_lies(shuffling_spark):
-    joined = store_bucketed(shuffling_spark.range(100), "id").join(shuffling_spark.range(50), "id")
+    joined = store(shuffling_spark.range(100), bucketed_by="id").join(shuffling_spark.range(50), "id")
     assert physical_plan(joined).count("Exchange") == 1
     assert joined.count() == 50
     assert not shuffling_spark.catalog.listTables()

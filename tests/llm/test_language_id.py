@@ -54,7 +54,7 @@ def test_rare_n_grams_cannot_fill_a_filter(frame):
 def test_odd_rows(frame):
     examples = [("same words", "rare"), *[("same words", "common")] * 2, (None, "rare"), (None, "common")]
     rows = frame(EXAMPLES, *examples, ("other", None)).selectExpr("*", "1 AS language", "1 AS gram")
-    found = predictions(fit_language_filters(rows), frame, ["same words", "12 ́ !?", *ODD_TEXTS])
+    found = predictions(fit_language_filters(rows), frame, ["same words", "12 \u0301 !?", *ODD_TEXTS])
     assert found[0] == ("common", 1.0)
     assert found[1:5] == [("und", 0.0)] * 4
     assert set(found[5:]) == {("common", 0.0)}
