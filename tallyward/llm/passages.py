@@ -30,7 +30,7 @@ from tallyward.llm.compact_windows import compact_windows, similar_stretches
 from tallyward.llm.scratch import Store, store, working_tables
 from tallyward.llm.tasks import on_arrays, on_texts, text_or_empty
 from tallyward.llm.words import NON_SPACE, Characters, mix, shingle
-from tallyward.operators.skew import lookup
+from tallyward.operators.skew import find_hot_keys, lookup, skew_sample
 
 _SHINGLE_BYTES = 4
 _BYTES_AT_ONCE = 1 << 19
@@ -102,7 +102,7 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), na
     rest of the text stays as it was. A text that is cut whole becomes empty; null stays null. An
     input column called ``name`` is replaced.
     """
-    found = unused_name(docs, "found")
+    found = unused_name(docs, f"{name}_found")
     by_text = repeated_passages(docs, rule).groupBy("doc_id", "text_hash")
     lists = by_text.agg(
         F.collect_set(F.struct("start", "end")).alias("spans"),
@@ -161,14 +161,24 @@ def _verify_with_source(shared: DataFrame, profiles: DataFrame, rule: PassageRul
     start = F.min("first") - rule.width
     size = F.max("last") + 2 * rule.width - start
     candidates = agreed.groupBy("doc_id", "source_id", "shift").agg(start.alias("origin"), size.alias("size"))
-    sources = profiles.select(F.col("doc_id").alias("source_id"), "shingles")
     excerpt = _excerpt(F.col("origin") + F.col("shift"), F.col("size")).alias("excerpt")
-    by_doc = lookup(keep(candidates), sources, ["source_id"]).groupBy("doc_id")
+    by_doc = _with_source_shingles(keep(candidates), profiles).groupBy("doc_id")
     excerpts = by_doc.agg(F.collect_list(F.struct("source_id", "origin", excerpt)).alias("excerpts"))
     found = on_arrays(lambda *columns: _compare(*columns, rule), _PASSAGES, "shingles", "excerpts")
     return profiles.join(excerpts, "doc_id").select("doc_id", "text_hash", F.inline(found))
 
 
+def _with_source_shingles(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Only much-copied sources are salted, so that all other profiles stay in their buckets."""
+    sources = profiles.select(F.col("doc_id").alias("source_id"), "shingles")
+    hot = find_hot_keys(skew_sample(candidates), ["source_id"])
+    if not hot:
+        return candidates.join(sources, "source_id")
+    is_hot = hot.pieces() > 1
+    salted = lookup(candidates.where(is_hot), sources.where(is_hot), ["source_id"], sample=skew_sample(candidates))
+    return candidates.where(~is_hot).join(sources, "source_id").unionByName(salted)
+
+
 def _verify_by_fingerprint(
     shared: DataFrame, profiles: DataFrame, near: DataFrame, rule: PassageRule, keep: Store
 ) -> DataFrame:

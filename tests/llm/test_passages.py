@@ -90,11 +90,19 @@ def test_nearly_all_passages_at_the_threshold_are_found(frame):
     assert len(found) >= 190
 
 
+def test_a_passage_in_most_documents_stays_only_in_the_first(shuffling_spark):
+    common, rare = text(prose(1, 60)), text(prose(2, 60))
+    body = f"concat('own', id, ' ', if(id % 5000 = 1, '{rare}', '{common}'))"
+    docs = shuffling_spark.range(15_000).selectExpr("id AS doc_id", f"{body} AS text")
+    found = repeated_passages(docs).groupBy("source_id", "start", "end").count()
+    assert_rows(found, [(0, 1, 61, 14_996), (1, 1, 61, 2)])
+
+
 def test_odd_rows(frame):
     passage, other = text(prose(1, 60)), text(prose(2, 60))
     kept = [*enumerate(ODD_TEXTS), (None, passage), (20, passage), (20, passage), (21, other)]
     gone = [(21, passage), (22, passage), (22, passage), (23, "again " * 70)]
-    docs = frame(DOCS, *kept, *gone).selectExpr("*", "1 AS found", "2 AS text_hash", "3 AS cut")
+    docs = frame(DOCS, *kept, *gone).selectExpr("*", "1 AS cut_found", "2 AS text_hash", "3 AS cut")
     expected = [*kept, *((doc_id, "") for doc_id, _ in gone)]
     assert_rows(cut_repeated_passages(docs).drop("cut"), [(*row, 1, 2) for row in expected])
     assert cut_repeated_passages(frame(DOCS)).isEmpty()
