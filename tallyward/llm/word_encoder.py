@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -64,6 +65,7 @@ class WordEncoder:
         self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
         self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
         self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._splits_stops = _splits_stops(self._tokenizer)
 
     def encode_words(self, words: pa.StringArray) -> pa.ListArray:
         """The ids of each word. No word may be null or hold ASCII white space."""
@@ -77,10 +79,11 @@ class WordEncoder:
 
     def encode_texts(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text. A bounded number of words is remembered between calls."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.values.dictionary_encode()
-        tokens = self._recall(words.dictionary).take(words.indices)
-        return as_lists(tokens.values, tokens.offsets.take(split.offsets).to_numpy())
+        return _word_by_word(texts, self._recall_without_stops if self._splits_stops else self._recall)
+
+    def _recall_without_stops(self, words: pa.StringArray) -> pa.ListArray:
+        """A word before a stop or comma is the same word, so it need not be encoded again."""
+        return _word_by_word(pc.replace_substring_regex(words, r"([a-z])([.,])$", r"\1 \2"), self._recall)
 
     def _recall(self, words: pa.StringArray) -> pa.ListArray:
         """:meth:`encode_words` of distinct words, without encoding those that are remembered."""
@@ -100,3 +103,20 @@ class WordEncoder:
 def word_encoder(definition: str) -> WordEncoder:
     """This process's encoder for a tokenizer, which its tasks share."""
     return WordEncoder(definition)
+
+
+def _splits_stops(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer takes a stop or comma after a letter as if a space stood between them."""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or "." in added or "," in added:
+        return False
+    close, apart = map(tokenizer.pre_tokenizer.pre_tokenize_str, ("one, two.", "one , two ."))
+    return [piece for piece, _ in close] == [piece for piece, _ in apart]
+
+
+def _word_by_word(texts: pa.StringArray, encode: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, given how to encode its distinct words."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = split.values.dictionary_encode()
+    tokens = encode(words.dictionary).take(words.indices)
+    return as_lists(tokens.values, tokens.offsets.take(split.offsets).to_numpy())

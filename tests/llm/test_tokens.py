@@ -23,7 +23,7 @@ from tests.llm.corpora import DOCS, ODD_TEXTS, prose, text
 from tests.support.tables import assert_rows, physical_plan, rows_of
 
 ODD_DOCS = [(None, "no id"), *enumerate(ODD_TEXTS), (20, "a twin"), (20, "b twin"), (20, "b twin")]
-TRICKY = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2000\u0301\u1161Σ", "'s", "<|endoftext|>", "<|", "\u1100"]
+TRICKY = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2000\u0301\u1161Σ", "'s", "a.", "b,", ".", "<|endoftext|>", "<|", "\u1100"]
 
 
 @pytest.fixture(scope="module")
