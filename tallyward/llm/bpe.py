@@ -11,7 +11,8 @@ distinct words are joined with the table; the positions stay where they were wri
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,15 @@ from tallyward.functions.columns import column, unused_name
 from tallyward.llm.arrays import as_lists, flat, offsets_of, pack, portions, runs, unpack
 from tallyward.llm.scratch import store
 from tallyward.llm.tasks import on_arrays, on_partitions, text_or_empty
-from tallyward.llm.word_encoder import WORD_GAP, share_tokenizer, word_encoder
+from tallyward.llm.word_encoder import WORD_GAP, WordEncoder, share_tokenizer
 from tallyward.session import small_frame
 
 Finish = Callable[[pa.StringArray], pa.StringArray]
 
 _BLOCK = "doc_ids array<bigint>, word_counts binary, slots binary, words array<string>"
 _ENCODED_SLOTS = "block bigint, slot_steps binary, id_counts binary, ids binary"
+# The larger a block, the smaller the share of its words that are distinct and must be joined.
+_BLOCK_BYTES = 64 << 20
 _WORDS_AT_ONCE = 1 << 18
 # Fewer words than this are not worth a pass of their own.
 _WORDS_PER_PASS = 1 << 21
@@ -53,7 +56,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, *, max_passes: int =
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
     split = docs.select(F.col("doc_id").cast("bigint"), F.split(text_or_empty("text"), WORD_GAP).alias("words"))
     packed = on_partitions(split, _pack_blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id())
-    blocks = store(packed, bucketed_by="block")
+    blocks = store(packed, bucketed_by="block", batch_bytes=_BLOCK_BYTES)
 
     uses = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     passes = min(uses.count() // _WORDS_PER_PASS + 1, max_passes)
@@ -68,7 +71,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, *, max_passes: int =
 
 def word_table(words: DataFrame, definition: Broadcast[str]) -> DataFrame:
     """Each distinct ``word`` with its ``ids``."""
-    ids = on_arrays(lambda some: word_encoder(definition.value).encode_words(some), "array<int>", "word")
+    ids = on_arrays(_TaskEncoder(definition), "array<int>", "word")
     return words.select("word").distinct().withColumn("ids", ids)
 
 
@@ -102,6 +105,20 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str, then: Finish | Non
     return on_partitions(spelt, partial(_join_runs, tokenizer.decoder, then, schema.names), schema)
 
 
+@dataclass
+class _TaskEncoder:
+    """Encodes words with a tokenizer that lasts for one task, so that later jobs do not carry it."""
+
+    definition: Broadcast[str]
+
+    @cached_property
+    def _encoder(self) -> WordEncoder:
+        return WordEncoder(self.definition.value)
+
+    def __call__(self, words: pa.StringArray) -> pa.ListArray:
+        return self._encoder.encode_words(words)
+
+
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make a block of each batch, whose size Spark bounds."""
     for batch in batches:

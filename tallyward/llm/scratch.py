@@ -13,6 +13,8 @@ from tallyward.sources import folders
 
 Store = Callable[..., DataFrame]
 
+# A batch for Python lies outside the heap several times over, in the JVM and in the worker.
+BATCH_BYTES = 4 << 20
 _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Once a table is written, nothing reads the shuffle files behind it again.
@@ -20,13 +22,14 @@ _WHILE_STORING = {
 }
 
 
-def store(rows: DataFrame, bucketed_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, bucketed_by: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Write the rows under ``spark.checkpoint.dir``, free their shuffles and continue from there.
 
-    A later join on the column ``bucketed_by`` shuffles only its other side.
+    A later join on the column ``bucketed_by`` shuffles only its other side. Python steps behind the
+    rows get their input in batches of about ``batch_bytes`` at most; no row is split.
     """
     with folders.scratch_folder(rows.sparkSession) as folder:
-        return _store_in(folder, rows, bucketed_by)
+        return _store_in(folder, rows, bucketed_by, batch_bytes)
 
 
 @contextmanager
@@ -36,9 +39,9 @@ def working_tables(spark: SparkSession) -> Iterator[Store]:
         yield partial(_store_in, folder)
 
 
-def _store_in(folder: str, rows: DataFrame, bucketed_by: str | None = None) -> DataFrame:
+def _store_in(folder: str, rows: DataFrame, bucketed_by: str | None = None, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     spark, name = rows.sparkSession, f"intermediate_{uuid.uuid4().hex}"
-    with _storing(spark):
+    with _storing(spark, batch_bytes):
         if bucketed_by is None:
             return folders.save_result(rows, folder, name)
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -50,10 +53,11 @@ def _store_in(folder: str, rows: DataFrame, bucketed_by: str | None = None) -> D
 
 
 @contextmanager
-def _storing(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _WHILE_STORING}
+def _storing(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    settings = {**_WHILE_STORING, "spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
-        for name, value in _WHILE_STORING.items():
+        for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+import weakref
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -27,9 +29,10 @@ def text_or_empty(text: ColumnOrName) -> Column:
 
 def on_arrays(function: Callable[..., pa.Array], result_type: str, *arguments: ColumnOrName) -> Column:
     """Apply a function of Arrow arrays to columns."""
+    tidy = _Tidy(function)
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        return tidy(*arrays)
 
     _share_package()
     return F.arrow_udf(apply, result_type)(*arguments)
@@ -52,7 +55,31 @@ def on_partitions(
 ) -> DataFrame:
     """Apply a function to each partition's stream of Arrow batches."""
     _share_package()
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(_Tidy(function), schema)
+
+
+class _Tidy:
+    """A function after whose task the worker gives its free memory back to the system.
+
+    Spark keeps workers for later tasks, more of them than it has cores. Each would otherwise stay
+    as large as its largest task made it. Every task unpickles its own copy of this object.
+    """
+
+    def __init__(self, function: Callable) -> None:
+        self._function = function
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        weakref.finalize(self, _release_memory)
+
+    def __call__(self, *arguments):
+        return self._function(*arguments)
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _share_package() -> None:

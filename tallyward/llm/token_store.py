@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyward.llm.addressable_codes import TokenFile, encode_file
 from tallyward.llm.arrays import as_lists, flat, portions, runs
-from tallyward.llm.scratch import store
+from tallyward.llm.scratch import BATCH_BYTES, store
 from tallyward.llm.tasks import on_partitions, text_or_empty
 from tallyward.llm.word_encoder import share_tokenizer, word_encoder
 from tallyward.operators.skew import lookup
@@ -58,7 +58,7 @@ class TokenStore:
         in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
         write = partial(_write_files, self._uri, definition, end_id, file_bytes)
         written = on_partitions(in_order, write, _MANIFEST).withColumn("range", F.spark_partition_id())
-        files = store(written)
+        files = store(written, batch_bytes=max(file_bytes, BATCH_BYTES))
         # One row per range, so the window and the broadcast are bounded by the number of partitions.
         sizes = files.groupBy("range").agg(F.sum("n_tokens").alias("size"))
         so_far = F.sum("size").over(Window.orderBy("range"))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tallyward.llm.arrays import merge_spans, pack, portions, unpack
 from tallyward.llm.scratch import store, working_tables
+from tallyward.llm.tasks import on_arrays
 from tallyward.llm.words import NON_SPACE, Characters
 from tallyward.sources import folders
 from tests.support.tables import physical_plan
@@ -59,3 +60,14 @@ def test_a_bucketed_table_is_joined_where_it_lies(shuffling_spark):
     assert physical_plan(joined).count("Exchange") == 1
     assert joined.count() == 50
     assert not shuffling_spark.catalog.listTables()
+
+
+def test_stored_steps_get_bounded_batches_and_whole_rows(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 200, 1, 1).selectExpr("repeat('x', if(id = 0, 50000, 1000)) AS text")
+    batch_rows = on_arrays(lambda batch: pa.array([len(batch)] * len(batch)), "bigint", "text")
+    stored = store(texts.withColumn("batch_rows", batch_rows), batch_bytes=10_000)
+    largest, characters = stored.selectExpr("max(batch_rows)", "sum(length(text))").first()
+    assert largest <= 11 and characters == 249_000
+    assert spark.conf.get(setting) == before
