@@ -8,9 +8,9 @@ node has it as min-hash. The tree is only grown down to ranges of t elements, wh
 
 from __future__ import annotations
 
-import numpy as np
+from bisect import bisect_left
 
-from tallyward.llm.arrays import merge_spans, owners_of
+import numpy as np
 
 # Places are scrambled by this odd number to break ties, so that a run of equal values gives a
 # balanced tree and not a chain.
@@ -35,31 +35,80 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     return np.hstack(levels)
 
 
-def similar_stretches(
-    targets: np.ndarray, sources: np.ndarray, offsets: np.ndarray, width: int, similarity: float
-) -> np.ndarray:
-    """Rows of pair, start and end: where pairs of roughly aligned sequences are near duplicates.
+def similar_stretches(target: np.ndarray, source: np.ndarray, width: int, similarity: float) -> np.ndarray:
+    """The start and end of each stretch of the target that nearly repeats one of the source.
+
+    Elements are matched one to one and in order. A stretch of any length from ``width`` on counts
+    if it starts and ends with a match and reaches the Jaccard similarity with the stretch of the
+    source that it matches. Stretches that touch are returned as one.
+
+    The sequences are aligned at one pair of equal elements after another, until each element that
+    could be in a stretch is in one or has been matched with all its equals.
+    """
+    if len(target) >= width and np.array_equal(target, source):
+        return np.array([[0, len(target)]])
+    keys = np.sort(source.astype(np.uint64) << np.uint64(32) | np.arange(len(source), dtype=np.uint64))
+    values = target.astype(np.uint64) << np.uint64(32)
+    low, high = keys.searchsorted(values), keys.searchsorted(values | np.uint64(_LOW_HALF), "right")
+    places = np.flatnonzero(low < high)
+    places = places[covered(*dense_stretches(places, width, similarity), len(places))]
+    values, low, high = values[places], low[places], high[places]
+    source_places, untried = keys.astype(np.uint32).astype(np.int64), low.copy()
+    found = np.zeros(len(target) + 1, bool)
+    while (waiting := (untried < high) & ~found[places]).any():
+        anchor = waiting.argmax()
+        aligned = places + source_places[untried[anchor]] - places[anchor]
+        after = np.minimum(keys.searchsorted(values | np.maximum(aligned, 0).astype(np.uint64)), high - 1)
+        before = np.maximum(after - 1, low)
+        nearest = np.where(aligned - source_places[before] < source_places[after] - aligned, before, after)
+        partners = source_places[nearest]
+        matched = _in_order(partners, np.abs(partners - aligned), anchor)
+        own, count = places[matched], np.arange(len(matched))
+        first, last = _reaching(own, own + partners[matched] - count, width, similarity)
+        found |= covered(own[first], own[last], len(found))
+        untried[matched] += nearest[matched] == untried[matched]
+    return np.flatnonzero(np.diff(found, prepend=False)).reshape(-1, 2)
+
 
-    ``offsets`` cuts both arrays into the pairs' sequences, in which 0 is padding. Elements are
-    matched one to one and in order, each to an equal one nearby. A stretch counts if it starts and
-    ends with a match, has ``width`` elements or more, and reaches the Jaccard similarity with the
-    stretch of the source that it matches. Stretches that touch are returned as one.
+def dense_stretches(places: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches that could be similar to anything, if only these rising places can be matched.
+
+    They are given as the numbers of their first and last places, the longest for each first.
     """
-    pairs, places = owners_of(offsets), np.arange(len(targets))
-    partners = np.where((targets == sources) & (targets != 0), places, -1)
-    unmatched = np.flatnonzero((partners < 0) & (targets != 0))
-    drift = int(width * (1 - similarity) / similarity)
-    for shift in sorted(range(-drift, drift + 1), key=abs)[1:]:
-        nearby = (unmatched + shift).clip(0, len(sources) - 1)
-        hits = np.flatnonzero(sources[nearby] == targets[unmatched])
-        hits = hits[(pairs[nearby[hits]] == pairs[unmatched[hits]]) & (partners[unmatched[hits]] < 0)]
-        partners[unmatched[hits]] = nearby[hits]
-    matched = np.flatnonzero(partners > np.maximum.accumulate(np.append(-1, partners))[:-1])
-
-    last = np.searchsorted(matched, matched + width - 1)
-    first = np.flatnonzero(last < len(matched))
-    starts, ends, shared = matched[first], matched[last[first]], last[first] - first + 1
-    union = (ends - starts + 1) + (partners[ends] - partners[starts] + 1) - shared
-    similar = (pairs[starts] == pairs[ends]) & (shared >= similarity * union - 1e-9)
-    pair = pairs[starts[similar]]
-    return merge_spans(pair, starts[similar] - offsets[pair], ends[similar] + 1 - offsets[pair])
+    return _reaching(places, places, width, similarity)
+
+
+def covered(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, whether it is in one of the ranges from ``first`` to ``last``."""
+    return (np.bincount(first, minlength=size + 1) - np.bincount(last + 1, minlength=size + 1)).cumsum()[:-1] > 0
+
+
+def _reaching(places: np.ndarray, unions: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The matches at which a similar stretch starts, and for each the last one at which it can end.
+
+    ``unions`` is the size of the union up to each match. A stretch's shared - similarity * union is
+    so a difference of two balances, and a running maximum finds the last end that is high enough.
+    """
+    balances = np.arange(len(places)) - similarity * unions
+    best_ahead = np.maximum.accumulate(balances[::-1])
+    last = len(places) - 1 - best_ahead.searchsorted(balances - (1 - similarity) - 1e-7)
+    first = np.flatnonzero(places[last] - places + 1 >= width)
+    return first, last[first]
+
+
+def _in_order(partners: np.ndarray, distances: np.ndarray, anchor: int) -> np.ndarray:
+    """The most matches, the anchor among them, whose partners rise. A partner goes to its closest match."""
+    if (partners[1:] > partners[:-1]).all():
+        return np.arange(len(partners))
+    by_distance = np.argsort(distances, kind="stable")
+    matches = np.sort(by_distance[np.unique(partners[by_distance], return_index=True)[1]])
+    matches = matches[(matches < anchor) == (partners[matches] < partners[anchor])]
+    tails, ends, previous = [], [-1], {}
+    for match, partner in zip(matches.tolist(), partners[matches].tolist(), strict=True):
+        length = bisect_left(tails, partner)
+        previous[match] = ends[length]
+        tails[length : length + 1], ends[length + 1 : length + 2] = [partner], [match]
+    chain = [ends[-1]]
+    while previous[chain[-1]] >= 0:
+        chain.append(previous[chain[-1]])
+    return np.array(chain[::-1])

@@ -4,8 +4,8 @@
    min-hash of every passage of the minimum length.
 2. Each window is linked to the first document with the same min-hash. A passage in a million
    documents so gives a million links, and not all their pairs.
-3. An interval join finds where enough hash functions point to the same document. There the two
-   documents' shingles are compared.
+3. An interval join finds where enough hash functions point to the same document. The two
+   documents' shingles are then compared in full, for passages of every length.
 4. A passage may have all its min-hashes elsewhere and still fail that, when earlier documents
    hold only parts of it. Such passages are verified against all others at once, by grouping on a
    fingerprint, so that step 2 costs no exact repeat.
@@ -35,7 +35,6 @@ from tallyward.operators.skew import find_hot_keys, lookup, skew_sample
 _SHINGLE_BYTES = 4
 _BYTES_AT_ONCE = 1 << 19
 _SKETCH = "shingles binary, windows array<struct<key: bigint, place: int, before: int, after: int>>"
-_PASSAGES = "array<struct<start: int, end: int, source_id: bigint>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -86,7 +85,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
             linked = _link_to_first(sketches.select("doc_id", F.inline("windows")), "key", keep_briefly)
             # The passages that have a window's min-hash start from ``first`` to ``last``.
             starts = ("place - before AS first", "place - after AS last")
-            shared = keep(linked.selectExpr("doc_id", "source_id", "source_place - place AS shift", *starts))
+            shared = keep(linked.selectExpr("doc_id", "source_id", *starts))
             involved = shared.groupBy("doc_id").count().where(F.col("count") >= rule.agreeing)
             needed = sketches.drop("windows").join(involved.hint("merge"), "doc_id", "left_semi")
             profiles = keep(needed.distinct(), bucketed_by="doc_id")
@@ -126,11 +125,9 @@ def _text_hash() -> Column:
 
 
 def _link_to_first(rows: DataFrame, key: str, keep: Store) -> DataFrame:
-    """The rows whose key is in several documents, with the first's ``source_id`` and ``source_place``."""
-    holders = rows.groupBy(key).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    sources = holders.where("first.doc_id < last").selectExpr(
-        key, "first.doc_id AS source_id", "first.place AS source_place"
-    )
+    """The rows whose key is in several documents, with the first of them as ``source_id``."""
+    holders = rows.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    sources = holders.where("source_id < last").drop("last")
     return lookup(rows, keep(sources), [key])
 
 
@@ -138,18 +135,16 @@ def _overlaps(windows: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     """The interval join: stretches, ``first`` to ``last``, where so many of a key's windows overlap.
 
     One hash function's windows are disjoint, so the depth counts hash functions. A sweep over the
-    windows' ends finds it without forming pairs. ``shift`` is how much later a stretch lies in its
-    source, by the latest window to open. The keys include the document, which bounds each sweep.
+    windows' ends finds it without forming pairs. The keys include the document, which bounds each sweep.
     """
-    ends = windows.selectExpr(*keys, "stack(2, first, 1, shift, last + 1, -1, NULL) AS (first, step, shift)")
-    sweep = Window.partitionBy(*keys).orderBy("first", "step", "shift")
+    ends = windows.selectExpr(*keys, "stack(2, first, 1, last + 1, -1) AS (first, step)")
+    sweep = Window.partitionBy(*keys).orderBy("first", "step")
     so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = ends.select(
         *keys,
         "first",
         (F.lead("first").over(sweep) - 1).alias("last"),
         F.sum("step").over(so_far).alias("depth"),
-        F.last("shift", ignorenulls=True).over(so_far).alias("shift"),
     )
     return stretches.where((F.col("depth") >= depth) & (F.col("first") <= F.col("last")))
 
@@ -157,15 +152,15 @@ def _overlaps(windows: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
 def _verify_with_source(shared: DataFrame, profiles: DataFrame, rule: PassageRule, keep: Store) -> DataFrame:
     """The passages that are similar to the document at which enough of their min-hashes point."""
     agreed = _overlaps(shared.where("doc_id <> source_id"), ["doc_id", "source_id"], rule.agreeing)
-    # A margin on both sides takes in neighbouring passages whose min-hashes happened to differ.
-    start = F.min("first") - rule.width
-    size = F.max("last") + 2 * rule.width - start
-    candidates = agreed.groupBy("doc_id", "source_id", "shift").agg(start.alias("origin"), size.alias("size"))
-    excerpt = _excerpt(F.col("origin") + F.col("shift"), F.col("size")).alias("excerpt")
-    by_doc = _with_source_shingles(keep(candidates), profiles).groupBy("doc_id")
-    excerpts = by_doc.agg(F.collect_list(F.struct("source_id", "origin", excerpt)).alias("excerpts"))
-    found = on_arrays(lambda *columns: _compare(*columns, rule), _PASSAGES, "shingles", "excerpts")
-    return profiles.join(excerpts, "doc_id").select("doc_id", "text_hash", F.inline(found))
+    return _verify(agreed, profiles, rule, keep)
+
+
+def _verify(candidates: DataFrame, profiles: DataFrame, rule: PassageRule, keep: Store) -> DataFrame:
+    """All passages of each ``doc_id`` that are similar to one of its ``source_id``."""
+    pairs = keep(candidates.select("doc_id", "source_id").distinct())
+    sources = _with_source_shingles(pairs, profiles).withColumnRenamed("shingles", "source")
+    found = on_arrays(lambda *columns: _compare(*columns, rule), _SPANS, "shingles", "source")
+    return profiles.join(sources.hint("merge"), "doc_id").select("doc_id", "text_hash", F.inline(found), "source_id")
 
 
 def _with_source_shingles(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -202,14 +197,6 @@ def _verify_by_fingerprint(
     )
 
 
-def _excerpt(start: Column, size: Column) -> Column:
-    """So many of a profile's shingles from a start on, with zeros where the text has none."""
-    zero = F.lit(b"\0")
-    lead = F.lpad(F.lit(b""), F.greatest(-start, F.lit(0)) * _SHINGLE_BYTES, zero)
-    body = F.substring("shingles", F.greatest(start, F.lit(0)) * _SHINGLE_BYTES + 1, size * _SHINGLE_BYTES)
-    return F.rpad(F.concat(lead, body), size * _SHINGLE_BYTES, zero)
-
-
 def _sketch(texts: pa.StringArray, rule: PassageRule) -> pa.StructArray:
     """Each text's shingles as 32-bit hashes other than 0, and its compact windows."""
     shingles, offsets = Characters.of(texts).words(NON_SPACE).shingles(rule.shingle_words)
@@ -233,22 +220,15 @@ def _sketch(texts: pa.StringArray, rule: PassageRule) -> pa.StructArray:
     return pa.StructArray.from_arrays([profiles, windows], ["shingles", "windows"])
 
 
-def _compare(profiles: pa.BinaryArray, candidates: pa.ListArray, rule: PassageRule) -> pa.ListArray:
-    """Each text's passages that are similar to its excerpts, which belong at their ``origin`` in it."""
-    shingles, offsets = _shingles(profiles)
-    rows = _list_numbers(candidates)
-    source_ids, origins, excerpts = candidates.flatten().flatten()
-    origins, found = origins.to_numpy(), []
-    for part in portions(pc.binary_length(excerpts).to_numpy(), _BYTES_AT_ONCE):
-        sources, bounds = _shingles(excerpts[part])
-        row = rows[part][owners_of(bounds)]
-        places = offsets[row] + ranges(origins[part], np.diff(bounds))
-        targets = shingles.take(places, mode="clip") * ((places >= offsets[row]) & (places < offsets[row + 1]))
-        pair, start, end = similar_stretches(targets, sources, bounds, rule.width, rule.similarity)
-        found.append([part.start + pair, start, end + rule.shingle_words - 1])
-    pair, *spans = np.hstack(found)
-    start, end = (origins[pair] + spans).astype(np.int32)
-    return records_by_row(rows[pair], len(profiles), start=start, end=end, source_id=source_ids.to_numpy()[pair])
+def _compare(profiles: pa.BinaryArray, sources: pa.BinaryArray, rule: PassageRule) -> pa.ListArray:
+    """Each text's passages that are similar to one of its source."""
+    found = [
+        similar_stretches(*(np.frombuffer(side.as_py(), "<u4") for side in pair), rule.width, rule.similarity)
+        for pair in zip(profiles, sources, strict=True)
+    ]
+    start, end = np.vstack(found).astype(np.int32).T
+    rows = owners_of(offsets_of([*map(len, found)]))
+    return records_by_row(rows, len(found), start=start, end=end + rule.shingle_words - 1)
 
 
 def _fingerprints(

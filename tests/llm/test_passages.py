@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -29,6 +30,29 @@ def repeated_words(docs, length):
     return repeated
 
 
+def nearly_repeated_words(words, source):
+    """The places of the words in any stretch between two shared shingles that reaches Jaccard 0.8."""
+    own, other = ([tuple(side[n : n + 5]) for n in range(len(side) - 4)] for side in (words, source))
+    if len(set(own) & set(other)) < 0.8 * 46:
+        return set()
+    equal = [(n, m) for n, left in enumerate(own) for m, right in enumerate(other) if left == right]
+    repeated = set()
+    for (start, source_start), (last, source_last) in combinations(equal, 2):
+        if last - start + 1 >= 46 and not repeated.issuperset(range(start, last + 5)):
+            left, right = set(own[start : last + 1]), set(other[source_start : source_last + 1])
+            if 5 * len(left & right) >= 4 * len(left | right):
+                repeated.update(range(start, last + 5))
+    return repeated
+
+
+def found_words(spark, docs):
+    """Per document, given as a list of words, the places of the words in its repeated passages."""
+    found = defaultdict(set)
+    for row in repeated_passages(small_frame(spark, enumerate(map(text, docs)), DOCS)).collect():
+        found[row.doc_id].update(range(row.start, row.end))
+    return found
+
+
 @given(st.lists(st.lists(st.integers(0, 6), max_size=25), min_size=1, max_size=3), st.integers(1, 6))
 def test_each_long_subsequence_is_in_one_window_that_has_its_minimum(sequences, width):
     values, offsets = np.array(sum(sequences, []), np.uint64) << np.uint64(32), offsets_of([*map(len, sequences)])
@@ -90,6 +114,26 @@ def test_nearly_all_passages_at_the_threshold_are_found(frame):
     assert len(found) >= 190
 
 
+def test_long_passages_with_edits_of_several_words_equal_brute_force(spark):
+    draw, docs, expected = random.Random(0), [], {}
+    for n in range(150):
+        passage = prose(n, draw.randint(55, 100))
+        middle, (lost, added) = len(passage) // 2, draw.choice([(2, 2), (4, 4), (0, 3), (3, 0), (0, 13), (13, 0)])
+        edited = [*passage[:middle], *prose(n + 1000, added), *passage[middle + lost :]]
+        docs += [prose(n + 2000, 70) + passage, prose(n + 3000, 9) + edited + prose(n + 4000, 30)]
+        if repeated := nearly_repeated_words(docs[-1], docs[-2]):
+            expected[len(docs) - 1] = repeated
+    assert 50 < len(expected) < 150
+    assert found_words(spark, docs) == expected
+
+
+def test_passages_are_found_in_another_order_than_their_source_has(spark):
+    first, second = prose(1, 90), prose(2, 200)
+    edited = [*first[:44], "two", "others", *first[46:]]
+    docs = [first + second, second + prose(3, 10) + edited]
+    assert found_words(spark, docs) == {1: {*range(200), *range(210, 300)}}
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(shuffling_spark):
     common, rare = text(prose(1, 60)), text(prose(2, 60))
     body = f"concat('own', id, ' ', if(id % 5000 = 1, '{rare}', '{common}'))"
