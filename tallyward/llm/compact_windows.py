@@ -43,7 +43,8 @@ def similar_stretches(target: np.ndarray, source: np.ndarray, width: int, simila
     source that it matches. Stretches that touch are returned as one.
 
     The sequences are aligned at one pair of equal elements after another, until each element that
-    could be in a stretch is in one or has been matched with all its equals.
+    could be in a stretch is in one or has been matched with all its equals. Runs of one value are
+    aligned at their ends, and again wherever a stretch stops within them.
     """
     if len(target) >= width and np.array_equal(target, source):
         return np.array([[0, len(target)]])
@@ -52,10 +53,13 @@ def similar_stretches(target: np.ndarray, source: np.ndarray, width: int, simila
     low, high = keys.searchsorted(values), keys.searchsorted(values | np.uint64(_LOW_HALF), "right")
     places = np.flatnonzero(low < high)
     places = places[covered(*dense_stretches(places, width, similarity), len(places))]
+    if not len(places):
+        return np.empty((0, 2), np.int64)
     values, low, high = values[places], low[places], high[places]
     source_places, untried = keys.astype(np.uint32).astype(np.int64), low.copy()
     found = np.zeros(len(target) + 1, bool)
-    while (waiting := (untried < high) & ~found[places]).any():
+    at_end, source_ends = _run_ends(target)[places], np.flatnonzero(np.append(_run_ends(source)[source_places], True))
+    while (waiting := (untried < high) & ~found[places] & (at_end | found[places - 1])).any():
         anchor = waiting.argmax()
         aligned = places + source_places[untried[anchor]] - places[anchor]
         after = np.minimum(keys.searchsorted(values | np.maximum(aligned, 0).astype(np.uint64)), high - 1)
@@ -66,7 +70,8 @@ def similar_stretches(target: np.ndarray, source: np.ndarray, width: int, simila
         own, count = places[matched], np.arange(len(matched))
         first, last = _reaching(own, own + partners[matched] - count, width, similarity)
         found |= covered(own[first], own[last], len(found))
-        untried[matched] += nearest[matched] == untried[matched]
+        tried = matched[nearest[matched] == untried[matched]]
+        untried[tried] = source_ends[source_ends.searchsorted(untried[tried], "right")]
     return np.flatnonzero(np.diff(found, prepend=False)).reshape(-1, 2)
 
 
@@ -83,6 +88,12 @@ def covered(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
     return (np.bincount(first, minlength=size + 1) - np.bincount(last + 1, minlength=size + 1)).cumsum()[:-1] > 0
 
 
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """For each value, whether it is the first or the last of its run of equal ones."""
+    changes = np.concatenate([[True], values[1:] != values[:-1], [True]])
+    return changes[:-1] | changes[1:]
+
+
 def _reaching(places: np.ndarray, unions: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """The matches at which a similar stretch starts, and for each the last one at which it can end.
 

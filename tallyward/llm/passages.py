@@ -9,6 +9,9 @@
 4. A passage may have all its min-hashes elsewhere and still fail that, when earlier documents
    hold only parts of it. Such passages are verified against all others at once, by grouping on a
    fingerprint, so that step 2 costs no exact repeat.
+5. Near repeats can hide in the same way. Wherever enough min-hashes are shared, with whichever
+   documents, the shingles are indexed. Words that are still uncut, in a stretch with enough known
+   shingles, are compared with the holders of its rarest ones: the first, and if need be all.
 
 Texts are shuffled only in the last step, to be cut.
 """
@@ -25,12 +28,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import column, unused_name
-from tallyward.llm.arrays import merge_spans, offsets_of, owners_of, portions, ranges, records_by_row
-from tallyward.llm.compact_windows import compact_windows, similar_stretches
+from tallyward.llm.arrays import as_lists, merge_spans, offsets_of, owners_of, portions, ranges, records_by_row, runs
+from tallyward.llm.compact_windows import compact_windows, covered, dense_stretches, similar_stretches
 from tallyward.llm.scratch import Store, store, working_tables
 from tallyward.llm.tasks import on_arrays, on_texts, text_or_empty
 from tallyward.llm.words import NON_SPACE, Characters, mix, shingle
-from tallyward.operators.skew import find_hot_keys, lookup, skew_sample
+from tallyward.operators.skew import fan_out, find_hot_keys, lookup, skew_sample
 
 _SHINGLE_BYTES = 4
 _BYTES_AT_ONCE = 1 << 19
@@ -44,8 +47,8 @@ class PassageRule:
 
     A passage has ``min_words`` or more, separated by white space, and case is ignored. It repeats
     another if their shingles of ``shingle_words`` reach the Jaccard ``similarity``. Passages are
-    compared if ``agreeing`` of their ``hashes`` min-hashes are equal; with the defaults that is so
-    for 97% of the pairs at the threshold, and for more the longer or closer they are.
+    compared if ``agreeing`` of their ``hashes`` min-hashes are equal, whoever else has them; with the
+    defaults that is so for 97% of the pairs at the threshold, and for more the longer or closer they are.
     """
 
     min_words: int = 50
@@ -90,7 +93,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
             needed = sketches.drop("windows").join(involved.hint("merge"), "doc_id", "left_semi")
             profiles = keep(needed.distinct(), bucketed_by="doc_id")
         near = keep(_verify_with_source(shared, profiles, rule, keep))
-        return store(near.unionByName(_verify_by_fingerprint(shared, profiles, near, rule, keep)))
+        found = near.unionByName(keep(_verify_by_fingerprint(shared, profiles, near, rule, keep)))
+        return store(_add_hidden_repeats(shared, profiles, found, rule, keep))
 
 
 def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), name: str = "cut") -> DataFrame:
@@ -197,6 +201,63 @@ def _verify_by_fingerprint(
     )
 
 
+def _add_hidden_repeats(
+    shared: DataFrame, profiles: DataFrame, found: DataFrame, rule: PassageRule, keep: Store
+) -> DataFrame:
+    """The passages ``found``, and those whose source is not the first holder of their min-hashes.
+
+    First holders are tried on their own, as they settle most members of a crowd without its pairs.
+    """
+    index = keep(_index_shingles(shared, profiles, found, rule))
+    asking, held = index.where("unsettled"), index.where("earliest")
+    holders = held.groupBy("shingle").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.count("*").alias("holders")
+    )
+    known = lookup(asking, keep(holders.where("source_id < last").drop("last")), ["shingle"])
+    listed = F.sort_array(F.collect_list(F.struct("place", "holders", "shingle", "source_id"))).alias("known")
+    by_text = known.where("source_id < doc_id").groupBy("doc_id", "text_hash").agg(listed)
+    texts = keep(by_text.where(F.size("known") >= int(rule.similarity * rule.width)))
+
+    def probes(passages: DataFrame) -> DataFrame:
+        known_type = texts.schema["known"].dataType.simpleString()
+        chosen = on_arrays(lambda *columns: _probes(*columns, rule), known_type, "known", "settled")
+        return _with_settled(texts, passages).select("doc_id", F.inline(chosen))
+
+    def widened(passages: DataFrame, candidates: DataFrame) -> DataFrame:
+        verified = _with_settled(_verify(candidates, profiles, rule, keep), passages)
+        new = verified.where("settled IS NULL OR NOT exists(settled, span -> span.start <= start AND end <= span.end)")
+        return passages.unionByName(keep(new.drop("settled")))
+
+    found = widened(found, probes(found))
+    rest = keep(probes(found).select("doc_id", "shingle").distinct())
+    sources = lookup(held, rest, ["shingle"], "left_semi").select("shingle", F.col("doc_id").alias("source_id"))
+    return widened(found, fan_out(rest, keep(sources), ["shingle"]).where("source_id < doc_id"))
+
+
+def _index_shingles(shared: DataFrame, profiles: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
+    """A row for each shingle around the passages that share enough min-hashes with any documents.
+
+    Those that are cut already are listed too, since they can be the source of others.
+    """
+    # A margin on both sides takes in neighbouring passages whose min-hashes happened to differ.
+    around = F.struct((F.col("first") - rule.width).alias("start"), (F.col("last") + 2 * rule.width).alias("end"))
+    regions = _overlaps(shared, ["doc_id"], rule.agreeing).groupBy("doc_id").agg(F.collect_list(around).alias("around"))
+    entries = on_arrays(
+        lambda *columns: _entries(*columns, rule),
+        "array<struct<shingle: int, place: int, earliest: boolean, unsettled: boolean>>",
+        "shingles",
+        "around",
+        "settled",
+    )
+    texts = _with_settled(profiles.join(regions.hint("merge"), "doc_id"), found)
+    return texts.select("doc_id", "text_hash", F.inline(entries))
+
+
+def _with_settled(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    settled = passages.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("settled"))
+    return texts.join(settled, ["doc_id", "text_hash"], "left")
+
+
 def _sketch(texts: pa.StringArray, rule: PassageRule) -> pa.StructArray:
     """Each text's shingles as 32-bit hashes other than 0, and its compact windows."""
     shingles, offsets = Characters.of(texts).words(NON_SPACE).shingles(rule.shingle_words)
@@ -253,6 +314,61 @@ def _fingerprints(
     return pa.concat_arrays(results)
 
 
+def _entries(profiles: pa.BinaryArray, regions: pa.ListArray, settled: pa.ListArray, rule: PassageRule) -> pa.ListArray:
+    """The shingles in each text's regions.
+
+    Of a text's equal ones, one is the ``earliest``. A region is ``unsettled`` if it has an uncut word.
+    """
+    results = []
+    for part in portions(pc.binary_length(profiles).to_numpy(), _BYTES_AT_ONCE):
+        shingles, offsets = _shingles(profiles[part])
+        row, start, end = _spans(settled[part])
+        uncut = offsets_of(~covered(offsets[row] + start, offsets[row] + end - rule.shingle_words, len(shingles)))
+        row = _list_numbers(regions[part])
+        bounds = (field.to_numpy().clip(0, np.diff(offsets)[row]) for field in regions[part].flatten().flatten())
+        row, start, end = merge_spans(row, *bounds)
+        first, sizes = offsets[row] + start, end - start
+        row, values = np.repeat(row, sizes), shingles[ranges(first, sizes)]
+        earliest = np.zeros(len(values), bool)
+        earliest[np.unique(row << 32 | values, return_index=True)[1]] = True
+        entries = records_by_row(
+            row,
+            len(offsets) - 1,
+            shingle=values.view(np.int32),
+            place=ranges(start, sizes).astype(np.int32),
+            earliest=earliest,
+            unsettled=np.repeat(uncut[first + sizes] > uncut[first], sizes),
+        )
+        results.append(entries)
+    return pa.concat_arrays(results)
+
+
+def _probes(known: pa.ListArray, settled: pa.ListArray, rule: PassageRule) -> pa.ListArray:
+    """So many of each text's known shingles that every repeat with an uncut word must match one.
+
+    The rarest are taken until those that remain are too sparse for such a repeat.
+    """
+    rows, entries = _list_numbers(known), known.flatten()
+    places, holders = (entries.field(name).to_numpy() for name in ("place", "holders"))
+    # Of shingles that are about as common, every fourth is tried first, which is usually enough.
+    ranks = np.log2(holders).astype(int) * 4 + places % 4
+    span_rows, starts, ends = _spans(settled)
+    chosen = np.zeros(len(rows), bool)
+    for own in runs(rows):
+        spans = slice(*span_rows.searchsorted([rows[own.start], rows[own.start] + 1]))
+        size = max(places[own.stop - 1] + 1, ends[spans].max(initial=0))
+        uncut = offsets_of(~covered(starts[spans], ends[spans] - rule.shingle_words, size))
+        left = np.arange(own.start, own.stop)
+        while len(left):
+            first, last = dense_stretches(places[left], rule.width, rule.similarity)
+            gains = uncut[places[left[last]] + 1] > uncut[places[left[first]]]
+            left = left[covered(first[gains], last[gains], len(left))]
+            if len(left):
+                chosen[left] = ranks[left] == ranks[left].min()
+                left = left[~chosen[left]]
+    return as_lists(entries.filter(chosen), offsets_of(np.bincount(rows[chosen], minlength=len(known))))
+
+
 def _cut(texts: pa.StringArray, passages: pa.ListArray) -> pa.StructArray:
     results = []
     for part in portions(pc.binary_length(texts).to_numpy(), _BYTES_AT_ONCE):

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyward.llm.arrays import offsets_of
-from tallyward.llm.compact_windows import compact_windows
+from tallyward.llm.compact_windows import compact_windows, similar_stretches
 from tallyward.llm.passages import PassageRule, cut_repeated_passages, repeated_passages
 from tallyward.llm.queries import deduplicated_passages
 from tallyward.llm.tables import DOCUMENTS
@@ -70,6 +70,14 @@ def test_each_long_subsequence_is_in_one_window_that_has_its_minimum(sequences,
     ]
 
 
+@given(st.lists(st.integers(1, 3), max_size=40), st.lists(st.integers(1, 3), max_size=40), st.integers(1, 8))
+def test_stretches_of_repetitive_sequences_equal_brute_force(target, source, width):
+    held = [source[n : n + width] for n in range(len(source) - width + 1)]
+    expected = {place for n in range(len(target)) if target[n : n + width] in held for place in range(n, n + width)}
+    found = similar_stretches(np.array(target, np.uint32), np.array(source, np.uint32), width, 1)
+    assert {place for start, end in found for place in range(start, end)} == expected
+
+
 def test_exact_and_near_repeats_are_cut_and_all_else_stays(frame):
     long, shortest = prose(1, 300), prose(2, 50)
     edited = [*long[:70], "changed", *long[71:140], *long[141:210], "two", "more", *long[210:]]
@@ -134,6 +142,18 @@ def test_passages_are_found_in_another_order_than_their_source_has(spark):
     assert found_words(spark, docs) == {1: {*range(200), *range(210, 300)}}
 
 
+def test_no_near_repeat_hides_behind_earlier_holders_of_its_lines(shuffling_spark):
+    draw, lines = random.Random(0), [prose(n, 10) for n in range(30)]
+    passages = [sum(draw.sample(lines, 5), []) for _ in range(60)]
+    docs = [prose(n + 100, 30) + line + prose(n + 200, 30) for n, line in enumerate(lines)]
+    docs += [prose(n + 1000, 60) + passage for n, passage in enumerate(passages)]
+    docs += [[*passage[:25], "changed", *passage[26:], *prose(n + 2000, 60)] for n, passage in enumerate(passages)]
+    repeated = (set().union(*(nearly_repeated_words(doc, source) for source in docs[:n])) for n, doc in enumerate(docs))
+    expected = {n: words for n, words in enumerate(repeated) if words}
+    assert len(expected) >= 60
+    assert found_words(shuffling_spark, docs) == expected
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(shuffling_spark):
     common, rare = text(prose(1, 60)), text(prose(2, 60))
     body = f"concat('own', id, ' ', if(id % 5000 = 1, '{rare}', '{common}'))"
