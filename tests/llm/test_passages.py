@@ -154,6 +154,16 @@ def test_no_near_repeat_hides_behind_earlier_holders_of_its_lines(shuffling_spar
     assert found_words(shuffling_spark, docs) == expected
 
 
+def test_a_near_repeat_is_the_source_of_its_verbatim_quotes(spark):
+    docs, expected = [], {}
+    for n in range(20):
+        original = prose(n, 200)
+        edited = [*original[:80], "one", *original[81:110], "two", *original[111:]]
+        docs += [original, edited, prose(n + 1000, 20) + edited[68:123] + prose(n + 2000, 20)]
+        expected |= {3 * n + 1: set(range(200)), 3 * n + 2: set(range(20, 75))}
+    assert found_words(spark, docs) == expected
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(shuffling_spark):
     common, rare = text(prose(1, 60)), text(prose(2, 60))
     body = f"concat('own', id, ' ', if(id % 5000 = 1, '{rare}', '{common}'))"
