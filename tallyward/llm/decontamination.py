@@ -6,18 +6,23 @@ only the words around a hit are verified, with Myers' bit-parallel edit distance
 
 Edits are counted in words, which are runs of letters and digits. Case, punctuation and white space
 make no difference.
+
+Items of few words must occur verbatim. For them each character of a script without spaces is a word
+of its own, so that they are found in the middle of a sentence too.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +30,18 @@ from tallyward.functions.columns import column, unused_name
 from tallyward.llm.arrays import as_lists, flat, merge_spans, portions, ranges, records_by_row
 from tallyward.llm.scratch import store
 from tallyward.llm.tasks import on_texts, text_or_empty
-from tallyward.llm.words import LETTERS_AND_DIGITS, Characters, Words, run_hashes
+from tallyward.llm.words import LETTERS_AND_DIGITS, Characters, Words, character_class, run_hashes
 from tallyward.operators.skew import lookup
 
 _LEAKS = "array<struct<item_id: bigint, edits: int, start: int, end: int>>"
+_ITEM = "words array<bigint>, chars bigint, verbatim boolean"
 _SIEVE_SLOTS = 1 << 22
 _HITS_AT_ONCE = 1 << 20
+# A longer piece is looked up by its beginning, since every length costs a scan of the text.
+_LONGEST_PIECE = 16
+_UNSPACED = r"[\p{Script_Extensions=Han}\p{Script_Extensions=Hiragana}\p{Script_Extensions=Katakana}\p{Line_Break=SA}]"
+
+_log = logging.getLogger(__name__)
 
 
 def find_leaks(
@@ -39,6 +50,7 @@ def find_leaks(
     *,
     error_rate: float = 0.2,
     min_words: int = 8,
+    min_chars: int = 12,
     block_words: int = 4_000_000,
     name: str = "leaks",
 ) -> DataFrame:
@@ -47,7 +59,8 @@ def find_leaks(
     ``benchmark`` has an ``item_id`` and a ``text``. An item of n words is found where some stretch
     of the text is within ``floor(error_rate * n)`` edits of it. Each entry gives the ``item_id``,
     the fewest ``edits``, and the ``start`` and ``end``, in characters from 0, of the earliest
-    stretch with so few. Items under ``min_words`` words occur by chance and are not looked for.
+    stretch with so few. Items under ``min_words`` words are allowed no edit. Those that also have
+    under ``min_chars`` letters and digits occur by chance; they are skipped, and a warning counts them.
 
     The items are broadcast in blocks of about ``block_words``. One block needs no shuffle; with
     several, each scans the corpus and the findings are joined back.
@@ -56,17 +69,27 @@ def find_leaks(
     judged on its own, repeated items count once, and an empty benchmark finds nothing. An input
     column called ``name`` is replaced.
     """
-    if not 0 <= error_rate < 1 or min_words < 1:
+    if not 0 <= error_rate < 1 or min_words < 1 or min_chars < 1:
         raise ValueError("The error rate must be from 0 to below 1, and items must have a word.")
-    words = on_texts(_word_hashes, "array<bigint>", "text").alias("words")
+    item = on_texts(lambda texts: _items(texts, min_words), _ITEM, "text").alias("item")
     named = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna()
-    items = store(named.select("item_id", words).distinct()).where(F.size("words") >= min_words)
-    blocks = max(math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 0) / block_words), 1)
+    items = store(named.select("item_id", item).select("item_id", "item.*").distinct())
+    telling = ~F.col("verbatim") | (F.col("chars") >= min_chars)
+    size, skipped = items.agg(F.sum(F.when(telling, F.size("words"))), F.count_if(~telling)).first()
+    if skipped:
+        _log.warning("Benchmark items skipped for having under %d letters and digits: %d", min_chars, skipped)
+    blocks = max(math.ceil((size or 0) / block_words), 1)
 
     def leaks_of(block: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block)
-        index = docs.sparkSession.sparkContext.broadcast(PieceIndex.of(own.toArrow(), error_rate))
-        return F.sort_array(on_texts(lambda texts: index.value.search(texts), _LEAKS, "text"))
+        own = items.where(telling & (F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block)).toArrow()
+        leaks = search_with(PieceIndex.of(own.filter(~pc.field("verbatim")), error_rate), _words)
+        if len(short := own.filter(pc.field("verbatim"))):
+            leaks = F.concat(leaks, search_with(PieceIndex.of(short, 0), _words_or_characters))
+        return F.sort_array(leaks)
+
+    def search_with(index: PieceIndex, split: Callable[[pa.StringArray], Words]) -> Column:
+        sent = docs.sparkSession.sparkContext.broadcast(index)
+        return on_texts(lambda texts: sent.value.search(split(texts)), _LEAKS, "text")
 
     if blocks == 1:
         return docs.withColumn(name, leaks_of(0))
@@ -139,6 +162,7 @@ class PieceIndex:
         item = np.repeat(np.arange(len(sizes)), budgets + 1)
         number = ranges(np.zeros_like(sizes), budgets + 1)
         starts, ends = (sizes[item] * cut // (budgets[item] + 1) for cut in (number, number + 1))
+        ends = np.minimum(ends, starts + _LONGEST_PIECE)
         pieces, sieve = {}, np.zeros(_SIEVE_SLOTS, bool)
         for length in np.unique(ends - starts).tolist():
             own = np.flatnonzero(ends - starts == length)
@@ -148,9 +172,8 @@ class PieceIndex:
             sieve[hashes & (_SIEVE_SLOTS - 1)] = True
         return cls(items["item_id"].to_numpy(), words, offsets, budgets, pieces, sieve)
 
-    def search(self, texts: pa.StringArray) -> pa.ListArray:
+    def search(self, words: Words) -> pa.ListArray:
         """For each text, the best occurrence of each item that is within its budget."""
-        words = Characters.of(texts).words(LETTERS_AND_DIGITS)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for pair, first, last in zip(*(values.tolist() for values in self._surroundings(words)), strict=True):
             text, item = divmod(pair, len(self.item_ids))
@@ -162,7 +185,8 @@ class PieceIndex:
                 best[text, item] = (edits, words.starts[first + end - length], words.ends[first + end - 1])
         found = np.array([(*pair, *match) for pair, match in best.items()], np.int32).reshape(-1, 5)
         text, item, edits, start, end = found.T
-        return records_by_row(text, len(texts), item_id=self.item_ids[item], edits=edits, start=start, end=end)
+        count = len(words.offsets) - 1
+        return records_by_row(text, count, item_id=self.item_ids[item], edits=edits, start=start, end=end)
 
     def _surroundings(self, words: Words) -> np.ndarray:
         """The stretches of words in which an item may lie, as (text and item, start, end)."""
@@ -182,6 +206,27 @@ class PieceIndex:
         return spans
 
 
-def _word_hashes(texts: pa.StringArray) -> pa.ListArray:
-    words = Characters.of(texts).words(LETTERS_AND_DIGITS)
-    return as_lists(words.hashes.view(np.int64), words.offsets)
+def _items(texts: pa.StringArray, min_words: int) -> pa.StructArray:
+    """Each item's hashed words, its number of letters and digits, and whether it must occur verbatim."""
+    words = _words(texts)
+    verbatim = pa.array(np.diff(words.offsets) < min_words)
+    chars = np.bincount(words.texts(), words.ends - words.starts, len(texts)).astype(np.int64)
+    hashes = (as_lists(split.hashes.view(np.int64), split.offsets) for split in (_words_or_characters(texts), words))
+    return pa.StructArray.from_arrays([pc.if_else(verbatim, *hashes), chars, verbatim], ["words", "chars", "verbatim"])
+
+
+def _words(texts: pa.StringArray) -> Words:
+    return Characters.of(texts).words(LETTERS_AND_DIGITS)
+
+
+def _words_or_characters(texts: pa.StringArray) -> Words:
+    """The words, with each character of a script without spaces as one of its own."""
+    characters = Characters.of(texts)
+    alone = character_class(_UNSPACED).take(characters.codes)
+    cuts = np.flatnonzero(alone[:-1] | alone[1:]) + 1
+    origins = np.insert(np.arange(len(alone)), cuts, cuts)
+    spaced = Characters(np.insert(characters.codes, cuts, ord(" ")), origins.searchsorted(characters.offsets))
+    words = spaced.words(LETTERS_AND_DIGITS)
+    text = words.texts()
+    starts, ends = (origins[spaced.offsets[text] + at] - characters.offsets[text] for at in (words.starts, words.ends))
+    return Words(words.hashes, starts, ends, words.offsets)

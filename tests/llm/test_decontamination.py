@@ -54,6 +54,19 @@ def test_a_reworded_item_is_located_at_the_end_of_a_long_text(frame):
     assert "Exchange" not in physical_plan(found)
 
 
+@pytest.mark.parametrize("block_words", [20, 10**6])
+def test_items_of_few_words_are_found_verbatim_and_the_shortest_are_counted(frame, caplog, block_words):
+    # The questions and the texts that quote them are made up for the test.
+    short, unspaced, long = "Which river runs through Velmora?", "维尔莫拉城中最古老的石桥是哪一年建成的", text(prose(1, 10))
+    items = frame(BENCHMARK.ddl, (1, short), (2, unspaced), (3, long), (4, "Yes"), (5, "?"))
+    quoting = [(1, f"Quiz: {short.upper()} {long}"), (2, f"请问{unspaced}呢")]
+    clean = [short.replace("runs", "flows"), "Sandwhich river runs through Velmora", unspaced[:-1] + "呢", "Yes?"]
+    found = find_leaks(frame(DOCS, *quoting, *enumerate(clean + ODD_TEXTS, 3)), items, block_words=block_words)
+    expected = [(1, 1, 0, 6, 38), (1, 3, 0, 40, 40 + len(long)), (2, 2, 0, 2, 2 + len(unspaced))]
+    assert_rows(found.select("doc_id", F.inline("leaks")), expected)
+    assert "under 12 letters and digits: 2" in caplog.text
+
+
 def test_odd_rows(frame):
     item = text(prose(1, 10))
     items = frame(BENCHMARK.ddl, (1, item), (1, item), (2, None), (3, ""), (4, "one"), (None, "again " * 9))
