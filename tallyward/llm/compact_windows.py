@@ -59,7 +59,8 @@ def similar_stretches(target: np.ndarray, source: np.ndarray, width: int, simila
     source_places, untried = keys.astype(np.uint32).astype(np.int64), low.copy()
     found = np.zeros(len(target) + 1, bool)
     at_end, source_ends = _run_ends(target)[places], np.flatnonzero(np.append(_run_ends(source)[source_places], True))
-    while (waiting := (untried < high) & ~found[places] & (at_end | found[places - 1])).any():
+    run, wanted = np.cumsum(np.diff(target, prepend=target[:1]) != 0)[places], at_end
+    while (waiting := wanted & (untried < high)).any():
         anchor = waiting.argmax()
         aligned = places + source_places[untried[anchor]] - places[anchor]
         after = np.minimum(keys.searchsorted(values | np.maximum(aligned, 0).astype(np.uint64)), high - 1)
@@ -71,7 +72,12 @@ def similar_stretches(target: np.ndarray, source: np.ndarray, width: int, simila
         first, last = _reaching(own, own + partners[matched] - count, width, similarity)
         found |= covered(own[first], own[last], len(found))
         tried = matched[nearest[matched] == untried[matched]]
+        # Where there was a choice, a match off this alignment may do better in one of its own.
+        if len(matched) < (high - low).sum():
+            tried = tried[partners[tried] == aligned[tried]]
         untried[tried] = source_ends[source_ends.searchsorted(untried[tried], "right")]
+        missing = ~found[places]
+        wanted = np.where(at_end, np.bincount(run, missing)[run] > 0, missing & found[places - 1])
     return np.flatnonzero(np.diff(found, prepend=False)).reshape(-1, 2)
 
 

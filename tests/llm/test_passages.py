@@ -6,7 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tallyward.llm.arrays import offsets_of
@@ -71,6 +71,7 @@ def test_each_long_subsequence_is_in_one_window_that_has_its_minimum(sequences,
 
 
 @given(st.lists(st.integers(1, 3), max_size=40), st.lists(st.integers(1, 3), max_size=40), st.integers(1, 8))
+@example([2, 2, 1], [2, 1, 2, 2], 2)
 def test_stretches_of_repetitive_sequences_equal_brute_force(target, source, width):
     held = [source[n : n + width] for n in range(len(source) - width + 1)]
     expected = {place for n in range(len(target)) if target[n : n + width] in held for place in range(n, n + width)}
