@@ -44,41 +44,67 @@ def similar_stretches(target: np.ndarray, source: np.ndarray, width: int, simila
 
     The sequences are aligned at one pair of equal elements after another, until each element that
     could be in a stretch is in one or has been matched with all its equals. Runs of one value are
-    aligned at their ends, and again wherever a stretch stops within them.
+    aligned at their ends, and again wherever a stretch stops within them. A shift under which all
+    facing equals were matched is not tried again, so a line that both sides repeat n times costs
+    about 2n alignments and not n * n.
     """
     if len(target) >= width and np.array_equal(target, source):
         return np.array([[0, len(target)]])
     keys = np.sort(source.astype(np.uint64) << np.uint64(32) | np.arange(len(source), dtype=np.uint64))
     values = target.astype(np.uint64) << np.uint64(32)
-    low, high = keys.searchsorted(values), keys.searchsorted(values | np.uint64(_LOW_HALF), "right")
-    places = np.flatnonzero(low < high)
+    # Searching in rising order is several times faster.
+    rising = np.sort(values | np.arange(len(target), dtype=np.uint64)).view(np.int64) & _LOW_HALF
+    low = np.empty(len(target), np.int64)
+    low[rising] = keys.searchsorted(values[rising])
+    places = np.flatnonzero(low < len(keys))
+    places = places[keys[low[places]] - values[places] <= _LOW_HALF]
     places = places[covered(*dense_stretches(places, width, similarity), len(places))]
     if not len(places):
         return np.empty((0, 2), np.int64)
-    values, low, high = values[places], low[places], high[places]
+    values, low = values[places], low[places]
+    value_numbers = np.cumsum(_changes(keys >> np.uint64(32))[:-1])
+    high = np.bincount(value_numbers).cumsum()[value_numbers[low]]
+    nearest, several = low.copy(), np.flatnonzero(high - low > 1)
     source_places, untried = keys.astype(np.uint32).astype(np.int64), low.copy()
     found = np.zeros(len(target) + 1, bool)
     at_end, source_ends = _run_ends(target)[places], np.flatnonzero(np.append(_run_ends(source)[source_places], True))
-    run, wanted = np.cumsum(np.diff(target, prepend=target[:1]) != 0)[places], at_end
-    while (waiting := wanted & (untried < high)).any():
-        anchor = waiting.argmax()
-        aligned = places + source_places[untried[anchor]] - places[anchor]
-        after = np.minimum(keys.searchsorted(values | np.maximum(aligned, 0).astype(np.uint64)), high - 1)
-        before = np.maximum(after - 1, low)
-        nearest = np.where(aligned - source_places[before] < source_places[after] - aligned, before, after)
+    run, wanted = _changes(target).cumsum()[places], at_end
+    # Negative shifts count from the end.
+    exhausted = np.zeros(len(target) + len(source), bool)
+
+    def has_new_shift(element: int) -> bool:
+        if exhausted[source_places[untried[element]] - places[element]]:
+            equals = source_ends[slice(*source_ends.searchsorted([untried[element], high[element]]))]
+            untried[element] = equals[~exhausted[source_places[equals] - places[element]]].min(initial=high[element])
+        return untried[element] < high[element]
+
+    while (anchor := next(filter(has_new_shift, np.flatnonzero(wanted & (untried < high))), None)) is not None:
+        shift = source_places[untried[anchor]] - places[anchor]
+        aligned = places + shift
+        if len(several):
+            goals = aligned[several]
+            after = keys.searchsorted(values[several] | np.maximum(goals, 0).astype(np.uint64))
+            after = np.minimum(after, high[several] - 1)
+            before = np.maximum(after - 1, low[several])
+            nearest[several] = np.where(goals - source_places[before] < source_places[after] - goals, before, after)
         partners = source_places[nearest]
         matched = _in_order(partners, np.abs(partners - aligned), anchor)
         own, count = places[matched], np.arange(len(matched))
         first, last = _reaching(own, own + partners[matched] - count, width, similarity)
-        found |= covered(own[first], own[last], len(found))
+        if len(first):
+            found |= covered(own[first], own[last], len(found))
+            missing = ~found[places]
+            if not missing.any():
+                break
+            wanted = np.where(at_end, np.bincount(run, missing)[run] > 0, missing & found[places - 1])
+        facing = partners == aligned
+        exhausted[shift] = np.count_nonzero(facing[matched]) == np.count_nonzero(facing)
         tried = matched[nearest[matched] == untried[matched]]
         # Where there was a choice, a match off this alignment may do better in one of its own.
-        if len(matched) < (high - low).sum():
-            tried = tried[partners[tried] == aligned[tried]]
+        if len(several) or len(matched) < len(places):
+            tried = tried[facing[tried]]
         untried[tried] = source_ends[source_ends.searchsorted(untried[tried], "right")]
-        missing = ~found[places]
-        wanted = np.where(at_end, np.bincount(run, missing)[run] > 0, missing & found[places - 1])
-    return np.flatnonzero(np.diff(found, prepend=False)).reshape(-1, 2)
+    return np.flatnonzero(_changes(found)[:-1])[int(not found[0]) :].reshape(-1, 2)
 
 
 def dense_stretches(places: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -94,9 +120,14 @@ def covered(first: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
     return (np.bincount(first, minlength=size + 1) - np.bincount(last + 1, minlength=size + 1)).cumsum()[:-1] > 0
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """For each value and for the place after the last, whether a new run of equal ones starts there."""
+    return np.concatenate([[True], values[1:] != values[:-1], [True]])
+
+
 def _run_ends(values: np.ndarray) -> np.ndarray:
     """For each value, whether it is the first or the last of its run of equal ones."""
-    changes = np.concatenate([[True], values[1:] != values[:-1], [True]])
+    changes = _changes(values)
     return changes[:-1] | changes[1:]
 
 
@@ -117,15 +148,22 @@ def _in_order(partners: np.ndarray, distances: np.ndarray, anchor: int) -> np.nd
     """The most matches, the anchor among them, whose partners rise. A partner goes to its closest match."""
     if (partners[1:] > partners[:-1]).all():
         return np.arange(len(partners))
-    by_distance = np.argsort(distances, kind="stable")
-    matches = np.sort(by_distance[np.unique(partners[by_distance], return_index=True)[1]])
+    claims = distances * len(partners) + np.arange(len(partners))
+    closest = np.full(partners.max() + 1, claims.max())
+    np.minimum.at(closest, partners, claims)
+    matches = np.flatnonzero(closest[partners] == claims)
     matches = matches[(matches < anchor) == (partners[matches] < partners[anchor])]
+    # A match that crosses no other is in every longest chain.
+    own = partners[matches]
+    crossing = np.maximum.accumulate(own) != np.minimum.accumulate(own[::-1])[::-1]
+    if not crossing.any():
+        return matches
     tails, ends, previous = [], [-1], {}
-    for match, partner in zip(matches.tolist(), partners[matches].tolist(), strict=True):
+    for match, partner in zip(matches[crossing].tolist(), own[crossing].tolist(), strict=True):
         length = bisect_left(tails, partner)
         previous[match] = ends[length]
         tails[length : length + 1], ends[length + 1 : length + 2] = [partner], [match]
     chain = [ends[-1]]
     while previous[chain[-1]] >= 0:
         chain.append(previous[chain[-1]])
-    return np.array(chain[::-1])
+    return np.sort(np.concatenate([matches[~crossing], chain]))

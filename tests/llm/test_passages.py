@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tallyward.llm.arrays import offsets_of
-from tallyward.llm.compact_windows import compact_windows, similar_stretches
+from tallyward.llm.compact_windows import _in_order, compact_windows, similar_stretches
 from tallyward.llm.passages import PassageRule, cut_repeated_passages, repeated_passages
 from tallyward.llm.queries import deduplicated_passages
 from tallyward.llm.tables import DOCUMENTS
@@ -79,6 +80,17 @@ def test_stretches_of_repetitive_sequences_equal_brute_force(target, source, wid
     assert {place for start, end in found for place in range(start, end)} == expected
 
 
+def test_a_much_repeated_line_is_aligned_once_per_shift():
+    line, repeats = np.arange(1, 31, dtype=np.uint32), 40
+    edited = np.where(line > 22, line + 100, line)
+    ending = np.arange(200, 260, dtype=np.uint32)
+    target = np.concatenate([np.tile(line, repeats), np.full(40, 998, np.uint32), ending])
+    source = np.concatenate([np.tile(edited, repeats), np.full(40, 999, np.uint32), ending])
+    with patch("tallyward.llm.compact_windows._in_order", wraps=_in_order) as align:
+        assert similar_stretches(target, source, 46, 0.8).tolist() == [[len(target) - 60, len(target)]]
+    assert align.call_count <= 2 * repeats
+
+
 def test_exact_and_near_repeats_are_cut_and_all_else_stays(frame):
     long, shortest = prose(1, 300), prose(2, 50)
     edited = [*long[:70], "changed", *long[71:140], *long[141:210], "two", "more", *long[210:]]
