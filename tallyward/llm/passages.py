@@ -12,8 +12,11 @@
 5. Near repeats can hide in the same way. Wherever enough min-hashes are shared, with whichever
    documents, the shingles are indexed. Words that are still uncut, in a stretch with enough known
    shingles, are compared with the holders of its rarest ones: the first, and if need be all.
+6. In that last search, the first of the holders with equal stretches stands for them all. The texts
+   around one passage form a crowd, which is cut into blocks. A block's holders are indexed and
+   screened together, so no pairs are shuffled. A word is put down to its earliest source.
 
-Texts are shuffled only in the last step, to be cut.
+Texts are shuffled only in the last step, and only those that may have something to cut.
 """
 
 from __future__ import annotations
@@ -24,21 +27,27 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import column, unused_name
 from tallyward.llm.arrays import as_lists, merge_spans, offsets_of, owners_of, portions, ranges, records_by_row, runs
 from tallyward.llm.compact_windows import compact_windows, covered, dense_stretches, similar_stretches
+from tallyward.llm.holders import Holders, open_places
 from tallyward.llm.scratch import Store, store, working_tables
-from tallyward.llm.tasks import on_arrays, on_texts, text_or_empty
+from tallyward.llm.tasks import on_arrays, on_groups, on_texts, text_or_empty
 from tallyward.llm.words import NON_SPACE, Characters, mix, shingle
 from tallyward.operators.skew import fan_out, find_hot_keys, lookup, skew_sample
 
 _SHINGLE_BYTES = 4
 _BYTES_AT_ONCE = 1 << 19
+_BLOCK_BYTES = 4 << 20
+_BITMAP_WORDS = 1 << 18
 _SKETCH = "shingles binary, windows array<struct<key: bigint, place: int, before: int, after: int>>"
 _SPANS = "array<struct<start: int, end: int>>"
+_SOUGHT = "array<struct<shingle: int, source_id: bigint, crowd: bigint, probe: boolean>>"
+_PASSAGES = "doc_id bigint, text_hash bigint, start int, end int, source_id bigint"
 
 
 @dataclass(frozen=True)
@@ -113,7 +122,8 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), na
     )
     listed = store(lists.select(F.struct("*").alias(found)))
     own = F.col(found)
-    joined = docs.join(listed, (F.col("doc_id") == own.doc_id) & (_text_hash() == own.text_hash), "left")
+    suspects, untouched = _split_by_ids(docs, listed.select(own.doc_id.alias("doc_id")))
+    joined = suspects.join(listed, (F.col("doc_id") == own.doc_id) & (_text_hash() == own.text_hash), "left")
     # Only the texts with something to cut are sent to Python.
     affected = F.when(own.isNotNull(), text_or_empty("text")).otherwise("")
     cut = on_arrays(_cut, f"text string, words bigint, spans {_SPANS}", affected, own.spans)
@@ -121,7 +131,20 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule(), na
     done = joined.withColumn(found, F.struct(cut.alias("cut"), source_ids.alias("source_ids")))
     report = F.struct(own.cut.words.alias("words"), own.cut.spans.alias("spans"), own.source_ids.alias("source_ids"))
     text = F.when(own.cut.words > 0, own.cut.text).otherwise(column("text"))
-    return done.withColumns({"text": text, name: report}).drop(found)
+    empty = F.struct(F.lit(0), F.array(), F.array())
+    no_report = empty.cast(f"struct<words: bigint, spans: {_SPANS}, source_ids: array<bigint>>")
+    return done.withColumns({"text": text, name: report}).drop(found).union(untouched.withColumn(name, no_report))
+
+
+def _split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ids, and those that surely have none, by a bitmap of bounded size."""
+    hashed, entry = F.xxhash64(F.col("doc_id").cast("bigint")), unused_name(docs, "entry")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    words = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bitmap = F.broadcast(words.select(F.struct("word", "bits").alias(entry)))
+    is_set = (word == F.col(entry).word) & (F.col(entry).bits.bitwiseAND(bit) != 0)
+    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
 
 
 def _text_hash() -> Column:
@@ -184,9 +207,8 @@ def _verify_by_fingerprint(
     """The exact repeats among the passages outside ``near`` whose every min-hash is shared."""
     starts = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
     suspects = _overlaps(shared, ["doc_id"], rule.hashes).groupBy("doc_id").agg(F.collect_list(starts).alias("open"))
-    inner_starts = F.struct("start", (F.col("end") - rule.min_words + 1).alias("end"))
-    settled = near.groupBy("doc_id", "text_hash").agg(F.collect_set(inner_starts).alias("settled"))
-    rest = profiles.join(suspects, "doc_id").join(settled, ["doc_id", "text_hash"], "left")
+    inner_starts = near.withColumn("end", F.col("end") - rule.min_words + 1)
+    rest = _with_settled(profiles.join(suspects, "doc_id"), inner_starts)
     fingerprints = on_arrays(
         lambda *columns: _fingerprints(*columns, rule),
         "array<struct<fingerprint: bigint, place: int>>",
@@ -215,23 +237,58 @@ def _add_hidden_repeats(
     )
     known = lookup(asking, keep(holders.where("source_id < last").drop("last")), ["shingle"])
     listed = F.sort_array(F.collect_list(F.struct("place", "holders", "shingle", "source_id"))).alias("known")
-    by_text = known.where("source_id < doc_id").groupBy("doc_id", "text_hash").agg(listed)
-    texts = keep(by_text.where(F.size("known") >= int(rule.similarity * rule.width)))
+    by_text = _by_text(known.where("source_id < doc_id"), listed)
+    texts = keep(by_text.where(F.size("known") >= int(rule.similarity * rule.width)), bucketed_by="doc_id")
+
+    def sought(passages: DataFrame) -> DataFrame:
+        shingles = on_arrays(lambda *columns: _sought(*columns, rule), _SOUGHT, "known", "settled")
+        return _with_settled(texts, passages).select("doc_id", F.inline(shingles))
 
-    def probes(passages: DataFrame) -> DataFrame:
-        known_type = texts.schema["known"].dataType.simpleString()
-        chosen = on_arrays(lambda *columns: _probes(*columns, rule), known_type, "known", "settled")
-        return _with_settled(texts, passages).select("doc_id", F.inline(chosen))
+    verified = _with_settled(_verify(sought(found).where("probe"), profiles, rule, keep), found)
+    new = verified.where("settled IS NULL OR NOT exists(settled, span -> span.start <= start AND end <= span.end)")
+    found = found.unionByName(keep(new.drop("settled")))
+    members = keep(_crowd_members(keep(sought(found).drop("source_id")), index, rule, keep))
+    return found.unionByName(_search_crowds(members, profiles, found, rule, keep))
 
-    def widened(passages: DataFrame, candidates: DataFrame) -> DataFrame:
-        verified = _with_settled(_verify(candidates, profiles, rule, keep), passages)
-        new = verified.where("settled IS NULL OR NOT exists(settled, span -> span.start <= start AND end <= span.end)")
-        return passages.unionByName(keep(new.drop("settled")))
 
-    found = widened(found, probes(found))
-    rest = keep(probes(found).select("doc_id", "shingle").distinct())
-    sources = lookup(held, rest, ["shingle"], "left_semi").select("shingle", F.col("doc_id").alias("source_id"))
-    return widened(found, fan_out(rest, keep(sources), ["shingle"]).where("source_id < doc_id"))
+def _crowd_members(sought: DataFrame, index: DataFrame, rule: PassageRule, keep: Store) -> DataFrame:
+    """Per ``crowd``, a row for each document that asks, with its ``probes``, and one for each possible source.
+
+    A source holds a probe in a dense stretch of sought shingles. A later document with the very
+    same stretch could give no more, and is left out.
+    """
+    hits = lookup(index, keep(sought.groupBy("shingle").agg(F.bool_or("probe").alias("probe"))), ["shingle"])
+    by_text = _by_text(hits, F.collect_list(F.struct("place", "shingle", "probe")).alias("hits"))
+    offered = on_arrays(lambda lists: _offers(lists, rule), "array<struct<digest: binary, probes: array<int>>>", "hits")
+    offers = by_text.where(F.size("hits") >= int(rule.similarity * rule.width)).select("doc_id", F.inline(offered))
+    firsts = offers.groupBy("digest", "probes").agg(F.min("doc_id").alias("doc_id"))
+    held = keep(firsts.select("doc_id", F.explode("probes").alias("shingle")))
+    probes = sought.where("probe")
+    holders = fan_out(held, keep(probes.select("crowd", "shingle").distinct()), ["shingle"])
+    askers = probes.groupBy("crowd", "doc_id").agg(F.collect_set("shingle").alias("probes"))
+    return askers.unionByName(holders.select("crowd", "doc_id").distinct(), allowMissingColumns=True)
+
+
+def _search_crowds(
+    members: DataFrame, profiles: DataFrame, found: DataFrame, rule: PassageRule, keep: Store
+) -> DataFrame:
+    """The passages that add words to those ``found``, from the earliest holders that have them.
+
+    A large crowd's askers and holders are both cut into parts, and every two parts meet in a block.
+    """
+    asks, size = F.col("probes").isNotNull(), F.length("shingles")
+    sides = {"asker_parts": asks, "holder_parts": ~asks}
+    counts = (F.ceil(F.sum(F.when(side, size)) / _BLOCK_BYTES).alias(name) for name, side in sides.items())
+    parts = keep(profiles.join(members.hint("merge"), "doc_id").groupBy("crowd").agg(*counts))
+    texts = _with_settled(profiles.join(lookup(members, parts, ["crowd"]).hint("merge"), "doc_id"), found)
+    for name, side in sides.items():
+        own, every = F.array(F.pmod(F.xxhash64("doc_id"), name)), F.sequence(F.lit(0), F.col(name) - 1)
+        texts = texts.withColumn(name, F.explode(F.when(side, own).otherwise(every)))
+    added = on_groups(texts, ["crowd", *sides], lambda block: _search_block(block, rule), _PASSAGES)
+    listed = F.sort_array(F.collect_set(F.struct("source_id", "start", "end"))).alias("added")
+    by_text = _with_settled(added.groupBy("doc_id", "text_hash").agg(listed), found)
+    earliest = on_arrays(_earliest_sources, by_text.schema["added"].dataType.simpleString(), "added", "settled")
+    return by_text.select("doc_id", "text_hash", F.inline(earliest))
 
 
 def _index_shingles(shared: DataFrame, profiles: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
@@ -253,9 +310,16 @@ def _index_shingles(shared: DataFrame, profiles: DataFrame, found: DataFrame, ru
     return texts.select("doc_id", "text_hash", F.inline(entries))
 
 
+def _by_text(shingles: DataFrame, listed: Column) -> DataFrame:
+    """A text's shingles come from all tasks, so they are shuffled first and listed only once."""
+    return shingles.repartition("doc_id").groupBy("doc_id", "text_hash").agg(listed)
+
+
 def _with_settled(texts: DataFrame, passages: DataFrame) -> DataFrame:
-    settled = passages.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("settled"))
-    return texts.join(settled, ["doc_id", "text_hash"], "left")
+    """Each text with its passages' spans. Joining on the id alone leaves profiles in their buckets."""
+    spans = F.collect_set(F.struct("text_hash", F.struct("start", "end").alias("span"))).alias("settled")
+    own = F.filter("settled", lambda passage: passage.text_hash == F.col("text_hash"))
+    return texts.join(passages.groupBy("doc_id").agg(spans), "doc_id", "left").withColumn("settled", own.span)
 
 
 def _sketch(texts: pa.StringArray, rule: PassageRule) -> pa.StructArray:
@@ -343,30 +407,87 @@ def _entries(profiles: pa.BinaryArray, regions: pa.ListArray, settled: pa.ListAr
     return pa.concat_arrays(results)
 
 
-def _probes(known: pa.ListArray, settled: pa.ListArray, rule: PassageRule) -> pa.ListArray:
-    """So many of each text's known shingles that every repeat with an uncut word must match one.
+def _sought(known: pa.ListArray, settled: pa.ListArray, rule: PassageRule) -> pa.ListArray:
+    """Each text's known shingles that could be in a repeat with an uncut word.
 
-    The rarest are taken until those that remain are too sparse for such a repeat.
+    Every such repeat must match a ``probe``: the rarest are taken until those that remain are too
+    sparse. A shingle's ``crowd`` is the first holder of most shingles around it, which the copies
+    of a passage tend to have in common.
     """
     rows, entries = _list_numbers(known), known.flatten()
-    places, holders = (entries.field(name).to_numpy() for name in ("place", "holders"))
+    places, holders, shingles, sources = (field.to_numpy() for field in entries.flatten())
     # Of shingles that are about as common, every fourth is tried first, which is usually enough.
     ranks = np.log2(holders).astype(int) * 4 + places % 4
     span_rows, starts, ends = _spans(settled)
-    chosen = np.zeros(len(rows), bool)
+    (sought, chosen), crowds = np.zeros((2, len(rows)), bool), np.zeros(len(rows), np.int64)
     for own in runs(rows):
         spans = slice(*span_rows.searchsorted([rows[own.start], rows[own.start] + 1]))
         size = max(places[own.stop - 1] + 1, ends[spans].max(initial=0))
         uncut = offsets_of(~covered(starts[spans], ends[spans] - rule.shingle_words, size))
-        left = np.arange(own.start, own.stop)
+        left = own.start + np.flatnonzero(open_places(places[own], uncut, rule.width, rule.similarity))
+        sought[left] = True
+        if len(left):
+            for near in np.split(left, np.flatnonzero(np.diff(places[left]) > rule.width) + 1):
+                first_holders, votes = np.unique(sources[near], return_counts=True)
+                crowds[near] = first_holders[votes.argmax()]
         while len(left):
-            first, last = dense_stretches(places[left], rule.width, rule.similarity)
-            gains = uncut[places[left[last]] + 1] > uncut[places[left[first]]]
-            left = left[covered(first[gains], last[gains], len(left))]
-            if len(left):
-                chosen[left] = ranks[left] == ranks[left].min()
-                left = left[~chosen[left]]
-    return as_lists(entries.filter(chosen), offsets_of(np.bincount(rows[chosen], minlength=len(known))))
+            chosen[left] = ranks[left] == ranks[left].min()
+            left = left[~chosen[left]]
+            left = left[open_places(places[left], uncut, rule.width, rule.similarity)]
+    fields = {"shingle": shingles, "source_id": sources, "crowd": crowds, "probe": chosen}
+    return records_by_row(rows[sought], len(known), **{name: values[sought] for name, values in fields.items()})
+
+
+def _offers(hits: pa.ListArray, rule: PassageRule) -> pa.ListArray:
+    """The digest and the probes of each stretch in which a text's hits are dense enough to be a source."""
+    rows, fields = _list_numbers(hits), [field.to_numpy(zero_copy_only=False) for field in hits.flatten().flatten()]
+    order = np.argsort(rows << 32 | fields[0])
+    places, shingles, is_probe = (field[order] for field in fields)
+    offers = [[] for _ in range(len(hits))]
+    for own in runs(rows):
+        first, last = dense_stretches(places[own], int(rule.similarity * rule.width), rule.similarity)
+        for start, end in own.start + merge_spans(np.zeros_like(first), first, last)[1:].T + [0, 1]:
+            if len(probes := np.unique(shingles[start:end][is_probe[start:end]])):
+                content = np.stack([places[start:end] - places[start], shingles[start:end]])
+                offers[rows[own.start]].append({"digest": xxhash.xxh3_128_digest(content.tobytes()), "probes": probes})
+    return pa.array(offers, pa.list_(pa.struct({"digest": pa.binary(), "probes": pa.list_(pa.int32())})))
+
+
+def _search_block(block: pa.Table, rule: PassageRule) -> pa.Table:
+    """The passages with uncut words that a block's askers share with earlier holders of their probes."""
+    asks = block["probes"].is_valid()
+    askers, held = block.filter(asks), block.filter(pc.invert(asks)).sort_by("doc_id")
+    holder_ids, added = held["doc_id"].to_numpy(), []
+    holders = Holders(*_shingles(held["shingles"].combine_chunks()), rule.width, rule.similarity)
+    for row, doc_id in enumerate(askers["doc_id"].to_pylist()):
+        target = np.frombuffer(askers["shingles"][row].as_py(), "<u4")
+        probes = askers["probes"][row].values.to_numpy().view(np.uint32)
+        candidates = holders.holding(probes, before=holder_ids.searchsorted(doc_id))
+        cut = _cut_words(askers["settled"][row].as_py(), len(target) + rule.shingle_words - 1)
+        added += [(row, *passage) for passage in holders.new_passages(target, cut, candidates)]
+    rows, sources, start, end = np.array(added, np.int32).reshape(-1, 4).T
+    keys = {name: askers[name].take(rows) for name in ("doc_id", "text_hash")}
+    return pa.table({**keys, "start": start, "end": end, "source_id": holder_ids[sources]})
+
+
+def _earliest_sources(added: pa.ListArray, settled: pa.ListArray) -> pa.ListArray:
+    """Each text's passages that add a word to those before them, whichever blocks they came from."""
+    results = []
+    for passages, spans in zip(added.to_pylist(), settled.to_pylist(), strict=True):
+        cut = _cut_words(spans, max(passage["end"] for passage in passages))
+        results.append([])
+        for passage in passages:
+            if not (words := cut[passage["start"] : passage["end"]]).all():
+                words[:] = True
+                results[-1].append(passage)
+    return pa.array(results, added.type)
+
+
+def _cut_words(spans: list[dict[str, int]] | None, count: int) -> np.ndarray:
+    cut = np.zeros(count, bool)
+    for span in spans or []:
+        cut[span["start"] : span["end"]] = True
+    return cut
 
 
 def _cut(texts: pa.StringArray, passages: pa.ListArray) -> pa.StructArray:

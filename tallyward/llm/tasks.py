@@ -5,7 +5,7 @@ from __future__ import annotations
 import ctypes
 import os
 import weakref
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -58,6 +58,19 @@ def on_partitions(
     return rows.mapInArrow(_Tidy(function), schema)
 
 
+def on_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function to each group's Arrow table. The keys must bound the size of a group."""
+    tidy = _Tidy(function)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return tidy(group)
+
+    _share_package()
+    # Naming the number of tasks keeps Spark from merging them because their input is small.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(apply, schema)
+
+
 class _Tidy:
     """A function after whose task the worker gives its free memory back to the system.
 

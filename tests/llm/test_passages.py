@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tallyward.llm.arrays import offsets_of
 from tallyward.llm.compact_windows import _in_order, compact_windows, similar_stretches
+from tallyward.llm.holders import Holders
 from tallyward.llm.passages import PassageRule, cut_repeated_passages, repeated_passages
 from tallyward.llm.queries import deduplicated_passages
 from tallyward.llm.tables import DOCUMENTS
@@ -167,6 +168,37 @@ def test_no_near_repeat_hides_behind_earlier_holders_of_its_lines(shuffling_spar
     assert found_words(shuffling_spark, docs) == expected
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 22, 1 << 12])
+def test_a_crowd_of_hidden_sources_gives_one_link_per_repeat(shuffling_spark, block_bytes):
+    passage = prose(0, 50)
+    parts = [passage[start : start + 5] for start in range(46)]
+    edited = [[*passage[:place], f"changed{place}", *passage[place + 1 :]] for place in range(10, 40)]
+    bodies = [[f"a{n}", *body, f"z{n}"] for n, body in enumerate([*parts, *[passage] * 30, *edited])]
+    docs = [(n, text(prose(n + 100, 60), body, prose(n + 300, 60))) for n, body in enumerate(bodies)]
+    with patch("tallyward.llm.passages._BLOCK_BYTES", block_bytes):
+        found = repeated_passages(small_frame(shuffling_spark, docs, DOCS))
+    assert_rows(found.drop("text_hash").distinct(), [(n, 61, 111, 46) for n in range(47, len(docs))])
+
+
+@pytest.mark.parametrize("values", [12, 10_000])
+def test_screening_holders_equals_comparing_with_each(values):
+    draw = random.Random(0)
+    original = [draw.randint(1, values) for _ in range(60)]
+    edits = [lambda value: [value], lambda value: [], lambda value: [value + values], lambda value: [value, 1]]
+    copies = [sum((draw.choices(edits, [14, 1, 2, 1])[0](value) for value in original), []) for _ in range(14)]
+    copies = [np.array(copy, np.uint32) for copy in copies]
+    holders = Holders(np.concatenate(copies), offsets_of([*map(len, copies)]), 15, 0.8)
+    for n, target in enumerate(copies):
+        settled = np.arange(len(target) + 2) < n
+        cut, expected = settled.copy(), []
+        for source in range(n):
+            spans = similar_stretches(target, copies[source], 15, 0.8) + [0, 2]
+            for start, end in [span for span in spans if not cut[slice(*span)].all()]:
+                cut[start:end] = True
+                expected.append((source, start, end))
+        assert list(holders.new_passages(target, settled, holders.holding(target, before=n))) == expected
+
+
 def test_a_near_repeat_is_the_source_of_its_verbatim_quotes(spark):
     docs, expected = [], {}
     for n in range(20):
