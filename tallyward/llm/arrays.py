@@ -72,6 +72,24 @@ def records_by_row(rows: np.ndarray, row_count: int, **fields: np.ndarray) -> pa
     return as_lists(records, offsets_of(np.bincount(rows, minlength=row_count)))
 
 
+def as_records(record: np.dtype, **fields) -> np.ndarray:
+    """NumPy records of a type, from an array for each of its fields."""
+    return np.asarray(np.rec.fromarrays([fields[name] for name in record.names], record), record)
+
+
+def bytes_by_row(rows: np.ndarray, row_count: int, values: np.ndarray) -> pa.BinaryArray:
+    """Each row's values as bytes, which Spark moves without looking at each. ``rows`` must not fall."""
+    offsets = pa.array(offsets_of(np.bincount(rows, minlength=row_count)) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), row_count, [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())])
+
+
+def from_bytes(rows: pa.BinaryArray | pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values that :func:`bytes_by_row` was given, and the rows' offsets; a null row is empty."""
+    rows = rows.fill_null(b"")
+    offsets = offsets_of(pc.binary_length(rows).to_numpy() // kind.itemsize)
+    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), kind), offsets
+
+
 def pack(numbers: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers, compressed. Like bytes are put together, so small numbers cost little."""
     return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)

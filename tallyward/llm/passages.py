@@ -16,13 +16,16 @@
    around one passage form a crowd, which is cut into blocks. A block's holders are indexed and
    screened together, so no pairs are shuffled. A word is put down to its earliest source.
 
-Texts are shuffled only in the last step, and only those that may have something to cut.
+Min-hashes, fingerprints and shingles are about as many as the words, so they stay packed by text,
+and their holders are found by :mod:`tallyward.llm.key_totals`. Texts are shuffled only in the last
+step, and only those that may have something to cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,23 +35,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.columns import column, unused_name
-from tallyward.llm.arrays import as_lists, merge_spans, offsets_of, owners_of, portions, ranges, records_by_row, runs
+from tallyward.llm.arrays import (
+    as_records,
+    bytes_by_row,
+    from_bytes,
+    merge_spans,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    records_by_row,
+    runs,
+)
 from tallyward.llm.compact_windows import compact_windows, covered, dense_stretches, similar_stretches
 from tallyward.llm.holders import Holders, open_places
+from tallyward.llm.key_totals import Totals, look_up
 from tallyward.llm.scratch import Store, store, working_tables
 from tallyward.llm.tasks import on_arrays, on_groups, on_texts, text_or_empty
 from tallyward.llm.words import NON_SPACE, Characters, mix, shingle
 from tallyward.operators.skew import fan_out, find_hot_keys, lookup, skew_sample
 
-_SHINGLE_BYTES = 4
 _BYTES_AT_ONCE = 1 << 19
 _BLOCK_BYTES = 4 << 20
 _BITMAP_WORDS = 1 << 18
-_SKETCH = "shingles binary, windows array<struct<key: bigint, place: int, before: int, after: int>>"
+_SKETCH = "shingles binary, windows binary"
 _SPANS = "array<struct<start: int, end: int>>"
-_SOUGHT = "array<struct<shingle: int, source_id: bigint, crowd: bigint, probe: boolean>>"
+_LINKS = "doc_id bigint, source_id bigint, first int, last int, windows bigint"
+_SOUGHT = "demands binary, probes array<struct<shingle: int, source_id: bigint, crowd: bigint>>"
+_OFFERS = "doc_id bigint, digest binary, probes array<int>"
 _PASSAGES = "doc_id bigint, text_hash bigint, start int, end int, source_id bigint"
 
+_SHINGLE = np.dtype("<u4")
+# The passages that have a window's min-hash start from ``first`` to ``last``.
+_WINDOW = np.dtype([("key", "<u8"), ("first", "<i4"), ("last", "<i4")])
+_FINGERPRINT = np.dtype([("key", "<u8"), ("place", "<i4")])
+_REGION = np.dtype([("start", "<i4"), ("size", "<i4"), ("unsettled", "?")])
+_KNOWN = np.dtype([("place", "<i4"), ("holders", "<i8"), ("shingle", "<i4"), ("source_id", "<i8")])
+_HELD = np.dtype([("key", "<u8"), ("source_id", "<i8"), ("last_id", "<i8")])
+_ASKED = np.dtype([("key", "<u4"), ("source_id", "<i8"), ("last_asker", "<i8"), ("holders", "<i8")])
+_DEMAND = np.dtype([("key", "<u4"), ("sought", "?"), ("probe", "?")])
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -94,11 +120,10 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     with working_tables(docs.sparkSession) as keep:
         with working_tables(docs.sparkSession) as keep_briefly:
             sketches = keep_briefly(sketched)
-            linked = _link_to_first(sketches.select("doc_id", F.inline("windows")), "key", keep_briefly)
-            # The passages that have a window's min-hash start from ``first`` to ``last``.
-            starts = ("place - before AS first", "place - after AS last")
-            shared = keep(linked.selectExpr("doc_id", "source_id", *starts))
-            involved = shared.groupBy("doc_id").count().where(F.col("count") >= rule.agreeing)
+            windows = sketches.selectExpr("doc_id", "windows AS keys")
+            shared = keep(_link_to_first(windows, _WINDOW, _shared_windows, _LINKS))
+            counts = shared.groupBy("doc_id").agg(F.sum("windows").alias("windows"))
+            involved = counts.where(F.col("windows") >= rule.agreeing)
             needed = sketches.drop("windows").join(involved.hint("merge"), "doc_id", "left_semi")
             profiles = keep(needed.distinct(), bucketed_by="doc_id")
         near = keep(_verify_with_source(shared, profiles, rule, keep))
@@ -151,11 +176,25 @@ def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
-def _link_to_first(rows: DataFrame, key: str, keep: Store) -> DataFrame:
-    """The rows whose key is in several documents, with the first of them as ``source_id``."""
-    holders = rows.groupBy(key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    sources = holders.where("source_id < last").drop("last")
-    return lookup(rows, keep(sources), [key])
+def _link_to_first(texts: DataFrame, record: np.dtype, links: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """What ``links`` makes of the records in ``keys`` whose key is in several documents.
+
+    It gets a block of texts, and those records with their rows and the first document of each key.
+    """
+
+    def entries(block: pa.Table) -> np.ndarray:
+        records, offsets = from_bytes(block["keys"], record)
+        doc_ids = block["doc_id"].to_numpy()[owners_of(offsets)]
+        return as_records(_HELD, key=records["key"], source_id=doc_ids, last_id=doc_ids)
+
+    def linked(block: pa.Table, totals: np.ndarray) -> pa.Table:
+        records, offsets = from_bytes(block["keys"], record)
+        shared, totals = look_up(records["key"], totals)
+        return links(block, records.take(shared), owners_of(offsets)[shared], totals["source_id"])
+
+    combine = {"source_id": np.minimum, "last_id": np.maximum}
+    holders = Totals(_HELD, combine, entries, lambda _, total: total["source_id"] < total["last_id"])
+    return holders.apply(texts, F.length("keys") / record.itemsize, linked, schema)
 
 
 def _overlaps(windows: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
@@ -209,18 +248,9 @@ def _verify_by_fingerprint(
     suspects = _overlaps(shared, ["doc_id"], rule.hashes).groupBy("doc_id").agg(F.collect_list(starts).alias("open"))
     inner_starts = near.withColumn("end", F.col("end") - rule.min_words + 1)
     rest = _with_settled(profiles.join(suspects, "doc_id"), inner_starts)
-    fingerprints = on_arrays(
-        lambda *columns: _fingerprints(*columns, rule),
-        "array<struct<fingerprint: bigint, place: int>>",
-        "shingles",
-        "open",
-        "settled",
-    )
-    passages = keep(rest.select("doc_id", "text_hash", F.inline(fingerprints)))
-    repeats = _link_to_first(passages, "fingerprint", keep).where("doc_id <> source_id")
-    return repeats.selectExpr(
-        "doc_id", "text_hash", "place AS start", f"place + {rule.min_words} AS end", "source_id"
-    )
+    fingerprints = on_arrays(lambda *columns: _fingerprints(*columns, rule), "binary", "shingles", "open", "settled")
+    passages = keep(rest.select("doc_id", "text_hash", fingerprints.alias("keys")))
+    return _link_to_first(passages, _FINGERPRINT, partial(_exact_repeats, rule=rule), _PASSAGES)
 
 
 def _add_hidden_repeats(
@@ -231,39 +261,47 @@ def _add_hidden_repeats(
     First holders are tried on their own, as they settle most members of a crowd without its pairs.
     """
     index = keep(_index_shingles(shared, profiles, found, rule))
-    asking, held = index.where("unsettled"), index.where("earliest")
-    holders = held.groupBy("shingle").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.count("*").alias("holders")
-    )
-    known = lookup(asking, keep(holders.where("source_id < last").drop("last")), ["shingle"])
-    listed = F.sort_array(F.collect_list(F.struct("place", "holders", "shingle", "source_id"))).alias("known")
-    by_text = _by_text(known.where("source_id < doc_id"), listed)
-    texts = keep(by_text.where(F.size("known") >= int(rule.similarity * rule.width)), bucketed_by="doc_id")
+    texts = keep(_known_shingles(index, rule))
 
-    def sought(passages: DataFrame) -> DataFrame:
+    def sought(askers: DataFrame, passages: DataFrame) -> DataFrame:
         shingles = on_arrays(lambda *columns: _sought(*columns, rule), _SOUGHT, "known", "settled")
-        return _with_settled(texts, passages).select("doc_id", F.inline(shingles))
+        return _with_settled(askers, passages).select("doc_id", shingles.alias("sought")).select("doc_id", "sought.*")
 
-    verified = _with_settled(_verify(sought(found).where("probe"), profiles, rule, keep), found)
+    asked = keep(sought(texts, found))
+    verified = _with_settled(_verify(asked.select("doc_id", F.inline("probes")), profiles, rule, keep), found)
     new = verified.where("settled IS NULL OR NOT exists(settled, span -> span.start <= start AND end <= span.end)")
-    found = found.unionByName(keep(new.drop("settled")))
-    members = keep(_crowd_members(keep(sought(found).drop("source_id")), index, rule, keep))
+    new = keep(new.drop("settled"))
+    found = found.unionByName(new)
+    # Only a text with a new passage can seek other shingles than before.
+    changed = new.select("doc_id").distinct()
+    asked_again = sought(texts.join(changed, "doc_id", "left_semi"), found)
+    asking = keep(asked.join(changed, "doc_id", "left_anti").unionByName(asked_again))
+    members = keep(_crowd_members(asking, index, rule, keep))
     return found.unionByName(_search_crowds(members, profiles, found, rule, keep))
 
 
+def _known_shingles(index: DataFrame, rule: PassageRule) -> DataFrame:
+    """The texts whose unsettled regions have enough shingles of earlier documents, with those as ``known``."""
+    combine = {"source_id": np.minimum, "last_asker": np.maximum, "holders": np.add}
+    holders = Totals(_ASKED, combine, _asked, lambda own, total: total["source_id"] < own["last_asker"])
+    schema = "doc_id bigint, text_hash bigint, known binary"
+    return holders.apply(index, F.length("shingles") / _SHINGLE.itemsize, partial(_known, rule=rule), schema)
+
+
 def _crowd_members(sought: DataFrame, index: DataFrame, rule: PassageRule, keep: Store) -> DataFrame:
     """Per ``crowd``, a row for each document that asks, with its ``probes``, and one for each possible source.
 
     A source holds a probe in a dense stretch of sought shingles. A later document with the very
     same stretch could give no more, and is left out.
     """
-    hits = lookup(index, keep(sought.groupBy("shingle").agg(F.bool_or("probe").alias("probe"))), ["shingle"])
-    by_text = _by_text(hits, F.collect_list(F.struct("place", "shingle", "probe")).alias("hits"))
-    offered = on_arrays(lambda lists: _offers(lists, rule), "array<struct<digest: binary, probes: array<int>>>", "hits")
-    offers = by_text.where(F.size("hits") >= int(rule.similarity * rule.width)).select("doc_id", F.inline(offered))
+    texts = index.unionByName(sought.select("doc_id", "demands"), allowMissingColumns=True)
+    combine = {"sought": np.logical_or, "probe": np.logical_or}
+    demands = Totals(_DEMAND, combine, _demands, lambda _, total: total["sought"])
+    key_count = F.coalesce(F.length("shingles") / _SHINGLE.itemsize, F.length("demands") / _DEMAND.itemsize)
+    offers = demands.apply(texts, key_count, partial(_offers, rule=rule), _OFFERS)
     firsts = offers.groupBy("digest", "probes").agg(F.min("doc_id").alias("doc_id"))
     held = keep(firsts.select("doc_id", F.explode("probes").alias("shingle")))
-    probes = sought.where("probe")
+    probes = sought.select("doc_id", F.inline("probes"))
     holders = fan_out(held, keep(probes.select("crowd", "shingle").distinct()), ["shingle"])
     askers = probes.groupBy("crowd", "doc_id").agg(F.collect_set("shingle").alias("probes"))
     return askers.unionByName(holders.select("crowd", "doc_id").distinct(), allowMissingColumns=True)
@@ -284,7 +322,9 @@ def _search_crowds(
     for name, side in sides.items():
         own, every = F.array(F.pmod(F.xxhash64("doc_id"), name)), F.sequence(F.lit(0), F.col(name) - 1)
         texts = texts.withColumn(name, F.explode(F.when(side, own).otherwise(every)))
-    added = on_groups(texts, ["crowd", *sides], lambda block: _search_block(block, rule), _PASSAGES)
+    # Naming the number of tasks keeps Spark from merging them because their input is small.
+    blocks = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "crowd", *sides)
+    added = on_groups(blocks, ["crowd", *sides], lambda block: _search_block(block, rule), _PASSAGES)
     listed = F.sort_array(F.collect_set(F.struct("source_id", "start", "end"))).alias("added")
     by_text = _with_settled(added.groupBy("doc_id", "text_hash").agg(listed), found)
     earliest = on_arrays(_earliest_sources, by_text.schema["added"].dataType.simpleString(), "added", "settled")
@@ -292,7 +332,7 @@ def _search_crowds(
 
 
 def _index_shingles(shared: DataFrame, profiles: DataFrame, found: DataFrame, rule: PassageRule) -> DataFrame:
-    """A row for each shingle around the passages that share enough min-hashes with any documents.
+    """Each text's ``regions`` and their ``shingles``, around the passages that share enough min-hashes.
 
     Those that are cut already are listed too, since they can be the source of others.
     """
@@ -300,19 +340,10 @@ def _index_shingles(shared: DataFrame, profiles: DataFrame, found: DataFrame, ru
     around = F.struct((F.col("first") - rule.width).alias("start"), (F.col("last") + 2 * rule.width).alias("end"))
     regions = _overlaps(shared, ["doc_id"], rule.agreeing).groupBy("doc_id").agg(F.collect_list(around).alias("around"))
     entries = on_arrays(
-        lambda *columns: _entries(*columns, rule),
-        "array<struct<shingle: int, place: int, earliest: boolean, unsettled: boolean>>",
-        "shingles",
-        "around",
-        "settled",
+        lambda *columns: _entries(*columns, rule), "shingles binary, regions binary", "shingles", "around", "settled"
     )
     texts = _with_settled(profiles.join(regions.hint("merge"), "doc_id"), found)
-    return texts.select("doc_id", "text_hash", F.inline(entries))
-
-
-def _by_text(shingles: DataFrame, listed: Column) -> DataFrame:
-    """A text's shingles come from all tasks, so they are shuffled first and listed only once."""
-    return shingles.repartition("doc_id").groupBy("doc_id", "text_hash").agg(listed)
+    return texts.select("doc_id", "text_hash", entries.alias("entries")).select("doc_id", "text_hash", "entries.*")
 
 
 def _with_settled(texts: DataFrame, passages: DataFrame) -> DataFrame:
@@ -328,23 +359,33 @@ def _sketch(texts: pa.StringArray, rule: PassageRule) -> pa.StructArray:
     trees, keys = [], []
     for multiplier in mix(np.arange(1, rule.hashes + 1, dtype=np.uint64)) | np.uint64(1):
         values = shingles * multiplier
-        trees.append(compact_windows(values, offsets, rule.width))
-        keys.append(values[trees[-1][1]].view(np.int64))
+        tree = compact_windows(values, offsets, rule.width)
+        trees.append(tree[:, np.argsort(tree[1])])
+        # Minima are small numbers, which mixing spreads over all shards.
+        keys.append(mix(values[trees[-1][1]]))
     starts, minima, ends = np.hstack(trees)
     text = np.searchsorted(offsets, minima, "right") - 1
-    windows = records_by_row(
-        text,
-        len(texts),
-        key=np.concatenate(keys),
-        place=(minima - offsets[text]).astype(np.int32),
-        before=np.minimum(minima - starts, rule.width - 1).astype(np.int32),
-        after=np.maximum(minima + rule.width - ends, 0).astype(np.int32),
-    )
+    first, last = np.maximum(starts, minima - rule.width + 1), np.minimum(minima, ends - rule.width)
+    records = as_records(_WINDOW, key=np.concatenate(keys), first=first - offsets[text], last=last - offsets[text])
+    order = np.argsort(text, kind="stable")
+    windows = bytes_by_row(text[order], len(texts), records.take(order))
     short = np.maximum(shingles.astype("<u4"), 1)
     profiles = pa.array([own.tobytes() for own in np.split(short, offsets[1:-1])], pa.binary())
     return pa.StructArray.from_arrays([profiles, windows], ["shingles", "windows"])
 
 
+def _shared_windows(block: pa.Table, windows: np.ndarray, rows: np.ndarray, sources: np.ndarray) -> pa.Table:
+    """One link for each run of ``windows`` that follow one another and have the same source."""
+    follows = np.zeros(len(rows) + 1, bool)
+    follows[1:-1] = (rows[1:] == rows[:-1]) & (sources[1:] == sources[:-1])
+    follows[1:-1] &= windows["first"][1:] == windows["last"][:-1] + 1
+    bounds = np.flatnonzero(~follows)
+    first, last = bounds[:-1], bounds[1:] - 1
+    ids = {"doc_id": block["doc_id"].take(rows[first]), "source_id": sources[first]}
+    starts = {"first": windows["first"][first], "last": windows["last"][last]}
+    return pa.table({**ids, **starts, "windows": np.diff(bounds)})
+
+
 def _compare(profiles: pa.BinaryArray, sources: pa.BinaryArray, rule: PassageRule) -> pa.ListArray:
     """Each text's passages that are similar to one of its source."""
     found = [
@@ -358,7 +399,7 @@ def _compare(profiles: pa.BinaryArray, sources: pa.BinaryArray, rule: PassageRul
 
 def _fingerprints(
     profiles: pa.BinaryArray, suspects: pa.ListArray, settled: pa.ListArray, rule: PassageRule
-) -> pa.ListArray:
+) -> pa.BinaryArray:
     """The hash and place of each shortest passage that starts in a suspect, unsettled stretch."""
     results = []
     for part in portions(pc.binary_length(profiles).to_numpy(), _BYTES_AT_ONCE):
@@ -373,16 +414,23 @@ def _fingerprints(
         sizes = last - first + rule.width - 1
         hashes, _ = shingle(shingles[ranges(first, sizes)], offsets_of(sizes), rule.width)
         row = np.searchsorted(offsets, places, "right") - 1
-        own_places = (places - offsets[row]).astype(np.int32)
-        results.append(records_by_row(row, len(room), fingerprint=hashes.view(np.int64), place=own_places))
+        results.append(bytes_by_row(row, len(room), as_records(_FINGERPRINT, key=hashes, place=places - offsets[row])))
     return pa.concat_arrays(results)
 
 
-def _entries(profiles: pa.BinaryArray, regions: pa.ListArray, settled: pa.ListArray, rule: PassageRule) -> pa.ListArray:
-    """The shingles in each text's regions.
+def _exact_repeats(
+    block: pa.Table, passages: np.ndarray, rows: np.ndarray, sources: np.ndarray, rule: PassageRule
+) -> pa.Table:
+    """The shortest passages whose fingerprint an earlier document has."""
+    later = sources < block["doc_id"].to_numpy()[rows]
+    keys, start = {name: block[name].take(rows[later]) for name in ("doc_id", "text_hash")}, passages["place"][later]
+    return pa.table({**keys, "start": start, "end": start + rule.min_words, "source_id": sources[later]})
 
-    Of a text's equal ones, one is the ``earliest``. A region is ``unsettled`` if it has an uncut word.
-    """
+
+def _entries(
+    profiles: pa.BinaryArray, regions: pa.ListArray, settled: pa.ListArray, rule: PassageRule
+) -> pa.StructArray:
+    """The shingles in each text's regions, and the regions. One is ``unsettled`` if it has an uncut word."""
     results = []
     for part in portions(pc.binary_length(profiles).to_numpy(), _BYTES_AT_ONCE):
         shingles, offsets = _shingles(profiles[part])
@@ -392,30 +440,51 @@ def _entries(profiles: pa.BinaryArray, regions: pa.ListArray, settled: pa.ListAr
         bounds = (field.to_numpy().clip(0, np.diff(offsets)[row]) for field in regions[part].flatten().flatten())
         row, start, end = merge_spans(row, *bounds)
         first, sizes = offsets[row] + start, end - start
-        row, values = np.repeat(row, sizes), shingles[ranges(first, sizes)]
-        earliest = np.zeros(len(values), bool)
-        earliest[np.unique(row << 32 | values, return_index=True)[1]] = True
-        entries = records_by_row(
-            row,
-            len(offsets) - 1,
-            shingle=values.view(np.int32),
-            place=ranges(start, sizes).astype(np.int32),
-            earliest=earliest,
-            unsettled=np.repeat(uncut[first + sizes] > uncut[first], sizes),
-        )
-        results.append(entries)
+        values = bytes_by_row(np.repeat(row, sizes), len(offsets) - 1, shingles[ranges(first, sizes)])
+        merged = as_records(_REGION, start=start, size=sizes, unsettled=uncut[first + sizes] > uncut[first])
+        fields = [values, bytes_by_row(row, len(offsets) - 1, merged)]
+        results.append(pa.StructArray.from_arrays(fields, ["shingles", "regions"]))
     return pa.concat_arrays(results)
 
 
-def _sought(known: pa.ListArray, settled: pa.ListArray, rule: PassageRule) -> pa.ListArray:
-    """Each text's known shingles that could be in a repeat with an uncut word.
+def _indexed(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles in a block of the index, and for each its row, its place and whether it is unsettled."""
+    (shingles, offsets), (regions, _) = _shingles(block["shingles"]), from_bytes(block["regions"], _REGION)
+    places = ranges(regions["start"], regions["size"])
+    return shingles, owners_of(offsets), places, np.repeat(regions["unsettled"], regions["size"])
+
+
+def _asked(block: pa.Table) -> np.ndarray:
+    """A block's shingles. A text counts once among their ``holders``, and asks for the unsettled ones."""
+    shingles, rows, _, unsettled = _indexed(block)
+    entries = np.sort(shingles.astype(np.int64) << 31 | rows << 1 | unsettled)
+    # Of a text's equal shingles the last is kept, which is unsettled if any is.
+    entries = entries[np.diff(entries >> 1, append=-1) != 0]
+    doc_ids = block["doc_id"].to_numpy()[(entries & (1 << 31) - 1) >> 1]
+    askers = np.where(entries & 1, doc_ids, np.iinfo(np.int64).min)
+    return as_records(_ASKED, key=entries >> 31, source_id=doc_ids, last_asker=askers, holders=np.ones_like(entries))
+
 
-    Every such repeat must match a ``probe``: the rarest are taken until those that remain are too
-    sparse. A shingle's ``crowd`` is the first holder of most shingles around it, which the copies
-    of a passage tend to have in common.
+def _known(block: pa.Table, totals: np.ndarray, rule: PassageRule) -> pa.Table:
+    """The unsettled shingles that an earlier document holds, in order, for each text with enough of them."""
+    shingles, rows, places, unsettled = _indexed(block)
+    found, totals = look_up(shingles, totals)
+    known = unsettled[found] & (totals["source_id"] < block["doc_id"].to_numpy()[rows[found]])
+    found, holders, sources = found[known], totals["holders"][known], totals["source_id"][known]
+    records = as_records(_KNOWN, place=places[found], holders=holders, shingle=shingles[found], source_id=sources)
+    texts = block.select(["doc_id", "text_hash"]).append_column("known", bytes_by_row(rows[found], len(block), records))
+    return texts.filter(np.bincount(rows[found], minlength=len(block)) >= max(int(rule.similarity * rule.width), 1))
+
+
+def _sought(known: pa.BinaryArray, settled: pa.ListArray, rule: PassageRule) -> pa.StructArray:
+    """Each text's ``demands``: its known shingles that could be in a repeat with an uncut word.
+
+    Every such repeat must match one of the ``probes``: the rarest are taken until those that remain
+    are too sparse. A shingle's ``crowd`` is the first holder of most shingles around it, which the
+    copies of a passage tend to have in common.
     """
-    rows, entries = _list_numbers(known), known.flatten()
-    places, holders, shingles, sources = (field.to_numpy() for field in entries.flatten())
+    entries, offsets = from_bytes(known, _KNOWN)
+    rows, (places, holders, shingles, sources) = owners_of(offsets), (entries[name].copy() for name in _KNOWN.names)
     # Of shingles that are about as common, every fourth is tried first, which is usually enough.
     ranks = np.log2(holders).astype(int) * 4 + places % 4
     span_rows, starts, ends = _spans(settled)
@@ -434,23 +503,42 @@ def _sought(known: pa.ListArray, settled: pa.ListArray, rule: PassageRule) -> pa
             chosen[left] = ranks[left] == ranks[left].min()
             left = left[~chosen[left]]
             left = left[open_places(places[left], uncut, rule.width, rule.similarity)]
-    fields = {"shingle": shingles, "source_id": sources, "crowd": crowds, "probe": chosen}
-    return records_by_row(rows[sought], len(known), **{name: values[sought] for name, values in fields.items()})
+    demands = as_records(_DEMAND, key=shingles, sought=sought, probe=chosen).compress(sought)
+    fields = {"shingle": shingles, "source_id": sources, "crowd": crowds}
+    probes = records_by_row(rows[chosen], len(known), **{name: values[chosen] for name, values in fields.items()})
+    return pa.StructArray.from_arrays([bytes_by_row(rows[sought], len(known), demands), probes], ["demands", "probes"])
 
 
-def _offers(hits: pa.ListArray, rule: PassageRule) -> pa.ListArray:
-    """The digest and the probes of each stretch in which a text's hits are dense enough to be a source."""
-    rows, fields = _list_numbers(hits), [field.to_numpy(zero_copy_only=False) for field in hits.flatten().flatten()]
-    order = np.argsort(rows << 32 | fields[0])
-    places, shingles, is_probe = (field[order] for field in fields)
-    offers = [[] for _ in range(len(hits))]
+def _demands(block: pa.Table) -> np.ndarray:
+    """The demands of a block's askers, and none for each shingle that its texts hold."""
+    (shingles, _), (demands, _) = _shingles(block["shingles"]), from_bytes(block["demands"], _DEMAND)
+    none = np.zeros(len(shingles), bool)
+    return np.concatenate([demands, as_records(_DEMAND, key=shingles, sought=none, probe=none)])
+
+
+def _offers(block: pa.Table, demands: np.ndarray, rule: PassageRule) -> pa.Table:
+    """The digest and the probes of each stretch in which sought shingles are dense enough to be a source."""
+    shingles, rows, places, _ = _indexed(block)
+    hits, demands = look_up(shingles, demands)
+    shingles, rows, places, is_probe = shingles[hits].view(np.int32), rows[hits], places[hits], demands["probe"]
+    enough, holders, digests, offered = int(rule.similarity * rule.width), [], [], []
     for own in runs(rows):
-        first, last = dense_stretches(places[own], int(rule.similarity * rule.width), rule.similarity)
+        if own.stop - own.start < enough or not is_probe[own].any():
+            continue
+        first, last = dense_stretches(places[own], enough, rule.similarity)
         for start, end in own.start + merge_spans(np.zeros_like(first), first, last)[1:].T + [0, 1]:
             if len(probes := np.unique(shingles[start:end][is_probe[start:end]])):
                 content = np.stack([places[start:end] - places[start], shingles[start:end]])
-                offers[rows[own.start]].append({"digest": xxhash.xxh3_128_digest(content.tobytes()), "probes": probes})
-    return pa.array(offers, pa.list_(pa.struct({"digest": pa.binary(), "probes": pa.list_(pa.int32())})))
+                holders.append(rows[start])
+                digests.append(xxhash.xxh3_128_digest(content.tobytes()))
+                offered.append(probes)
+    return pa.table(
+        {
+            "doc_id": block["doc_id"].take(np.array(holders, np.int64)),
+            "digest": pa.array(digests, pa.binary()),
+            "probes": pa.array(offered, pa.list_(pa.int32())),
+        }
+    )
 
 
 def _search_block(block: pa.Table, rule: PassageRule) -> pa.Table:
@@ -520,6 +608,5 @@ def _list_numbers(lists: pa.ListArray) -> np.ndarray:
     return owners_of(offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()))
 
 
-def _shingles(profiles: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    offsets = offsets_of(pc.binary_length(profiles).to_numpy() // _SHINGLE_BYTES)
-    return np.frombuffer(b"".join(profiles.to_pylist()), "<u4"), offsets
+def _shingles(profiles: pa.BinaryArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return from_bytes(profiles, _SHINGLE)

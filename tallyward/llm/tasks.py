@@ -66,9 +66,24 @@ def on_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table
         return tidy(group)
 
     _share_package()
-    # Naming the number of tasks keeps Spark from merging them because their input is small.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys).groupBy(*keys).applyInArrow(apply, schema)
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
+def on_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`on_groups`, for a function of both sides' rows with a key. One side may have none."""
+    tidy = _Tidy(function)
+
+    def apply(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
+        return tidy(left_group, right_group)
+
+    _share_package()
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(apply, schema)
 
 
 class _Tidy:

@@ -15,6 +15,7 @@ from tallyward.llm.compact_windows import _in_order, compact_windows, similar_st
 from tallyward.llm.holders import Holders
 from tallyward.llm.passages import PassageRule, cut_repeated_passages, repeated_passages
 from tallyward.llm.queries import deduplicated_passages
+from tallyward.llm.scratch import _store_in
 from tallyward.llm.tables import DOCUMENTS
 from tallyward.session import small_frame
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose, text
@@ -217,6 +218,21 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(shuffling_spark):
     assert_rows(found, [(0, 1, 61, 14_996), (1, 1, 61, 2)])
 
 
+def test_no_working_table_has_a_row_for_each_shingle(spark):
+    passage, stored_rows = prose(0, 3_000), []
+    halves = [passage[start : start + 40] + prose(start + 1, 20) for start in range(0, 3_000, 30)]
+    docs = [sum(halves[::2], []), sum(halves[1::2], []), prose(9_000, 3_000), prose(9_000, 3_000), passage]
+
+    def store_and_count(*arguments, **options):
+        table = _store_in(*arguments, **options)
+        stored_rows.append(table.count())
+        return table
+
+    with patch("tallyward.llm.scratch._store_in", store_and_count):
+        assert found_words(spark, docs) == {3: set(range(3_000))}
+    assert max(stored_rows) < len(passage)
+
+
 def test_odd_rows(frame):
     passage, other = text(prose(1, 60)), text(prose(2, 60))
     kept = [*enumerate(ODD_TEXTS), (None, passage), (20, passage), (20, passage), (21, other)]
